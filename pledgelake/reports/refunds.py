@@ -1,0 +1,135 @@
+"""Reports on refunds: where each pledge stands, what is owed, and who has work waiting."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pledgelake.functions.conditions import is_late, sql_date
+from pledgelake.functions.money import total_or_zero
+from pledgelake.operators.funding import with_totals
+from pledgelake.operators.joins import lookup, union_all
+from pledgelake.policy import DEFAULT_TODAY
+from pledgelake.sources.tables import Data, Tables, open_tables
+
+
+def pledge_status(spark: SparkSession, data: Data, *, today: date = DEFAULT_TODAY) -> DataFrame:
+    """The status of every pledge made by `today`. Later requests and decisions are ignored."""
+    tables, day = open_tables(spark, data), sql_date(today)
+    projects = with_totals(tables.projects, tables.backs).selectExpr("id", "deadline", "funded")
+    pledges = _with_decisions(tables, today).where(f"backing <= {day}")
+    status = f"""
+        CASE WHEN deadline IS NULL THEN 'no_project'
+             WHEN accepted THEN 'refunded'
+             WHEN NOT accepted THEN 'refund_rejected'
+             WHEN request <= {day} THEN 'refund_pending'
+             WHEN deadline >= {day} THEN 'open'
+             WHEN funded THEN 'collected'
+             ELSE 'unfunded' END"""
+    return lookup(pledges, projects, "id", "left").selectExpr(
+        "email", "id", "amount", f"{status} AS status"
+    )
+
+
+def project_settlement(
+    spark: SparkSession, data: Data, *, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """What the creator of each closed project is owed.
+
+    `held` is the money under requests that came in time and await a decision. A project is
+    `settled` once its payout can no longer change.
+    """
+    tables, day = open_tables(spark, data), sql_date(today)
+    # Open claims are summed per request day, and meet the deadline only after that.
+    sums = (
+        _with_decisions(tables, today)
+        .groupBy("id", F.expr(f"if(accepted IS NULL AND request <= {day}, request, NULL) AS claim"))
+        .agg(F.expr("sum(amount) AS gross"), F.expr("sum(if(accepted, amount, 0)) AS refunded"))
+    )
+    held = f"sum(gross) FILTER (WHERE NOT {is_late('claim')})"
+    return (
+        tables.projects.where(f"deadline < {day}")
+        .join(sums, "id", "left")
+        .groupBy("id", "email", "deadline", "goal")
+        .agg(
+            F.expr(f"{total_or_zero('sum(gross)')} AS gross"),
+            F.expr(f"{total_or_zero('sum(refunded)')} AS refunded"),
+            F.expr(f"{total_or_zero(held)} AS held"),
+        )
+        .selectExpr(
+            "id",
+            "email",
+            "gross",
+            "gross >= goal AS funded",
+            "refunded",
+            "held",
+            f"{total_or_zero('if(gross >= goal, gross - refunded - held, 0)')} AS payout",
+            f"gross < goal OR ({is_late(day)} AND held = 0) AS settled",
+        )
+    )
+
+
+def refund_backlog(spark: SparkSession, data: Data, *, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Undecided requests by project type and age, with the type's employee.
+
+    `late` counts those that are due for automatic rejection.
+    """
+    tables, day = open_tables(spark, data), sql_date(today)
+    waiting = tables.backs.where(f"request <= {day}").join(
+        tables.refunds.selectExpr("email", "pid AS id"), ["email", "id"], "left_anti"
+    )
+    age = f"datediff({day}, request)"
+    age_band = f"CASE WHEN {age} <= 30 THEN '0-30' WHEN {age} <= 90 THEN '31-90' ELSE '91+' END"
+    return (
+        lookup(waiting, tables.projects.selectExpr("id", "ptype", "deadline"), "id")
+        .groupBy("ptype", F.expr(f"{age_band} AS age_band"))
+        .agg(
+            F.expr("count(*) AS requests"),
+            F.expr("sum(amount) AS amount"),
+            F.expr("min(request) AS oldest"),
+            F.expr(f"count_if({is_late()}) AS late"),
+        )
+        .join(tables.project_types.selectExpr("name AS ptype", "id AS eid"), "ptype", "left")
+        .selectExpr("ptype", "age_band", "eid", "requests", "amount", "oldest", "late")
+    )
+
+
+def employee_workload(spark: SparkSession, data: Data) -> DataFrame:
+    """What each employee verified, supervises and decided.
+
+    `median_wait` is the exact median of the days from request to decision. It is taken from a
+    count per number of days, so a busy employee's decisions never meet in one task.
+    """
+    tables = open_tables(spark, data)
+    per_type = tables.projects.groupBy(F.expr("ptype AS name")).agg(F.expr("count(*) AS projects"))
+    requests = tables.backs.where("request IS NOT NULL").selectExpr("email", "id AS pid", "request")
+    waits = (
+        tables.refunds.join(requests, ["email", "pid"], "left")
+        .groupBy(F.expr("eid AS id"), F.expr("datediff(decided, request) AS wait"))
+        .agg(F.expr("count(*) AS decisions"), F.expr("count_if(accepted) AS approvals"))
+    )
+    duties = union_all(
+        [
+            tables.verifies.groupBy("id").agg(F.expr("count(*) AS verifications")),
+            tables.project_types.join(per_type, "name", "left").selectExpr(
+                "id", "1L AS types", "projects"
+            ),
+            waits,
+        ]
+    )
+    counts = ["verifications", "types", "projects", "decisions", "approvals"]
+    workload = duties.groupBy("id").agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in counts),
+        F.expr("percentile(wait, 0.5, decisions) AS median_wait"),
+    )
+    return tables.keys_of("employees").join(workload, "id", "left").fillna(0, counts)
+
+
+def _with_decisions(tables: Tables, today: date) -> DataFrame:
+    """Pledges with `accepted`: the verdict of a decision made by `today`, else null."""
+    decisions = tables.refunds.where(f"decided <= {sql_date(today)}")
+    return tables.backs.join(
+        decisions.selectExpr("email", "pid AS id", "accepted"), ["email", "id"], "left"
+    )
