@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgelake.functions.conditions import any_of, earns_role, is_one_of, labels_where
+from pledgelake.functions.conditions import any_of, case_of, earns_role, is_one_of, labels_where
 from pledgelake.functions.keys import row_key
 from pledgelake.operators.joins import union_all
 from pledgelake.policy import ROLE_KINDS
@@ -72,7 +72,7 @@ def primary_key_violations(
         .where(is_one_of("action", INSERTS))
         .selectExpr("seq", "action", "email", "pid", "eid", "name", "posted", "kind", "names")
         .distinct()
-        .selectExpr("seq", f"inline({_by_action(offers)})")
+        .selectExpr("seq", f"inline({case_of('action', offers)})")
     )
     stored = (
         tables[name].selectExpr(f"'{name}' AS table_name", f"{row_key(table)} AS row_key")
@@ -91,15 +91,10 @@ def primary_key_violations(
     )
 
 
-def _by_action(values: Mapping[str, str]) -> str:
-    cases = " ".join(f"WHEN '{action}' THEN {value}" for action, value in values.items())
-    return f"CASE action {cases} END"
-
-
 def _findings(journal: DataFrame, tests: Mapping[str, Mapping[str, str]], name: str) -> DataFrame:
     """The labels of each action's true tests. One scan; only findings reach the shuffle."""
-    suspect = _by_action({action: any_of(found.values()) for action, found in tests.items()})
-    labels = _by_action({action: labels_where(found) for action, found in tests.items()})
+    suspect = case_of("action", {action: any_of(found.values()) for action, found in tests.items()})
+    labels = case_of("action", {action: labels_where(found) for action, found in tests.items()})
     return (
         journal.where(is_one_of("action", tests))
         .where(suspect)

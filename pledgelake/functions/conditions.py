@@ -38,6 +38,12 @@ def is_late(request: str = "request", deadline: str = "deadline") -> str:
     return f"(datediff({request}, {deadline}) > {REFUND_PERIOD_DAYS})"
 
 
+def case_of(column: str, values: Mapping[str, str]) -> str:
+    """The value listed for the word in `column`, such as an action or a table; else null."""
+    cases = " ".join(f"WHEN '{word}' THEN {value}" for word, value in values.items())
+    return f"CASE {column} {cases} END"
+
+
 def labels_where(conditions: Mapping[str, str]) -> str:
     """An array of the labels whose condition is true."""
     cases = ", ".join(f"if({test}, '{label}', NULL)" for label, test in conditions.items())

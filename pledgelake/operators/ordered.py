@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgelake.operators.joins import union_all
-from pledgelake.session import checkpoint
+from pledgelake.operators.lineage import materialize
 
 # The longest ranking that is merged in one task from each partition's best rows.
 MAX_MERGED_ROWS = 100_000
@@ -27,9 +27,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     """Add `name`, each row's place in `order`, from 1 and without gaps.
 
     Rows are numbered within sorted ranges, and each range is shifted by the sizes of those
-    before it. The checkpoint pins the ranges, whose limits Spark picks by sampling.
+    before it. Writing them out pins the ranges, whose limits Spark picks by sampling.
     """
-    ranged = checkpoint(
+    ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .selectExpr(

@@ -12,7 +12,8 @@ from pledgelake.operators.joins import lookup, union_all
 from pledgelake.plans.steps import Committed, commit_once, own_all_tables, record_outcomes
 from pledgelake.schema import MONEY, TABLES, Table
 from pledgelake.session import concurrently, scratch_folder
-from pledgelake.sources.snapshots import Draft, Files
+from pledgelake.sources.files import Files
+from pledgelake.sources.snapshots import Draft
 from pledgelake.sources.tables import open_tables, verify_schemas
 
 # The column that places a table's rows in time.

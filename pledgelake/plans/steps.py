@@ -22,7 +22,8 @@ from pledgelake.sources.journal import (
     pending,
     read_journal,
 )
-from pledgelake.sources.snapshots import Draft, Files, Snapshot, SnapshotStore
+from pledgelake.sources.files import Files
+from pledgelake.sources.snapshots import Draft, Snapshot, SnapshotStore
 from pledgelake.sources.tables import Changes, Tables, table_files
 from pledgelake.writes import deletes, inserts, rekeys, updates
 
@@ -78,7 +79,7 @@ class Committed:
 def commit_once(
     spark: SparkSession,
     job: str,
-    data: str,
+    data: str | None,
     out: str | None,
     work: Callable[[Draft], None],
     batch_id: str | None = None,
@@ -91,9 +92,9 @@ def commit_once(
     """
     store = SnapshotStore(spark, out or scratch_folder(spark, job))
     base = store.current()
-    inputs = table_files(spark, data)
+    inputs = table_files(spark, data) if data else {}
     identity = [job, batch_id or ""]
-    if out and not (batch_id and store.folder == folders.qualified(spark, data)):
+    if out and data and not (batch_id and store.folder == folders.qualified(spark, data)):
         paths = (path for files in inputs.values() for path in files.paths)
         identity += [folders.fingerprint(spark, path) for path in paths]
     run = f"{job}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
@@ -114,7 +115,7 @@ def commit_journal(
     settings: str = "",
 ) -> Committed:
     """`commit_once` for work that applies a journal, which then identifies the run."""
-    batch_id = folders.fingerprint(spark, folders.qualified(spark, journal_path(data, journal)))
+    batch_id = folders.fingerprint(spark, journal_path(data, journal))
     writes = read_journal(spark, data, journal)
     return commit_once(
         spark, job, data, out, lambda draft: work(draft, writes), batch_id + settings

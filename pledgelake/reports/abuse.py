@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pledgelake.operators.funding import with_totals
 from pledgelake.operators.joins import lookup, matching
-from pledgelake.session import checkpoint
+from pledgelake.operators.lineage import materialize
 from pledgelake.sources.tables import Data, open_tables
 
 # A user's payment cards. An empty token stands for no card.
@@ -61,7 +61,7 @@ def duplicate_accounts(spark: SparkSession, data: Data) -> DataFrame:
         )
         .where("accounts > 1")
     )
-    members = checkpoint(lookup(suspects, groups, "canonical"))
+    members = materialize(lookup(suspects, groups, "canonical"))
     pledges = lookup(tables.keys_of("backs"), members.selectExpr("email", "canonical"), "email")
     shared = pledges.groupBy("canonical", "id").agg(F.expr("count(*) > 1 AS clash"))
     counts = (

@@ -40,8 +40,8 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return path
-    size = file_system.getContentSummary(location).getLength()
-    return f"{path}:{size}:{file_system.getFileStatus(location).getModificationTime()}"
+    status, size = file_system.getFileStatus(location), file_system.getContentSummary(location)
+    return f"{status.getPath().toString()}:{size.getLength()}:{status.getModificationTime()}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -113,8 +113,8 @@ def read_journal(spark: SparkSession, folder: str, journal: str | None = None) -
     return spark.read.schema(JOURNAL_SCHEMA).parquet(journal_path(folder, journal))
 
 
-def pending(journal: DataFrame, action: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per write of an action: its `seq` and the given columns, or all that it carries."""
+def deliveries(journal: DataFrame, action: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows of an action, repeats included: `seq` and the given columns, or all it carries."""
     if action == DELETE:
         carried = columns or DELETE_FIELDS
     else:
@@ -122,4 +122,9 @@ def pending(journal: DataFrame, action: str, columns: Sequence[str] | None = Non
             f"{journal_field(ACTIONS[action].table, column)} AS {column}"
             for column in columns or ACTIONS[action].columns
         ]
-    return journal.where(f"action = '{action}'").selectExpr("seq", *carried).distinct()
+    return journal.where(f"action = '{action}'").selectExpr("seq", *carried)
+
+
+def pending(journal: DataFrame, action: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Like `deliveries`, but with one row per write."""
+    return deliveries(journal, action, columns).distinct()

@@ -11,32 +11,15 @@ earlier has changed nothing that a reader can see.
 
 from __future__ import annotations
 
-import itertools
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelake.schema import ddl
 from pledgelake.session import concurrently
 from pledgelake.sources import folders
-
-
-@dataclass(frozen=True)
-class Files:
-    """The Parquet files or folders that together hold one table."""
-
-    schema: str
-    paths: tuple[str, ...] = ()
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        if not self.paths:
-            return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(*self.paths)
-
-    def __add__(self, other: Files) -> Files:
-        return Files(self.schema, self.paths + other.paths)
+from pledgelake.sources.files import Files, write_files, write_split
 
 
 @dataclass(frozen=True)
@@ -106,17 +89,13 @@ class Draft:
         inputs: Mapping[str, Files] | None = None,
     ):
         self.spark = store.spark
+        self.base = base
         self.version = base.version + 1
         self._store = store
-        self._applied = base.applied
         self._folder = f"{store.folder}/data/{self.version:08d}-{run}"
         self._files = {**base.tables, **(inputs or {})}
         self._unwritten: dict[str, DataFrame] = {}
 
-    def files(self, name: str) -> Files | None:
-        """The part of a table that is already on disk; None if there is no such table."""
-        return self._files.get(name)
-
     def read(self, name: str) -> DataFrame:
         """A table with this draft's changes so far."""
         stored = self._files[name].read(self.spark)
@@ -127,7 +106,7 @@ class Draft:
         if isinstance(rows, Files):
             self._files[name] = self._files.get(name, Files(rows.schema)) + rows
             return
-        self._files.setdefault(name, Files(_schema_of(rows)))
+        self._files.setdefault(name, Files.like(rows))
         earlier = self._unwritten.get(name)
         self._unwritten[name] = rows if earlier is None else earlier.unionByName(rows)
 
@@ -140,18 +119,11 @@ class Draft:
 
     def write(self, step: str, rows: DataFrame) -> Files:
         """Write rows now, for later steps to read."""
-        return Files(_schema_of(rows), (self._write_once(step, rows),))
+        return write_files(rows, f"{self._folder}/{step}")
 
     def write_split(self, step: str, rows: DataFrame, condition: str) -> tuple[Files, Files]:
         """Write, in one pass, the rows that meet a SQL condition and those that don't."""
-        sided = rows.selectExpr("*", f"if({condition}, 'yes', 'no') AS kept")
-        folder = self._write_once(step, sided, "kept")
-        sides = [f"{folder}/kept={side}" for side in ("yes", "no")]
-        kept, others = (
-            Files(_schema_of(rows), (path,) if folders.exists(self.spark, path) else ())
-            for path in sides
-        )
-        return kept, others
+        return write_split(rows, condition, f"{self._folder}/{step}")
 
     def copy_in(self, name: str) -> None:
         """Have the commit copy a table into the store if any of it lies outside."""
@@ -168,19 +140,6 @@ class Draft:
             self._unwritten,
         )
         tables = {**self._files, **{name: self._files[name] + written[name] for name in written}}
-        snapshot = Snapshot(self.version, tables, {**self._applied, **(applied or {})})
+        snapshot = Snapshot(self.version, tables, {**self.base.applied, **(applied or {})})
         self._store.publish(snapshot)
         return snapshot
-
-    def _write_once(self, step: str, rows: DataFrame, *partition_by: str) -> str:
-        for attempt in itertools.count():
-            path = f"{self._folder}/{step}/attempt-{attempt}"
-            if not folders.exists(self.spark, path):
-                rows.write.parquet(path, partitionBy=list(partition_by) or None)
-                return path
-            if folders.exists(self.spark, f"{path}/_SUCCESS"):
-                return path
-
-
-def _schema_of(rows: DataFrame) -> str:
-    return ddl(dict(rows.dtypes))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgelake.schema import TABLES, ForeignKey
 from pledgelake.session import concurrently
 from pledgelake.sources import folders
-from pledgelake.sources.snapshots import Files, SnapshotStore
+from pledgelake.sources.files import Files
+from pledgelake.sources.snapshots import SnapshotStore
 
 
 class SchemaError(ValueError):

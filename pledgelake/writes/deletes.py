@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pledgelake.functions.conditions import case_of
 from pledgelake.functions.keys import row_key
 from pledgelake.functions.verdicts import FAILED, IS_KEPT, with_verdict
 from pledgelake.operators.joins import lookup, union_all
@@ -29,10 +30,8 @@ def vet_deletes(tables: Tables, batch: DataFrame) -> DataFrame:
     The batch names each table in `target` and carries its key as the journal does. All tables
     share one join and one grouping, on the key as text.
     """
-    cases = " ".join(
-        f"WHEN '{name}' THEN {row_key(table, key_fields(name))}" for name, table in TABLES.items()
-    )
-    addressed = batch.selectExpr("*", f"CASE target {cases} END AS row_key")
+    keys = {name: row_key(table, key_fields(name)) for name, table in TABLES.items()}
+    addressed = batch.selectExpr("*", f"{case_of('target', keys)} AS row_key")
 
     def mentions(source: str, target: str, columns: Sequence[str]) -> DataFrame:
         return tables[source].selectExpr(
