@@ -8,6 +8,7 @@ from decimal import Decimal
 
 # Jobs never read the clock, so that a rerun gives the same answer. Pass `today` in production.
 DEFAULT_TODAY = date(2025, 6, 1)
+DEFAULT_TRAINING_END = date(2025, 1, 1)
 DEFAULT_PROJECT_TYPE = "Tabletop"
 DEFAULT_RANKING_SIZE = 7
 
