@@ -14,6 +14,7 @@ Besides the write's own columns, the conditions read these facts about the table
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pledgelake.functions.conditions import any_null, any_of, earns_role, is_late
@@ -96,7 +97,7 @@ def update_rules(table: str, columns: Sequence[str]) -> list[Rule]:
     return [
         *(PLEDGE_UPDATE_GUARD if table == "backs" else (NO_MATCH,)),
         _not_null(column for column in TABLES[table].required if column in columns),
-        _check(table),
+        _check(table, columns),
         _foreign_key(links_through(table, columns)),
     ]
 
@@ -119,15 +120,19 @@ def links_through(table: str, columns: Sequence[str]) -> list[ForeignKey]:
 
 
 def _new_row_constraints(table: str, required: Sequence[str]) -> list[Rule]:
-    return [_not_null(required), _check(table), KEY_TAKEN, _foreign_key(TABLES[table].parents)]
+    columns, parents = TABLES[table].columns, TABLES[table].parents
+    return [_not_null(required), _check(table, columns), KEY_TAKEN, _foreign_key(parents)]
 
 
 def _not_null(values: Iterable[str]) -> Rule:
     return Rule(FAILED, "not_null", any_null(values))
 
 
-def _check(table: str) -> Rule:
-    return Rule(FAILED, "check", any_of(f"NOT ({test})" for test in TABLES[table].checks.values()))
+def _check(table: str, columns: Iterable[str]) -> Rule:
+    """The rule for those of the table's checks that mention one of `columns`."""
+    written = set(columns)
+    tests = [test for test in TABLES[table].checks.values() if written & set(re.split(r"\W", test))]
+    return Rule(FAILED, "check", any_of(f"NOT ({test})" for test in tests))
 
 
 def _foreign_key(links: Iterable[ForeignKey]) -> Rule:

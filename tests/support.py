@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import itertools
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -60,6 +64,12 @@ def journal(*writes: dict) -> list[dict]:
     ]
 
 
+def pledges(edges) -> list[tuple]:
+    """One pledge of 1 for each distinct (backer number, project id)."""
+    day = date(2025, 1, 1)
+    return [(f"backer{who}", "print", pid, day, None, 1) for who, pid in dict.fromkeys(edges)]
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in COLUMNS:
@@ -89,3 +99,27 @@ def assert_same(result, expected: pa.Table) -> None:
 
 def reasons(outcomes) -> list[str]:
     return [row.reason for row in sorted(outcomes.collect(), key=lambda row: row.seq)]
+
+
+def plan_of(result) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_at(owner: type, method: str, call: int = 1, after_call: bool = False):
+    """A context in which the given call of a method raises Stop, before or after it runs."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after_call:
+            original(*arguments, **options)
+        raise Stop
+
+    return mock.patch.object(owner, method, stopping)
