@@ -19,17 +19,17 @@ from pledgelake.sources.tables import Data, Tables, open_tables
 MAX_CHARS = {name: table.max_chars for name, table in TABLES.items() if table.max_chars}
 
 
-def orphans(tables: Tables, link: ForeignKey) -> DataFrame:
-    """The child rows whose parent is missing. A foreign key with a null in it points nowhere."""
-    children = tables[link.child].dropna(subset=list(link.columns))
-    return lookup(children, tables.parent_keys(link), link.columns, "left_anti")
+def orphans(tables: Tables, link: ForeignKey, children: DataFrame) -> DataFrame:
+    """The `children` whose parent is missing. A foreign key with a null in it points nowhere."""
+    pointing = children.dropna(subset=list(link.columns))
+    return lookup(pointing, tables.parent_keys(link), link.columns, "left_anti")
 
 
 def foreign_key_violations(spark: SparkSession, data: Data) -> DataFrame:
     """One row per stored row and missing parent. A parent that is itself an orphan counts."""
     tables = open_tables(spark, data)
     return union_all(
-        orphans(tables, link).selectExpr(
+        orphans(tables, link, tables[link.child]).selectExpr(
             f"'{link.child}' AS table_name",
             f"{row_key(TABLES[link.child])} AS row_key",
             f"'{link.parent}' AS parent",
@@ -106,11 +106,12 @@ def constraint_summary(spark: SparkSession, data: Data) -> DataFrame:
         return summary.selectExpr(f"'{table.name}' AS table_name", "inline(found)")
 
     def link_constraint(link: ForeignKey) -> DataFrame:
-        return orphans(tables, link).selectExpr(
+        per_key = tables[link.child].groupBy(*link.columns).count()
+        return orphans(tables, link, per_key).selectExpr(
             f"'{link.child}' AS table_name",
             "'foreign_key' AS kind",
             f"'{link.parent}' AS subject",
-            "count(*) AS violations",
+            "coalesce(sum(count), 0) AS violations",
         )
 
     return union_all([*map(row_constraints, TABLES.values()), *map(link_constraint, FOREIGN_KEYS)])

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from pledgelake.operators.audiences import (
     AUDIENCE_FINGERPRINT,
+    MAX_BASKET,
     colliding_projects,
     count_shared,
+    prolific_pledges,
     with_both_sides,
 )
 from pledgelake.operators.joins import lookup, union_all
@@ -27,19 +29,21 @@ from pledgelake.sources.tables import Data, open_tables
 
 
 def co_backed_projects(
-    spark: SparkSession, data: Data, *, n: int = 5, min_shared: int = 3, max_basket: int = 128
+    spark: SparkSession,
+    data: Data,
+    *,
+    n: int = 5,
+    min_shared: int = 3,
+    max_basket: int = MAX_BASKET,
 ) -> DataFrame:
     """Each project's `n` partners with `min_shared` or more common backers, by Jaccard similarity.
 
     Ties go to the lower id. `max_basket` changes how the result is computed, not what it is.
     """
     pledges = open_tables(spark, data).keys_of("backs")
-    prolific = (
-        pledges.groupBy("email").agg(F.expr("count(*) AS basket")).where(f"basket > {max_basket:d}")
-    )
-    prolific_pledges = materialize(lookup(pledges, prolific, "email"))
+    prolific = materialize(prolific_pledges(pledges, max_basket))
     projects, found = materialize_measured(
-        union_all([pledges.selectExpr("id"), prolific_pledges])
+        union_all([pledges.selectExpr("id"), prolific])
         .groupBy("id")
         .agg(
             F.expr("count_if(basket IS NULL) AS size"),
@@ -50,14 +54,14 @@ def co_backed_projects(
         most_prolific="coalesce(max(prolific), 0)",
     )
 
-    ordinary = lookup(pledges, prolific_pledges.selectExpr("email").distinct(), "email", "left_anti")
+    ordinary = lookup(pledges, prolific.selectExpr("email").distinct(), "email", "left_anti")
     pairs = _ordinary_partners(ordinary, projects, min_shared)
     if found["most_prolific"] >= min_shared:
-        others = _prolific_only_partners(prolific_pledges, projects, n, min_shared)
+        others = _prolific_only_partners(prolific, projects, n, min_shared)
         pairs = pairs.join(others, ["a", "b"], "full").fillna(0, ["ordinary"])
     pairs = with_both_sides(pairs, projects.selectExpr("id", "size", "prolific"))
     partners = (
-        count_shared(pairs, prolific_pledges, "prolific_a <= prolific_b")
+        count_shared(pairs, prolific, "prolific_a <= prolific_b")
         .selectExpr("a", "b", "size_a + size_b AS sizes", "ordinary + shared AS shared")
         .where(f"shared >= {min_shared:d}")
         .selectExpr(

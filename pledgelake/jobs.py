@@ -11,7 +11,7 @@ from pledgelake.graphs import accounts, co_backing, communities, influence
 from pledgelake.models import campaigns, project_types, recommendations, refund_risk, segments
 from pledgelake.plans import exports, ingest, maintenance, refunds, replay
 from pledgelake.reports import abuse, backers, funding, projects, rankings, settlement, superbackers, table_functions
-from pledgelake.sketches import audiences, distributions
+from pledgelake.sketches import audiences, distributions, twins
 from pledgelake.streaming import claims, pledges, traffic
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -98,7 +98,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         communities.backer_communities,
         audiences.approx_active_backers,
         audiences.approx_audience_overlap,
-        audiences.approx_twin_audiences,
+        twins.approx_twin_audiences,
         distributions.approx_pledge_quantiles,
         distributions.approx_heavy_hitters,
         campaigns.predict_project_success,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.operators.joins import lookup, mark_present
+from pledgelake.operators.lineage import materialize
 
 # An aggregate that is equal for equal sets of emails: 128 bits, in any row order.
 AUDIENCE_FINGERPRINT = (
@@ -15,9 +16,18 @@ AUDIENCE_FINGERPRINT = (
     " bit_xor(xxhash64(2, email)) FILTER (WHERE email IS NOT NULL))"
 )
 
+# A backer with more projects than this is prolific: too costly to find partners through.
+MAX_BASKET = 128
+
 _TILE_ROWS = 256
 
 
+def prolific_pledges(pledges: DataFrame, max_basket: int = MAX_BASKET) -> DataFrame:
+    """The pledges of prolific backers, with the size of their `basket`."""
+    baskets = pledges.groupBy("email").agg(F.expr("count(*) AS basket"))
+    return lookup(pledges, materialize(baskets.where(f"basket > {max_basket:d}")), "email")
+
+
 def colliding_projects(rows: DataFrame, bucket: Sequence[str]) -> DataFrame:
     """The distinct candidates `a` < `b` whose `id`s have landed in a common bucket.
 

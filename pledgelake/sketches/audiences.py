@@ -1,18 +1,12 @@
-"""Estimates of how many backers project types reach, and of which projects share theirs."""
+"""Estimates of how many backers each project type reaches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgelake.operators.audiences import (
-    AUDIENCE_FINGERPRINT,
-    colliding_projects,
-    count_shared,
-    with_both_sides,
-)
+from pledgelake.operators.audiences import with_both_sides
 from pledgelake.operators.joins import lookup
-from pledgelake.operators.lineage import materialize
 from pledgelake.operators.ordered import number_rows
 from pledgelake.sources.tables import Data, Tables, open_tables
 
@@ -73,61 +67,3 @@ def approx_audience_overlap(spark: SparkSession, data: Data) -> DataFrame:
         )
         .withColumn("shared", F.expr("least(shared, reach)"))
     )
-
-
-def approx_twin_audiences(
-    spark: SparkSession,
-    data: Data,
-    *,
-    min_backers: int = 5,
-    min_jaccard: float = 0.5,
-    bands: int = 24,
-) -> DataFrame:
-    """Pairs of projects backed by nearly the same people, such as sequels or bought support.
-
-    MinHash proposes pairs and each is then counted exactly, so no false pair is reported. With
-    the defaults, a true pair is missed less than 1% of the time; a lower `min_jaccard` needs more
-    `bands`. Projects with identical audiences are compared once, through the lowest id.
-    """
-    pledges = open_tables(spark, data).keys_of("backs")
-    # A band is two minima. If one backer supplies both, the band says nothing about anyone else
-    # and would collect all of a prolific backer's projects, so it is left empty.
-    firsts = [f"xxhash64({band}, backer)" for band in range(bands)]
-    buckets = ", ".join(
-        f"nullif(xxhash64(min({first})) ^ min(xxhash64({first})), 0)" for first in firsts
-    )
-    projects = materialize(
-        pledges.selectExpr("*", "xxhash64(email) AS backer")
-        .groupBy("id")
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"{AUDIENCE_FINGERPRINT} AS audience"),
-            F.expr(f"array_compact(array({buckets})) AS buckets"),
-        )
-        .where(f"size >= {min_backers:d}")
-    )
-    delegates = projects.groupBy("audience", "size", "buckets").agg(F.expr("min(id) AS id"))
-    candidates = materialize(
-        with_both_sides(
-            colliding_projects(delegates.selectExpr("id", "explode(buckets) AS bucket"), ["bucket"]),
-            projects.selectExpr("id", "size", "audience"),
-        ).where(f"least(size_a, size_b) >= {min_jaccard!r} * greatest(size_a, size_b)")
-    )
-    similar = (
-        count_shared(candidates, pledges, "size_a <= size_b")
-        .selectExpr("*", "shared / (size_a + size_b - shared) AS jaccard")
-        .where(f"jaccard >= {min_jaccard!r}")
-    )
-    for side in "ab":
-        copies = projects.selectExpr(f"audience AS audience_{side}", f"id AS {side}")
-        similar = lookup(copies, similar.drop(side), f"audience_{side}")
-    identical = lookup(
-        colliding_projects(projects, ["audience"]),
-        projects.selectExpr("id AS a", "size AS shared", "1D AS jaccard"),
-        "a",
-    )
-    return (
-        similar.selectExpr(*identical.columns)
-        .unionByName(identical)
-        .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "shared", "jaccard")
-    )

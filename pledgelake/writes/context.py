@@ -42,9 +42,6 @@ def with_project_funding(tables: Tables, rows: DataFrame) -> DataFrame:
     return lookup(rows, funding, "id", "left")
 
 
-def mark_used(
-    tables: Tables, rows: DataFrame, column: str, names: Iterable[str], flag: str
-) -> DataFrame:
-    """Add `flag`: true where the row's `column` has a value that one of the named tables has."""
-    used = union_all(tables[name].selectExpr(column) for name in names)
-    return mark_present(rows, used.distinct(), flag)
+def values_in(tables: Tables, names: Iterable[str], column: str) -> DataFrame:
+    """The distinct values that `column` has in any of the named tables."""
+    return union_all(tables[name].selectExpr(column) for name in names).distinct()

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pledgelake.functions.conditions import case_of
 from pledgelake.functions.keys import row_key
 from pledgelake.functions.verdicts import FAILED, IS_KEPT, with_verdict
-from pledgelake.operators.joins import lookup, union_all
+from pledgelake.operators.joins import lookup, matching, union_all
+from pledgelake.operators.lineage import materialize
 from pledgelake.schema import FOREIGN_KEYS, TABLES
 from pledgelake.sources.journal import key_fields
 from pledgelake.sources.tables import Changes, Tables
@@ -31,7 +32,7 @@ def vet_deletes(tables: Tables, batch: DataFrame) -> DataFrame:
     share one join and one grouping, on the key as text.
     """
     keys = {name: row_key(table, key_fields(name)) for name, table in TABLES.items()}
-    addressed = batch.selectExpr("*", f"{case_of('target', keys)} AS row_key")
+    addressed = materialize(batch.selectExpr("*", f"{case_of('target', keys)} AS row_key"))
 
     def mentions(source: str, target: str, columns: Sequence[str]) -> DataFrame:
         return tables[source].selectExpr(
@@ -45,12 +46,10 @@ def vet_deletes(tables: Tables, batch: DataFrame) -> DataFrame:
         + [mentions(link.child, link.parent, link.columns) for link in FOREIGN_KEYS]
     )
     address = ["target", "row_key"]
-    usage = (
-        lookup(stored, addressed.selectExpr(*address).distinct(), address)
-        .groupBy(*address)
-        .agg(F.expr("bool_or(is_target) AS found"), F.expr("count_if(NOT is_target) AS blockers"))
+    usage = stored.groupBy(*address).agg(
+        F.expr("bool_or(is_target) AS found"), F.expr("count_if(NOT is_target) AS blockers")
     )
-    rows = lookup(addressed, usage, address, "left")
+    rows = lookup(addressed, matching(usage, addressed.selectExpr(*address)), address, "left")
     return with_verdict(rows, rules.DELETE_RULES, [*batch.columns, "blockers"]).withColumn(
         "blockers", F.expr(f"if(outcome = '{FAILED}', blockers, 0L)")
     )

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import earns_role
 from pledgelake.functions.verdicts import IS_KEPT, Rule, passes, with_verdict
-from pledgelake.operators.joins import lookup, mark_present
+from pledgelake.operators.joins import lookup, mark_present, matching, union_all
 from pledgelake.policy import ROLE_KINDS
 from pledgelake.schema import TABLES
 from pledgelake.sources.tables import Changes, Tables
 from pledgelake.writes import rules
-from pledgelake.writes.context import mark_used, with_parents, with_project_dates
+from pledgelake.writes.context import values_in, with_parents, with_project_dates
 
 
 def vet_inserts(tables: Tables, batch: DataFrame, table: str) -> DataFrame:
@@ -32,14 +32,13 @@ def vet_inserts(tables: Tables, batch: DataFrame, table: str) -> DataFrame:
         for role in ROLE_KINDS:
             rows = mark_present(rows, tables.keys_of(role), f"has_{role}")
     elif table == "projects":
-        rows = mark_used(tables, rows, "id", ["rewards"], "has_rewards")
+        rows = mark_present(rows, values_in(tables, ["rewards"], "id"), "has_rewards")
     elif table == "backs":
         rows = with_project_dates(tables, rows)
     elif table == "refunds":
         rows = with_project_dates(tables, rows, "pid")
     rows = with_parents(tables, rows, TABLES[table].parents)
-    rows = mark_present(rows, tables.keys_of(table), "key_stored")
-    vetted = _award_keys(rows, TABLES[table].key, rules.insert_rules(table), batch.columns)
+    vetted = _award_keys(batch, rows, tables.keys_of(table), rules.insert_rules(table))
     if table == "refunds":
         return vetted.withColumn("accepted", F.expr(rules.STORED_VERDICT))
     return vetted
@@ -51,8 +50,8 @@ def apply_inserts(tables: Tables, vetted: DataFrame, table: str) -> Changes:
 
 def vet_signups(tables: Tables, batch: DataFrame) -> DataFrame:
     """Vet sign-ups: a user's columns, a backer's address and a `kind` that names the roles."""
-    rows = mark_used(tables, batch, "email", ["users", *ROLE_KINDS], "key_stored")
-    return _award_keys(rows, ["email"], rules.signup_rules(), batch.columns)
+    in_use = values_in(tables, ["users", *ROLE_KINDS], "email")
+    return _award_keys(batch, batch, in_use, rules.signup_rules())
 
 
 def apply_signups(tables: Tables, vetted: DataFrame) -> Changes:
@@ -69,8 +68,8 @@ def vet_launches(tables: Tables, batch: DataFrame) -> DataFrame:
     Surplus amounts are ignored. One bad tier fails the whole project.
     """
     rows = with_parents(tables, batch, TABLES["projects"].parents)
-    rows = mark_used(tables, rows, "id", ["projects", "rewards"], "key_stored")
-    return _award_keys(rows, ["id"], rules.launch_rules(), batch.columns)
+    in_use = values_in(tables, ["projects", "rewards"], "id")
+    return _award_keys(batch, rows, in_use, rules.launch_rules())
 
 
 def apply_launches(tables: Tables, vetted: DataFrame) -> Changes:
@@ -87,16 +86,22 @@ def apply_launches(tables: Tables, vetted: DataFrame) -> Changes:
 
 
 def _award_keys(
-    rows: DataFrame, key: Sequence[str], ordered_rules: Sequence[Rule], keep: Sequence[str]
+    batch: DataFrame, rows: DataFrame, stored_keys: DataFrame, ordered_rules: Sequence[Rule]
 ) -> DataFrame:
     """Find each key's first passing row, then give every row its verdict.
 
-    A grouped minimum combines before the shuffle; a window would send all retries of one key,
+    `rows` is the batch with the facts that the rules read. A grouped minimum combines before the shuffle; a window would send all retries of one key,
     or all rows with a null key, to one task.
     """
+    key = stored_keys.columns
     other_rules = [rule for rule in ordered_rules if rule is not rules.KEY_TAKEN]
-    winners = rows.where(passes(other_rules)).groupBy(*key).agg(F.expr("min(seq) AS first_seq"))
-    contested = lookup(rows, winners, key, "left").selectExpr(
-        "*", "key_stored OR first_seq < seq AS key_taken"
+    offers = rows.where(passes(other_rules)).selectExpr(*key, "seq")
+    claims = (
+        union_all([offers, matching(stored_keys, batch.selectExpr(*key))])
+        .groupBy(*key)
+        .agg(F.expr("min(seq) AS first_seq"), F.expr("count(seq) < count(*) AS is_stored"))
     )
-    return with_verdict(contested, ordered_rules, keep)
+    contested = lookup(rows, claims, key, "left").selectExpr(
+        "*", "is_stored OR first_seq < seq AS key_taken"
+    )
+    return with_verdict(contested, ordered_rules, batch.columns)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import any_of
 from pledgelake.functions.verdicts import IS_KEPT, with_verdict
-from pledgelake.operators.joins import lookup, union_all
+from pledgelake.operators.joins import lookup, matching, union_all
+from pledgelake.operators.lineage import materialize
 from pledgelake.schema import TABLES
 from pledgelake.sources.tables import Changes, Tables
 from pledgelake.writes import rules
@@ -44,12 +45,9 @@ def vet_rekeys(tables: Tables, batch: DataFrame, table: str, new: str = "new_key
         for name, column in {**followers, **blockers}.items()
     )
     places = ["olds", "news", *followers, *blockers]
-    usage = (
-        named.unionByName(stored)
-        .groupBy("value")
-        .agg(*(F.expr(f"count_if(place = '{place}') AS {place}") for place in places))
-        .where("value IS NOT NULL AND olds + news > 0")
-    )
+    counts = (F.expr(f"count_if(place = '{place}') AS {place}") for place in places)
+    usage = named.unionByName(stored).groupBy("value").agg(*counts)
+    usage = materialize(matching(usage, named.selectExpr("value")))
     of_old = usage.selectExpr(
         f"value AS {old}",
         "olds",

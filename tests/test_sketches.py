@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from pledgelake.sketches.audiences import (
-    approx_active_backers,
-    approx_audience_overlap,
-    approx_twin_audiences,
-)
+from pledgelake.sketches.audiences import approx_active_backers, approx_audience_overlap
 from pledgelake.sketches.distributions import approx_heavy_hitters, approx_pledge_quantiles
+from pledgelake.sketches.twins import approx_twin_audiences
 from tests.support import bag, pledges, run_sql
 
 TYPED = "(SELECT ptype, backs.* FROM backs JOIN projects USING (id))"
@@ -96,3 +93,9 @@ def test_twins_among_copies_and_under_a_backer_of_everything(spark, make_site):
     strangers = [(pid * 10 + offset, pid) for pid in range(100, 700) for offset in range(4)]
     everywhere = [(-1, pid) for pid in range(700)]
     assert_twins(spark, make_site(backs=pledges(copies + strangers + everywhere)))
+
+
+def test_twins_that_share_only_bots(spark, make_site):
+    bots = [(-bot, pid) for bot in range(1, 5) for pid in range(300)]
+    people = [(pid * 100 + who, pid) for pid in range(300) for who in range(1 if pid < 30 else 20)]
+    assert_twins(spark, make_site(backs=pledges(bots + people)))
