@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import any_of, is_late, labels_where
 from pledgelake.functions.money import MONEY_TOTAL
-from pledgelake.functions.verdicts import SKIPPED, Rule, first_outcome, with_verdict
+from pledgelake.functions.verdicts import SKIPPED, Rule, with_verdict
 from pledgelake.operators.funding import with_totals
 from pledgelake.operators.joins import lookup, union_all
 from pledgelake.operators.ordered import MONEY_CUTS, Running, accumulate
@@ -64,9 +64,10 @@ def check_pledge_minimum(
     priced = accumulate(lined_up, ["id"], ["price", "seq"], {"best": dearest}, MONEY_CUTS)
     minimums = rewards.selectExpr("name", "id", "min_amt AS reward_min_amt")
     shortfall = "if(amount < reward_min_amt, reward_min_amt - amount, NULL)"
-    return lookup(priced.where("seq IS NOT NULL"), minimums, ["name", "id"], "left").selectExpr(
+    rows = lookup(priced.where("seq IS NOT NULL"), minimums, ["name", "id"], "left")
+    return with_verdict(rows, [BELOW_MINIMUM], rows.columns).selectExpr(
         "seq",
-        f"{first_outcome([BELOW_MINIMUM])} AS outcome",
+        "outcome",
         "reward_min_amt AS min_amt",
         f"CAST({shortfall} AS {MONEY_TOTAL}) AS shortfall",
         "best.tier AS best_reward",

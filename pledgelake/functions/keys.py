@@ -8,14 +8,18 @@ from pledgelake.functions.times import format_time
 from pledgelake.schema import Table
 
 
-def row_key(table: Table, parts: Sequence[str] | None = None) -> str:
-    """A key of `table` as text, its values joined by '|'; null if one of them is.
-
-    `parts` are the expressions that hold the values, by default the key columns themselves.
-    The text is unambiguous within a table, because every composite key ends in a number.
-    """
+def joined_text(values: Sequence[str], types: Sequence[str]) -> str:
+    """SQL values of the given types as text, joined by '|'; null if one of them is."""
     texts = [
-        format_time(part) if table.columns[column] == "timestamp_ntz" else f"CAST({part} AS string)"
-        for column, part in zip(table.key, parts or table.key, strict=True)
+        format_time(value) if data_type == "timestamp_ntz" else f"CAST({value} AS string)"
+        for value, data_type in zip(values, types, strict=True)
     ]
     return "concat(" + ", '|', ".join(texts) + ")"
+
+
+def row_key(table: Table, values: Sequence[str] | None = None) -> str:
+    """A key of `table` as text, from the given SQL values or else from the key columns.
+
+    The text is unambiguous within a table, because every composite key ends in a number.
+    """
+    return joined_text(values or table.key, [table.columns[column] for column in table.key])

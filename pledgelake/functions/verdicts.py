@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pledgelake.functions.conditions import any_of, is_one_of
+from pledgelake.functions.conditions import any_of, case_of, is_one_of
 
 ACCEPTED = "accepted"
 REWRITTEN = "rewritten"
@@ -36,18 +36,18 @@ def passes(rules: Sequence[Rule]) -> str:
     return f"{rejecting} IS NOT TRUE"
 
 
-def first_outcome(rules: Sequence[Rule]) -> str:
-    branches = " ".join(f"WHEN {rule.applies} THEN '{rule.outcome}'" for rule in rules)
-    return f"CASE {branches} ELSE '{ACCEPTED}' END"
-
-
 def first_reason(rules: Sequence[Rule]) -> str:
     branches = " ".join(f"WHEN {rule.applies} THEN '{rule.reason}'" for rule in rules)
     return f"CASE {branches} ELSE 'ok' END"
 
 
+def outcome_of(rules: Sequence[Rule]) -> str:
+    """The outcome that goes with the column `reason`."""
+    outcomes = {rule.reason: f"'{rule.outcome}'" for rule in rules}
+    return f"coalesce({case_of('reason', outcomes)}, '{ACCEPTED}')"
+
+
 def with_verdict(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> DataFrame:
     """The `keep` columns, with the `outcome` and `reason` of the first rule that applies."""
-    return rows.selectExpr(
-        *keep, f"{first_outcome(rules)} AS outcome", f"{first_reason(rules)} AS reason"
-    )
+    reasoned = rows.selectExpr(*keep, f"{first_reason(rules)} AS reason")
+    return reasoned.selectExpr(*keep, f"{outcome_of(rules)} AS outcome", "reason")

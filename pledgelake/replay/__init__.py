@@ -3,12 +3,12 @@
 A write's verdict depends only on the changes that earlier writes made. So the replay guesses all
 changes at once and then corrects the guess:
 
-1. every write reads the rows it needs as of its own `seq`, from the stored tables plus the
-   changes guessed so far (`history`);
-2. the usual rules give every write a verdict, and the kept ones yield new changes (`effects`);
-3. this repeats until the changes stay the same (`settle`).
+1. writes read the rows they need as of their own `seq`, from the stored tables plus the changes
+   guessed so far (`history`);
+2. the usual rules give them their verdicts, and the kept ones yield changes (`effects`);
+3. the writes that read something whose changes have just been corrected go again (`settle`).
 
-The earliest wrong change is put right in each pass, so there is only one such fixed point, and
-it is the serial result. The passes needed follow the longest chain of writes that depend on each
-other, such as sign-up, launch, pledge, request, decision, and not the length of the journal.
+The earliest wrong change is put right in each pass, so this ends, and it ends in the serial
+result. Only the first pass covers the whole journal. The number of passes follows the longest
+chain of writes that depend on each other, such as sign-up, launch, pledge, request, decision.
 """

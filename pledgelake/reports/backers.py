@@ -66,24 +66,28 @@ def pledge_cube(spark: SparkSession, data: Data) -> DataFrame:
     projects = lookup(tables.projects, homes, "email", "left").selectExpr(
         "id", "ptype", "creator_country"
     )
-    pledges = lookup(lookup(tables.backs, projects, "id"), tables.backers, "email").selectExpr(
-        "email",
-        "country",
-        "ptype",
-        "trunc(backing, 'month') AS month",
-        "amount",
-        "if(creator_country <> country, amount, NULL) AS abroad",
+    # From here on a backer has a bounded number of rows, so one shuffle by email serves the
+    # join and the count of distinct backers.
+    activity = (
+        lookup(tables.backs, projects, "id")
+        .groupBy("email", "ptype", F.expr("trunc(backing, 'month') AS month"), "creator_country")
+        .agg(F.expr("count(*) AS pledges"), F.expr("sum(amount) AS total"))
+        .repartition("email")
+        .join(tables.backers, "email")
     )
-    per_country = pledges.groupingSets(
-        [["country", *others] for others in (["ptype", "month"], ["ptype"], ["month"], [])],
-        "country",
-        "ptype",
-        "month",
-    ).agg(
-        F.expr("count(*) AS pledges"),
-        F.expr("count(DISTINCT email) AS backers"),
-        F.expr("sum(amount) AS total"),
-        F.expr("sum(abroad) AS cross_border"),
+    per_country = (
+        activity.withColumn("ptype", F.expr("explode(array(ptype, NULL))"))
+        .withColumn("month", F.expr("explode(array(month, NULL))"))
+        .selectExpr(
+            "*", "row_number() OVER (PARTITION BY email, ptype, month ORDER BY pledges) AS nth"
+        )
+        .groupBy("country", "ptype", "month")
+        .agg(
+            F.expr("sum(pledges) AS pledges"),
+            F.expr("count_if(nth = 1) AS backers"),
+            F.expr("sum(total) AS total"),
+            F.expr("sum(total) FILTER (WHERE creator_country <> country) AS cross_border"),
+        )
     )
     return per_country.groupingSets(
         [["ptype", "country", "month"], ["ptype", "month"]], "ptype", "country", "month"

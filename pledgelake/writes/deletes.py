@@ -16,7 +16,7 @@ from pledgelake.functions.keys import row_key
 from pledgelake.functions.verdicts import FAILED, IS_KEPT, with_verdict
 from pledgelake.operators.joins import lookup, matching, union_all
 from pledgelake.operators.lineage import materialize
-from pledgelake.schema import FOREIGN_KEYS, TABLES
+from pledgelake.schema import TABLES, Table
 from pledgelake.sources.journal import key_fields
 from pledgelake.sources.tables import Changes, Tables
 from pledgelake.writes import rules
@@ -34,17 +34,17 @@ def vet_deletes(tables: Tables, batch: DataFrame) -> DataFrame:
     keys = {name: row_key(table, key_fields(name)) for name, table in TABLES.items()}
     addressed = materialize(batch.selectExpr("*", f"{case_of('target', keys)} AS row_key"))
 
-    def mentions(source: str, target: str, columns: Sequence[str]) -> DataFrame:
-        return tables[source].selectExpr(
-            f"'{target}' AS target",
-            f"{row_key(TABLES[target], columns)} AS row_key",
-            f"{source == target} AS is_target",
-        )
-
-    stored = union_all(
-        [mentions(name, name, table.key) for name, table in TABLES.items()]
-        + [mentions(link.child, link.parent, link.columns) for link in FOREIGN_KEYS]
-    )
+    def mentions(table: Table) -> DataFrame:
+        """The address of each row itself, and of the parents it points at."""
+        own = f"'{table.name}', {row_key(table)}, true"
+        parents = [
+            f"'{link.parent}', {row_key(TABLES[link.parent], link.columns)}, false"
+            for link in table.parents
+        ]
+        listed = f"stack({1 + len(parents)}, {', '.join([own, *parents])})"
+        return tables[table.name].selectExpr(f"{listed} AS (target, row_key, is_target)")
+
+    stored = union_all(map(mentions, TABLES.values()))
     address = ["target", "row_key"]
     usage = stored.groupBy(*address).agg(
         F.expr("bool_or(is_target) AS found"), F.expr("count_if(NOT is_target) AS blockers")

@@ -7,6 +7,8 @@ batches, and changes that share an old or a new key all fail.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,15 @@ from pledgelake.sources.tables import Changes, Tables
 from pledgelake.writes import rules
 
 
-def reach_of_key(table: str) -> tuple[dict[str, str], dict[str, str]]:
-    """The columns, by table, that take a changed key, and those that forbid the change."""
+class KeyReach(NamedTuple):
+    """The columns, by table, that take a changed key, and those whose rows forbid the change."""
+
+    followers: dict[str, str]
+    blockers: dict[str, str]
+
+
+def reach_of_key(table: str) -> KeyReach:
+    """Trace a table's key along the foreign keys. The table itself is the first follower."""
     (key,) = TABLES[table].key
     followers, blockers = {table: key}, {}
     for parent in TABLES.values():
@@ -28,7 +37,7 @@ def reach_of_key(table: str) -> tuple[dict[str, str], dict[str, str]]:
             for column, target in link.pairs:
                 if followers.get(parent.name) == target:
                     (followers if link.cascades else blockers)[link.child] = column
-    return followers, blockers
+    return KeyReach(followers, blockers)
 
 
 def vet_rekeys(tables: Tables, batch: DataFrame, table: str, new: str = "new_key") -> DataFrame:
@@ -82,5 +91,5 @@ def apply_rekeys(tables: Tables, vetted: DataFrame, table: str, new: str = "new_
             )
         )
 
-    followers, _ = reach_of_key(table)
+    followers = reach_of_key(table).followers
     return Changes(replaced={name: renamed(name, column) for name, column in followers.items()})
