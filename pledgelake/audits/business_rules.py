@@ -56,21 +56,27 @@ def check_pledge_minimum(
     """
     rewards = open_tables(spark, data).rewards
     pledges = pending(read_journal(spark, data, journal), "add_pledge", ["name", "id", "amount"])
-    prices = rewards.groupBy("id", F.expr("min_amt AS price")).agg(F.expr("min(name) AS tier"))
-
-    # Tiers and pledges are lined up by price, so no pledge is paired with all of its tiers.
-    lined_up = union_all([prices, pledges.selectExpr("*", "coalesce(amount, 0) AS price")])
-    dearest = Running("max", "if(seq IS NULL, struct(price, tier), NULL)")
-    priced = accumulate(lined_up, ["id"], ["price", "seq"], {"best": dearest}, MONEY_CUTS)
+    # Each project's distinct tier prices and offered amounts are lined up in order, so that no
+    # pledge is paired with all of its project's tiers.
+    tiers = rewards.selectExpr("id", "min_amt AS amount", "name AS tier")
+    prices = (
+        union_all([tiers, pledges.selectExpr("id", "amount").dropna()])
+        .groupBy("id", "amount")
+        .agg(F.expr("min(tier) AS tier"))
+    )
+    cheaper = Running("max", "if(tier IS NULL, NULL, struct(amount, tier))")
+    best = accumulate(prices, ["id"], ["amount"], {"cheaper": cheaper}, MONEY_CUTS).selectExpr(
+        "id", "amount", "coalesce(tier, cheaper.tier) AS best_reward"
+    )
     minimums = rewards.selectExpr("name", "id", "min_amt AS reward_min_amt")
+    rows = lookup(lookup(pledges, minimums, ["name", "id"], "left"), best, ["id", "amount"], "left")
     shortfall = "if(amount < reward_min_amt, reward_min_amt - amount, NULL)"
-    rows = lookup(priced.where("seq IS NOT NULL"), minimums, ["name", "id"], "left")
     return with_verdict(rows, [BELOW_MINIMUM], rows.columns).selectExpr(
         "seq",
         "outcome",
         "reward_min_amt AS min_amt",
         f"CAST({shortfall} AS {MONEY_TOTAL}) AS shortfall",
-        "best.tier AS best_reward",
+        "best_reward",
     )
 
 

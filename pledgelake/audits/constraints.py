@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgelake.functions.conditions import any_of
 from pledgelake.functions.keys import row_key
 from pledgelake.operators.joins import lookup, union_all
 from pledgelake.policy import ROLE_KINDS
@@ -49,7 +50,7 @@ def length_violations(
 
     def too_long(name: str, columns: Mapping[str, int]) -> DataFrame:
         # Counting bytes is nearly free, and rules out almost every row before the explode.
-        suspect = " OR ".join(f"octet_length({column}) > {most}" for column, most in columns.items())
+        suspect = any_of(f"octet_length({column}) > {most}" for column, most in columns.items())
         lengths = ", ".join(
             f"'{column}', char_length(rtrim({column})), {most}" for column, most in columns.items()
         )

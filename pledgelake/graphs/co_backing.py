@@ -65,7 +65,9 @@ def co_backed_projects(
         .selectExpr("a", "b", "size_a + size_b AS sizes", "ordinary + shared AS shared")
         .where(f"shared >= {min_shared:d}")
         .selectExpr(
-            "stack(2, a, b, b, a) AS (id, other_id)", "shared", "shared / (sizes - shared) AS jaccard"
+            "stack(2, a, b, b, a) AS (id, other_id)",
+            "shared",
+            "shared / (sizes - shared) AS jaccard",
         )
     )
     return top_per_group(partners, ["id"], "jaccard DESC, other_id", n).selectExpr(

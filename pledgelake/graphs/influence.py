@@ -94,7 +94,9 @@ def committed_core(spark: SparkSession, data: Data, *, k: int = 5) -> DataFrame:
     backs = open_tables(spark, data).backs
 
     def tally(pledges: DataFrame, side: str) -> DataFrame:
-        return pledges.groupBy(side).agg(F.expr("count(*) AS pledges"), F.expr("sum(amount) AS total"))
+        return pledges.groupBy(side).agg(
+            F.expr("count(*) AS pledges"), F.expr("sum(amount) AS total")
+        )
 
     members = {
         side: tally(backs, side).selectExpr("*", "pledges AS all_pledges")

@@ -10,7 +10,16 @@ from pledgelake.audits import business_rules, constraints, preflight
 from pledgelake.graphs import accounts, co_backing, communities, influence
 from pledgelake.models import campaigns, project_types, recommendations, refund_risk, segments
 from pledgelake.plans import exports, ingest, maintenance, refunds, replay
-from pledgelake.reports import abuse, backers, funding, projects, rankings, settlement, superbackers, table_functions
+from pledgelake.reports import (
+    abuse,
+    backers,
+    funding,
+    projects,
+    rankings,
+    settlement,
+    superbackers,
+    table_functions,
+)
 from pledgelake.sketches import audiences, distributions, twins
 from pledgelake.streaming import claims, pledges, traffic
 

@@ -52,7 +52,8 @@ def recommend_projects(
             f"{_SHELVES} AS (kind, shelf)",
         )
     )
-    slots = number_rows(stock, [F.col("kind"), F.col("shelf"), F.desc("appeal"), F.col("id")], "slot")
+    shelf_order = [F.col("kind"), F.col("shelf"), F.desc("appeal"), F.col("id")]
+    slots = number_rows(stock, shelf_order, "slot")
     spans = slots.groupBy("kind", "shelf").agg(
         F.expr("min(slot) AS first_slot"), F.expr("max(slot) AS last_slot")
     )
@@ -82,7 +83,9 @@ def _lifts(history: DataFrame, projects: DataFrame, min_pledges: int) -> DataFra
     fall on the same shelf.
     """
     regulars = (
-        history.groupBy("email").agg(F.expr("count(*) AS basket")).where(f"basket >= {min_pledges:d}")
+        history.groupBy("email")
+        .agg(F.expr("count(*) AS basket"))
+        .where(f"basket >= {min_pledges:d}")
     )
     tastes = materialize(
         lookup(lookup(history, projects, "id", "left"), regulars, "email")

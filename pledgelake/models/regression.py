@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pledgelake.operators.lineage import materialize_measured
 
 
-def fit_and_predict(examples: DataFrame, label: str, features: Sequence[str], family: str) -> DataFrame:
+def fit_and_predict(
+    examples: DataFrame, label: str, features: Sequence[str], family: str
+) -> DataFrame:
     """Learn `label` from the rows where `training` is true; return the rest with a `prediction`.
 
     The label and the features are SQL expressions that are never null. `family` is "binomial"

@@ -18,7 +18,12 @@ _AXES = {"frequency": "ln(pledges)", "value": "ln(total)", "recency": "idle_days
 
 
 def segment_backers(
-    spark: SparkSession, data: Data, *, today: date = DEFAULT_TODAY, segments: int = 5, seed: int = 1
+    spark: SparkSession,
+    data: Data,
+    *,
+    today: date = DEFAULT_TODAY,
+    segments: int = 5,
+    seed: int = 1,
 ) -> DataFrame:
     """Cluster everyone who has pledged by `today` with k-means, on the three standardised axes."""
     backers, moments = materialize_measured(

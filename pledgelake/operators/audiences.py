@@ -49,9 +49,9 @@ def colliding_projects(rows: DataFrame, bucket: Sequence[str]) -> DataFrame:
     high = tiled.selectExpr(
         *bucket, "id AS other", "explode(sequence(0L, tile)) AS low", "tile AS high"
     )
-    cell = [*bucket, "low", "high"]
+    # A broadcast join would leave each bucket's work in the task that read it.
     return (
-        low.join(high.hint("shuffle_hash"), cell)
+        low.join(high.hint("merge"), [*bucket, "low", "high"])
         .where("low < high OR one < other")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
         .distinct()

@@ -13,7 +13,7 @@ from pledgelake.plans.steps import Committed, commit_once, own_all_tables, recor
 from pledgelake.schema import MONEY, TABLES, Table
 from pledgelake.session import concurrently, scratch_folder
 from pledgelake.sources.files import Files
-from pledgelake.sources.snapshots import Draft
+from pledgelake.sources.snapshots import Draft, SnapshotStore
 from pledgelake.sources.tables import open_tables, verify_schemas
 
 # The column that places a table's rows in time.
@@ -49,7 +49,8 @@ def load_tables(spark: SparkSession, data: str) -> DataFrame:
 
 def store_tables(spark: SparkSession, data: str, out: str) -> Committed:
     """Make a copy of the tables in `data` the current snapshot of the store `out`."""
-    return commit_once(spark, "store_tables", data, out, own_all_tables)
+    replaces = f"version {SnapshotStore(spark, out).current().version}"
+    return commit_once(spark, "store_tables", data, out, own_all_tables, replaces)
 
 
 def compact_tables(spark: SparkSession, store: str) -> Committed:

@@ -13,6 +13,7 @@ from pledgelake.functions.verdicts import IS_KEPT
 from pledgelake.schema import TABLES
 from pledgelake.session import concurrently, scratch_folder
 from pledgelake.sources import folders
+from pledgelake.sources.files import Files
 from pledgelake.sources.journal import (
     DELETE,
     INSERTS,
@@ -22,7 +23,6 @@ from pledgelake.sources.journal import (
     pending,
     read_journal,
 )
-from pledgelake.sources.files import Files
 from pledgelake.sources.snapshots import Draft, Snapshot, SnapshotStore
 from pledgelake.sources.tables import Changes, Tables, table_files
 from pledgelake.writes import deletes, inserts, rekeys, updates
@@ -86,21 +86,24 @@ def commit_once(
 ) -> Committed:
     """Let `work` change the tables of `data` and commit them to `out`, unless that is done.
 
-    A run is known by its job, its `batch_id` and the tables it starts from. A batch that
-    changes a store in place leaves the tables out of that: they are its own output, and it must
-    not be applied to them a second time.
+    A run is known by its job, its `batch_id` and the files it starts from. A batch that changes
+    a store in place leaves the files out of that: they are its own output, and it must not be
+    applied to them a second time. Without `data`, the work starts from the store as it is.
     """
     store = SnapshotStore(spark, out or scratch_folder(spark, job))
-    base = store.current()
-    inputs = table_files(spark, data) if data else {}
+    current = store.current()
+    in_place = data is None or store.folder == folders.qualified(spark, data)
+    inputs = current.tables if data is None else table_files(spark, data)
     identity = [job, batch_id or ""]
-    if out and data and not (batch_id and store.folder == folders.qualified(spark, data)):
+    if out and not (batch_id and in_place):
         paths = (path for files in inputs.values() for path in files.paths)
         identity += [folders.fingerprint(spark, path) for path in paths]
     run = f"{job}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
-    if run in base.applied:
-        return Committed(spark, store.at(base.applied[run]))
-    draft = Draft(store, base, run, inputs)
+    if run in current.applied:
+        return Committed(spark, store.at(current.applied[run]))
+    # Tables from elsewhere haven't seen the batches that were applied to the ones they replace.
+    base = Snapshot(current.version, inputs, current.applied if in_place else {})
+    draft = Draft(store, base, run)
     work(draft)
     return Committed(spark, draft.commit({run: draft.version}))
 

@@ -28,9 +28,9 @@ def backer_portfolio(spark: SparkSession, data: Data) -> DataFrame:
             F.expr("max(backing) AS last_backing"),
         )
     )
-    preference = "row_number() OVER (PARTITION BY email ORDER BY given DESC, ptype)"
+    liking = "row_number() OVER (PARTITION BY email ORDER BY given DESC, ptype)"
     per_backer = (
-        per_type.selectExpr("*", f"{preference} AS preference")
+        per_type.selectExpr("*", f"{liking} AS liking")
         .groupBy("email")
         .agg(
             F.expr("sum(pledges) AS pledges"),
@@ -39,7 +39,7 @@ def backer_portfolio(spark: SparkSession, data: Data) -> DataFrame:
             F.expr("sum(refunded) AS refunded"),
             F.expr("min(first_backing) AS first_backing"),
             F.expr("max(last_backing) AS last_backing"),
-            F.expr("min_by(ptype, preference) AS favourite_type"),
+            F.expr("min_by(ptype, liking) AS favourite_type"),
         )
     )
     return tables.backers.join(per_backer, "email", "left").selectExpr(

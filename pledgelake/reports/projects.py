@@ -17,6 +17,8 @@ from pledgelake.operators.joins import lookup, union_all
 from pledgelake.policy import DEFAULT_TODAY, REFUND_PERIOD_DAYS
 from pledgelake.sources.tables import Data, open_tables
 
+_EARLIER_DAYS = "ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def silent_projects(
     spark: SparkSession, data: Data, *, today: date = DEFAULT_TODAY, max_gap: int = 30
@@ -84,9 +86,8 @@ def pledges_after_updates(spark: SparkSession, data: Data) -> DataFrame:
         F.expr("count(request) AS requests"),
         F.expr("max(posted) AS last_post"),
     )
-    earlier_days = "PARTITION BY id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     credits = (
-        days.selectExpr("*", f"max(last_post) OVER ({earlier_days}) AS posted")
+        days.selectExpr("*", f"max(last_post) OVER (PARTITION BY id {_EARLIER_DAYS}) AS posted")
         .where("posted IS NOT NULL")
         .groupBy("id", "posted")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("pledges", "total", "requests")))
@@ -128,7 +129,7 @@ def creator_track_record(spark: SparkSession, data: Data) -> DataFrame:
         F.expr("count(*) AS backers"), F.expr("sum(amount) AS total")
     )
     projects = tables.projects.join(audiences, "id", "left")
-    before = "OVER (PARTITION BY email ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before = f"OVER (PARTITION BY email {_EARLIER_DAYS})"
     records = (
         projects.selectExpr("*", "stack(2, created, false, deadline, true) AS (day, closes)")
         .groupBy("email", "day")

@@ -15,12 +15,17 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SETTINGS = {
+    "spark.app.name": "pledgelake",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # One project can hold a third of all pledges: splitting it is worth an extra shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rankings of up to this length are cut in each map task instead of after the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
+    # One pass of an iterative job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Lets a task write kept and rejected rows side by side instead of sorting them apart.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column costs more than building the plan.
@@ -32,7 +37,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session with the recommended settings, plus any of the caller's."""
-    builder = SparkSession.builder.appName("pledgelake").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -51,7 +51,7 @@ def approx_heavy_hitters(
             items.join(F.broadcast(nominees), F.expr("item = nominee"), "left")
             .groupBy("nominee")
             .count()
-            .selectExpr("collect_list(struct(nominee, count)) AS counts", "sum(count) AS field_rows")
+            .selectExpr("collect_list(struct(*)) AS counts", "sum(count) AS field_rows")
         )
         return (
             counts.selectExpr("inline(counts)", "field_rows")

@@ -77,23 +77,16 @@ class Draft:
     """The snapshot that follows `base`, invisible to readers until it is committed.
 
     `run` names the work and its input. A draft of the same run on the same base picks up the
-    steps that an interrupted one had finished. `inputs` are tables from outside the store that
-    take the place of the base's.
+    steps that an interrupted one had finished.
     """
 
-    def __init__(
-        self,
-        store: SnapshotStore,
-        base: Snapshot,
-        run: str,
-        inputs: Mapping[str, Files] | None = None,
-    ):
+    def __init__(self, store: SnapshotStore, base: Snapshot, run: str):
         self.spark = store.spark
         self.base = base
         self.version = base.version + 1
         self._store = store
         self._folder = f"{store.folder}/data/{self.version:08d}-{run}"
-        self._files = {**base.tables, **(inputs or {})}
+        self._files = dict(base.tables)
         self._unwritten: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:

@@ -74,11 +74,11 @@ Data = str | Tables
 def table_files(spark: SparkSession, folder: str) -> dict[str, Files]:
     """Where each table lies: in the folder's current snapshot, or else in `<name>.parquet`."""
     store = SnapshotStore(spark, folder)
-    listed = store.current().tables
-    return {
-        name: listed.get(name, Files(table.schema, (f"{store.folder}/{name}.parquet",)))
+    exported = {
+        name: Files(table.schema, (f"{store.folder}/{name}.parquet",))
         for name, table in TABLES.items()
     }
+    return {**exported, **store.current().tables}
 
 
 def open_tables(spark: SparkSession, data: Data) -> Tables:

@@ -32,7 +32,7 @@ class KeyedTable:
         return self._latest(store.spark, store.current().tables.get(self.name))
 
     def rows_for(self, draft: Draft, keys: DataFrame) -> DataFrame:
-        """The rows that match `keys`, which holds some or all key columns, before this draft."""
+        """The rows, before this draft, that match `keys` in columns that no upsert changes."""
         return self._latest(draft.spark, draft.base.tables.get(self.name), keys)
 
     def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import is_late, is_one_of
 from pledgelake.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros
@@ -12,7 +13,7 @@ from pledgelake.sources.journal import deliveries
 from pledgelake.sources.snapshots import Draft
 from pledgelake.sources.tables import open_tables
 from pledgelake.sources.upserts import KeyedTable
-from pledgelake.streaming.feeds import consume, first_deliveries, journal_feed
+from pledgelake.streaming.feeds import consume, first_deliveries, journal_feed, tables_around
 from pledgelake.writes.updates import last_updates, vet_updates
 
 CURRENT_REQUESTS = KeyedTable(
@@ -46,13 +47,13 @@ def stream_refund_requests(
     `late` says that it came after the refund period, and `replaced` is the stored request.
     """
     tables = open_tables(spark, data)
-    deadlines = tables.projects.selectExpr("id", "deadline")
 
     def merge(draft: Draft, requests: DataFrame) -> None:
         standing = CURRENT_REQUESTS.rows_for(draft, requests.selectExpr("email", "id"))
         contenders = standing.selectExpr(*requests.columns).unionByName(requests)
-        winners = last_updates(vet_updates(tables, contenders, "backs"), "backs")
-        current = lookup(winners, deadlines, "id").selectExpr(
+        nearby = tables_around(tables, requests)
+        winners = last_updates(vet_updates(nearby, contenders, "backs"), "backs")
+        current = lookup(winners, nearby.projects.selectExpr("id", "deadline"), "id").selectExpr(
             "email",
             "id",
             "last.seq",
@@ -105,19 +106,19 @@ def stream_refund_turnaround(
 
 def match_answers(writes: DataFrame, within_days: int) -> DataFrame:
     """Give each request in `REFUND_WRITES` rows the next decision, by time sent and then `seq`."""
-    decision = Running("min", "if(is_decision, struct(micros, seq, accepted), NULL)", later=True)
-    order = ["micros", "is_decision", "seq"]
-    in_time = f"next.micros - micros <= {within_days * MICROS_PER_DAY}"
-    return (
-        accumulate(writes, ["email", "pid"], order, {"next": decision})
-        .where("NOT is_decision")
-        .selectExpr("seq", "email", "pid", "micros", f"if({in_time}, next, NULL) AS answer")
-        .selectExpr(
-            "seq",
-            "email",
-            "pid",
-            "answer.seq AS answer_seq",
-            "answer.accepted",
-            f"(answer.micros - micros) div {MICROS_PER_SECOND} AS wait_seconds",
-        )
+    moments = writes.groupBy("email", "pid", "micros").agg(
+        F.expr("min(if(is_decision, struct(micros, seq, accepted), NULL)) AS decision")
+    )
+    later = Running("min", "decision", later=True)
+    in_time = f"later.micros - micros <= {within_days * MICROS_PER_DAY}"
+    answers = accumulate(moments, ["email", "pid"], ["micros"], {"later": later}).selectExpr(
+        "email", "pid", "micros", f"coalesce(decision, if({in_time}, later, NULL)) AS answer"
+    )
+    return lookup(writes.where("NOT is_decision"), answers, ["email", "pid", "micros"]).selectExpr(
+        "seq",
+        "email",
+        "pid",
+        "answer.seq AS answer_seq",
+        "answer.accepted",
+        f"(answer.micros - micros) div {MICROS_PER_SECOND} AS wait_seconds",
     )

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgelake.operators.joins import lookup
+from pledgelake.operators.joins import lookup, matching
 from pledgelake.session import scratch_folder
 from pledgelake.sources import folders
 from pledgelake.sources.journal import JOURNAL_SCHEMA, journal_path
 from pledgelake.sources.snapshots import Draft, SnapshotStore
+from pledgelake.sources.tables import Changes, Tables
 from pledgelake.sources.upserts import KeyedTable
 
 Merge = Callable[[Draft, DataFrame], None]
@@ -59,5 +61,14 @@ def consume(feed: DataFrame, job: str, out: str | None, merge: Merge) -> Snapsho
 
 def first_deliveries(draft: Draft, seen: KeyedTable, writes: DataFrame) -> DataFrame:
     """Record in `seen`, and return, those of the distinct `writes` that no batch brought before."""
-    repeats = seen.rows_for(draft, writes.selectExpr("seq")).selectExpr("seq")
+    # The lower limit reaches the Parquet scan, which then skips the older part of the table.
+    recent = F.col("seq") >= writes.selectExpr("min(seq)").scalar()
+    repeats = seen.rows_for(draft, writes.selectExpr("seq")).where(recent).selectExpr("seq")
     return seen.upsert(draft, lookup(writes, repeats, "seq", "left_anti"))
+
+
+def tables_around(tables: Tables, pledges: DataFrame) -> Tables:
+    """The tables with only the parents of these pledges, so that a small batch shuffles little."""
+    shared = {"backers": "email", "projects": "id", "rewards": "id"}
+    parents = {name: matching(tables[name], pledges.select(key)) for name, key in shared.items()}
+    return tables.changed(Changes(replaced=parents))

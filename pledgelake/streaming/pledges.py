@@ -15,7 +15,7 @@ from pledgelake.sources.journal import deliveries
 from pledgelake.sources.snapshots import Draft
 from pledgelake.sources.tables import open_tables
 from pledgelake.sources.upserts import KeyedTable
-from pledgelake.streaming.feeds import consume, journal_feed, read_feed
+from pledgelake.streaming.feeds import consume, journal_feed, read_feed, tables_around
 from pledgelake.writes.inserts import vet_inserts
 
 _OFFER = f"seq bigint, {TABLES['backs'].schema}"
@@ -51,7 +51,8 @@ def stream_pledge_intake(
 
     def merge(draft: Draft, offers: DataFrame) -> None:
         holders = ACCEPTED_PLEDGES.rows_for(draft, offers.selectExpr("email", "id"))
-        vetted = materialize(vet_inserts(tables, holders.unionByName(offers).distinct(), "backs"))
+        contenders = holders.unionByName(offers).distinct()
+        vetted = materialize(vet_inserts(tables_around(tables, offers), contenders, "backs"))
         sides = {
             ACCEPTED_PLEDGES: vetted.where(IS_KEPT).drop("outcome", "reason"),
             REJECTED_PLEDGES: vetted.where(f"NOT {IS_KEPT}"),

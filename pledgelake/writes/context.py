@@ -7,21 +7,24 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from pledgelake.operators.funding import with_totals
-from pledgelake.operators.joins import lookup, mark_present, union_all
+from pledgelake.operators.joins import lookup, matching, union_all
 from pledgelake.schema import ForeignKey
 from pledgelake.sources.tables import Tables
 
 _PARENT_FACTS = {"rewards": ["min_amt AS reward_min_amt"], "backs": ["request AS pledge_request"]}
 
 
-def with_parents(tables: Tables, rows: DataFrame, links: Iterable[ForeignKey]) -> DataFrame:
+def with_parents(tables: Tables, batch: DataFrame, links: Iterable[ForeignKey]) -> DataFrame:
     """Add `has_<parent>` for each foreign key, and what the rules need from that parent."""
+    rows = batch
     for link in links:
         parent = tables[link.parent].selectExpr(
             *(f"{key} AS {column}" for column, key in link.pairs),
             f"true AS has_{link.parent}",
             *_PARENT_FACTS.get(link.parent, ()),
         )
+        if link.parent == "backs":
+            parent = matching(parent, batch.selectExpr(*link.columns))
         rows = lookup(rows, parent, link.columns, "left")
     return rows
 

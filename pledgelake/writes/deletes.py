@@ -6,8 +6,6 @@ the same batch still protects its parent, and no delete can leave an orphan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -27,7 +27,7 @@ def vet_inserts(tables: Tables, batch: DataFrame, table: str) -> DataFrame:
     A user needs a role and a project needs a reward, so on their own they pass only where such
     rows are already stored. `vet_signups` and `vet_launches` add parent and children together.
     """
-    rows = batch
+    rows = with_parents(tables, batch, TABLES[table].parents)
     if table == "users":
         for role in ROLE_KINDS:
             rows = mark_present(rows, tables.keys_of(role), f"has_{role}")
@@ -37,7 +37,6 @@ def vet_inserts(tables: Tables, batch: DataFrame, table: str) -> DataFrame:
         rows = with_project_dates(tables, rows)
     elif table == "refunds":
         rows = with_project_dates(tables, rows, "pid")
-    rows = with_parents(tables, rows, TABLES[table].parents)
     vetted = _award_keys(batch, rows, tables.keys_of(table), rules.insert_rules(table))
     if table == "refunds":
         return vetted.withColumn("accepted", F.expr(rules.STORED_VERDICT))
@@ -90,8 +89,8 @@ def _award_keys(
 ) -> DataFrame:
     """Find each key's first passing row, then give every row its verdict.
 
-    `rows` is the batch with the facts that the rules read. A grouped minimum combines before the shuffle; a window would send all retries of one key,
-    or all rows with a null key, to one task.
+    `rows` is the batch with the facts that the rules read. A grouped minimum combines before the
+    shuffle; a window would send all retries of one key, or all rows with a null key, to one task.
     """
     key = stored_keys.columns
     other_rules = [rule for rule in ordered_rules if rule is not rules.KEY_TAKEN]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.functions.verdicts import IS_KEPT, with_verdict
-from pledgelake.operators.joins import lookup
+from pledgelake.operators.joins import lookup, matching
 from pledgelake.schema import TABLES
 from pledgelake.sources.tables import Changes, Tables
 from pledgelake.writes import rules
@@ -26,7 +26,7 @@ def vet_updates(tables: Tables, batch: DataFrame, table: str) -> DataFrame:
         "true AS found",
     )
     rows = with_project_funding(tables, batch) if table == "backs" else batch
-    rows = lookup(rows, stored, key, "left")
+    rows = lookup(rows, matching(stored, batch.selectExpr(*key)), key, "left")
     rows = with_parents(tables, rows, rules.links_through(table, changed))
     return with_verdict(rows, rules.update_rules(table, changed), [*batch.columns, "previous"])
 

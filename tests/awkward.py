@@ -36,7 +36,7 @@ TEXTS = ["", " padded ", "O'Hara, Jr", "line\r\nbreak", "x" * 51, "\U0001f389 pa
 CARDS = ["", "", *(f"card-{number}" for number in range(70)), "card-" + "9" * 15]
 IDS = [*range(-2, 44), 2**40, 2**40 + 1]
 STAFF = [0, 1, 2, 3, 2**33]
-MONEY = [Decimal(text) for text in ("0.01", "9.99", "10", "10", "20", "50", "500", "750", "1499.99")]
+MONEY = [Decimal(text) for text in "0.01 9.99 10 10 20 50 500 750 1499.99".split()]
 GOALS = [Decimal(text) for text in ("0.01", "30", "100", "1000", "3000", "9999999999999999.99")]
 DEADLINES = [-400, -200, -121, -120, -92, -91, -90, -62, -45, -31, -30, -30, -9, -5, -1, -1, 0, 1]
 REQUESTS = [-1, 0, 1, 1, 30, 90, 90, 91, 91, 400]

@@ -61,7 +61,7 @@ class SerialSite:
         return [row for row in self.rows[table].values() if row[column] == value]
 
     def check(self, table, row, taken=False, parents=None):
-        fail_if(any(row[name] is None for name in row if name not in ("cc2", "request")), "not_null")
+        fail_if(any(row[name] is None for name in row.keys() - {"cc2", "request"}), "not_null")
         fail_if(any(row.get(money, 1) <= 0 for money in ("salary", "goal", "amount")), "check")
         fail_if(table == "users" and row["cc1"] == row["cc2"], "check")
         fail_if(table == "projects" and row["deadline"] < row["created"], "check")
@@ -134,7 +134,8 @@ class SerialSite:
 
     def on_add_pledge(self, write):
         project, day = self.get("projects", write["pid"]), write["backing"]
-        skip_if(not (project and day and project["created"] <= day <= project["deadline"]), "window")
+        in_time = project and day and project["created"] <= day <= project["deadline"]
+        skip_if(not in_time, "window")
         reward, amount = self.get("rewards", write["name"], write["pid"]), write["amount"]
         skip_if(reward is None or amount is None or amount < reward["min_amt"], "minimum")
         self.insert("backs", row_for("backs", write))

@@ -80,9 +80,8 @@ def test_the_core_sheds_a_cascade_of_thin_members(spark, make_site):
 def communities_and_modularity(spark, folder):
     rows = backer_communities(spark, folder).collect()
     home = {(row.kind, row.member): row.community for row in rows}
-    edges = [
-        (("backer", row["email"]), ("project", str(row["id"]))) for row in read_rows(folder, "backs")
-    ]
+    backs = read_rows(folder, "backs")
+    edges = [(("backer", row["email"]), ("project", str(row["id"]))) for row in backs]
     inside = [edge for edge in edges if home[edge[0]] == home[edge[1]]]
     degree, inner = (Counter(end for edge in some for end in edge) for some in (edges, inside))
     assert len(rows) == len(degree)

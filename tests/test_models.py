@@ -51,8 +51,8 @@ def test_success_is_predictable_from_the_first_week(spark, sample, size):
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_the_first_weeks_total(spark, sample, size):
     rows = np.log1p(forecast_final_total(spark, sample(size)).toPandas().astype(float))
-    error, naive = ((guess - rows.total).abs().mean() for guess in (rows.forecast, rows.early_total))
-    assert error < 0.7 * naive
+    errors = rows.sub(rows.total, axis=0).abs().mean()
+    assert errors.forecast < 0.7 * errors.early_total
 
 
 def test_campaign_models_score_every_awkward_project(spark, awkward):
@@ -66,7 +66,8 @@ def test_campaign_models_score_every_awkward_project(spark, awkward):
 
 
 @pytest.mark.parametrize(
-    ("model", "column"), [(predict_project_success, "probability"), (forecast_final_total, "forecast")]
+    ("model", "column"),
+    [(predict_project_success, "probability"), (forecast_final_total, "forecast")],
 )
 def test_later_pledges_do_not_move_a_campaign_prediction(spark, sample, model, column):
     tables = open_tables(spark, sample("sf0.01"))

@@ -78,7 +78,8 @@ def tables(spark, loaded):
 
 
 def batch(spark, schema, *rows):
-    return spark.createDataFrame([(seq, *row) for seq, row in enumerate(rows)], f"seq long, {schema}")
+    numbered = [(seq, *row) for seq, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, f"seq long, {schema}")
 
 
 def test_the_load_takes_parents_first_whatever_their_seq(spark, loaded):

@@ -10,7 +10,7 @@ import pytest
 
 from pledgelake import SnapshotStore
 from pledgelake.plans.exports import compact_tables, load_tables, save_tables, store_tables
-from pledgelake.plans.ingest import add_pledges
+from pledgelake.plans.ingest import add_employees, add_pledges
 from pledgelake.plans.maintenance import delete_rows
 from pledgelake.plans.refunds import refund_cycle
 from pledgelake.schema import TABLES
@@ -74,10 +74,21 @@ def test_a_journal_changes_a_store_in_place_only_once(spark, awkward, store):
     store_tables(spark, awkward, store.folder)
     options = dict(out=store.folder, journal=f"{awkward}/submissions.parquet")
     for _ in range(2):
-        assert_same(delete_rows(spark, store.folder, **options), stated_result("delete_rows", awkward))
+        outcomes = delete_rows(spark, store.folder, **options)
+        assert_same(outcomes, stated_result("delete_rows", awkward))
         assert store.current().version == 2
 
 
+def test_storing_an_export_again_restores_it(spark, awkward, store):
+    journal, before = f"{awkward}/submissions.parquet", len(read_rows(awkward, "employees"))
+    for _ in range(2):
+        store_tables(spark, awkward, store.folder)
+        assert store.read("employees").count() == before
+        outcomes = add_employees(spark, store.folder, out=store.folder, journal=journal)
+        added = store.read("employees").count() - before
+        assert 0 < added == outcomes.count() - store.read("quarantine/add_employee").count()
+
+
 def test_a_journal_in_ranges_gives_the_same_and_only_appends(spark, awkward, store, tmp_path):
     stored = store_tables(spark, awkward, store.folder).snapshot.tables["backs"].paths
     writes = read_rows(awkward, "submissions")

@@ -32,8 +32,9 @@ def test_a_stream_survives_late_rows_and_stops(spark, awkward, tmp_path, job):
     write_rows(tmp_path / "in/1.parquet", table, first)
     write_rows(tmp_path / "in/2.parquet", table, second)
     # The first batch is committed but not acknowledged; the second is written but not committed.
-    for after_call in (True, False):
-        with stop_at(Draft, "commit", after_call=after_call), pytest.raises(StreamingQueryException):
+    for after in (True, False):
+        stopped = pytest.raises(StreamingQueryException, match="support.Stop")
+        with stop_at(Draft, "commit", after_call=after), stopped:
             JOBS[job](spark, awkward, **options)
     write_rows(tmp_path / "in/3.parquet", table, third)
     assert_same(JOBS[job](spark, awkward, **options), stated_result(job, awkward))
