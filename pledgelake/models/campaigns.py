@@ -16,6 +16,7 @@ from pledgelake.sources.tables import Data, Tables, open_tables
 
 EARLY_DAYS = 7
 
+_SHOWN = ("id", "goal", "early_total", "total")
 _FEATURES = (
     "ln(1 + early_total)",
     "ln(1 + early_pledges)",
@@ -38,7 +39,7 @@ def predict_project_success(
 ) -> DataFrame:
     """The `probability`, after its first week, that a project will end up `funded`."""
     projects = _first_weeks(open_tables(spark, data), train_until, today)
-    return fit_and_predict(projects, "total >= goal", _FEATURES, "binomial").selectExpr(
+    return fit_and_predict(projects, _SHOWN, "total >= goal", _FEATURES, "binomial").selectExpr(
         "id", "total >= goal AS funded", "if(early_total >= goal, 1D, prediction) AS probability"
     )
 
@@ -58,7 +59,7 @@ def forecast_final_total(
     growth = "ln(1 + total) - ln(1 + early_total)"
     # e^64 is beyond any possible total; the limit only keeps a wild prediction finite.
     forecast = "greatest(double(early_total), (1 + early_total) * exp(least(prediction, 64)) - 1)"
-    return fit_and_predict(projects, growth, _FEATURES, "gaussian").selectExpr(
+    return fit_and_predict(projects, _SHOWN, growth, _FEATURES, "gaussian").selectExpr(
         "id", "early_total", "total", f"{forecast} AS forecast"
     )
 

@@ -11,9 +11,11 @@ from pledgelake.functions.conditions import is_late, sql_date
 from pledgelake.models.regression import fit_and_predict
 from pledgelake.operators.funding import with_totals
 from pledgelake.operators.joins import lookup
+from pledgelake.operators.lineage import materialize
 from pledgelake.policy import REFUND_PERIOD_DAYS
 from pledgelake.sources.tables import Data, Tables, open_tables
 
+_REQUESTED = f"((request > deadline AND NOT {is_late()}) IS TRUE)"
 _FEATURES = (
     "ln(amount)",
     "coalesce(type_risk, 0)",
@@ -42,23 +44,11 @@ def predict_refund_requests(
         raise ValueError("the refund period of the training projects must end before score_from")
     tables = open_tables(spark, data)
     training = f"deadline < {sql_date(train_until)}"
-    scored = f"deadline >= {sql_date(score_from)} AND deadline < {sql_date(score_until)}"
-    funded = with_totals(tables.projects.where(f"{training} OR {scored}"), tables.backs)
-    pledges = lookup(tables.backs, _with_updates(tables, funded.where("funded")), "id").selectExpr(
-        "*",
-        f"{training} AS training",
-        f"(request > deadline AND NOT {is_late()}) IS TRUE AS requested",
-    )
-    # The log odds of a request for the type, against a prior of 1 in 20 that is worth 100 pledges.
-    type_risks = (
-        pledges.where("training")
-        .groupBy("ptype")
-        .agg(
-            F.expr(
-                "ln((count_if(requested) + 5) / (count_if(NOT requested) + 95) * 19) AS type_risk"
-            )
-        )
-    )
+    scoring = f"deadline >= {sql_date(score_from)} AND deadline < {sql_date(score_until)}"
+    funded = with_totals(tables.projects.where(f"{training} OR {scoring}"), tables.backs)
+    projects = materialize(_with_updates(tables, funded.where("funded")))
+    type_risks = _type_risks(tables.backs, projects.where(training))
+    pledges = lookup(tables.backs, lookup(projects, type_risks, "ptype", "left"), "id")
     # A set of days is bounded by the calendar, however many pledges a backer has.
     request_days = (
         tables.backs.where(f"request < {sql_date(score_until)}")
@@ -66,10 +56,24 @@ def predict_refund_requests(
         .agg(F.expr("collect_set(request) AS request_days"))
     )
     earlier = "size(filter(coalesce(request_days, array()), day -> day <= deadline))"
-    examples = lookup(lookup(pledges, type_risks, "ptype", "left"), request_days, "email", "left")
-    examples = examples.selectExpr("*", f"{earlier} AS earlier_requests").drop("request_days")
-    return fit_and_predict(examples, "requested", _FEATURES, "binomial").selectExpr(
-        "email", "id", "requested", "prediction AS probability"
+    examples = lookup(pledges, request_days, "email", "left").selectExpr(
+        "*",
+        f"{training} AS training",
+        f"{_REQUESTED} AS requested",
+        f"{earlier} AS earlier_requests",
+    )
+    keep = ["email", "id", "requested"]
+    scored = fit_and_predict(examples, keep, "requested", _FEATURES, "binomial")
+    return scored.withColumnRenamed("prediction", "probability")
+
+
+def _type_risks(backs: DataFrame, projects: DataFrame) -> DataFrame:
+    """Each type's log odds of a request, against a prior of 1 in 20 that is worth 100 pledges."""
+    claimed, kept = (f"sum(if({test}, count, 0))" for test in (_REQUESTED, f"NOT {_REQUESTED}"))
+    return (
+        projects.join(backs.groupBy("id", "request").count(), "id")
+        .groupBy("ptype")
+        .agg(F.expr(f"ln(({claimed} + 5) / ({kept} + 95) * 19) AS type_risk"))
     )
 
 

@@ -13,18 +13,19 @@ from pledgelake.operators.lineage import materialize_measured
 
 
 def fit_and_predict(
-    examples: DataFrame, label: str, features: Sequence[str], family: str
+    examples: DataFrame, keep: Sequence[str], label: str, features: Sequence[str], family: str
 ) -> DataFrame:
-    """Learn `label` from the rows where `training` is true; return the rest with a `prediction`.
+    """Learn `label` from the rows where `training` is true, and predict it for the rest.
 
-    The label and the features are SQL expressions that are never null. `family` is "binomial"
-    for a probability or "gaussian" for a number. The solver sums one small matrix per pass and
-    needs only a few passes. Where the label doesn't vary, or there is nothing to learn from, the
-    prediction is its mean, or 0.
+    Returns their `keep` columns and the `prediction`. The label and the features are SQL
+    expressions that are never null. `family` is "binomial" for a probability or "gaussian" for a
+    number. The solver sums one small matrix per pass and needs only a few passes. Where the label
+    doesn't vary, or there is nothing to learn from, the prediction is its mean, or 0.
     """
     examples, known = materialize_measured(
         examples.selectExpr(
-            "*",
+            *keep,
+            "training",
             f"double({label}) AS label",
             f"array({', '.join(f'double({feature})' for feature in features)}) AS inputs",
         ),
@@ -33,8 +34,10 @@ def fit_and_predict(
         variance="coalesce(var_pop(if(training, label, NULL)), 0)",
     )
     if not known["variance"]:
-        return examples.where("NOT training").withColumn("prediction", F.lit(known["mean"]))
+        constant = F.lit(known["mean"]).alias("prediction")
+        return examples.where("NOT training").select(*keep, constant)
     vectors = examples.withColumn("features", array_to_vector("inputs"))
     # The penalty is worth one example: it steadies a small history and fades with a large one.
     learner = GeneralizedLinearRegression(family=family, regParam=1 / known["rows"], tol=1e-3)
-    return learner.fit(vectors.where("training")).transform(vectors.where("NOT training"))
+    model = learner.fit(vectors.where("training"))
+    return model.transform(vectors.where("NOT training")).select(*keep, "prediction")

@@ -12,7 +12,7 @@ from pledgelake.operators.audiences import (
     prolific_pledges,
     with_both_sides,
 )
-from pledgelake.operators.joins import lookup
+from pledgelake.operators.joins import lookup, matching
 from pledgelake.operators.lineage import materialize
 from pledgelake.sources.tables import Data, open_tables
 
@@ -33,21 +33,21 @@ def approx_twin_audiences(
     identical audiences are compared once, through the lowest id.
     """
     pledges = open_tables(spark, data).keys_of("backs")
-    projects = materialize(
-        _bucketed_projects(pledges, bands, min_jaccard).where(f"size >= {min_backers:d}")
-    )
+    projects = materialize(_bucketed_projects(pledges, bands, min_backers, min_jaccard))
     delegates = projects.groupBy("audience", "buckets").agg(F.expr("min(id) AS id"))
     proposed = colliding_projects(delegates.selectExpr("id", "explode(buckets) AS key"), ["key"])
     candidates = materialize(
-        with_both_sides(proposed, projects.drop("buckets")).where(
+        with_both_sides(proposed, projects.selectExpr("id", "size")).where(
             f"least(size_a, size_b) >= {min_jaccard!r} * greatest(size_a, size_b)"
         )
     )
-    similar = (
-        count_shared(candidates, pledges, "size_a <= size_b")
-        .selectExpr("*", "shared / (size_a + size_b - shared) AS jaccard")
+    involved = candidates.selectExpr("explode(array(a, b)) AS id")
+    confirmed = (
+        count_shared(candidates, matching(pledges, involved), "size_a <= size_b")
+        .selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
         .where(f"jaccard >= {min_jaccard!r}")
     )
+    similar = with_both_sides(confirmed, projects.selectExpr("id", "audience"))
     for side in "ab":
         copies = projects.selectExpr(f"audience AS audience_{side}", f"id AS {side}")
         similar = lookup(copies, similar.drop(side), f"audience_{side}")
@@ -63,7 +63,9 @@ def approx_twin_audiences(
     )
 
 
-def _bucketed_projects(pledges: DataFrame, bands: int, min_jaccard: float) -> DataFrame:
+def _bucketed_projects(
+    pledges: DataFrame, bands: int, min_backers: int, min_jaccard: float
+) -> DataFrame:
     """Each project's audience `size`, its fingerprint, and the `buckets` to look for twins in.
 
     A bucket that prolific backers alone define gathers many unrelated projects. A project enters
@@ -72,9 +74,11 @@ def _bucketed_projects(pledges: DataFrame, bands: int, min_jaccard: float) -> Da
     prolific = _signatures(prolific_pledges(pledges), bands).selectExpr(
         "id", "size AS prolific", "buckets AS crowded"
     )
-    useful = f"if(prolific < {min_jaccard!r} * size, array_except(buckets, crowded), buckets)"
+    best_case = f"prolific / (size + greatest({min_backers:d} - prolific, 0))"
+    useful = f"if({best_case} < {min_jaccard!r}, array_except(buckets, crowded), buckets)"
     return (
         _signatures(pledges, bands)
+        .where(f"size >= {min_backers:d}")
         .join(prolific, "id", "left")
         .selectExpr("id", "size", "audience", f"{useful} AS buckets")
     )
