@@ -30,10 +30,10 @@ class Rule(NamedTuple):
     applies: str
 
 
-def passes(rules: Sequence[Rule]) -> str:
-    """True if none of the rules rejects the row."""
-    rejecting = any_of(rule.applies for rule in rules if rule.outcome not in KEPT_OUTCOMES)
-    return f"{rejecting} IS NOT TRUE"
+def passes(rules: Sequence[Rule], but: Rule) -> str:
+    """True if none of the rules rejects the row, apart from the given one."""
+    others = (rule for rule in rules if rule != but and rule.outcome not in KEPT_OUTCOMES)
+    return f"{any_of(rule.applies for rule in others)} IS NOT TRUE"
 
 
 def first_reason(rules: Sequence[Rule]) -> str:

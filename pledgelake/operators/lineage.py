@@ -20,8 +20,12 @@ _FOLDER = "intermediate/step"
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, for several later uses."""
-    spark = rows.sparkSession
-    return write_files(rows, scratch_folder(spark, _FOLDER)).read(spark)
+    return materialize_files(rows).read(rows.sparkSession)
+
+
+def materialize_files(rows: DataFrame) -> Files:
+    """Like `materialize`, for callers that gather several results into one table."""
+    return write_files(rows, scratch_folder(rows.sparkSession, _FOLDER))
 
 
 def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:

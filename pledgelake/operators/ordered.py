@@ -19,6 +19,9 @@ MAX_MERGED_ROWS = 100_000
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
+# Keeps the quantile summary behind `even_cuts` small on a very large cluster.
+_MAX_SLICES = 4096
+
 # Cuts for `accumulate` along amounts of money, which spread evenly on a logarithmic scale.
 MONEY_CUTS = tuple(1.25**step for step in range(64))
 
@@ -80,9 +83,9 @@ class Running(NamedTuple):
 
 def even_cuts(rows: DataFrame, column: str) -> list[float]:
     """Values that cut a numeric column into about one equal slice per shuffle partition."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
     shares = [step / slices for step in range(1, slices + 1)]
-    return sorted(set(rows.approxQuantile(column, shares, 0.1 / slices)))
+    return sorted(set(rows.approxQuantile(column, shares, 0.25 / slices)))
 
 
 def accumulate(

@@ -57,9 +57,9 @@ def backer_portfolio(spark: SparkSession, data: Data) -> DataFrame:
 def pledge_cube(spark: SparkSession, data: Data) -> DataFrame:
     """Pledges by project type, backer country and month, with all subtotals; null means "all".
 
-    `cross_border` is the money that went to a creator in another country. A backer lives in one
-    country, so exact distinct backers add up across countries, and only type and month have to
-    be cubed per backer.
+    `cross_border` is the money that went to a creator in another country. Marking each backer's
+    first row per type, per month, per both and overall turns the exact distinct counts into plain
+    sums, so only the small table of cells is cubed, not eight copies of every pledge.
     """
     tables = open_tables(spark, data)
     homes = tables.creators.selectExpr("email", "country AS creator_country")
@@ -75,25 +75,32 @@ def pledge_cube(spark: SparkSession, data: Data) -> DataFrame:
         .repartition("email")
         .join(tables.backers, "email")
     )
-    per_country = (
-        activity.withColumn("ptype", F.expr("explode(array(ptype, NULL))"))
-        .withColumn("month", F.expr("explode(array(month, NULL))"))
-        .selectExpr(
-            "*", "row_number() OVER (PARTITION BY email, ptype, month ORDER BY pledges) AS nth"
+    firsts = {
+        "in_cell": "email, ptype, month ORDER BY pledges",
+        "in_type": "email, ptype ORDER BY month",
+        "in_all": "email ORDER BY ptype, month",
+        "in_month": "email, month ORDER BY ptype",
+    }
+    cells = (
+        activity.selectExpr(
+            "*", *(f"row_number() OVER (PARTITION BY {firsts[name]}) AS {name}" for name in firsts)
         )
-        .groupBy("country", "ptype", "month")
+        .groupBy("ptype", "country", "month")
         .agg(
             F.expr("sum(pledges) AS pledges"),
-            F.expr("count_if(nth = 1) AS backers"),
             F.expr("sum(total) AS total"),
             F.expr("sum(total) FILTER (WHERE creator_country <> country) AS cross_border"),
+            *(F.expr(f"count_if({name} = 1) AS {name}") for name in firsts),
         )
     )
-    return per_country.groupingSets(
-        [["ptype", "country", "month"], ["ptype", "month"]], "ptype", "country", "month"
-    ).agg(
+    backers = """
+        CASE WHEN grouping(ptype) = 0 AND grouping(month) = 0 THEN sum(in_cell)
+             WHEN grouping(ptype) = 0 THEN sum(in_type)
+             WHEN grouping(month) = 0 THEN sum(in_month)
+             ELSE sum(in_all) END"""
+    return cells.cube("ptype", "country", "month").agg(
         F.expr("sum(pledges) AS pledges"),
-        F.expr("sum(backers) AS backers"),
+        F.expr(f"{backers} AS backers"),
         F.expr(f"{total_or_zero('sum(total)')} AS total"),
         F.expr(f"{total_or_zero('sum(cross_border)')} AS cross_border"),
     )

@@ -8,7 +8,9 @@
 
 Spark inlines their bodies into the calling query, so they are optimised like any other SQL. A
 SQL function can't put an argument into LIMIT; the rankings filter on a row number instead, which
-Spark turns into the same top-n plan, and a null `n` takes a branch that doesn't rank at all.
+Spark turns into the same top-n plan for any `n` below the session's
+`spark.sql.optimizer.windowGroupLimitThreshold`. For a whole ranking pass a null `n`, which takes
+a branch that only sorts.
 """
 
 from __future__ import annotations
@@ -84,6 +86,7 @@ _TOP_POPULAR = _ranking(
 
 
 def _superbackers(policy: SuperbackerPolicy) -> str:
+    """The hash in the join with pledges lets Spark split a hot project, as `lookup` explains."""
     since = f"date_sub(today, {policy.recent_days:d})"
     return f"""
 find_superbackers(today DATE) RETURNS TABLE (email STRING, name STRING) RETURN

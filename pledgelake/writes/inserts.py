@@ -93,8 +93,7 @@ def _award_keys(
     shuffle; a window would send all retries of one key, or all rows with a null key, to one task.
     """
     key = stored_keys.columns
-    other_rules = [rule for rule in ordered_rules if rule is not rules.KEY_TAKEN]
-    offers = rows.where(passes(other_rules)).selectExpr(*key, "seq")
+    offers = rows.where(passes(ordered_rules, but=rules.KEY_TAKEN)).selectExpr(*key, "seq")
     claims = (
         union_all([offers, matching(stored_keys, batch.selectExpr(*key))])
         .groupBy(*key)
