@@ -42,15 +42,12 @@ def co_backed_projects(
     """
     pledges = open_tables(spark, data).keys_of("backs")
     prolific = materialize(prolific_pledges(pledges, max_basket))
+    sizes = pledges.groupBy("id").agg(F.expr("count(*) AS size")).where(f"size >= {min_shared:d}")
+    their_share = prolific.groupBy("id").agg(
+        F.expr("count(*) AS prolific"), F.expr(f"{AUDIENCE_FINGERPRINT} AS lookalikes")
+    )
     projects, found = materialize_measured(
-        union_all([pledges.selectExpr("id"), prolific])
-        .groupBy("id")
-        .agg(
-            F.expr("count_if(basket IS NULL) AS size"),
-            F.expr("count(basket) AS prolific"),
-            F.expr(f"{AUDIENCE_FINGERPRINT} AS lookalikes"),
-        )
-        .where(f"size >= {min_shared:d}"),
+        sizes.join(their_share, "id", "left").fillna(0, ["prolific"]),
         most_prolific="coalesce(max(prolific), 0)",
     )
 

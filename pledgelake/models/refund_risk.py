@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import is_late, sql_date
 from pledgelake.models.regression import fit_and_predict
-from pledgelake.operators.funding import with_totals
+from pledgelake.operators.funding import only_funded
 from pledgelake.operators.joins import lookup
 from pledgelake.operators.lineage import materialize
 from pledgelake.policy import REFUND_PERIOD_DAYS
@@ -45,8 +45,8 @@ def predict_refund_requests(
     tables = open_tables(spark, data)
     training = f"deadline < {sql_date(train_until)}"
     scoring = f"deadline >= {sql_date(score_from)} AND deadline < {sql_date(score_until)}"
-    funded = with_totals(tables.projects.where(f"{training} OR {scoring}"), tables.backs)
-    projects = materialize(_with_updates(tables, funded.where("funded")))
+    funded = only_funded(tables.projects.where(f"{training} OR {scoring}"), tables.backs)
+    projects = materialize(_with_updates(tables, funded))
     type_risks = _type_risks(tables.backs, projects.where(training))
     pledges = lookup(tables.backs, lookup(projects, type_risks, "ptype", "left"), "id")
     # A set of days is bounded by the calendar, however many pledges a backer has.

@@ -11,10 +11,7 @@ from pledgelake.operators.joins import lookup, mark_present
 from pledgelake.operators.lineage import materialize
 
 # An aggregate that is equal for equal sets of emails: 128 bits, in any row order.
-AUDIENCE_FINGERPRINT = (
-    "array(bit_xor(xxhash64(1, email)) FILTER (WHERE email IS NOT NULL),"
-    " bit_xor(xxhash64(2, email)) FILTER (WHERE email IS NOT NULL))"
-)
+AUDIENCE_FINGERPRINT = "array(bit_xor(xxhash64(1, email)), bit_xor(xxhash64(2, email)))"
 
 # A backer with more projects than this is prolific: too costly to find partners through.
 MAX_BASKET = 128

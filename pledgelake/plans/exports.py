@@ -48,7 +48,8 @@ def load_tables(spark: SparkSession, data: str) -> DataFrame:
 
 
 def store_tables(spark: SparkSession, data: str, out: str) -> Committed:
-    """Make a copy of the tables in `data` the current snapshot of the store `out`."""
+    """Check the tables in `data`, and make a copy of them the current snapshot of `out`."""
+    verify_schemas(spark, data)
     replaces = f"version {SnapshotStore(spark, out).current().version}"
     return commit_once(spark, "store_tables", data, out, own_all_tables, replaces)
 

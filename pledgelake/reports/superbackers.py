@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import sql_date
-from pledgelake.operators.funding import with_totals
+from pledgelake.operators.funding import only_funded
 from pledgelake.operators.joins import lookup
 from pledgelake.policy import DEFAULT_TODAY, SUPERBACKER_POLICY, SuperbackerPolicy
 from pledgelake.sources.tables import Data, Tables, open_tables
@@ -109,10 +109,8 @@ def _support(tables: Tables, days: Sequence[date], policy: SuperbackerPolicy) ->
         f"filter(array({', '.join(map(sql_date, days))}),"
         f" day -> deadline < day AND datediff(day, deadline) <= {lookback:d})"
     )
-    successes = (
-        with_totals(closed, tables.backs)
-        .where("funded")
-        .selectExpr("id", "ptype", f"explode({recent_on}) AS as_of")
+    successes = only_funded(closed, tables.backs).selectExpr(
+        "id", "ptype", f"explode({recent_on}) AS as_of"
     )
     return (
         lookup(tables.backs, successes, "id")
