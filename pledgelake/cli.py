@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -52,6 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, data, target = (options.pop(name) for name in ("job", "data", "result"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("pledgelake").setLevel(logging.INFO)
     result = _COMMANDS[job](build_session(), data, **options)
     if target:
         result.write.parquet(target)

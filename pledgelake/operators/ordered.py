@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,12 +104,9 @@ def accumulate(
     slice's head carries in the aggregate of the slices before it.
     """
     cuts = even_cuts(rows, order[0]) if cuts is None else cuts
-    slicer = Bucketizer(
-        splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol=order[0], outputCol="_slice"
-    )
-    sliced = slicer.transform(rows).selectExpr(
-        *rows.columns,
-        "CAST(_slice AS int) AS _slice",
+    sliced = rows.selectExpr(
+        "*",
+        f"{_slice_of(order[0], cuts)} AS _slice",
         *(f"{measure.value} AS _{name}" for name, measure in measures.items()),
     )
 
@@ -146,3 +141,12 @@ def accumulate(
         .where("_carried IS NULL")
         .drop("_carried")
     )
+
+
+def _slice_of(value: str, cuts: Sequence[float]) -> str:
+    """How many of the sorted `cuts` lie at or below `value`, by binary search."""
+    if not cuts:
+        return "0"
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+    cut = f"get(array({', '.join(f'{cut!r}D' for cut in cuts)}), passed + step - 1)"
+    return f"aggregate(array({steps}), 0, (passed, step) -> passed + if({cut} <= {value}, step, 0))"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +28,8 @@ from pledgelake.sources.snapshots import Draft, Snapshot, SnapshotStore
 from pledgelake.sources.tables import Changes, Tables, table_files
 from pledgelake.writes import deletes, inserts, rekeys, updates
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Step:
@@ -100,6 +103,7 @@ def commit_once(
         identity += [folders.fingerprint(spark, path) for path in paths]
     run = f"{job}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
     if run in current.applied:
+        log.info("%s has already applied this input, in version %d", job, current.applied[run])
         return Committed(spark, store.at(current.applied[run]))
     # Tables from elsewhere haven't seen the batches that were applied to the ones they replace.
     base = Snapshot(current.version, inputs, current.applied if in_place else {})

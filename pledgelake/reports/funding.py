@@ -59,18 +59,28 @@ def funding_curve(spark: SparkSession, data: Data, *, today: date = DEFAULT_TODA
     Pledges dated before the project's creation count towards its running total from the start.
     """
     tables, last = open_tables(spark, data), sql_date(today)
-    calendar = tables.projects.where(f"created <= {last}").selectExpr(
-        "id", "goal", f"explode(sequence(created, least(deadline, {last}))) AS day"
-    )
-    pledges = tables.backs.where(f"backing <= {last}").selectExpr("id", "backing AS day", "amount")
-    running_total = total_or_zero("sum(pledged) OVER (PARTITION BY id ORDER BY day)")
+    projects = tables.projects.selectExpr("*", f"least(deadline, {last}) AS last_day")
+    pledges = tables.backs.where(f"backing <= {last}").selectExpr("id", "backing", "amount")
+    # Only the days with a pledge, and each project's first, are shuffled; the rest are filled in.
+    steps = daily_totals(union_all([pledges, projects.selectExpr("id", "created AS backing")]))
+    by_day = "OVER (PARTITION BY id ORDER BY day)"
     return (
-        union_all([calendar, pledges])
-        .groupBy("id", "day")
-        .agg(F.expr(f"{total_or_zero('sum(amount)')} AS pledged"), F.expr("max(goal) AS goal"))
-        .selectExpr("*", f"{running_total} AS running_total")
-        .where("goal IS NOT NULL")
-        .selectExpr("id", "day", "pledged", "running_total", "running_total >= goal AS funded")
+        steps.join(projects, "id")
+        .selectExpr(
+            "*",
+            f"{total_or_zero(f'sum(pledged) {by_day}')} AS running_total",
+            f"least(last_day, date_sub(lead(day) {by_day}, 1)) AS until",
+        )
+        .where("day >= created AND day <= until")
+        .withColumnRenamed("day", "since")
+        .selectExpr("*", "explode(sequence(since, until)) AS day")
+        .selectExpr(
+            "id",
+            "day",
+            f"{total_or_zero('if(day = since, pledged, NULL)')} AS pledged",
+            "running_total",
+            "running_total >= goal AS funded",
+        )
     )
 
 

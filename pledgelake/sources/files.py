@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgelake.schema import ddl
 from pledgelake.sources import folders
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Files:
@@ -59,4 +62,5 @@ def _write_once(rows: DataFrame, folder: str, partition_by: str | None = None) -
             rows.write.parquet(path, partitionBy=partition_by)
             return path
         if folders.exists(rows.sparkSession, f"{path}/_SUCCESS"):
+            log.info("reusing %s from an earlier attempt", path)
             return path

@@ -12,6 +12,7 @@ earlier has changed nothing that a reader can see.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -21,6 +22,8 @@ from pledgelake.session import concurrently
 from pledgelake.sources import folders
 from pledgelake.sources.files import Files, write_files, write_split
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -60,6 +63,7 @@ class SnapshotStore:
         """Make `snapshot` current. Raises FileExistsError if another job took its version."""
         listing = json.dumps(asdict(snapshot), indent=1)
         folders.publish_text(self.spark, self._listing(snapshot.version), listing)
+        log.info("published version %d of %s", snapshot.version, self.folder)
 
     def _listing(self, version: int) -> str:
         return f"{self.folder}/snapshots/{version:08d}.json"

@@ -103,7 +103,8 @@ def test_planted_communities_survive_a_blockbuster(spark, make_site):
 
 
 def test_communities_in_the_sample_tables(spark, sample):
-    _, modularity = communities_and_modularity(spark, sample("sf0.01"))
+    inside, modularity = communities_and_modularity(spark, sample("sf0.01"))
+    assert inside > 0.5
     assert modularity > 0.3
 
 
