@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelake.functions.conditions import any_of
+from pledgelake.functions.conditions import any_null, any_of
 from pledgelake.functions.keys import row_key
 from pledgelake.operators.joins import lookup, union_all
 from pledgelake.policy import ROLE_KINDS
@@ -84,19 +84,49 @@ def projects_without_reward(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def constraint_violations(spark: SparkSession, data: Data) -> DataFrame:
+    """One row per stored row and declared constraint that it breaks.
+
+    `kind` is not_null, check, primary_key or foreign_key, and `subject` names the column, check,
+    key or parent. A repeated primary key is listed once. `row_key` is null if part of the key is.
+    """
+    tables = open_tables(spark, data)
+
+    def within(table: Table) -> DataFrame:
+        rows, tests = tables[table.name], _row_tests(table)
+        listed = ", ".join(f"'{kind}', '{subject}', {test}" for kind, subject, test in tests)
+        broken = (
+            rows.where(any_of(test for *_, test in tests))
+            .selectExpr(*table.key, f"stack({len(tests)}, {listed}) AS (kind, subject, is_broken)")
+            .where("is_broken")
+        )
+        repeated = (
+            rows.groupBy(*table.key)
+            .count()
+            .where(f"count > 1 AND NOT {any_null(table.key)}")
+            .selectExpr(*table.key, "'primary_key' AS kind", f"'{'|'.join(table.key)}' AS subject")
+        )
+        return union_all([broken, repeated]).selectExpr(
+            f"'{table.name}' AS table_name", f"{row_key(table)} AS row_key", "kind", "subject"
+        )
+
+    across = foreign_key_violations(spark, tables).selectExpr(
+        "table_name", "row_key", "'foreign_key' AS kind", "parent AS subject"
+    )
+    return union_all([*map(within, TABLES.values()), across])
+
+
 def constraint_summary(spark: SparkSession, data: Data) -> DataFrame:
     """How many stored rows break each declared constraint, zeros included: a gate for exports.
 
-    `kind` is not_null, check, primary_key or foreign_key, and `subject` names the column, check,
-    key or parent. Of the rows that share a primary key, all but one count.
+    `kind` and `subject` are as in `constraint_violations`. Of the rows that share a primary key,
+    all but one count.
     """
     tables = open_tables(spark, data)
 
     def row_constraints(table: Table) -> DataFrame:
-        tests = [("not_null", column, f"{column} IS NULL") for column in table.required]
-        tests += [("check", name, f"NOT ({test})") for name, test in table.checks.items()]
-        keyed = " AND ".join(f"{column} IS NOT NULL" for column in table.key)
-        repeats = f"count_if({keyed}) - count(DISTINCT {', '.join(table.key)})"
+        tests = _row_tests(table)
+        repeats = f"count_if(NOT {any_null(table.key)}) - count(DISTINCT {', '.join(table.key)})"
         counts = [(kind, subject, f"count_if({test})") for kind, subject, test in tests]
         counts.append(("primary_key", "|".join(table.key), repeats))
         listed = ", ".join(
@@ -116,3 +146,9 @@ def constraint_summary(spark: SparkSession, data: Data) -> DataFrame:
         )
 
     return union_all([*map(row_constraints, TABLES.values()), *map(link_constraint, FOREIGN_KEYS)])
+
+
+def _row_tests(table: Table) -> list[tuple[str, str, str]]:
+    """The kind, subject and breaking condition of each constraint that one row can break alone."""
+    nulls = [("not_null", column, f"{column} IS NULL") for column in table.required]
+    return nulls + [("check", name, f"NOT ({test})") for name, test in table.checks.items()]

@@ -60,6 +60,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         constraints.length_violations,
         constraints.users_without_role,
         constraints.projects_without_reward,
+        constraints.constraint_violations,
         constraints.constraint_summary,
         business_rules.check_pledge_minimum,
         business_rules.check_pledge_window,

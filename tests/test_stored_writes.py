@@ -5,7 +5,11 @@ from __future__ import annotations
 import pytest
 
 from pledgelake import SnapshotStore
-from pledgelake.audits.constraints import constraint_summary, foreign_key_violations
+from pledgelake.audits.constraints import (
+    constraint_summary,
+    constraint_violations,
+    foreign_key_violations,
+)
 from pledgelake.jobs import JOBS
 from pledgelake.plans.exports import purge_orphans
 from pledgelake.plans.ingest import LOAD_WAVES, append_rows, bulk_load
@@ -143,11 +147,21 @@ def test_a_purge_leaves_no_orphan_and_loses_no_row(spark, awkward, store):
     assert all(row.kept == row.n_rows for row in purge_orphans(spark, store.folder).collect())
 
 
-def test_the_constraint_summary_counts_each_fault(spark, make_site):
+def test_each_stored_fault_is_listed_and_counted(spark, make_site):
     folder = make_site(
         employees=[(1, "A", 5), (1, None, 0), (1, "C", None), (None, "D", -1), (None, "E", 1)],
         project_types=[("Maps", 1), ("Kites", 2), ("Tents", None)],
     )
+    assert bag(constraint_violations(spark, folder)) == {
+        ("employees", None, "not_null", "id"): 2,
+        ("employees", "1", "not_null", "name"): 1,
+        ("employees", "1", "not_null", "salary"): 1,
+        ("employees", "1", "check", "salary"): 1,
+        ("employees", None, "check", "salary"): 1,
+        ("employees", "1", "primary_key", "id"): 1,
+        ("project_types", "Tents", "not_null", "id"): 1,
+        ("project_types", "Kites", "foreign_key", "employees"): 1,
+    }
     found = constraint_summary(spark, folder).where("violations > 0").collect()
     assert set(map(tuple, found)) == {
         ("employees", "not_null", "id", 2),
