@@ -88,6 +88,7 @@ def refund_cycle(
 
     def cycle(draft: Draft, writes: DataFrame) -> None:
         run_steps(draft, writes, [step_for("request_refund")])
+        draft.write_tables("requested")
         run_steps(draft, writes, [step_for("decide_refund")])
         _reject_overdue(draft, employee, today)
 
@@ -118,7 +119,7 @@ def _reject_overdue(draft: Draft, employee: int | None, today: date) -> None:
     staff = tables.employees if employee is None else tables.employees.where(f"id = {employee:d}")
     signer = staff.selectExpr("min(id)").first()[0]
     if signer is None and not due.isEmpty():
-        raise UnknownEmployeeError(f"rejections are due, but there is no employee {employee}")
+        raise UnknownEmployeeError(f"rejections are due, but the employee is unknown: {employee}")
     rejections = due.selectExpr(
         "email",
         "pid",

@@ -147,7 +147,8 @@ def run_steps(draft: Draft, journal: DataFrame, steps: Sequence[Step]) -> None:
 
     for step, (kept, rejected) in concurrently(draft.spark, vet, steps).items():
         record_outcomes(draft, step.name, kept, rejected)
-        stage_changes(draft, step.apply(Tables(draft.read), kept.read(draft.spark)))
+        if kept.paths:
+            stage_changes(draft, step.apply(Tables(draft.read), kept.read(draft.spark)))
 
 
 def record_outcomes(draft: Draft, step: str, kept: Files, rejected: Files) -> None:

@@ -127,16 +127,20 @@ class Draft:
         if not self._store.owns(self._files[name]):
             self.replace(name, self.read(name))
 
-    def commit(self, applied: Mapping[str, int] | None = None) -> Snapshot:
-        """Write the changed tables side by side, then publish them together."""
+    def write_tables(self, stage: str) -> None:
+        """Write the changed tables now, side by side, so that later steps read them from disk."""
         for name in list(self._unwritten):
             self.copy_in(name)
+        unwritten, self._unwritten = self._unwritten, {}
         written = concurrently(
-            self.spark,
-            lambda name: self.write(f"tables/{name}", self._unwritten[name]),
-            self._unwritten,
+            self.spark, lambda name: self.write(f"{stage}/{name}", unwritten[name]), unwritten
         )
-        tables = {**self._files, **{name: self._files[name] + written[name] for name in written}}
-        snapshot = Snapshot(self.version, tables, {**self.base.applied, **(applied or {})})
+        for name, files in written.items():
+            self.append(name, files)
+
+    def commit(self, applied: Mapping[str, int] | None = None) -> Snapshot:
+        """Write what is left, then publish all tables together."""
+        self.write_tables("tables")
+        snapshot = Snapshot(self.version, self._files, {**self.base.applied, **(applied or {})})
         self._store.publish(snapshot)
         return snapshot

@@ -6,6 +6,9 @@ the same batch still protects its parent, and no delete can leave an orphan.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +16,8 @@ from pledgelake.functions.conditions import case_of
 from pledgelake.functions.keys import row_key
 from pledgelake.functions.verdicts import FAILED, IS_KEPT, with_verdict
 from pledgelake.operators.joins import lookup, matching, union_all
-from pledgelake.operators.lineage import materialize
-from pledgelake.schema import TABLES, Table
+from pledgelake.operators.lineage import materialize_measured
+from pledgelake.schema import TABLES
 from pledgelake.sources.journal import key_fields
 from pledgelake.sources.tables import Changes, Tables
 from pledgelake.writes import rules
@@ -30,19 +33,12 @@ def vet_deletes(tables: Tables, batch: DataFrame) -> DataFrame:
     share one join and one grouping, on the key as text.
     """
     keys = {name: row_key(table, key_fields(name)) for name, table in TABLES.items()}
-    addressed = materialize(batch.selectExpr("*", f"{case_of('target', keys)} AS row_key"))
-
-    def mentions(table: Table) -> DataFrame:
-        """The address of each row itself, and of the parents it points at."""
-        own = f"'{table.name}', {row_key(table)}, true"
-        parents = [
-            f"'{link.parent}', {row_key(TABLES[link.parent], link.columns)}, false"
-            for link in table.parents
-        ]
-        listed = f"stack({1 + len(parents)}, {', '.join([own, *parents])})"
-        return tables[table.name].selectExpr(f"{listed} AS (target, row_key, is_target)")
-
-    stored = union_all(map(mentions, TABLES.values()))
+    addressed, named = materialize_measured(
+        batch.selectExpr("*", f"{case_of('target', keys)} AS row_key"),
+        tables="collect_set(if(row_key IS NULL, NULL, target))",
+    )
+    # If no delete names a table, looking into the smallest one keeps the plan the same.
+    stored = _mentions(tables, named["tables"] or ["project_types"])
     address = ["target", "row_key"]
     usage = stored.groupBy(*address).agg(
         F.expr("bool_or(is_target) AS found"), F.expr("count_if(NOT is_target) AS blockers")
@@ -101,3 +97,19 @@ def apply_project_removals(tables: Tables, vetted: DataFrame) -> Changes:
             for name in ("projects", *_PROJECT_PARTS)
         }
     )
+
+
+def _mentions(tables: Tables, targets: Iterable[str]) -> DataFrame:
+    """The address of every row of the `targets`, and of the parent of each of their children."""
+    by_source = defaultdict(list)
+    for name in sorted(targets):
+        table = TABLES[name]
+        by_source[name].append(f"'{name}', {row_key(table)}, true")
+        for link in table.children:
+            by_source[link.child].append(f"'{name}', {row_key(table, link.columns)}, false")
+    return union_all(
+        tables[source].selectExpr(
+            f"stack({len(listed)}, {', '.join(listed)}) AS (target, row_key, is_target)"
+        )
+        for source, listed in by_source.items()
+    )

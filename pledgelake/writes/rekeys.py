@@ -47,7 +47,8 @@ def vet_rekeys(tables: Tables, batch: DataFrame, table: str, new: str = "new_key
     children = [name for name in followers if name != table]
     holders = [name for name, column in followers.items() if column in TABLES[name].key]
 
-    # One grouped pass counts, for every value that the batch names, its rows in every table.
+    # One grouped pass counts, for every value that the batch names, its rows in each table and
+    # the changes that have it as their old or their new key.
     named = batch.selectExpr(f"stack(2, {old}, 'olds', {new}, 'news') AS (value, place)")
     stored = union_all(
         tables[name].selectExpr(f"{column} AS value", f"'{name}' AS place")

@@ -16,7 +16,16 @@ from pledgelake.plans.refunds import refund_cycle
 from pledgelake.schema import TABLES
 from pledgelake.sources.snapshots import Draft
 from pledgelake.sources.tables import SchemaError
-from tests.support import Stop, assert_same, bag, read_rows, stated_result, stop_at, write_rows
+from tests.support import (
+    Stop,
+    assert_same,
+    bag,
+    journal,
+    read_rows,
+    stated_result,
+    stop_at,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -66,8 +75,10 @@ def test_a_restart_continues_after_the_finished_stages(spark, awkward, store, tm
     finished = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
     result = refund_cycle(spark, awkward, out=store.folder)
     assert_same(result, stated_result("refund_cycle", awkward))
-    requests = [path for path in tmp_path.rglob("*.parquet") if "request_refund" in path.parts]
-    assert {path: path.stat().st_mtime_ns for path in requests} == finished
+    first_stage = {"request_refund", "requested"}
+    now = [path for path in tmp_path.rglob("*.parquet") if first_stage & set(path.parts)]
+    assert first_stage <= {part for path in finished for part in path.parts}
+    assert {path: path.stat().st_mtime_ns for path in now} == finished
 
 
 def test_a_journal_changes_a_store_in_place_only_once(spark, awkward, store):
@@ -80,11 +91,11 @@ def test_a_journal_changes_a_store_in_place_only_once(spark, awkward, store):
 
 
 def test_storing_an_export_again_restores_it(spark, awkward, store):
-    journal, before = f"{awkward}/submissions.parquet", len(read_rows(awkward, "employees"))
+    writes, before = f"{awkward}/submissions.parquet", len(read_rows(awkward, "employees"))
     for _ in range(2):
         store_tables(spark, awkward, store.folder)
         assert store.read("employees").count() == before
-        outcomes = add_employees(spark, store.folder, out=store.folder, journal=journal)
+        outcomes = add_employees(spark, store.folder, out=store.folder, journal=writes)
         added = store.read("employees").count() - before
         assert 0 < added == outcomes.count() - store.read("quarantine/add_employee").count()
 
@@ -95,8 +106,8 @@ def test_a_journal_in_ranges_gives_the_same_and_only_appends(spark, awkward, sto
     outcomes = bag([])
     for late in (False, True):
         part = [write for write in writes if (write["seq"] > 12_000) == late]
-        journal = write_rows(tmp_path / f"{late}.parquet", "submissions", part)
-        outcomes += bag(add_pledges(spark, store.folder, out=store.folder, journal=journal))
+        path = write_rows(tmp_path / f"{late}.parquet", "submissions", part)
+        outcomes += bag(add_pledges(spark, store.folder, out=store.folder, journal=path))
     assert outcomes == bag(stated_result("add_pledges", awkward))
     accepted = sum(row[3] == "accepted" for row in outcomes)
     assert store.read("backs").count() == len(read_rows(awkward, "backs")) + accepted
@@ -104,6 +115,14 @@ def test_a_journal_in_ranges_gives_the_same_and_only_appends(spark, awkward, sto
     assert store.current().tables["backs"].paths[:1] == stored
 
 
+def test_only_tables_that_change_are_read_and_rewritten(spark, store, tmp_path):
+    delete = dict(action="delete", target="refunds", email="fan", pid=1)
+    write_rows(tmp_path / "submissions.parquet", "submissions", journal(delete))
+    path = write_rows(tmp_path / "refunds.parquet", "refunds", [])
+    assert delete_rows(spark, str(tmp_path), out=store.folder).first().outcome == "skipped"
+    assert store.current().tables["refunds"].paths == (f"file:{path}",)
+
+
 def test_a_broken_export_is_named(spark, tmp_path: Path):
     for name in set(TABLES) - {"updates", "employees"}:
         write_rows(tmp_path / f"{name}.parquet", name, [])
