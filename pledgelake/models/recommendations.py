@@ -54,20 +54,10 @@ def recommend_projects(
     )
     shelf_order = [F.col("kind"), F.col("shelf"), F.desc("appeal"), F.col("id")]
     slots = number_rows(stock, shelf_order, "slot")
-    spans = slots.groupBy("kind", "shelf").agg(
-        F.expr("min(slot) AS first_slot"), F.expr("max(slot) AS last_slot")
-    )
-
-    lifts = _lifts(history, projects, min_pledges)
-    wanted = lookup(lifts, spans, ["kind", "shelf"]).selectExpr(
-        "email",
-        "lift",
-        f"explode(sequence(first_slot, least(last_slot, first_slot + backed + {n - 1:d}))) AS slot",
-    )
     scores = (
-        lookup(wanted, slots, "slot")
+        _shortlists(_lifts(history, projects, min_pledges), slots, n)
         .groupBy("email", "id")
-        .agg(F.expr("max(lift * appeal) AS score"))
+        .agg(F.expr("max(score) AS score"))
         .join(history, ["email", "id"], "left_anti")
     )
     return top_per_group(scores, ["email"], "score DESC, id", n).selectExpr(
@@ -75,6 +65,37 @@ def recommend_projects(
     )
 
 
+def _shortlists(lifts: DataFrame, slots: DataFrame, n: int) -> DataFrame:
+    """Per backer, the projects `id` and `score`s that can still be among their best `n`.
+
+    A shelf that holds `n` projects they haven't backed sets a bar that the others must reach.
+    """
+    spans = slots.groupBy("kind", "shelf").agg(
+        F.expr("min(slot) AS first_slot"),
+        F.expr("max(slot) AS last_slot"),
+        F.expr("max(appeal) AS top_appeal"),
+    )
+    shelves = materialize(
+        lookup(lifts, spans, ["kind", "shelf"]).selectExpr(
+            "*", f"first_slot + backed + {n - 1:d} AS enough"
+        )
+    )
+    well_stocked = shelves.where("enough <= last_slot")
+    bars = (
+        lookup(well_stocked, slots.selectExpr("slot AS enough", "appeal"), "enough")
+        .groupBy("email")
+        .agg(F.expr("max(lift * appeal) AS bar"))
+    )
+    wanted = (
+        lookup(shelves, bars, "email", "left")
+        .fillna(0, ["bar"])
+        .where("lift * top_appeal >= bar")
+        .selectExpr("*", "explode(sequence(first_slot, least(last_slot, enough))) AS slot")
+    )
+    scored = lookup(wanted, slots.selectExpr("slot", "id", "appeal"), "slot")
+    return scored.selectExpr("email", "id", "bar", "lift * appeal AS score").where("score >= bar")
+
+
 def _lifts(history: DataFrame, projects: DataFrame, min_pledges: int) -> DataFrame:
     """Per regular backer and shelf they have used: the `lift`, and the open projects `backed`.
 
