@@ -106,7 +106,7 @@ def accumulate(
     cuts = even_cuts(rows, order[0]) if cuts is None else cuts
     sliced = rows.selectExpr(
         "*",
-        f"{_slice_of(order[0], cuts)} AS _slice",
+        f"{slice_of(order[0], cuts)} AS _slice",
         *(f"{measure.value} AS _{name}" for name, measure in measures.items()),
     )
 
@@ -143,7 +143,7 @@ def accumulate(
     )
 
 
-def _slice_of(value: str, cuts: Sequence[float]) -> str:
+def slice_of(value: str, cuts: Sequence[float]) -> str:
     """How many of the sorted `cuts` lie at or below `value`, by binary search."""
     if not cuts:
         return "0"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(unfinished, location):
         raise FileExistsError(path)
+
+
+@contextmanager
+def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name in `parent`, and remove that folder afterwards."""
+    path = f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise FileExistsError(path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

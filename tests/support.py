@@ -16,11 +16,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import pledgelake
+from pledgelake.jobs import JOBS
 from pledgelake.schema import MONEY, TABLES
 from pledgelake.sources.journal import JOURNAL_COLUMNS
 
 COLUMNS = {name: table.columns for name, table in TABLES.items()} | {"submissions": JOURNAL_COLUMNS}
-STATEMENTS = {file.stem: file for file in Path(pledgelake.__file__).parent.glob("*/sql/*.sql")}
+STATEMENTS = {
+    file.stem: file
+    for file in Path(pledgelake.__file__).parent.glob("*/sql/*.sql")
+    if file.stem in JOBS
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
