@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -13,39 +13,50 @@ from pledgelake.operators.lineage import materialize
 
 BITS = 64
 
-# The low bits of a term's key hold its length, up to this value.
-_MAX_LENGTH = 15
+# Votes are added two at a time, in the halves of a long. A text's terms weigh no more than it has
+# characters, so neither half can overflow.
+_HALF = 32
 
-# Votes are added four at a time, in the 16-bit fields of a long. A term weighs 480 at most, so
-# the fields can take this many terms before they are emptied.
-_FIELD_BITS = 16
-_FIELD_ONES = 0x0001000100010001
-_TERMS_PER_RUN = 64
 
-
-def simhash(text: Column) -> Column:
-    """The 64-bit fingerprint of a whole text, as one expression that needs no shuffle.
+def fingerprints(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """For each row, the columns in `keep` and the 64-bit `fingerprint` of its whole `text`.
 
     The terms are the lower-case words between white space and ASCII punctuation. Each votes for
     the set bits of its hash and against the others. Its weight is its length, which is short for
-    the words that all texts share, times `1 + log2(count)`. A tied vote gives 0, and so a null
-    text, or one without words, has the fingerprint 0.
-    """
-
-    def fingerprint(terms: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(terms), F.lit(1)), F.lit(_TERMS_PER_RUN))
-        votes = F.aggregate(
-            starts,
-            F.array_repeat(_long(0), BITS),
-            lambda votes, start: _add_votes(votes, F.slice(terms, start, _TERMS_PER_RUN)),
-        )
-        return F.aggregate(
-            F.reverse(votes),
-            _long(0),
-            lambda bits, vote: F.shiftleft(bits, 1) + (vote > 0).cast("long"),
-        )
+    the words that all texts share, times the number of binary digits in its count. A tied vote
+    gives 0, and so a null text, or one without words, has the fingerprint 0. Repeated rows stay.
 
-    return _let(_weighted_terms(text), fingerprint)
+    Votes are summed in the task that read the text. Only their totals are shuffled.
+    """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[^\s\p{Punct}]+"), 0)
+    # In the sorted words, a term has a count of n or more if it is still there n - 1 places on.
+    digits = " ".join(
+        f"WHEN NOT get(words, place + {(1 << digit) - 1}) <=> word THEN {digit}"
+        for digit in range(1, 31)
+    )
+    terms = (
+        docs.select(F.struct(*keep).alias("row"), F.xxhash64("text"), F.sort_array(words))
+        .toDF("row", "content", "words")
+        .selectExpr("*", "posexplode_outer(words) AS (place, word)")
+        .where("word IS NULL OR NOT get(words, place - 1) <=> word")
+        .withColumn("hash", F.xxhash64("word"))
+        .withColumn("weight", F.expr(f"bigint(coalesce(length(word) * CASE {digits} END, 0))"))
+    )
+    both = 1 << _HALF | 1
+    in_favour = (f"sum((shiftright(hash, {bit}) & {both}) * weight)" for bit in range(_HALF))
+    votes = terms.groupBy("row", "content").agg(
+        F.expr(f"array({', '.join(in_favour)}) AS in_favour"),
+        F.expr("sum(weight) AS total"),
+        F.expr("count_if(coalesce(place, 0) = 0) AS repeats"),
+    )
+    tally = f"shiftright(in_favour[bit % {_HALF}], bit - bit % {_HALF}) % {1 << _HALF}"
+    fingerprint = f"""aggregate(sequence({BITS - 1}, 0), 0L,
+        (bits, bit) -> shiftleft(bits, 1) + int(2 * ({tally}) > total))"""
+    return (
+        votes.withColumn("fingerprint", F.expr(fingerprint))
+        .withColumn("repeats", F.expr("explode(sequence(1, repeats))"))
+        .select("row.*", "fingerprint")
+    )
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -110,55 +121,3 @@ def neighbours_within(
     return probes.join(tiles, [*bucket, "tile"]).selectExpr(
         f"inline(filter({lists}, found -> size(found.neighbours) > 0))"
     )
-
-
-def _weighted_terms(text: Column) -> Column:
-    """The `hash` and `weight` of each distinct word, from the runs in the sorted words."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[^\s\p{Punct}]+"), 0)
-
-    def key(word: Column) -> Column:
-        length = F.least(F.length(word), F.lit(_MAX_LENGTH))
-        return F.xxhash64(word).bitwiseAND(~_MAX_LENGTH) + length
-
-    def terms(keys: Column) -> Column:
-        def term(ends: Column, run: Column) -> Column:
-            count = ends[run] - F.coalesce(F.get(ends, run - 1), F.lit(-1))
-            weight = F.rint(keys[ends[run]].bitwiseAND(_MAX_LENGTH) * (1 + F.log2(count)))
-            return F.struct(
-                F.xxhash64(keys[ends[run]]).alias("hash"), weight.cast("long").alias("weight")
-            )
-
-        places = F.sequence(F.lit(0), F.size(keys))
-        run_ends = F.filter(places, lambda at: ~F.get(keys, at).eqNullSafe(F.get(keys, at + 1)))
-        return _let(run_ends, lambda ends: F.transform(ends, lambda _, run: term(ends, run)))
-
-    return _let(F.sort_array(F.transform(words, key)), terms)
-
-
-def _add_votes(votes: Column, terms: Column) -> Column:
-    """Add a run of terms: tally the weight for each bit, and last the weight of all the terms."""
-
-    def tally(sums: Column, term: Column) -> Column:
-        fields = (
-            F.shiftrightunsigned(term["hash"], lane).bitwiseAND(_FIELD_ONES) * term["weight"]
-            for lane in range(_FIELD_BITS)
-        )
-        return F.array(*(sums[lane] + more for lane, more in enumerate([*fields, term["weight"]])))
-
-    def settle(sums: Column) -> Column:
-        def add(vote: Column, bit: Column) -> Column:
-            field = F.call_function("shiftright", sums[bit % _FIELD_BITS], bit - bit % _FIELD_BITS)
-            return vote + 2 * field.bitwiseAND((1 << _FIELD_BITS) - 1) - sums[_FIELD_BITS]
-
-        return F.transform(votes, add)
-
-    return F.aggregate(terms, F.array_repeat(_long(0), _FIELD_BITS + 1), tally, settle)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for `body`; inside a lambda Spark would repeat it for every item."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _long(value: int) -> Column:
-    return F.lit(value).cast("long")

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import math
 import random
 import re
 import string
@@ -10,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pledgelake.llm.simhash import neighbours_within, simhash
+from pledgelake.llm.simhash import fingerprints, neighbours_within
 from tests.llm.made_up import ODD_DOCUMENTS, edited, frame, prose
 from tests.support import bag, plan_of
 
@@ -27,10 +26,8 @@ def plain_simhash(text: str | None) -> int:
     words = re.findall(rf"[^\s{re.escape(string.punctuation)}]+", (text or "").lower(), re.ASCII)
     votes = [0] * 64
     for word, count in Counter(words).items():
-        length = min(len(word), 15)
-        key = xxhash.xxh64_intdigest(word.encode(), 42) // 16 * 16 + length
-        bits = xxhash.xxh64_intdigest(key.to_bytes(8, "little"), 42)
-        weight = round(length * (1 + math.log2(count)))
+        bits = xxhash.xxh64_intdigest(word.encode(), 42)
+        weight = len(word) * count.bit_length()
         for bit in range(64):
             votes[bit] += weight if bits >> bit & 1 else -weight
     return signed(sum(1 << bit for bit in range(64) if votes[bit] > 0))
@@ -40,7 +37,7 @@ def test_fingerprints_are_the_weighted_votes_of_all_words(spark):
     heavy = " ".join(f"averyveryverylongword{n}" for n in range(70) for _ in range(600))
     base = prose("base", 400)
     rows = [*ODD_DOCUMENTS, (1, heavy), (2, "Tie, or TIE? not."), (3, base), (4, edited(base, 1))]
-    prints = frame(spark, rows).select("doc_id", simhash(F.col("text")))
+    prints = fingerprints(frame(spark, rows))
     assert bag(prints) == Counter((row[0], plain_simhash(row[1])) for row in rows)
 
     by_id = dict(prints.collect())
@@ -48,9 +45,11 @@ def test_fingerprints_are_the_weighted_votes_of_all_words(spark):
     assert distance(by_id[3], by_id[4]) <= 5 and distance(by_id[3], by_id[9007]) >= 16
 
 
-def test_fingerprinting_needs_no_shuffle_and_no_python(spark, sample):
+def test_fingerprinting_shuffles_only_totals_and_needs_no_python(spark, sample):
     docs = spark.read.parquet(f"{sample('sf0.001')}/documents.parquet")
-    assert not re.search("Exchange|Python|Arrow", plan_of(docs.select(simhash(F.col("text")))))
+    plan = plan_of(fingerprints(docs))
+    assert len(re.findall(r"- Exchange.*\s+\+- HashAggregate", plan)) == plan.count("- Exchange")
+    assert not re.search("Python|Arrow", plan)
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(3, 6), (5, 7), (0, 1)])
@@ -69,7 +68,7 @@ def test_block_tables_find_each_close_pair_once(spark, radius, blocks):
 
 
 def test_no_fingerprints_have_no_neighbours(spark):
-    nothing = frame(spark, []).withColumn("fingerprint", simhash(F.col("text")))
+    nothing = fingerprints(frame(spark, []))
     assert neighbours_within(nothing).collect() == []
     with pytest.raises(ValueError, match="radius < blocks"):
         neighbours_within(nothing, 6)
