@@ -6,7 +6,8 @@ one matching fund or bot makes unaffordable. So backers are split in two:
 * An ordinary backer has at most `max_basket` projects, which bounds the work per pledge. They
   find the partners that share at least one such backer.
 * Prolific backers are never expanded in that way. They are looked up for the partners already
-  found, and `_prolific_only_partners` supplies those that share nobody else.
+  found, and `_prolific_only_partners` supplies those that share nobody else, but only to the
+  projects whose list such a partner could still enter.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 from pledgelake.operators.audiences import (
     AUDIENCE_FINGERPRINT,
     MAX_BASKET,
-    colliding_projects,
     count_shared,
+    meetings,
     prolific_pledges,
     with_both_sides,
 )
-from pledgelake.operators.joins import lookup, union_all
+from pledgelake.operators.joins import lookup, matching, union_all
 from pledgelake.operators.lineage import materialize, materialize_measured
 from pledgelake.operators.ordered import top_per_group
 from pledgelake.sources.tables import Data, open_tables
@@ -52,24 +53,32 @@ def co_backed_projects(
     )
 
     ordinary = lookup(pledges, prolific.selectExpr("email").distinct(), "email", "left_anti")
-    pairs = _ordinary_partners(ordinary, projects, min_shared)
-    if found["most_prolific"] >= min_shared:
-        others = _prolific_only_partners(prolific, projects, n, min_shared)
-        pairs = pairs.join(others, ["a", "b"], "full").fillna(0, ["ordinary"])
-    pairs = with_both_sides(pairs, projects.selectExpr("id", "size", "prolific"))
-    partners = (
-        count_shared(pairs, prolific, "prolific_a <= prolific_b")
-        .selectExpr("a", "b", "size_a + size_b AS sizes", "ordinary + shared AS shared")
-        .where(f"shared >= {min_shared:d}")
-        .selectExpr(
-            "stack(2, a, b, b, a) AS (id, other_id)",
-            "shared",
-            "shared / (sizes - shared) AS jaccard",
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(with_both_sides(pairs, projects.selectExpr("id", "size", "prolific")))
+        return (
+            count_shared(pairs, prolific, "prolific_a <= prolific_b")
+            .selectExpr("a", "b", "size_a + size_b AS sizes", "ordinary + shared AS shared")
+            .where(f"shared >= {min_shared:d}")
+            .selectExpr(
+                "stack(2, a, b, b, a) AS (id, other_id)",
+                "shared",
+                "shared / (sizes - shared) AS jaccard",
+            )
         )
-    )
-    return top_per_group(partners, ["id"], "jaccard DESC, other_id", n).selectExpr(
-        "id", "position", "other_id", "shared", "jaccard"
-    )
+
+    def best_of(partners: DataFrame) -> DataFrame:
+        return top_per_group(partners, ["id"], "jaccard DESC, other_id", n)
+
+    known = materialize(_ordinary_partners(ordinary, projects, min_shared))
+    best = best_of(scored(known))
+    if found["most_prolific"] >= min_shared:
+        best = materialize(best)
+        bar = best.where(f"position = {n:d}").selectExpr("id", "jaccard AS bar")
+        others = _prolific_only_partners(prolific, projects.join(bar, "id", "left"), n, min_shared)
+        others = others.join(known, ["a", "b"], "left_anti").selectExpr("*", "0L AS ordinary")
+        best = best_of(best.drop("position").unionByName(scored(others)))
+    return best.selectExpr("id", "position", "other_id", "shared", "jaccard")
 
 
 def _ordinary_partners(pledges: DataFrame, projects: DataFrame, min_shared: int) -> DataFrame:
@@ -101,24 +110,29 @@ def _prolific_only_partners(
     lookalikes, a smaller audience always ranks higher, so only the `n + 1` smallest can be
     anyone's partner. And projects that share `min_shared` backers still share one after each has
     set aside its `min_shared - 1` most prolific, so the largest baskets propose no partners.
+
+    A project's `bar` is the score of the last partner on its full list so far. It seeks no more
+    if sharing all its prolific backers would fall short of that.
     """
-    eligible = projects.where(f"prolific >= {min_shared:d}")
+    eligible = materialize(projects.where(f"prolific >= {min_shared:d}").fillna(0, ["bar"]))
+    seeking = eligible.where("prolific / size >= bar")
     smallest = materialize(top_per_group(eligible, ["lookalikes"], "size, id", n + 1))
     delegates = smallest.where("position = 1").selectExpr("id", "lookalikes")
-    their_pledges = lookup(pledges, delegates, "id", "left_semi")
+    their_pledges = lookup(pledges, delegates, "id")
     set_aside = top_per_group(their_pledges, ["id"], "basket DESC, email", min_shared - 1)
-    proposing = their_pledges.join(set_aside, ["email", "id"], "left_anti")
-    related = with_both_sides(colliding_projects(proposing, ["email"]), delegates).selectExpr(
-        "stack(2, lookalikes_a, lookalikes_b, lookalikes_b, lookalikes_a) AS (seeking, lookalikes)"
+    proposing = materialize(their_pledges.join(set_aside, ["email", "id"], "left_anti"))
+    seekers = matching(proposing, seeking.selectExpr("lookalikes"))
+    related = meetings(
+        seekers.selectExpr("email", "lookalikes AS a"),
+        proposing.selectExpr("email", "lookalikes AS b"),
+        "email",
     )
-    offers = lookup(
-        union_all([related, delegates.selectExpr("lookalikes AS seeking", "lookalikes")]),
-        smallest,
-        "lookalikes",
-    ).selectExpr("seeking AS lookalikes", "id AS partner")
+    partners = smallest.selectExpr("lookalikes AS b", "struct(id, size, prolific) AS partner")
+    offers = lookup(related.selectExpr("a AS lookalikes", "b").distinct(), partners, "b")
+    at_most = "least(prolific, partner.prolific)"
     return (
-        lookup(eligible, offers, "lookalikes")
-        .where("id <> partner")
-        .selectExpr("least(id, partner) AS a", "greatest(id, partner) AS b")
+        lookup(seeking, offers, "lookalikes")
+        .where(f"id <> partner.id AND {at_most} / (size + partner.size - {at_most}) >= bar")
+        .selectExpr("least(id, partner.id) AS a", "greatest(id, partner.id) AS b")
         .distinct()
     )

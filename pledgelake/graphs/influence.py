@@ -87,11 +87,12 @@ def _relay_scores(edges: DataFrame, tolerance: float) -> DataFrame:
 def committed_core(spark: SparkSession, data: Data, *, k: int = 5) -> DataFrame:
     """The projects in the largest set of pledges where every backer and project has `k` or more.
 
-    Backers and projects take turns to shed their thin members. Pledges are never rewritten:
-    each turn looks up only those of the members just shed, and takes them off the other side's
-    counts.
+    Backers and projects take turns to shed their thin members. Each turn looks up the pledges
+    of the members just shed, and takes them off the other side's counts. Whenever half of the
+    pledges that a turn scans are gone, the others are written out for the turns to come.
     """
-    backs = open_tables(spark, data).backs
+    backs = open_tables(spark, data).backs.selectExpr("email", "id", "amount")
+    scanned = backs.count()
 
     def tally(pledges: DataFrame, side: str) -> DataFrame:
         return pledges.groupBy(side).agg(
@@ -118,6 +119,11 @@ def committed_core(spark: SparkSession, data: Data, *, k: int = 5) -> DataFrame:
                 "all_pledges",
             )
         )
+        surviving = members[side].selectExpr("coalesce(sum(pledges), 0)").first()[0]
+        if 2 * surviving < scanned:
+            for key, remaining in members.items():
+                backs = lookup(backs, remaining, key, "left_semi")
+            backs, scanned = materialize(backs), surviving
     return members["id"].selectExpr(
         "id", "pledges AS core_backers", "total AS core_total", "all_pledges AS all_backers"
     )

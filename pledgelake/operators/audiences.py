@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgelake.operators.joins import lookup, mark_present
+from pledgelake.operators.joins import lookup, union_all
 from pledgelake.operators.lineage import materialize
 
 # An aggregate that is equal for equal sets of emails: 128 bits, in any row order.
@@ -25,49 +23,37 @@ def prolific_pledges(pledges: DataFrame, max_basket: int = MAX_BASKET) -> DataFr
     return lookup(pledges, materialize(baskets.where(f"basket > {max_basket:d}")), "email")
 
 
-def colliding_projects(rows: DataFrame, bucket: Sequence[str]) -> DataFrame:
-    """The distinct candidates `a` < `b` whose `id`s have landed in a common bucket.
+def meetings(seekers: DataFrame, offers: DataFrame, bucket: str) -> DataFrame:
+    """Join the project `a` of each seeker with the project `b` of each offer in its bucket.
 
-    Callers choose buckets that only likely partners share. One that is large all the same is
-    cut into tiles, and each pair of tiles is joined under its own key, in a task of its own.
+    Callers choose buckets that only likely partners share. The offers of one that is large all
+    the same are cut into tiles, and each tile is joined under its own key, in a task of its own.
     """
-    tiles = (
-        rows.groupBy(*bucket)
-        .count()
-        .where("count > 1")
-        .selectExpr(*bucket, f"ceil(count / {_TILE_ROWS}) AS tiles")
-    )
-    tiled = lookup(rows, tiles, bucket).selectExpr(
-        *bucket, "id", "tiles", "pmod(xxhash64(id), tiles) AS tile"
-    )
-    low = tiled.selectExpr(
-        *bucket, "id AS one", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high"
+    tiles = offers.groupBy(bucket).agg(F.expr(f"ceil(count(*) / {_TILE_ROWS}) AS tiles"))
+    seeking = lookup(seekers, tiles, bucket).selectExpr(
+        *seekers.columns, "explode(sequence(0L, tiles - 1)) AS tile"
     )
-    high = tiled.selectExpr(
-        *bucket, "id AS other", "explode(sequence(0L, tile)) AS low", "tile AS high"
+    offered = lookup(offers, tiles, bucket).selectExpr(
+        *offers.columns, "pmod(xxhash64(b), tiles) AS tile"
     )
     # A broadcast join would leave each bucket's work in the task that read it.
-    return (
-        low.join(high.hint("merge"), [*bucket, "low", "high"])
-        .where("low < high OR one < other")
-        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
-        .distinct()
-    )
+    return seeking.join(offered.hint("merge"), [bucket, "tile"]).drop("tile")
 
 
 def count_shared(pairs: DataFrame, pledges: DataFrame, from_a: str) -> DataFrame:
     """Add `shared`: how many emails in `pledges` back both `a` and `b`, for distinct pairs.
 
     One project's backers are looked up in the other's: those of `a` where the SQL condition
-    `from_a` holds, so that the caller can pick the side with fewer.
+    `from_a` holds, so that the caller can pick the side with fewer. Only an inner join lets Spark
+    split a blockbuster's backers, so the pairs that share nobody are put back afterwards.
     """
     keys = pledges.selectExpr("email", "id")
-    walked = lookup(pairs.selectExpr("*", f"if({from_a}, a, b) AS id"), keys, "id", "left")
+    walked = lookup(pairs.selectExpr("*", f"if({from_a}, a, b) AS id"), keys, "id")
     probes = walked.selectExpr(*pairs.columns, "email", f"if({from_a}, b, a) AS id")
     return (
-        mark_present(probes, keys, "backs_both")
+        union_all([pairs, lookup(probes, keys, keys.columns, "left_semi")])
         .groupBy(*pairs.columns)
-        .agg(F.expr("count(backs_both) AS shared"))
+        .agg(F.expr("count(email) AS shared"))
     )
 
 

@@ -1,46 +1,44 @@
-"""Finding projects with nearly the same backers by MinHash, without comparing them all."""
+"""Finding projects with nearly the same backers, without comparing them all."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelake.operators.audiences import (
     AUDIENCE_FINGERPRINT,
-    colliding_projects,
     count_shared,
-    prolific_pledges,
+    meetings,
     with_both_sides,
 )
 from pledgelake.operators.joins import lookup, matching
 from pledgelake.operators.lineage import materialize
+from pledgelake.operators.ordered import Running, accumulate
 from pledgelake.sources.tables import Data, open_tables
 
 
 def approx_twin_audiences(
-    spark: SparkSession,
-    data: Data,
-    *,
-    min_backers: int = 5,
-    min_jaccard: float = 0.5,
-    bands: int = 24,
+    spark: SparkSession, data: Data, *, min_backers: int = 5, min_jaccard: float = 0.5
 ) -> DataFrame:
     """Pairs of projects backed by nearly the same people, such as sequels or bought support.
 
-    MinHash proposes pairs and each is then counted exactly, so no false pair is reported. With
-    the defaults, a true pair is missed less than 1% of the time, or somewhat more often if it
-    shares mostly prolific backers. A lower `min_jaccard` needs more `bands`. Projects with
-    identical audiences are compared once, through the lowest id.
+    Twins must share one of their least prolific backers, so only those propose pairs, and each
+    pair is then counted. None is missed and none is false. A bot that backs everything proposes
+    only for projects that have few other backers. Projects with identical audiences are compared
+    once, through the lowest id.
     """
+    if not 0 < min_jaccard <= 1:
+        raise ValueError(f"min_jaccard must be above 0 and at most 1, got {min_jaccard}")
     pledges = open_tables(spark, data).keys_of("backs")
-    projects = materialize(_bucketed_projects(pledges, bands, min_backers, min_jaccard))
-    delegates = projects.groupBy("audience", "buckets").agg(F.expr("min(id) AS id"))
-    proposed = colliding_projects(delegates.selectExpr("id", "explode(buckets) AS key"), ["key"])
-    candidates = materialize(
-        with_both_sides(proposed, projects.selectExpr("id", "size")).where(
-            f"least(size_a, size_b) >= {min_jaccard!r} * greatest(size_a, size_b)"
-        )
+    projects = materialize(
+        pledges.groupBy("id")
+        .agg(F.expr("count(*) AS size"), F.expr(f"{AUDIENCE_FINGERPRINT} AS audience"))
+        .where(f"size >= {min_backers:d}")
     )
+    delegates = projects.groupBy("audience", "size").agg(F.expr("min(id) AS id")).drop("audience")
+    candidates = materialize(_candidates(pledges, delegates, min_jaccard))
     involved = candidates.selectExpr("explode(array(a, b)) AS id")
     confirmed = (
         count_shared(candidates, matching(pledges, involved), "size_a <= size_b")
@@ -51,53 +49,41 @@ def approx_twin_audiences(
     for side in "ab":
         copies = projects.selectExpr(f"audience AS audience_{side}", f"id AS {side}")
         similar = lookup(copies, similar.drop(side), f"audience_{side}")
-    identical = lookup(
-        colliding_projects(projects, ["audience"]),
-        projects.selectExpr("id AS a", "size AS shared", "1D AS jaccard"),
-        "a",
-    )
-    return (
-        similar.selectExpr(*identical.columns)
-        .unionByName(identical)
-        .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "shared", "jaccard")
-    )
+    identical = meetings(
+        projects.selectExpr("audience", "id AS a", "size AS shared", "1D AS jaccard"),
+        projects.selectExpr("audience", "id AS b"),
+        "audience",
+    ).where("a < b")
+    pair = ["least(a, b) AS id_a", "greatest(a, b) AS id_b", "shared", "jaccard"]
+    return similar.selectExpr(*pair).unionByName(identical.selectExpr(*pair))
 
 
-def _bucketed_projects(
-    pledges: DataFrame, bands: int, min_backers: int, min_jaccard: float
-) -> DataFrame:
-    """Each project's audience `size`, its fingerprint, and the `buckets` to look for twins in.
+def _candidates(pledges: DataFrame, projects: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs `a`, `b`, with their sizes, that prefix filtering can't rule out.
 
-    A bucket that prolific backers alone define gathers many unrelated projects. A project enters
-    those only if it has enough such backers to have a twin through them alone.
+    Each audience is ordered from the least prolific backer up. Two projects overlap in no more
+    than what is left of either at their first common backer, and `reach` is the largest partner
+    for which that is enough.
     """
-    prolific = _signatures(prolific_pledges(pledges), bands).selectExpr(
-        "id", "size AS prolific", "buckets AS crowded"
+    least = Fraction(min_jaccard).limit_denominator(10**6)
+    # The fraction spreads backers with equal baskets over the slices of a blockbuster's audience.
+    rarities = pledges.groupBy("email").agg(
+        F.expr("count(*) + pmod(xxhash64(email), 65536) / 65536 AS rarity")
     )
-    best_case = f"prolific / (size + greatest({min_backers:d} - prolific, 0))"
-    useful = f"if({best_case} < {min_jaccard!r}, array_except(buckets, crowded), buckets)"
-    return (
-        _signatures(pledges, bands)
-        .where(f"size >= {min_backers:d}")
-        .join(prolific, "id", "left")
-        .selectExpr("id", "size", "audience", f"{useful} AS buckets")
+    ordered = materialize(lookup(lookup(pledges, projects, "id"), rarities, "email"))
+    before = {"before": Running("sum", "1")}
+    left = f"(size - coalesce(before, 0)) * {least.numerator + least.denominator}"
+    proposing = materialize(
+        accumulate(ordered, ["id"], ["rarity", "email"], before)
+        .withColumn("reach", F.expr(f"{left} DIV {least.numerator} - size"))
+        .where(f"rarity >= 2 AND reach * {least.denominator} >= size * {least.numerator}")
+        .selectExpr("email", "id", "size", "reach")
     )
-
-
-def _signatures(pledges: DataFrame, bands: int) -> DataFrame:
-    """One bucket per band, made of two minima, which combine in the map tasks like any minimum.
-
-    The second hash is a hash of the first, so the two cancel out if one backer supplies both.
-    Such a band says nothing about anyone else and is left out.
-    """
-    hashes = [f"xxhash64({band}, backer)" for band in range(bands)]
-    buckets = ", ".join(f"xxhash64(min({first})) ^ min(xxhash64({first}))" for first in hashes)
+    smaller = proposing.where("reach >= size").toDF("email", "a", "size_a", "reach_a")
     return (
-        pledges.selectExpr("*", "xxhash64(email) AS backer")
-        .groupBy("id")
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"{AUDIENCE_FINGERPRINT} AS audience"),
-            F.expr(f"array_remove(array({buckets}), 0L) AS buckets"),
-        )
+        meetings(smaller, proposing.toDF("email", "b", "size_b", "reach_b"), "email")
+        .where("size_a < size_b OR size_a = size_b AND a < b")
+        .where("size_b <= reach_a AND size_a <= reach_b")
+        .selectExpr("a", "b", "size_a", "size_b")
+        .distinct()
     )

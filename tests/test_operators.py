@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pledgelake.functions.money import exact_ratio
-from pledgelake.operators.audiences import colliding_projects
+from pledgelake.operators.audiences import meetings
 from pledgelake.operators.components import connected_components, follow_chains
 from pledgelake.operators.joins import lookup
 from pledgelake.operators.ordered import Running, accumulate, number_rows
@@ -87,8 +87,9 @@ def test_chains_that_merge_reach_the_same_end(spark):
 
 def test_a_tiled_bucket_yields_each_pair_once(spark):
     rows = [*((0, number) for number in range(600)), (1, 5), (1, 6), (1, 700), (2, 800)]
-    pairs = colliding_projects(spark.createDataFrame(rows, ["bucket", "id"]), ["bucket"])
-    assert pairs.where("a < b").count() == pairs.count() == 600 * 599 // 2 + 2
+    seekers, offers = (spark.createDataFrame(rows, ["bucket", side]) for side in "ab")
+    pairs = meetings(seekers, offers, "bucket").where("a < b")
+    assert pairs.distinct().count() == pairs.count() == 600 * 599 // 2 + 3
 
 
 def test_ratios_that_a_double_would_tie_are_told_apart(spark):

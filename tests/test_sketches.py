@@ -80,8 +80,7 @@ def test_heavy_hitters(spark, folder):
 def assert_twins(spark, folder):
     exact, found = bag(run_sql(folder, TWINS)), bag(approx_twin_audiences(spark, folder))
     assert exact
-    assert not found - exact
-    assert len(exact - found) <= max(1, 0.03 * len(exact))
+    assert found == exact
 
 
 def test_twin_audiences(spark, folder):
@@ -99,3 +98,15 @@ def test_twins_that_share_only_bots(spark, make_site):
     bots = [(-bot, pid) for bot in range(1, 5) for pid in range(300)]
     people = [(pid * 100 + who, pid) for pid in range(300) for who in range(1 if pid < 30 else 20)]
     assert_twins(spark, make_site(backs=pledges(bots + people)))
+
+
+def test_twins_whose_common_backers_are_mostly_prolific(spark, make_site):
+    edges = []
+    for pair in range(100):
+        first, other_projects = 100 * pair, 130 if pair % 2 else 100
+        edges += [(first + who, 2 * pair) for who in range(20)]
+        edges += [(first + who, 2 * pair + 1) for who in range(10)]
+        for who in range(first, first + 9):
+            edges += [(who, 1000 * (who + 1) + n) for n in range(other_projects)]
+    found = approx_twin_audiences(spark, make_site(backs=pledges(edges)))
+    assert sorted(found.collect()) == [(2 * pair, 2 * pair + 1, 10, 0.5) for pair in range(100)]
