@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import date
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from pledgelake.graphs import co_backing
 from pledgelake.graphs.co_backing import co_backed_projects
 from pledgelake.graphs.communities import backer_communities
 from pledgelake.graphs.influence import committed_core, creator_influence
@@ -68,6 +70,20 @@ def test_partners_that_share_only_bots_are_found(spark, make_site):
     assert_same(co_backed_projects(spark, folder), stated_result("co_backed_projects", folder))
 
 
+def test_bots_among_ordinary_backers_do_not_pair_up_all_projects(spark, make_site):
+    def pairs_counted(projects):
+        rng = random.Random(3)
+        bots = [(~bot, pid) for bot in range(30) for pid in range(projects) if rng.random() < 0.5]
+        fans = [(pid // 8 * 100 + who, pid) for pid in range(projects) for who in range(30)]
+        folder = make_site(backs=pledges(bots + fans))
+        with mock.patch.object(co_backing, "count_shared", wraps=co_backing.count_shared) as spy:
+            result = co_backed_projects(spark, folder)
+        assert_same(result, stated_result("co_backed_projects", folder))
+        return sum(call.args[0].count() for call in spy.call_args_list)
+
+    assert pairs_counted(800) < 2.5 * pairs_counted(400)
+
+
 def test_the_core_sheds_a_cascade_of_thin_members(spark, make_site):
     block = [(backer, pid) for backer in range(5) for pid in range(5)]
     ladder = [(backer, backer + step) for backer in range(10, 22) for step in range(5)]
@@ -102,6 +118,20 @@ def test_planted_communities_survive_a_blockbuster(spark, make_site):
     assert modularity > 0.5
 
 
+@pytest.mark.parametrize("block_links", [500_000, 300])
+def test_rings_stand_out_even_if_one_pledge_ties_them_to_the_rest(spark, make_site, block_links):
+    rng = random.Random(6)
+    crowd = [(who, rng.randrange(60)) for who in range(500) for _ in range(4)]
+    rings = [range(1000 + 10 * ring, 1005 + 10 * ring) for ring in range(40)]
+    edges = [*crowd, *((who, pid) for ring in rings for who in ring for pid in ring), (1000, 0)]
+    found = backer_communities(spark, make_site(backs=pledges(edges)), block_links=block_links)
+    groups = {}
+    for row in found.collect():
+        groups.setdefault(row.community, []).append(int(row.member.removeprefix("backer")))
+    of_rings = sorted(sorted(members) for members in groups.values() if max(members) >= 1000)
+    assert of_rings == [sorted([*ring, *ring]) for ring in rings]
+
+
 def test_communities_in_the_sample_tables(spark, sample):
     inside, modularity = communities_and_modularity(spark, sample("sf0.01"))
     assert inside > 0.5
