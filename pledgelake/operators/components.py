@@ -19,6 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of
     itself and its neighbours has the smallest hash, and the edges between the merged nodes form
     the next, smaller graph. A hub needs only a grouped minimum, never its list of neighbours.
+    In every other pass a node leaves itself out, so that all the leaves of a hub merge at once.
     """
     merges = []
     for seed in itertools.count():
@@ -26,11 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(),
             edges="count(*)",
         )
+        lower = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
+        choices = f"a, {lower}, b, {lower}" if seed % 2 == 0 else "a, b, b, a"
         merged = (
-            edges.selectExpr(
-                "explode(array(a, b)) AS node",
-                f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS component",
-            )
+            edges.selectExpr(f"stack(2, {choices}) AS (node, component)")
             .groupBy("node")
             .agg(F.expr(f"min(struct(xxhash64({seed}, component), component)) AS best"))
             .selectExpr("node", "best.component")
