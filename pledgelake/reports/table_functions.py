@@ -8,9 +8,8 @@
 
 Spark inlines their bodies into the calling query, so they are optimised like any other SQL. A
 SQL function can't put an argument into LIMIT; the rankings filter on a row number instead, which
-Spark turns into the same top-n plan for any `n` below the session's
-`spark.sql.optimizer.windowGroupLimitThreshold`. For a whole ranking pass a null `n`, which takes
-a branch that only sorts.
+Spark turns into the same top-n plan for a small `n`. A larger one takes a branch that numbers the
+projects within bands of their rank, and a null `n` a branch that only sorts.
 """
 
 from __future__ import annotations
@@ -26,19 +25,29 @@ from pledgelake.sources.tables import Data, Tables, open_tables
 
 _PLEDGE_TOTALS = "(SELECT id, sum(amount) AS total FROM backs GROUP BY id)"
 
-_DAYS_TO_GOAL = """
-days_to_goal(today DATE) RETURNS TABLE (id BIGINT, reached DATE, days INT) RETURN
-SELECT id, min(met_on) AS reached, datediff(min(met_on), created) AS days
+# Spark's default for the longest ranking that it cuts in each map task.
+_SHORT_RANKING = 1000
+
+
+def _goal_days(projects: str) -> str:
+    return f"""
+SELECT id, name, email, min(met_on) AS reached, datediff(min(met_on), created) AS days
 FROM (
-    SELECT id, created,
+    SELECT id, name, email, created,
            if(sum(pledged) OVER (PARTITION BY id ORDER BY backing) >= goal, backing, NULL) AS met_on
-    FROM projects
+    FROM {projects}
     LEFT JOIN (
         SELECT id, backing, sum(amount) AS pledged
         FROM backs WHERE backing <= today GROUP BY id, backing
     ) USING (id)
 )
-GROUP BY id, created
+GROUP BY id, name, email, created
+"""
+
+
+_DAYS_TO_GOAL = f"""
+days_to_goal(today DATE) RETURNS TABLE (id BIGINT, reached DATE, days INT) RETURN
+SELECT id, reached, days FROM ({_goal_days("projects")})
 """
 
 _PROJECT_DAYS_TO_GOAL = """
@@ -47,8 +56,12 @@ SELECT min(days) FROM days_to_goal(DATE '9999-12-31') WHERE id = project AND rea
 """
 
 
-def _ranking(name: str, measure: str, data_type: str, candidates: str, order: str) -> str:
+def _ranking(
+    name: str, measure: str, data_type: str, candidates: str, order: str, band: str
+) -> str:
+    """`band` is a coarse form of the `order` with some thousands of values, best first."""
     columns = f"id, name, email, {measure}"
+    banded = f"(SELECT *, {band} AS band FROM ({candidates}))"
     return f"""
 {name}(n INT, today DATE, project_type STRING)
 RETURNS TABLE (id BIGINT, name STRING, email STRING, {measure} {data_type}) RETURN
@@ -56,7 +69,19 @@ SELECT {columns}
 FROM (
     SELECT * EXCEPT (position)
     FROM (SELECT *, row_number() OVER (ORDER BY {order}) AS position FROM ({candidates}))
-    WHERE position <= if(n < 0, raise_error('n must not be negative'), n)
+    WHERE n <= {_SHORT_RANKING} AND position <= if(n < 0, raise_error('n must not be negative'), n)
+    UNION ALL
+    SELECT * EXCEPT (band, before, position)
+    FROM (
+        SELECT *, before + row_number() OVER (PARTITION BY band ORDER BY {order}) AS position
+        FROM {banded}
+        JOIN (
+            SELECT band, sum(count(*)) OVER (ORDER BY band) - count(*) AS before
+            FROM {banded} GROUP BY band
+        ) USING (band)
+        WHERE before < n
+    )
+    WHERE n > {_SHORT_RANKING} AND position <= n
     UNION ALL
     SELECT * FROM ({candidates}) WHERE n IS NULL
 )
@@ -72,16 +97,17 @@ _TOP_SUCCESS = _ranking(
         FROM projects JOIN {_PLEDGE_TOTALS} USING (id)
         WHERE ptype = project_type AND deadline <= today""",
     "ratio DESC, deadline DESC, id",
+    "-floor(2000 * log1p(double(ratio.whole) + ratio.high / 1E18))",
 )
 
+_OF_THE_TYPE = "(SELECT * FROM projects WHERE ptype = project_type AND created < today)"
 _TOP_POPULAR = _ranking(
     "find_top_popular",
     "days",
     "INT",
-    """SELECT id, name, email, days
-       FROM projects JOIN days_to_goal(DATE '9999-12-31') USING (id)
-       WHERE ptype = project_type AND created < today AND reached <= today""",
+    f"SELECT id, name, email, days FROM ({_goal_days(_OF_THE_TYPE)}) WHERE days IS NOT NULL",
     "days, id",
+    "days",
 )
 
 

@@ -23,7 +23,7 @@ def tables(spark, awkward):
 
 
 @pytest.mark.parametrize("name", ["find_top_success", "find_top_popular"])
-@pytest.mark.parametrize("n", [None, 0, 3])
+@pytest.mark.parametrize("n", [None, 0, 3, 1001])
 def test_rankings(spark, tables, name, n):
     called = spark.sql(f"SELECT * FROM {name}(?, ?, 'Tabletop')", args=[n, TODAY])
     expected = JOBS[name](spark, tables, n=n, today=TODAY, ptype="Tabletop").drop("position")
@@ -57,3 +57,22 @@ def test_days_to_goal_as_a_table_and_per_project(spark, tables):
     assert bag(spark.sql("SELECT * FROM days_to_goal(?)", args=[TODAY])) == bag(expected)
     each = spark.sql("SELECT id, project_days_to_goal(id, ?) FROM projects", args=[TODAY])
     assert bag(each) == bag(expected.drop("reached"))
+
+
+def test_today_reaches_the_scan_of_the_pledges(spark, tables):
+    plan = plan_of(spark.sql("SELECT * FROM find_top_popular(3, DATE '2025-05-31', 'Tabletop')"))
+    assert "LessThanOrEqual(backing,2025-05-31)" in plan
+
+
+@pytest.mark.parametrize("name", ["find_top_success", "find_top_popular"])
+def test_a_long_ranking_is_cut_within_bands(spark, make_site, name):
+    day, session = date(2025, 1, 1), spark.newSession()
+    folder = make_site(
+        projects=[(pid, "maker", "Maps", day, "Atlas", day, 7) for pid in range(1500)],
+        backs=[("fan", "", n, day.replace(day=1 + n % 9), None, 7 + n % 40) for n in range(1500)],
+    )
+    expose_to_sql(session, open_tables(session, folder))
+    called = session.sql(f"SELECT id FROM {name}(1234, DATE '2025-05-31', 'Maps')")
+    rank = {"find_top_success": lambda pid: -(pid % 40), "find_top_popular": lambda pid: pid % 9}
+    assert "row_number() windowspecdefinition(band" in plan_of(called)
+    assert [row.id for row in called.collect()] == sorted(range(1500), key=rank[name])[:1234]
