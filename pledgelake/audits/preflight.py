@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import any_of, case_of, earns_role, is_one_of, labels_where
 from pledgelake.functions.keys import row_key
-from pledgelake.operators.joins import union_all
+from pledgelake.operators.joins import matching, union_all
+from pledgelake.operators.lineage import materialize
 from pledgelake.policy import ROLE_KINDS
 from pledgelake.schema import TABLES
 from pledgelake.sources.journal import INSERTS, UPDATES, journal_field, key_fields, read_journal
@@ -67,19 +68,20 @@ def primary_key_violations(
     offers["add_user"] += f" || array({roles})"
     offers["add_project"] += f" || {tiers}"
 
-    offered = (
+    offered = materialize(
         read_journal(spark, data, journal)
         .where(is_one_of("action", INSERTS))
         .selectExpr("seq", "action", "email", "pid", "eid", "name", "posted", "kind", "names")
         .distinct()
         .selectExpr("seq", f"inline({case_of('action', offers)})")
+        .where("row_key IS NOT NULL")
     )
-    stored = (
+    stored = union_all(
         tables[name].selectExpr(f"'{name}' AS table_name", f"{row_key(table)} AS row_key")
         for name, table in TABLES.items()
     )
     return (
-        union_all([offered.where("row_key IS NOT NULL"), *stored])
+        union_all([offered, matching(stored, offered.drop("seq"))])
         .groupBy("table_name", "row_key")
         .agg(
             F.expr("count(*) AS holders"),

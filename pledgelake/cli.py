@@ -47,6 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
                     default=option.default,
                     help="default: %(default)s",
                 )
+            elif option.annotation == "bool":
+                command.add_argument(f"--{option.name.replace('_', '-')}", action="store_true")
     return parser
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pledgelake.audits import business_rules, constraints, preflight
 from pledgelake.graphs import accounts, co_backing, communities, influence
 from pledgelake.models import campaigns, project_types, recommendations, refund_risk, segments
-from pledgelake.plans import exports, ingest, maintenance, refunds, replay
+from pledgelake.plans import differences, exports, ingest, limits, maintenance, refunds, replay
 from pledgelake.reports import (
     abuse,
     backers,
@@ -36,6 +36,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ingest.add_project_types,
         ingest.append_rows,
         ingest.assign_ids,
+        ingest.load_with_generated_ids,
+        ingest.insert_rows,
+        limits.enforce_length_limits,
         refunds.request_refunds,
         refunds.decide_refunds,
         refunds.auto_reject,
@@ -53,6 +56,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         exports.load_tables,
         exports.save_tables,
         exports.purge_orphans,
+        differences.diff_export,
         preflight.not_null_violations,
         preflight.check_violations,
         preflight.primary_key_violations,

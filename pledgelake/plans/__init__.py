@@ -6,8 +6,11 @@ They share their arguments:
     out       the store that gets the new snapshot; pass `data` to update a store in place.
               By default, a new folder under `spark.checkpoint.dir`.
     journal   the pending writes; by default `<data>/submissions.parquet`
+    limit_lengths   for inserts and edits: apply the stricter schema's text limits first
 
 and their guarantees. All tables change together or not at all. Rejected writes are kept, with
 their reason, in the snapshot's `quarantine/<step>` table. A rerun on the same input continues
-where it stopped, and after a finished run only reports that run's outcomes again.
+where it stopped, and after a finished run only reports that run's outcomes again. A job passes
+over the writes that it has applied to the store before, whichever file they come in. A missing or
+mistyped column, or an `out` that holds other tables, is an error before anything is written.
 """

@@ -49,16 +49,15 @@ def load_tables(spark: SparkSession, data: str) -> DataFrame:
 
 def store_tables(spark: SparkSession, data: str, out: str) -> Committed:
     """Check the tables in `data`, and make a copy of them the current snapshot of `out`."""
-    verify_schemas(spark, data)
     replaces = f"version {SnapshotStore(spark, out).current().version}"
-    return commit_once(spark, "store_tables", data, out, own_all_tables, replaces)
+    return commit_once(spark, "store_tables", data, out, own_all_tables, replaces, replace=True)
 
 
 def compact_tables(spark: SparkSession, store: str) -> Committed:
-    """Rewrite a store's tables in place of themselves, folding appended parts into even files."""
+    """Rewrite a store's tables and quarantines, folding appended parts into even files."""
 
     def rewrite(draft: Draft) -> None:
-        for name in TABLES:
+        for name in draft.base.tables:
             draft.replace(name, draft.read(name))
 
     return commit_once(spark, "compact_tables", store, store, rewrite)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelake.plans.steps import commit_once, record_outcomes
+from pledgelake.plans.steps import claim_new, commit_once, record_outcomes
 from pledgelake.schema import ddl
 from pledgelake.sources import folders
 from pledgelake.sources.delimited import read_delimited
@@ -30,14 +30,15 @@ def import_pledges(spark: SparkSession, files: str, *, out: str | None = None) -
     """Read the text files in a folder into the typed table `imported_pledges` of the store `out`.
 
     Records that can't be read go to the quarantine with their text, and the import carries on.
-    Returns every record as read, with a `status`: ok, bad_date, bad_amount or bad_record. No
-    business rule applies yet. Importing the same files again adds nothing.
+    Returns each new record as read, with a `status`: ok, bad_date, bad_amount or bad_record. No
+    business rule applies yet. The folder may grow: no record is imported twice.
     """
 
     def load(draft: Draft) -> None:
         records = read_delimited(spark, files, PLEDGE_RECORD).selectExpr(
             *PLEDGE_RECORD, f"{_STATUS} AS status", "raw"
         )
+        records = claim_new(draft, IMPORTED_PLEDGES, records) if out else records
         readable, unreadable = draft.write_split(IMPORTED_PLEDGES, records, "status = 'ok'")
         record_outcomes(draft, IMPORTED_PLEDGES, readable, unreadable)
         draft.append(IMPORTED_PLEDGES, Files(ddl(PLEDGE_RECORD), readable.paths))

@@ -5,26 +5,38 @@ Each returns one row per write, with the `outcome` and the first `reason` that a
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelake.functions.conditions import earns_role
+from pledgelake.functions.conditions import earns_role, is_one_of
 from pledgelake.functions.money import MONEY_TOTAL, total_or_zero
-from pledgelake.functions.verdicts import IS_KEPT
+from pledgelake.functions.verdicts import IS_KEPT, SKIPPED, Rule, with_verdict
 from pledgelake.operators.joins import union_all
+from pledgelake.operators.lineage import materialize
 from pledgelake.plans.steps import (
+    Step,
     commit_action,
+    commit_actions,
     commit_journal,
     own_all_tables,
     run_steps,
     step_for,
 )
 from pledgelake.session import concurrently
-from pledgelake.sources.journal import INSERTS, pending, read_journal
+from pledgelake.sources.journal import (
+    INSERTS,
+    ROW_INSERT_COLUMNS,
+    ROW_INSERT_TARGETS,
+    as_row_of,
+    pending,
+    read_journal,
+)
 from pledgelake.sources.snapshots import Draft
-from pledgelake.sources.tables import open_tables
+from pledgelake.sources.tables import Changes, Tables, open_tables
 from pledgelake.writes.ids import with_ids
+from pledgelake.writes.inserts import apply_inserts, vet_inserts
 from pledgelake.writes.rules import TIER_MINIMUMS
 
 # Parents load before their children. Actions within a wave don't depend on each other.
@@ -36,13 +48,20 @@ LOAD_WAVES = (
 )
 
 SINGLE_ROW_INSERTS = tuple(name for name in INSERTS if name not in ("add_user", "add_project"))
+NUMBERED_INSERTS = ("add_employee", "add_project")
 
 
 def add_users(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Store each sign-up as a user with the role rows of its kind, all or nothing."""
-    outcomes = commit_action(spark, "add_user", data, out, journal).outcomes("add_user")
+    committed = commit_action(spark, "add_user", data, out, journal, limit_lengths)
+    outcomes = committed.outcomes("add_user")
     return outcomes.selectExpr(
         "seq",
         "email",
@@ -54,13 +73,19 @@ def add_users(
 
 
 def add_projects(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Store each new project with its reward tiers, all or nothing.
 
     `tiers` counts the stored rewards and `tier_total` sums their minimums.
     """
-    outcomes = commit_action(spark, "add_project", data, out, journal).outcomes("add_project")
+    committed = commit_action(spark, "add_project", data, out, journal, limit_lengths)
+    outcomes = committed.outcomes("add_project")
     tier_total = (
         f"aggregate({TIER_MINIMUMS}, CAST(0 AS {MONEY_TOTAL}),"
         f" (total, min_amt) -> CAST(total + min_amt AS {MONEY_TOTAL}))"
@@ -76,21 +101,32 @@ def add_projects(
 
 
 def add_pledges(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Store the pledges that fall within their project's dates and reach their reward's minimum.
 
     A backer can pledge once per project. A `request` that comes with a new pledge isn't checked.
     """
-    outcomes = commit_action(spark, "add_pledge", data, out, journal).outcomes("add_pledge")
+    committed = commit_action(spark, "add_pledge", data, out, journal, limit_lengths)
+    outcomes = committed.outcomes("add_pledge")
     return outcomes.selectExpr("seq", "email", "id AS pid", "outcome", "reason")
 
 
 def verify_users(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Record identity checks: one per known user, each by a known employee."""
-    committed = commit_action(spark, "add_verification", data, out, journal)
+    committed = commit_action(spark, "add_verification", data, out, journal, limit_lengths)
     return committed.outcomes("add_verification").selectExpr(
         "seq", "email", "id AS eid", "outcome", "reason"
     )
@@ -106,27 +142,45 @@ def post_updates(
 
 
 def add_employees(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Store new employees that have a free id and a positive salary."""
-    outcomes = commit_action(spark, "add_employee", data, out, journal).outcomes("add_employee")
+    committed = commit_action(spark, "add_employee", data, out, journal, limit_lengths)
+    outcomes = committed.outcomes("add_employee")
     return outcomes.selectExpr("seq", "id AS eid", "outcome", "reason")
 
 
 def add_project_types(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Store new project types that have a free name and a known employee in charge."""
-    outcomes = commit_action(spark, "add_type", data, out, journal).outcomes("add_type")
+    committed = commit_action(spark, "add_type", data, out, journal, limit_lengths)
+    outcomes = committed.outcomes("add_type")
     return outcomes.selectExpr("seq", "name", "id AS eid", "outcome", "reason")
 
 
 def append_rows(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Apply all single-row inserts in one snapshot, each table's against the stored tables."""
-    work = partial(run_steps, steps=[step_for(action) for action in SINGLE_ROW_INSERTS])
-    committed = commit_journal(spark, "append_rows", data, out, journal, work)
+    committed = commit_actions(
+        spark, "append_rows", SINGLE_ROW_INSERTS, data, out, journal, limit_lengths
+    )
     return union_all(
         committed.outcomes(action).selectExpr(
             "seq", f"'{INSERTS[action].table}' AS table_name", "outcome", "reason"
@@ -136,7 +190,12 @@ def append_rows(
 
 
 def bulk_load(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Load users, employees, verifications, types, projects and pledges, in that order.
 
@@ -146,10 +205,10 @@ def bulk_load(
 
     def load(draft: Draft, writes: DataFrame) -> None:
         for wave in LOAD_WAVES:
-            run_steps(draft, writes, [step_for(action) for action in wave])
+            run_steps(draft, writes, [step_for(action, limit_lengths) for action in wave])
         own_all_tables(draft)
 
-    committed = commit_journal(spark, "bulk_load", data, out, journal, load)
+    committed = commit_journal(spark, "bulk_load", data, out, journal, load, f"{limit_lengths=}")
     return union_all(
         committed.outcomes(action).selectExpr(
             f"'{action}' AS action",
@@ -175,4 +234,78 @@ def assign_ids(spark: SparkSession, data: str, *, journal: str | None = None) ->
             "seq", f"'{table}' AS table_name", "id", "assigned"
         )
 
-    return union_all(concurrently(spark, numbered, ["add_employee", "add_project"]).values())
+    return union_all(concurrently(spark, numbered, NUMBERED_INSERTS).values())
+
+
+def load_with_generated_ids(
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
+) -> DataFrame:
+    """Store new employees and projects, numbering those without an id as `assign_ids` does.
+
+    `generated` marks such an id, and `tiers` counts the rewards that were stored under it.
+    """
+
+    def numbered(action: str) -> Step:
+        step, table = step_for(action, limit_lengths), INSERTS[action].table
+
+        def vet(tables: Tables, batch: DataFrame) -> DataFrame:
+            return step.vet(tables, materialize(with_ids(tables, batch, table)))
+
+        return replace(step, vet=vet)
+
+    job = "load_with_generated_ids"
+    work = partial(run_steps, steps=[numbered(action) for action in NUMBERED_INSERTS])
+    committed = commit_journal(spark, job, data, out, journal, work, f"{limit_lengths=}")
+    tiers = {"add_employee": "0", "add_project": f"if({IS_KEPT}, size(names), 0)"}
+    return union_all(
+        committed.outcomes(action).selectExpr(
+            "seq",
+            f"'{INSERTS[action].table}' AS table_name",
+            "id",
+            "assigned AS generated",
+            "outcome",
+            "reason",
+            f"{tiers[action]} AS tiers",
+        )
+        for action in NUMBERED_INSERTS
+    )
+
+
+def insert_rows(
+    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+) -> DataFrame:
+    """Store single rows, such as a further reward of a project or a second role of a user.
+
+    The `journal`, by default `<data>/row_inserts.parquet`, names each row's table in `target`.
+    Each table's rows are vetted against the stored tables, so a parent must be stored already, and
+    a user or project passes only where its role or reward is. Other targets are skipped.
+    """
+
+    def step(table: str) -> Step:
+        def select(writes: DataFrame) -> DataFrame:
+            rows = writes.where(f"target = '{table}'")
+            return rows.selectExpr("seq", "target", *as_row_of(table)).distinct()
+
+        vet, apply = partial(vet_inserts, table=table), partial(apply_inserts, table=table)
+        return Step(f"insert_{table}", select, vet, apply)
+
+    unknown = f"({is_one_of('target', ROW_INSERT_TARGETS)}) IS NOT TRUE"
+    strays = Step(
+        "insert_unknown",
+        lambda writes: writes.where(unknown).distinct(),
+        lambda _, rows: with_verdict(rows, [Rule(SKIPPED, "unknown_target", "true")], rows.columns),
+        lambda *_: Changes(),
+    )
+    steps = [*map(step, ROW_INSERT_TARGETS), strays]
+    journal, work = journal or f"{data}/row_inserts.parquet", partial(run_steps, steps=steps)
+    committed = commit_journal(
+        spark, "insert_rows", data, out, journal, work, columns=ROW_INSERT_COLUMNS
+    )
+    return union_all(
+        committed.outcomes(each.name).select("seq", "target", "outcome", "reason") for each in steps
+    )

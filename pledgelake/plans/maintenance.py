@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pledgelake.functions.verdicts import FAILED, IS_KEPT
 from pledgelake.operators.joins import union_all
-from pledgelake.plans.steps import Step, commit_action, commit_journal, run_steps, step_for
+from pledgelake.plans.steps import Step, commit_action, commit_actions, commit_journal, run_steps
 from pledgelake.sources.journal import DELETE, UPDATES
 from pledgelake.writes.deletes import apply_project_removals, vet_project_removals
 from pledgelake.writes.updates import last_updates, with_final_value
@@ -21,10 +21,16 @@ EDITS = ("edit_user", "edit_project", "edit_pledge")
 
 
 def edit_users(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Merge name and card changes into users, and return the users that really changed."""
-    outcomes = commit_action(spark, "edit_user", data, out, journal).outcomes("edit_user")
+    committed = commit_action(spark, "edit_user", data, out, journal, limit_lengths)
+    outcomes = committed.outcomes("edit_user")
     return (
         last_updates(outcomes, "users")
         .selectExpr("email", "last.*")
@@ -42,14 +48,19 @@ def edit_users(
 
 
 def edit_projects(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Merge edits into projects, and return every project as it is afterwards.
 
     `applied_seq` is the edit that won, if any, and `failed_edits` counts the invalid ones.
     Existing pledges aren't checked against new dates.
     """
-    committed = commit_action(spark, "edit_project", data, out, journal)
+    committed = commit_action(spark, "edit_project", data, out, journal, limit_lengths)
     edits = (
         committed.outcomes("edit_project")
         .groupBy("id")
@@ -62,25 +73,35 @@ def edit_projects(
 
 
 def edit_pledges(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Merge edits into pledges. `final_amount` is the pledge's amount after the whole batch.
 
     Every change to a pledge must pass the rule for refund requests, so an edit that carries no
     valid request is skipped. The rules for new pledges aren't applied again.
     """
-    outcomes = commit_action(spark, "edit_pledge", data, out, journal).outcomes("edit_pledge")
+    committed = commit_action(spark, "edit_pledge", data, out, journal, limit_lengths)
+    outcomes = committed.outcomes("edit_pledge")
     return with_final_value(outcomes, "backs", "amount").selectExpr(
         "seq", "email", "id AS pid", "outcome", "reason", "final_amount"
     )
 
 
 def update_rows(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Apply the edits of users, projects and pledges in one snapshot; return each one's verdict."""
-    work = partial(run_steps, steps=[step_for(action) for action in EDITS])
-    committed = commit_journal(spark, "update_rows", data, out, journal, work)
+    committed = commit_actions(spark, "update_rows", EDITS, data, out, journal, limit_lengths)
     return union_all(
         committed.outcomes(action).selectExpr(
             "seq", f"'{UPDATES[action].table}' AS table_name", "outcome", "reason"

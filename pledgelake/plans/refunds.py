@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -14,6 +15,8 @@ from pledgelake.plans.steps import commit_action, commit_journal, commit_once, r
 from pledgelake.policy import DEFAULT_TODAY
 from pledgelake.sources.snapshots import Draft
 from pledgelake.sources.tables import Tables
+from pledgelake.writes.inserts import vet_inserts
+from pledgelake.writes.rules import NO_PROJECT
 from pledgelake.writes.updates import with_final_value
 
 _AUTO_REJECT = "auto_reject"
@@ -38,10 +41,16 @@ def request_refunds(
 
 
 def decide_refunds(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Record one decision per refund request. One on a late request is stored as a rejection."""
-    outcomes = commit_action(spark, "decide_refund", data, out, journal).outcomes("decide_refund")
+    committed = commit_action(spark, "decide_refund", data, out, journal, limit_lengths)
+    outcomes = committed.outcomes("decide_refund")
     stored = f"if({IS_KEPT}, accepted, NULL) AS stored_accepted"
     return outcomes.selectExpr("seq", "email", "pid", "outcome", "reason", stored)
 
@@ -83,13 +92,16 @@ def refund_cycle(
     """Merge requests, record decisions and reject the late leftovers, all in one snapshot.
 
     Returns the pledges to known projects that end with a request or a decision. `source` says
-    where the decision came from: stored, submitted, auto, or pending if there is none.
+    where the decision came from: stored, submitted, auto, or pending if there is none. A decision
+    on a pledge to an unknown project is not stored, but quarantined as `no_project`.
     """
+    vet = partial(vet_inserts, table="refunds", first=[NO_PROJECT])
+    decide = replace(step_for("decide_refund"), vet=vet)
 
     def cycle(draft: Draft, writes: DataFrame) -> None:
         run_steps(draft, writes, [step_for("request_refund")])
         draft.write_tables("requested")
-        run_steps(draft, writes, [step_for("decide_refund")])
+        run_steps(draft, writes, [decide])
         _reject_overdue(draft, employee, today)
 
     settings = f"{today}-{employee}"

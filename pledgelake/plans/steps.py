@@ -4,33 +4,39 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgelake.functions.verdicts import IS_KEPT
+from pledgelake.operators.joins import lookup
 from pledgelake.schema import TABLES
 from pledgelake.session import concurrently, scratch_folder
 from pledgelake.sources import folders
-from pledgelake.sources.files import Files
+from pledgelake.sources.files import Files, read_checked
 from pledgelake.sources.journal import (
     DELETE,
     INSERTS,
+    JOURNAL_COLUMNS,
     REKEYS,
     UPDATES,
     journal_path,
     pending,
-    read_journal,
 )
 from pledgelake.sources.snapshots import Draft, Snapshot, SnapshotStore
-from pledgelake.sources.tables import Changes, Tables, table_files
-from pledgelake.writes import deletes, inserts, rekeys, updates
+from pledgelake.sources.tables import Changes, Tables, table_files, verify_schemas
+from pledgelake.writes import deletes, inserts, lengths, rekeys, updates
 
 log = logging.getLogger(__name__)
 
 
+class StoreInUseError(ValueError):
+    """A job would replace a store's tables with ones that lack its earlier changes."""
+
+
 @dataclass(frozen=True)
 class Step:
     """One kind of write: how to take its batch from the journal, vet it and apply it."""
@@ -41,8 +47,8 @@ class Step:
     apply: Callable[[Tables, DataFrame], Changes]
 
 
-def step_for(action: str) -> Step:
-    """The step that handles a journal action."""
+def step_for(action: str, limit_lengths: bool = False) -> Step:
+    """The step that handles a journal action, under the stricter text limits if asked."""
     options = {}
     if action == "add_user":
         vet, apply = inserts.vet_signups, inserts.apply_signups
@@ -59,9 +65,8 @@ def step_for(action: str) -> Step:
     else:
         vet, apply = rekeys.vet_rekeys, rekeys.apply_rekeys
         options = {"table": REKEYS[action].table, "new": REKEYS[action].columns[-1]}
-    return Step(
-        action, partial(pending, action=action), partial(vet, **options), partial(apply, **options)
-    )
+    select = partial(lengths.pending_within_limits if limit_lengths else pending, action=action)
+    return Step(action, select, partial(vet, **options), partial(apply, **options))
 
 
 @dataclass(frozen=True)
@@ -86,12 +91,15 @@ def commit_once(
     out: str | None,
     work: Callable[[Draft], None],
     batch_id: str | None = None,
+    replace: bool = False,
 ) -> Committed:
     """Let `work` change the tables of `data` and commit them to `out`, unless that is done.
 
     A run is known by its job, its `batch_id` and the files it starts from. A batch that changes
     a store in place leaves the files out of that: they are its own output, and it must not be
     applied to them a second time. Without `data`, the work starts from the store as it is.
+
+    Tables from elsewhere take the place of those in `out` only with `replace`.
     """
     store = SnapshotStore(spark, out or scratch_folder(spark, job))
     current = store.current()
@@ -105,6 +113,12 @@ def commit_once(
     if run in current.applied:
         log.info("%s has already applied this input, in version %d", job, current.applied[run])
         return Committed(spark, store.at(current.applied[run]))
+    if current.version and not (in_place or replace):
+        raise StoreInUseError(
+            f"{out} already holds tables: pass it as the input too, or reset it with save_tables"
+        )
+    if data is not None:
+        verify_schemas(spark, data, all_tables=replace)
     # Tables from elsewhere haven't seen the batches that were applied to the ones they replace.
     base = Snapshot(current.version, inputs, current.applied if in_place else {})
     draft = Draft(store, base, run)
@@ -120,21 +134,60 @@ def commit_journal(
     journal: str | None,
     work: Callable[[Draft, DataFrame], None],
     settings: str = "",
+    columns: Mapping[str, str] = JOURNAL_COLUMNS,
 ) -> Committed:
-    """`commit_once` for work that applies a journal, which then identifies the run."""
-    batch_id = folders.fingerprint(spark, journal_path(data, journal))
-    writes = read_journal(spark, data, journal)
-    return commit_once(
-        spark, job, data, out, lambda draft: work(draft, writes), batch_id + settings
-    )
+    """`commit_once` for work that applies a journal. It gets only the writes new to the job."""
+    path = journal_path(data, journal)
+    writes = read_checked(spark, path, columns)
+
+    def apply(draft: Draft) -> None:
+        work(draft, claim_new(draft, job, writes) if out else writes)
+
+    return commit_once(spark, job, data, out, apply, folders.fingerprint(spark, path) + settings)
 
 
 def commit_action(
-    spark: SparkSession, action: str, data: str, out: str | None, journal: str | None
+    spark: SparkSession,
+    action: str,
+    data: str,
+    out: str | None,
+    journal: str | None,
+    limit_lengths: bool = False,
 ) -> Committed:
     """Apply the journal's writes of a single action."""
-    work = partial(run_steps, steps=[step_for(action)])
-    return commit_journal(spark, action, data, out, journal, work)
+    return commit_actions(spark, action, [action], data, out, journal, limit_lengths)
+
+
+def commit_actions(
+    spark: SparkSession,
+    job: str,
+    actions: Sequence[str],
+    data: str,
+    out: str | None,
+    journal: str | None,
+    limit_lengths: bool = False,
+) -> Committed:
+    """Apply the writes of several actions, each vetted against the stored tables."""
+    work = partial(run_steps, steps=[step_for(action, limit_lengths) for action in actions])
+    return commit_journal(spark, job, data, out, journal, work, f"{limit_lengths=}")
+
+
+def claim_new(draft: Draft, job: str, writes: DataFrame) -> DataFrame:
+    """The writes that `job` hasn't brought to this store before, which now count as brought.
+
+    A write is known by its `seq` and its content, not by the file that it came in, so a journal
+    may be touched, copied or extended.
+    """
+    ledger, mark = f"seen/{job}", ["_seq", "_content"]
+    marked = writes.withColumns(
+        {"_seq": F.expr("coalesce(seq, 0)"), "_content": F.xxhash64(*writes.columns)}
+    )
+    if ledger in draft.base.tables:
+        # The lower limit reaches the Parquet scan, which then skips the older part of the ledger.
+        recent = F.col("_seq") >= marked.selectExpr("min(_seq)").scalar()
+        marked = lookup(marked, draft.read(ledger).where(recent), mark, "left_anti")
+    draft.append(ledger, marked.select(mark))
+    return marked.select(writes.columns)
 
 
 def run_steps(draft: Draft, journal: DataFrame, steps: Sequence[Step]) -> None:
@@ -142,7 +195,7 @@ def run_steps(draft: Draft, journal: DataFrame, steps: Sequence[Step]) -> None:
     before = Tables(draft.read)
 
     def vet(step: Step) -> tuple[Files, Files]:
-        vetted = step.vet(before, step.select(journal))
+        vetted = step.vet(before, step.select(journal)).drop("too_long")
         return draft.write_split(f"outcomes/{step.name}", vetted, IS_KEPT)
 
     for step, (kept, rejected) in concurrently(draft.spark, vet, steps).items():
@@ -160,6 +213,8 @@ def record_outcomes(draft: Draft, step: str, kept: Files, rejected: Files) -> No
 def stage_changes(draft: Draft, changes: Changes) -> None:
     for name, rows in changes.replaced.items():
         draft.replace(name, rows)
+    for name, patch in changes.patched.items():
+        draft.patch(name, patch.keys, patch.edit)
     for name, rows in changes.appended.items():
         draft.append(name, rows)
 

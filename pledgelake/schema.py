@@ -40,6 +40,11 @@ class Table:
     def schema(self) -> str:
         return ddl(self.columns)
 
+    @property
+    def typed(self) -> list[str]:
+        """Expressions that give each column its declared type."""
+        return [f"CAST({column} AS {kind}) AS {column}" for column, kind in self.columns.items()]
+
     @property
     def required(self) -> list[str]:
         return [column for column in self.columns if column not in self.optional]

@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import itertools
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgelake.operators.joins import matching
 from pledgelake.schema import ddl
 from pledgelake.sources import folders
 
 log = logging.getLogger(__name__)
 
 
+class SchemaError(ValueError):
+    """Files don't hold the declared tables, columns or types."""
+
+
 @dataclass(frozen=True)
 class Files:
     """The Parquet files or folders that together hold one table."""
@@ -31,10 +38,42 @@ class Files:
             return spark.createDataFrame([], self.schema).limit(0)
         return spark.read.schema(self.schema).parquet(*self.paths)
 
+    def split_by(self, keys: DataFrame) -> tuple[Files, Files]:
+        """The single files with a row that matches one of `keys`, and the other files."""
+        rows = self.read(keys.sparkSession)
+        if not self.paths:
+            return self, self
+        located = rows.select(*keys.columns, "_metadata.file_path")
+        # One row per file at most, and Spark holds the listing of all files anyway.
+        found = matching(located, keys).select("file_path").distinct().collect()
+        touched = {_as_path(row.file_path) for row in found}
+        others = set(map(_as_path, rows.inputFiles())) - touched
+        return Files(self.schema, tuple(sorted(touched))), Files(self.schema, tuple(sorted(others)))
+
     def __add__(self, other: Files) -> Files:
         return Files(self.schema, self.paths + other.paths)
 
 
+def read_checked(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read the declared columns, or raise a SchemaError that names those missing or mistyped."""
+    faults = column_faults(spark, path.rpartition("/")[2].removesuffix(".parquet"), [path], columns)
+    if faults:
+        raise SchemaError(f"{path}: " + "; ".join(faults))
+    return Files(ddl(columns), (path,)).read(spark)
+
+
+def column_faults(
+    spark: SparkSession, name: str, paths: Sequence[str], columns: Mapping[str, str]
+) -> list[str]:
+    """Compare with the files' own schema. A declared one alone reads a missing column as nulls."""
+    found = dict(spark.read.parquet(*paths).dtypes) if paths else columns
+    return [
+        f"column {name}.{column} is {found.get(column, 'missing')}, expected {declared}"
+        for column, declared in columns.items()
+        if found.get(column) != declared
+    ]
+
+
 def write_files(rows: DataFrame, folder: str) -> Files:
     """Write rows under `folder`, unless an earlier attempt has finished writing them there."""
     return Files.like(rows, _write_once(rows, folder))
@@ -64,3 +103,7 @@ def _write_once(rows: DataFrame, folder: str, partition_by: str | None = None) -
         if folders.exists(rows.sparkSession, f"{path}/_SUCCESS"):
             log.info("reusing %s from an earlier attempt", path)
             return path
+
+
+def _as_path(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)

@@ -27,7 +27,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).isFile()
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:

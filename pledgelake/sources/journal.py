@@ -6,12 +6,13 @@ the same `seq` are then equal. Any field but `seq` and `sent` can be null or non
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.schema import MONEY, TABLES, ddl
+from pledgelake.sources.files import read_checked
 
 JOURNAL_COLUMNS = {
     "seq": "bigint",
@@ -59,6 +60,20 @@ def journal_field(table: str, column: str) -> str:
     return "eid" if table in _ID_IS_AN_EMPLOYEE else "pid"
 
 
+def fields_for(tables: Iterable[str]) -> dict[str, str]:
+    """The fields, with their types, that can carry a row of any of the tables."""
+    return {
+        journal_field(name, column): data_type
+        for name in tables
+        for column, data_type in TABLES[name].columns.items()
+    }
+
+
+def as_row_of(table: str) -> list[str]:
+    """The expressions that take a row of `table`, under its own column names, from such fields."""
+    return [f"{journal_field(table, column)} AS {column}" for column in TABLES[table].columns]
+
+
 def key_fields(table: str) -> list[str]:
     """The journal fields that carry the primary key of `table`."""
     return [journal_field(table, column) for column in TABLES[table].key]
@@ -103,6 +118,10 @@ ACTIONS = {**INSERTS, **UPDATES, **REKEYS}
 DELETE = "delete"
 DELETE_FIELDS = ("target", "email", "name", "pid", "eid", "posted")
 
+# A second journal inserts single rows into the tables that sign-ups and launches add to.
+ROW_INSERT_TARGETS = ("users", "backers", "creators", "projects", "rewards")
+ROW_INSERT_COLUMNS = {"seq": "bigint", "target": "string", **fields_for(ROW_INSERT_TARGETS)}
+
 
 def journal_path(folder: str, journal: str | None = None) -> str:
     """The given journal, or else the one that lies beside the folder's tables."""
@@ -110,7 +129,7 @@ def journal_path(folder: str, journal: str | None = None) -> str:
 
 
 def read_journal(spark: SparkSession, folder: str, journal: str | None = None) -> DataFrame:
-    return spark.read.schema(JOURNAL_SCHEMA).parquet(journal_path(folder, journal))
+    return read_checked(spark, journal_path(folder, journal), JOURNAL_COLUMNS)
 
 
 def deliveries(journal: DataFrame, action: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +114,14 @@ class Draft:
             self._files[name] = Files(self._files[name].schema)
         self.append(name, rows)
 
+    def patch(self, name: str, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
+        """Edit the rows with these keys. Once the store owns the table, other files stay as is."""
+        if name in self._unwritten or not self._store.owns(self._files[name]):
+            self.replace(name, edit(self.read(name)))
+            return
+        touched, self._files[name] = self._files[name].split_by(keys)
+        self.append(name, edit(touched.read(self.spark)))
+
     def write(self, step: str, rows: DataFrame) -> Files:
         """Write rows now, for later steps to read."""
         return write_files(rows, f"{self._folder}/{step}")

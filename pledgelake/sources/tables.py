@@ -11,20 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgelake.schema import TABLES, ForeignKey
 from pledgelake.session import concurrently
 from pledgelake.sources import folders
-from pledgelake.sources.files import Files
+from pledgelake.sources.files import Files, SchemaError, column_faults
 from pledgelake.sources.snapshots import SnapshotStore
 
 
-class SchemaError(ValueError):
-    """Stored files don't hold the declared tables, columns or types."""
+@dataclass(frozen=True)
+class Patch:
+    """An `edit` of a table's rows that leaves alone all but those matching `keys`."""
+
+    keys: DataFrame
+    edit: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Changes:
-    """Rows to add to some tables, and new contents for others."""
+    """Rows to add to some tables, new contents for others, and edits of a few rows."""
 
     appended: Mapping[str, DataFrame] = field(default_factory=dict)
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
+    patched: Mapping[str, Patch] = field(default_factory=dict)
 
 
 class Tables:
@@ -63,6 +68,7 @@ class Tables:
 
         def open_table(name: str) -> DataFrame:
             rows = changes.replaced[name] if name in changes.replaced else self[name]
+            rows = changes.patched[name].edit(rows) if name in changes.patched else rows
             return rows.unionByName(changes.appended[name]) if name in changes.appended else rows
 
         return Tables(open_table)
@@ -89,24 +95,19 @@ def open_tables(spark: SparkSession, data: Data) -> Tables:
     return Tables(lambda name: files[name].read(spark))
 
 
-def verify_schemas(spark: SparkSession, folder: str) -> None:
-    """Raise a SchemaError that names every missing table, missing column and wrong type.
+def verify_schemas(spark: SparkSession, folder: str, *, all_tables: bool = True) -> None:
+    """Raise a SchemaError that names every missing column and wrong type in an export.
 
-    A declared schema alone reads a missing column as nulls, so this looks at the files' own.
+    With `all_tables` a missing table is named too. What a store wrote itself needs no check.
     """
-    files = table_files(spark, folder)
+    store, files = SnapshotStore(spark, folder), table_files(spark, folder)
 
     def faults(name: str) -> list[str]:
-        paths = files[name].paths
-        if not all(folders.exists(spark, path) for path in paths):
-            return [f"table {name} is missing"]
-        found = dict(spark.read.parquet(*paths).dtypes) if paths else TABLES[name].columns
-        return [
-            f"column {name}.{column} is {found.get(column, 'missing')}, expected {declared}"
-            for column, declared in TABLES[name].columns.items()
-            if found.get(column) != declared
-        ]
-
-    problems = [fault for found in concurrently(spark, faults, TABLES).values() for fault in found]
+        if not all(folders.exists(spark, path) for path in files[name].paths):
+            return [f"table {name} is missing"] if all_tables else []
+        return column_faults(spark, name, files[name].paths, TABLES[name].columns)
+
+    exported = [name for name in TABLES if not store.owns(files[name])]
+    problems = [each for found in concurrently(spark, faults, exported).values() for each in found]
     if problems:
         raise SchemaError(f"{folder}: " + "; ".join(problems))

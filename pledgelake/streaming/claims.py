@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import is_late, is_one_of
 from pledgelake.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros
-from pledgelake.operators.joins import lookup, union_all
+from pledgelake.operators.joins import lookup, matching, union_all
+from pledgelake.operators.lineage import materialize
 from pledgelake.operators.ordered import Running, accumulate
 from pledgelake.sources.journal import deliveries
 from pledgelake.sources.snapshots import Draft
 from pledgelake.sources.tables import open_tables
 from pledgelake.sources.upserts import KeyedTable
-from pledgelake.streaming.feeds import consume, first_deliveries, journal_feed, tables_around
+from pledgelake.streaming.feeds import consume, first_deliveries, journal_feed
+from pledgelake.writes.context import funding_facts
 from pledgelake.writes.updates import last_updates, vet_updates
 
 CURRENT_REQUESTS = KeyedTable(
@@ -47,18 +49,19 @@ def stream_refund_requests(
     `late` says that it came after the refund period, and `replaced` is the stored request.
     """
     tables = open_tables(spark, data)
+    funding = materialize(funding_facts(tables))
 
     def merge(draft: Draft, requests: DataFrame) -> None:
         standing = CURRENT_REQUESTS.rows_for(draft, requests.selectExpr("email", "id"))
         contenders = standing.selectExpr(*requests.columns).unionByName(requests)
-        nearby = tables_around(tables, requests)
-        winners = last_updates(vet_updates(nearby, contenders, "backs"), "backs")
-        current = lookup(winners, nearby.projects.selectExpr("id", "deadline"), "id").selectExpr(
+        nearby = matching(funding, requests.selectExpr("id"))
+        winners = last_updates(vet_updates(tables, contenders, "backs", nearby), "backs")
+        current = lookup(winners, nearby, "id").selectExpr(
             "email",
             "id",
             "last.seq",
             "last.request",
-            f"{is_late('last.request')} AS late",
+            f"{is_late('last.request', 'project_deadline')} AS late",
             "last.previous.request AS replaced",
         )
         CURRENT_REQUESTS.upsert(draft, current)

@@ -12,8 +12,8 @@ from pledgelake.operators.lineage import materialize
 from pledgelake.schema import TABLES
 from pledgelake.session import concurrently
 from pledgelake.sources.journal import deliveries
-from pledgelake.sources.snapshots import Draft
-from pledgelake.sources.tables import open_tables
+from pledgelake.sources.snapshots import Draft, SnapshotStore
+from pledgelake.sources.tables import open_tables, table_files
 from pledgelake.sources.upserts import KeyedTable
 from pledgelake.streaming.feeds import consume, journal_feed, read_feed, tables_around
 from pledgelake.writes.inserts import vet_inserts
@@ -75,7 +75,8 @@ def stream_goal_alerts(
 ) -> DataFrame:
     """Keep project totals from a stream of stored pledges; return the projects that met their goal.
 
-    Totals are kept per day, so that a late pledge can move `reached` to an earlier one.
+    Totals are kept per day, so that a late pledge can move `reached` to an earlier one. The
+    pledges are those of `data`, unless they arrive in a folder `source`.
     """
     goals = open_tables(spark, data).projects.selectExpr("id", "goal")
 
@@ -92,7 +93,18 @@ def stream_goal_alerts(
         daily = DAILY_TOTALS.upsert(draft, merged)
         GOAL_PROGRESS.upsert(draft, goal_progress(goals, daily).drop("goal"))
 
-    path = source or f"{data}/backs.parquet"
+    path = source or _stored_pledges(spark, data, resumable=out is not None)
     feed = read_feed(spark, TABLES["backs"].schema, path, files_per_batch)
     store = consume(feed.selectExpr("id", "backing", "amount"), "goal_alerts", out, merge)
     return GOAL_PROGRESS.current(store).where("reached IS NOT NULL")
+
+
+def _stored_pledges(spark: SparkSession, data: str, resumable: bool) -> str:
+    """One path or pattern for the files of `backs`, which is all that a file stream takes."""
+    store, files = SnapshotStore(spark, data), table_files(spark, data)["backs"]
+    if not store.owns(files):
+        return files.paths[0]
+    if resumable:
+        raise ValueError("name a source: on resuming, a store's rewritten files would count twice")
+    parts = ",".join(path.removeprefix(f"{store.folder}/") for path in files.paths)
+    return f"{store.folder}/{{{parts}}}"

@@ -37,12 +37,11 @@ def with_project_dates(tables: Tables, rows: DataFrame, project: str = "id") ->
     return lookup(rows, dates, project, "left")
 
 
-def with_project_funding(tables: Tables, rows: DataFrame) -> DataFrame:
-    """Add the deadline, goal and pledged total of the project in `id`."""
-    funding = with_totals(tables.projects, tables.backs).selectExpr(
+def funding_facts(tables: Tables) -> DataFrame:
+    """The deadline, goal and pledged total of each project `id`."""
+    return with_totals(tables.projects, tables.backs).selectExpr(
         "id", "deadline AS project_deadline", "goal AS project_goal", "total AS project_total"
     )
-    return lookup(rows, funding, "id", "left")
 
 
 def values_in(tables: Tables, names: Iterable[str], column: str) -> DataFrame:

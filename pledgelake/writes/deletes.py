@@ -19,7 +19,7 @@ from pledgelake.operators.joins import lookup, matching, union_all
 from pledgelake.operators.lineage import materialize_measured
 from pledgelake.schema import TABLES
 from pledgelake.sources.journal import key_fields
-from pledgelake.sources.tables import Changes, Tables
+from pledgelake.sources.tables import Changes, Patch, Tables
 from pledgelake.writes import rules
 
 # What a project takes with it when its delete cascades.
@@ -40,30 +40,26 @@ def vet_deletes(tables: Tables, batch: DataFrame) -> DataFrame:
     # If no delete names a table, looking into the smallest one keeps the plan the same.
     stored = _mentions(tables, named["tables"] or ["project_types"])
     address = ["target", "row_key"]
-    usage = stored.groupBy(*address).agg(
+    named_rows = matching(stored, addressed.selectExpr(*address))
+    usage = named_rows.groupBy(*address).agg(
         F.expr("bool_or(is_target) AS found"), F.expr("count_if(NOT is_target) AS blockers")
     )
-    rows = lookup(addressed, matching(usage, addressed.selectExpr(*address)), address, "left")
+    rows = lookup(addressed, usage, address, "left")
     return with_verdict(rows, rules.DELETE_RULES, [*batch.columns, "blockers"]).withColumn(
         "blockers", F.expr(f"if(outcome = '{FAILED}', blockers, 0L)")
     )
 
 
 def apply_deletes(tables: Tables, vetted: DataFrame) -> Changes:
-    """Remove the rows. Only the tables that lose one are rewritten."""
+    """Remove the rows. Only the files that lose one are rewritten."""
     kept = vetted.where(IS_KEPT)
     # A kept delete names a declared table, so there are at most eleven of these.
     targets = sorted(row.target for row in kept.selectExpr("target").distinct().collect())
 
-    def without_deleted(name: str) -> DataFrame:
-        table = TABLES[name]
-        keys = kept.where(f"target = '{name}'").selectExpr(
-            *(f"{field} AS {column}" for field, column in zip(key_fields(name), table.key))
-        )
-        remaining = tables[name].join(keys.distinct(), list(table.key), "left_anti")
-        return remaining.selectExpr(*table.columns)
+    def keys_in(name: str) -> DataFrame:
+        return kept.where(f"target = '{name}'").select(key_fields(name)).toDF(*TABLES[name].key)
 
-    return Changes(replaced={name: without_deleted(name) for name in targets})
+    return Changes(patched={name: _removal(keys_in(name)) for name in targets})
 
 
 def vet_project_removals(tables: Tables, ids: DataFrame) -> DataFrame:
@@ -74,6 +70,7 @@ def vet_project_removals(tables: Tables, ids: DataFrame) -> DataFrame:
     places = ("projects", "backs", *_PROJECT_PARTS)
     usage = (
         union_all(tables[name].selectExpr("id", f"'{name}' AS place") for name in places)
+        .transform(matching, ids)
         .groupBy("id")
         .agg(*(F.expr(f"count_if(place = '{name}') AS {name}") for name in places))
     )
@@ -91,12 +88,14 @@ def vet_project_removals(tables: Tables, ids: DataFrame) -> DataFrame:
 
 def apply_project_removals(tables: Tables, vetted: DataFrame) -> Changes:
     ids = vetted.where(IS_KEPT).selectExpr("id")
-    return Changes(
-        replaced={
-            name: lookup(tables[name], ids, "id", "left_anti").selectExpr(*TABLES[name].columns)
-            for name in ("projects", *_PROJECT_PARTS)
-        }
-    )
+    return Changes(patched=dict.fromkeys(("projects", *_PROJECT_PARTS), _removal(ids)))
+
+
+def _removal(keys: DataFrame) -> Patch:
+    def remove(rows: DataFrame) -> DataFrame:
+        return lookup(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
+
+    return Patch(keys, remove)
 
 
 def _mentions(tables: Tables, targets: Iterable[str]) -> DataFrame:

@@ -21,8 +21,10 @@ from pledgelake.writes import rules
 from pledgelake.writes.context import values_in, with_parents, with_project_dates
 
 
-def vet_inserts(tables: Tables, batch: DataFrame, table: str) -> DataFrame:
-    """Vet rows for one table. A rewritten row comes back with the values to be stored.
+def vet_inserts(
+    tables: Tables, batch: DataFrame, table: str, first: Sequence[Rule] = ()
+) -> DataFrame:
+    """Vet rows for one table, after any `first` rules. A rewritten row has the values to store.
 
     A user needs a role and a project needs a reward, so on their own they pass only where such
     rows are already stored. `vet_signups` and `vet_launches` add parent and children together.
@@ -37,14 +39,14 @@ def vet_inserts(tables: Tables, batch: DataFrame, table: str) -> DataFrame:
         rows = with_project_dates(tables, rows)
     elif table == "refunds":
         rows = with_project_dates(tables, rows, "pid")
-    vetted = _award_keys(batch, rows, tables.keys_of(table), rules.insert_rules(table))
+    vetted = _award_keys(batch, rows, tables.keys_of(table), [*first, *rules.insert_rules(table)])
     if table == "refunds":
         return vetted.withColumn("accepted", F.expr(rules.STORED_VERDICT))
     return vetted
 
 
 def apply_inserts(tables: Tables, vetted: DataFrame, table: str) -> Changes:
-    return Changes(appended={table: vetted.where(IS_KEPT).selectExpr(*TABLES[table].columns)})
+    return Changes(appended={table: vetted.where(IS_KEPT).selectExpr(*TABLES[table].typed)})
 
 
 def vet_signups(tables: Tables, batch: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def apply_signups(tables: Tables, vetted: DataFrame) -> Changes:
     kept = vetted.where(IS_KEPT)
     sources = {"users": kept, **{role: kept.where(earns_role(role)) for role in ROLE_KINDS}}
     return Changes(
-        appended={name: rows.selectExpr(*TABLES[name].columns) for name, rows in sources.items()}
+        appended={name: rows.selectExpr(*TABLES[name].typed) for name, rows in sources.items()}
     )
 
 
@@ -78,8 +80,8 @@ def apply_launches(tables: Tables, vetted: DataFrame) -> Changes:
     )
     return Changes(
         appended={
-            "projects": kept.selectExpr(*TABLES["projects"].columns),
-            "rewards": tiers.selectExpr(*TABLES["rewards"].columns),
+            "projects": kept.selectExpr(*TABLES["projects"].typed),
+            "rewards": tiers.selectExpr(*TABLES["rewards"].typed),
         }
     )
 
@@ -92,7 +94,7 @@ def _award_keys(
     `rows` is the batch with the facts that the rules read. A grouped minimum combines before the
     shuffle; a window would send all retries of one key, or all rows with a null key, to one task.
     """
-    key = stored_keys.columns
+    key, ordered_rules = stored_keys.columns, [*rules.length_rules(batch.columns), *ordered_rules]
     offers = rows.where(passes(ordered_rules, but=rules.KEY_TAKEN)).selectExpr(*key, "seq")
     claims = (
         union_all([offers, matching(stored_keys, batch.selectExpr(*key))])

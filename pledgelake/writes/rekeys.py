@@ -17,7 +17,7 @@ from pledgelake.functions.verdicts import IS_KEPT, with_verdict
 from pledgelake.operators.joins import lookup, matching, union_all
 from pledgelake.operators.lineage import materialize
 from pledgelake.schema import TABLES
-from pledgelake.sources.tables import Changes, Tables
+from pledgelake.sources.tables import Changes, Patch, Tables
 from pledgelake.writes import rules
 
 
@@ -56,8 +56,8 @@ def vet_rekeys(tables: Tables, batch: DataFrame, table: str, new: str = "new_key
     )
     places = ["olds", "news", *followers, *blockers]
     counts = (F.expr(f"count_if(place = '{place}') AS {place}") for place in places)
-    usage = named.unionByName(stored).groupBy("value").agg(*counts)
-    usage = materialize(matching(usage, named.selectExpr("value")))
+    mentions = named.unionByName(matching(stored, named.selectExpr("value")))
+    usage = materialize(mentions.groupBy("value").agg(*counts))
     of_old = usage.selectExpr(
         f"value AS {old}",
         "olds",
@@ -83,14 +83,14 @@ def apply_rekeys(tables: Tables, vetted: DataFrame, table: str, new: str = "new_
     (old,) = TABLES[table].key
     kept = vetted.where(IS_KEPT)
 
-    def renamed(name: str, follower: str) -> DataFrame:
+    def renaming(follower: str) -> Patch:
         renames = kept.selectExpr(f"{old} AS {follower}", f"{new} AS _renamed")
-        return lookup(tables[name], renames, follower, "left").selectExpr(
-            *(
-                f"coalesce(_renamed, {column}) AS {column}" if column == follower else column
-                for column in TABLES[name].columns
-            )
-        )
+
+        def rename(rows: DataFrame) -> DataFrame:
+            found = lookup(rows, renames, follower, "left")
+            return found.withColumn(follower, F.coalesce("_renamed", follower)).select(rows.columns)
+
+        return Patch(renames.select(follower), rename)
 
     followers = reach_of_key(table).followers
-    return Changes(replaced={name: renamed(name, column) for name, column in followers.items()})
+    return Changes(patched={name: renaming(column) for name, column in followers.items()})

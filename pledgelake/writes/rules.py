@@ -20,11 +20,12 @@ from collections.abc import Iterable, Sequence
 from pledgelake.functions.conditions import any_null, any_of, earns_role, is_late
 from pledgelake.functions.verdicts import FAILED, REWRITTEN, SKIPPED, Rule
 from pledgelake.policy import ROLE_KINDS
-from pledgelake.schema import TABLES, ForeignKey
+from pledgelake.schema import MONEY, TABLES, ForeignKey
 
 NO_MATCH = Rule(SKIPPED, "no_match", "found IS NOT TRUE")
 KEY_TAKEN = Rule(FAILED, "primary_key", "key_taken")
 BLOCKED = Rule(FAILED, "foreign_key", "blockers > 0")
+_TOO_LONG = Rule(FAILED, "too_long", "too_long")
 
 # A new pledge must fall within its project's dates and reach its reward's minimum.
 OUTSIDE_WINDOW = Rule(
@@ -44,6 +45,7 @@ _DECISION_GUARD = (
     Rule(SKIPPED, "no_request", "pledge_request IS NULL"),
     Rule(SKIPPED, "too_early", "decided < pledge_request"),
 )
+NO_PROJECT = Rule(SKIPPED, "no_project", "pledge_request IS NOT NULL AND project_deadline IS NULL")
 _LATE = Rule(REWRITTEN, "late", f"{is_late('pledge_request', 'project_deadline')} IS NOT FALSE")
 STORED_VERDICT = f"if(outcome = '{REWRITTEN}', false, accepted)"
 
@@ -51,6 +53,11 @@ STORED_VERDICT = f"if(outcome = '{REWRITTEN}', false, accepted)"
 TIER_MINIMUMS = "transform(names, (tier, place) -> get(amounts, place))"
 
 
+def length_rules(columns: Sequence[str]) -> list[Rule]:
+    """A batch opts in to text limits by having the column `too_long`. They come before all else."""
+    return [_TOO_LONG] if "too_long" in columns else []
+
+
 def insert_rules(table: str) -> list[Rule]:
     """The rules for a single new row of a table."""
     required = TABLES[table].required
@@ -84,6 +91,7 @@ def launch_rules() -> list[Rule]:
         "exists(names, tier -> tier IS NULL)",
         "size(array_distinct(names)) < size(names)",
         f"exists({TIER_MINIMUMS}, min_amt -> ({TABLES['rewards'].checks['min_amt']}) IS NOT TRUE)",
+        f"exists({TIER_MINIMUMS}, min_amt -> NOT ({_fits_money('min_amt')}))",
     )
     return [
         *_new_row_constraints("projects", TABLES["projects"].required),
@@ -132,8 +140,15 @@ def _check(table: str, columns: Iterable[str]) -> Rule:
     """The rule for those of the table's checks that mention one of `columns`."""
     written = set(columns)
     tests = [test for test in TABLES[table].checks.values() if written & set(re.split(r"\W", test))]
+    amounts = (name for name, kind in TABLES[table].columns.items() if kind == MONEY)
+    tests += [_fits_money(name) for name in amounts if name in written]
     return Rule(FAILED, "check", any_of(f"NOT ({test})" for test in tests))
 
 
+def _fits_money(amount: str) -> str:
+    """False for an amount that storing would change, such as a fraction of a cent."""
+    return f"try_cast({amount} AS {MONEY}) <=> {amount}"
+
+
 def _foreign_key(links: Iterable[ForeignKey]) -> Rule:
     return Rule(FAILED, "foreign_key", any_null(f"has_{link.parent}" for link in links))

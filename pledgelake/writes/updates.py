@@ -12,23 +12,31 @@ from pyspark.sql import functions as F
 from pledgelake.functions.verdicts import IS_KEPT, with_verdict
 from pledgelake.operators.joins import lookup, matching
 from pledgelake.schema import TABLES
-from pledgelake.sources.tables import Changes, Tables
+from pledgelake.sources.tables import Changes, Patch, Tables
 from pledgelake.writes import rules
-from pledgelake.writes.context import with_parents, with_project_funding
+from pledgelake.writes.context import funding_facts, with_parents
 
 
-def vet_updates(tables: Tables, batch: DataFrame, table: str) -> DataFrame:
-    """Vet updates. `previous` holds the stored values of the columns that they set."""
+def vet_updates(
+    tables: Tables, batch: DataFrame, table: str, funding: DataFrame | None = None
+) -> DataFrame:
+    """Vet updates. `previous` holds the stored values of the columns that they set.
+
+    A caller with many batches of pledges can work out their projects' `funding_facts` once.
+    """
     key, changed = TABLES[table].key, _changed_columns(batch, table)
     stored = tables[table].selectExpr(
         *(column for column in TABLES[table].columns if column not in changed),
         f"struct({', '.join(changed)}) AS previous",
         "true AS found",
     )
-    rows = with_project_funding(tables, batch) if table == "backs" else batch
+    rows = batch
+    if table == "backs":
+        rows = lookup(rows, funding_facts(tables) if funding is None else funding, "id", "left")
     rows = lookup(rows, matching(stored, batch.selectExpr(*key)), key, "left")
     rows = with_parents(tables, rows, rules.links_through(table, changed))
-    return with_verdict(rows, rules.update_rules(table, changed), [*batch.columns, "previous"])
+    ordered_rules = [*rules.length_rules(batch.columns), *rules.update_rules(table, changed)]
+    return with_verdict(rows, ordered_rules, [*batch.columns, "previous"])
 
 
 def last_updates(vetted: DataFrame, table: str) -> DataFrame:
@@ -58,7 +66,11 @@ def apply_updates(tables: Tables, vetted: DataFrame, table: str) -> Changes:
         f"if(last IS NULL, {column}, last.{column}) AS {column}" if column in changed else column
         for column in TABLES[table].columns
     ]
-    return Changes(replaced={table: tables[table].join(winners, key, "left").selectExpr(*columns)})
+
+    def edit(rows: DataFrame) -> DataFrame:
+        return rows.join(winners, key, "left").selectExpr(*columns).selectExpr(*TABLES[table].typed)
+
+    return Changes(patched={table: Patch(vetted.where(IS_KEPT).select(key), edit)})
 
 
 def _changed_columns(batch: DataFrame, table: str) -> list[str]:

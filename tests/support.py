@@ -17,10 +17,15 @@ import pyarrow.parquet as pq
 
 import pledgelake
 from pledgelake.jobs import JOBS
+from pledgelake.plans.differences import RAW_EXPORT_COLUMNS
 from pledgelake.schema import MONEY, TABLES
-from pledgelake.sources.journal import JOURNAL_COLUMNS
+from pledgelake.sources.journal import JOURNAL_COLUMNS, ROW_INSERT_COLUMNS
 
-COLUMNS = {name: table.columns for name, table in TABLES.items()} | {"submissions": JOURNAL_COLUMNS}
+COLUMNS = {name: table.columns for name, table in TABLES.items()} | {
+    "submissions": JOURNAL_COLUMNS,
+    "row_inserts": ROW_INSERT_COLUMNS,
+    "raw_export": RAW_EXPORT_COLUMNS,
+}
 STATEMENTS = {
     file.stem: file
     for file in Path(pledgelake.__file__).parent.glob("*/sql/*.sql")
