@@ -8,9 +8,12 @@ and cut again. A shard is a run of these ranges, so its size doesn't depend on a
 from __future__ import annotations
 
 import itertools
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgelake.llm.corpus import uniform, unused_name
@@ -63,7 +66,7 @@ def assign_shards(
     )
     place = F.row_number().over(Window.partitionBy(name).orderBy(position)) - 1
     return (
-        rows.withColumn(name, _range_of(position, splitters, weights))
+        rows.withColumn(name, _range_of(rows.sparkSession, position, splitters))
         .join(F.broadcast(runs), name, "left")
         .withColumns({"shard": F.col(run)["shard"], "slot": F.col(run)["slot"] + place})
         .drop(name, run)
@@ -79,9 +82,10 @@ def _find_ranges(
     weights: DataFrame, limit: float, largest: int
 ) -> tuple[list[Position], list[Row]]:
     """Sorted splitters, and the measured ranges between them, none of which needs cutting."""
+    spark = weights.sparkSession
     splitters: list[Position] = []
     for attempt in itertools.count():
-        ranged = weights.withColumn("range", _range_of(F.col("position"), splitters, weights))
+        ranged = weights.withColumn("range", _range_of(spark, F.col("position"), splitters))
         measured = ranged.groupBy("range").agg(
             F.sum("size").alias("size"),
             F.count("*").alias("rows"),
@@ -140,25 +144,15 @@ def _order(position: Position) -> tuple:
     return position[0] is not None, *position
 
 
-def _range_of(position: Column, splitters: Sequence[Position], weights: DataFrame) -> Column:
-    """How many splitters lie at or before a position, by binary search in a constant array."""
+def _range_of(spark: SparkSession, position: Column, splitters: Sequence[Position]) -> Column:
+    """How many splitters lie at or before a position."""
     if not splitters:
         return F.lit(0)
-    keys, ties = (", ".join(map(_literal, values)) for values in zip(*splitters, strict=True))
-    listed = F.expr(f"arrays_zip(array({keys}), array({ties}))")
-    cuts = listed.cast(f"array<{weights.schema['position'].dataType.simpleString()}>")
-    steps = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length()))])
+    shared = spark.sparkContext.broadcast(list(map(_order, splitters)))
 
-    def search(sought: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= sought, passed + step).otherwise(passed)
+    @F.arrow_udf("int")
+    def search(keys: pa.Array, ties: pa.Array) -> pa.Array:
+        positions = map(_order, zip(keys.to_pylist(), ties.to_pylist(), strict=True))
+        return pa.array(map(partial(bisect_right, shared.value), positions), pa.int32())
 
-        return F.aggregate(steps, F.lit(0), advance)
-
-    return F.transform(F.array(position), search)[0]
-
-
-def _literal(value: int | str | None) -> str:
-    if isinstance(value, str):
-        return f"string(X'{value.encode().hex()}')"
-    return "NULL" if value is None else f"{value:d}L"
+    return search(position["key"], position["tie"])
