@@ -124,13 +124,22 @@ def stream_backer_sessions(
 ) -> DataFrame:
     """Group each backer's pledge attempts into visits, parted by more than `gap_minutes`.
 
-    A late attempt can bridge two visits, so a batch regroups the backers that it mentions.
+    A late attempt can bridge two visits, so a batch regroups each backer's visits from the first
+    that it can reach. Earlier ones stand as they are.
     """
+    gap = gap_minutes * 60 * MICROS_PER_SECOND
+    reached = f"{epoch_micros('earliest')} - {epoch_micros('ended')} <= {gap}"
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         fresh = first_deliveries(draft, BACKER_ATTEMPTS, batch.distinct())
-        earlier = BACKER_ATTEMPTS.rows_for(draft, fresh.selectExpr("email"))
-        SESSIONS.upsert(draft, sessions(union_all([earlier, fresh]), gap_minutes))
+        arrivals = fresh.groupBy("email").agg(F.expr("min(sent) AS earliest"))
+        stored = lookup(SESSIONS.rows_for(draft, fresh.selectExpr("email")), arrivals, "email")
+        reopened = stored.where(reached).groupBy("email").agg(F.expr("min(started) AS since"))
+        earlier = BACKER_ATTEMPTS.rows_for(draft, reopened.selectExpr("email"))
+        recent = lookup(earlier, reopened, "email").where("sent >= since").drop("since")
+        regrouped = sessions(union_all([recent, fresh]), gap_minutes)
+        standing = stored.where(f"NOT {reached}").drop("earliest")
+        SESSIONS.upsert(draft, union_all([standing, regrouped]))
 
     feed = (
         journal_feed(spark, data, source, files_per_batch)
