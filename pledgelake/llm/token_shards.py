@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pledgelake.llm import blobs, words
-from pledgelake.llm.tokens import ID, Encoder
+from pledgelake.llm.tokens import ID, SLICE_BYTES, Encoder
 from pledgelake.sources import folders
 
 _INDEX = pa.schema(
@@ -191,8 +191,8 @@ def read_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def _documents(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[Document]:
     for batch in batches:
-        for span in words.spans(batch["text"]):
-            encoded = encoder.encode(batch["text"][span].fill_null("").to_pylist())
+        for span in words.spans(batch["text"], SLICE_BYTES):
+            encoded = encoder.encode(batch["text"][span].fill_null("")).to_pylist()
             for doc_id, ids in zip(batch["doc_id"][span].to_pylist(), encoded, strict=True):
                 yield doc_id, np.frombuffer(ids, ID)
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Iterator, Sequence
-from itertools import batched, chain, pairwise
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +22,14 @@ ID = np.dtype("<u4")
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A byte-level BPE never lets a token run from a visible character into a space after it.
-_SAFE_CUT = re.compile(r" (?<=\S )")
+# Texts are encoded in slices this large, in which most words are repeats.
+SLICE_BYTES = 32 << 20
 
-# A task remembers the ids of this many words at most, in about 100 MB.
-_MAX_KNOWN_WORDS = 600_000
 _WORDS_PER_CALL = 256
 
+# The highest code point that Unicode counts as white space.
+_LAST_BLANK = 0x3000
+
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Broadcast a tokenizer file, by default `DEFAULT_FILE` in the folder `TOKENIZER_DIR`."""
@@ -43,8 +43,8 @@ def token_ids(tokenizer: Broadcast, text: Column, end_id: int) -> Column:
     @F.arrow_udf("binary")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokenizer.value, end_id)
-        for texts in words.text_slices(batches):
-            yield pa.array(encoder.encode(texts.to_pylist()), pa.binary())
+        for texts in words.text_slices(batches, SLICE_BYTES):
+            yield encoder.encode(texts)
 
     return tokenize(text)
 
@@ -52,8 +52,8 @@ def token_ids(tokenizer: Broadcast, text: Column, end_id: int) -> Column:
 class Encoder:
     """Gives the tokenizer's own ids, without special tokens added, padding or truncation.
 
-    Most words of a corpus are repeats. Where the tokenizer's kind allows it, texts are cut into
-    words, and only a word that the task hasn't met goes through the tokenizer.
+    A byte-level BPE never lets a token run from a visible character into a space after it. For
+    that kind, texts are cut there, and each distinct word goes through the tokenizer only once.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -62,39 +62,67 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._end = np.array([end_id], ID).tobytes()
         self._token_bytes = _byte_lengths(json.loads(definition))
-        self._known: dict[str, bytes] = {}
         self.id_limit = max(self._tokenizer.get_vocab_size(), end_id + 1)
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
         if self._token_bytes is None:
-            return [ids + self._end for ids in self._encode_whole(texts)]
-        cut = [_SAFE_CUT.split(text) for text in texts]
-        middles = [parts[1:-1] for parts in cut]
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._known.clear()
-        self._learn(list(set(chain.from_iterable(middles)).difference(self._known)))
-        heads = self._encode_whole([parts[0] for parts in cut])
-        tails = self._encode_whole([f" {parts[-1]}" if len(parts) > 1 else "" for parts in cut])
-        return [
-            b"".join((head, *map(self._known.__getitem__, middle), tail, self._end))
-            for head, middle, tail in zip(heads, middles, tails, strict=True)
-        ]
-
-    def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
-
-    def _learn(self, new: Sequence[str]) -> None:
+            return pc.binary_join_element_wise(self._encode_each(texts), self._end, b"")
+        cut = _cut_before_spaces(texts.cast(pa.string()))
+        coded = cut.values.dictionary_encode()
+        # The first and last word of a text may lack the edges that make it safe to join them.
+        plain = pc.match_substring_regex(coded.dictionary, r"(?s)^ .*[^\pZ\p{Cc}]$")
+        inner, outer = (pc.indices_nonzero(side) for side in (plain, pc.invert(plain)))
+        known = pa.concat_arrays(
+            [
+                self._encode_in_runs(coded.dictionary.take(inner)),
+                self._encode_each(coded.dictionary.take(outer)),
+            ]
+        ).take(pc.sort_indices(pa.concat_arrays([inner, outer])))
+        ids = pc.binary_join(pa.ListArray.from_arrays(cut.offsets, known.take(coded.indices)), b"")
+        return pc.binary_join_element_wise(ids, self._end, b"")
+
+    def _encode_each(self, texts: pa.Array) -> pa.BinaryArray:
+        def encode(text: str) -> bytes:
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(encoding.ids, ID).tobytes()
+
+        return pa.array(map(encode, texts.to_pylist()), pa.binary())
+
+    def _encode_in_runs(self, plain: pa.Array) -> pa.BinaryArray:
         """Encode words in long runs, which is faster, and part the ids by the bytes they cover."""
-        runs = [" " + " ".join(run) for run in batched(new, _WORDS_PER_CALL)]
-        ids = b"".join(self._encode_whole(runs))
-        covered = np.cumsum(self._token_bytes[np.frombuffer(ids, ID)])
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in new])
-        ends = np.searchsorted(covered, word_ends, side="right") * ID.itemsize
-        parts = (ids[start:end] for start, end in pairwise([0, *ends.tolist()]))
-        self._known.update(zip(new, parts, strict=True))
+        limits = [*range(0, len(plain), _WORDS_PER_CALL), len(plain)]
+        runs = pc.binary_join(pa.ListArray.from_arrays(limits, plain), "")
+        ids = _all_bytes(self._encode_each(runs))
+        covered = np.cumsum(self._token_bytes[ids.view(ID)])
+        ends = np.searchsorted(covered, _byte_offsets(plain), side="right") * ID.itemsize
+        return _cut_at(ids, ends, pa.binary())
+
+
+def _cut_before_spaces(texts: pa.StringArray) -> pa.ListArray:
+    """Cut texts before each space that doesn't follow white space, which its last bytes tell."""
+    ends_blank = np.zeros((256, 256), bool)
+    for blank in filter(str.isspace, map(chr, range(_LAST_BLANK + 1))):
+        ends_blank[(..., *blank.encode()[-2:])] = True
+    content, starts = _all_bytes(texts), _byte_offsets(texts)
+    spaces = np.flatnonzero(content == ord(" "))
+    unsafe = ends_blank[tuple(content.take(spaces - back, mode="clip") for back in (2, 1))]
+    cuts = words.distinct(np.concatenate([starts, spaces[~unsafe]]).astype(np.int32))
+    return pa.ListArray.from_arrays(cuts.searchsorted(starts), _cut_at(content, cuts, pa.string()))
+
+
+def _all_bytes(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(values.cast(pa.binary()).to_pylist()), np.uint8)
+
+
+def _byte_offsets(values: pa.Array) -> np.ndarray:
+    return np.append(0, np.cumsum(pc.binary_length(values).to_numpy()))
+
+
+def _cut_at(content: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
 def _byte_lengths(definition: dict) -> np.ndarray | None:

@@ -37,9 +37,9 @@ def spans(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
-def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+def text_slices(batches: Iterable[pa.Array], max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts of Spark's batches in slices of bounded size, with nulls as empty texts."""
-    return (texts[span].fill_null("") for texts in batches for span in spans(texts))
+    return (texts[span].fill_null("") for texts in batches for span in spans(texts, max_bytes))
 
 
 def words_of(split_texts: pa.ListArray) -> Words:

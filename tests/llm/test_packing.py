@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,13 +25,14 @@ def as_bytes(ids) -> bytes:
     return np.array(ids, ID).tobytes()
 
 
-def test_remembered_words_give_the_tokenizers_own_ids(tokenizer, plain_ids):
+def test_words_encoded_once_give_the_tokenizers_own_ids(tokenizer, plain_ids):
     encoder = Encoder(tokenizer.value, 7)
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES)).map("".join) | st.text()))
     def check(texts):
-        assert encoder.encode(texts) == [as_bytes([*plain_ids(text), 7]) for text in texts]
+        expected = [as_bytes([*plain_ids(text), 7]) for text in texts]
+        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
     check()
 
@@ -39,7 +41,7 @@ def test_other_kinds_of_tokenizer_see_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     text = "Some  WORDS,\nand more of them"
     ids = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
-    assert Encoder(definition, 0).encode([text]) == [as_bytes([*ids, 0])]
+    assert Encoder(definition, 0).encode(pa.array([text])).to_pylist() == [as_bytes([*ids, 0])]
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
