@@ -192,7 +192,8 @@ def read_segments(spark: SparkSession, folder: str) -> DataFrame:
 def _documents(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[Document]:
     for batch in batches:
         for span in words.spans(batch["text"], SLICE_BYTES):
-            encoded = encoder.encode(batch["text"][span].fill_null("")).to_pylist()
+            parts = encoder.encode(batch["text"][span])
+            encoded = (ids for part in parts for ids in part.to_pylist())
             for doc_id, ids in zip(batch["doc_id"][span].to_pylist(), encoded, strict=True):
                 yield doc_id, np.frombuffer(ids, ID)
 

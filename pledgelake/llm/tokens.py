@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -44,7 +44,7 @@ def token_ids(tokenizer: Broadcast, text: Column, end_id: int) -> Column:
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokenizer.value, end_id)
         for texts in words.text_slices(batches, SLICE_BYTES):
-            yield encoder.encode(texts)
+            yield from encoder.encode(texts)
 
     return tokenize(text)
 
@@ -66,11 +66,17 @@ class Encoder:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-    def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        if self._token_bytes is None:
-            return pc.binary_join_element_wise(self._encode_each(texts), self._end, b"")
-        cut = _cut_before_spaces(texts.cast(pa.string()))
-        coded = cut.values.dictionary_encode()
+    def encode(self, texts: pa.Array) -> Iterator[pa.BinaryArray]:
+        """The ids of each text, handed out in small parts to save memory. Null is empty."""
+        parts = words.text_slices([texts.cast(pa.string())])
+        by_word = self._token_bytes is not None
+        for ids in self._encode_by_word(parts) if by_word else map(self._encode_each, parts):
+            yield pc.binary_join_element_wise(ids, self._end, b"")
+
+    def _encode_by_word(self, parts: Iterable[pa.StringArray]) -> Iterator[pa.BinaryArray]:
+        cuts = list(map(_cut_before_spaces, parts))
+        coded = pa.chunked_array([cut.values for cut in cuts], pa.string()).dictionary_encode()
+        coded = coded.combine_chunks()
         # The first and last word of a text may lack the edges that make it safe to join them.
         plain = pc.match_substring_regex(coded.dictionary, r"(?s)^ .*[^\pZ\p{Cc}]$")
         inner, outer = (pc.indices_nonzero(side) for side in (plain, pc.invert(plain)))
@@ -80,8 +86,10 @@ class Encoder:
                 self._encode_each(coded.dictionary.take(outer)),
             ]
         ).take(pc.sort_indices(pa.concat_arrays([inner, outer])))
-        ids = pc.binary_join(pa.ListArray.from_arrays(cut.offsets, known.take(coded.indices)), b"")
-        return pc.binary_join_element_wise(ids, self._end, b"")
+        codes = coded.indices
+        for cut in cuts:
+            own, codes = codes[: len(cut.values)], codes[len(cut.values) :]
+            yield pc.binary_join(pa.ListArray.from_arrays(cut.offsets, known.take(own)), b"")
 
     def _encode_each(self, texts: pa.Array) -> pa.BinaryArray:
         def encode(text: str) -> bytes:

@@ -25,6 +25,11 @@ def as_bytes(ids) -> bytes:
     return np.array(ids, ID).tobytes()
 
 
+def encoded(encoder, texts) -> list[bytes]:
+    parts = encoder.encode(pa.array(texts, pa.string()))
+    return [ids for part in parts for ids in part.to_pylist()]
+
+
 def test_words_encoded_once_give_the_tokenizers_own_ids(tokenizer, plain_ids):
     encoder = Encoder(tokenizer.value, 7)
 
@@ -32,16 +37,18 @@ def test_words_encoded_once_give_the_tokenizers_own_ids(tokenizer, plain_ids):
     @given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES)).map("".join) | st.text()))
     def check(texts):
         expected = [as_bytes([*plain_ids(text), 7]) for text in texts]
-        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
+        assert encoded(encoder, texts) == expected
 
     check()
+    in_several_parts = [""] * 9000 + [prose(n, n % 9) for n in range(9000)]
+    check.hypothesis.inner_test(in_several_parts)
 
 
 def test_other_kinds_of_tokenizer_see_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     text = "Some  WORDS,\nand more of them"
     ids = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
-    assert Encoder(definition, 0).encode(pa.array([text])).to_pylist() == [as_bytes([*ids, 0])]
+    assert encoded(Encoder(definition, 0), [text]) == [as_bytes([*ids, 0])]
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
