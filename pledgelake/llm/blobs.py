@@ -17,7 +17,8 @@ import pyarrow as pa
 import xxhash
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def part_name(number: int, content: Iterable[bytes | memoryview]) -> str:
@@ -44,9 +45,15 @@ def open_blob(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
-def spread_by_file(rows: DataFrame, column: str) -> DataFrame:
-    """Partition by file name. Spark would merge such small rows, though each means much work."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+def spread_by_file(rows: DataFrame, file: Column | str) -> DataFrame:
+    """Partition by file. Spark would merge such small rows, though each means much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), file)
+
+
+def listed_files(index: DataFrame, column: str) -> DataFrame:
+    """The distinct names in a column, spread over many tasks."""
+    # Spark would drop a second partitioning by the name itself, and then merge the first.
+    return spread_by_file(index.select(column).distinct(), F.xxhash64(column))
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:

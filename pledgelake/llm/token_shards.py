@@ -165,8 +165,8 @@ def read_token_rows(spark: SparkSession, folder: str) -> DataFrame:
             lists = [words.list_array(rows, np.int32) for rows in (limits, *matrices)]
             yield pa.record_batch([[shard] * len(limits), range(len(limits)), *lists], _ROWS)
 
-    shards = spark.read.parquet(f"{folder}/index").select("shard").distinct()
-    return blobs.spread_by_file(shards, "shard").mapInArrow(read, from_arrow_schema(_ROWS))
+    shards = blobs.listed_files(spark.read.parquet(f"{folder}/index"), "shard")
+    return shards.mapInArrow(read, from_arrow_schema(_ROWS))
 
 
 def read_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,8 +131,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                 for frame in map(bundle.frame, range(len(bundle))):
                     yield pa.RecordBatch.from_pylist(list(parse_records(frame)), _RECORDS)
 
-    bundles = spark.read.parquet(f"{folder}/index").select("bundle").distinct()
-    return blobs.spread_by_file(bundles, "bundle").mapInArrow(read, from_arrow_schema(_RECORDS))
+    bundles = blobs.listed_files(spark.read.parquet(f"{folder}/index"), "bundle")
+    return bundles.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:

@@ -65,6 +65,11 @@ def test_records_come_back_byte_for_byte(spark, archive):
     )
 
 
+def test_bundles_are_read_by_several_tasks(spark, archive):
+    tasks = warc.read_archive(spark, str(archive[0])).selectExpr("spark_partition_id()")
+    assert len(bag(tasks)) > 1
+
+
 def test_a_record_is_fetched_by_its_id(spark, archive):
     folder, index = archive
     inner = [row for row in index if row.frame > 0 and row.offset > 0 and row.page_id >= 100][::9]
