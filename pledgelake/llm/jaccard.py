@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.llm.corpus import FREE_SHUFFLES, keep_listed, row_key, session_settings
+from pledgelake.llm.memory import releasing
 from pledgelake.llm.shingles import exact_shingles, shingle_prefixes
 from pledgelake.operators.components import connected_components
 from pledgelake.operators.joins import lookup, union_all
@@ -178,6 +179,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fractio
     """Add `linked`: whether the texts of rows `a` and `b` reach the threshold."""
 
     @F.arrow_udf("boolean")
+    @releasing
     def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         shingles = lru_cache(maxsize=4)(exact_shingles)
 

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pledgelake.llm import words
 from pledgelake.llm.corpus import row_key
+from pledgelake.llm.memory import prefer_small_batches, releasing
 
 # A shingle is counted under its bucket and the next 32 bits of its hash. Two that share these
 # seem more frequent than they are, which changes their place in the order but loses no pair.
@@ -54,16 +55,19 @@ def shingle_prefixes(
     + 1` shingles of each. The first `skipped` of these occur in no other document, and `prefix`
     has the hashes of the rest. Only if there are any does the row have a `set_digest` and a `text`.
     """
+    prefer_small_batches(docs.sparkSession)
     total = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0]
     blocks = math.ceil((total or 1) / block_bytes)
     shift = np.uint64(64 - _KEY_BITS - (blocks // 2).bit_length())
 
+    @releasing
     def count(block: pa.Table) -> pa.Table:
         keys = np.concatenate(shingle_sets(block["text"], width)) >> shift
         keys, counts = np.unique(keys, return_counts=True)
         buckets = (keys >> _KEY_BITS).astype(np.int64)
         return _lists(np.full(len(keys), block["block"][0].as_py()), buckets, keys, counts)
 
+    @releasing
     def cut_prefixes(block: pa.Table, replies: pa.Table) -> pa.Table:
         block = block.sort_by([(pc.field("row_key", name), "ascending") for name in _ROW_KEY.names])
         buckets, keys, counts = _items(replies.sort_by("bucket"), "bucket")
@@ -115,6 +119,7 @@ def exact_shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(split[start:] for start in range(min(width, len(split)))), strict=False))
 
 
+@releasing
 def _reply(bucket: pa.Table) -> pa.Table:
     blocks, keys, counts = _items(bucket, "block")
     _, shingle = np.unique(keys, return_inverse=True)

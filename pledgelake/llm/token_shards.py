@@ -13,6 +13,7 @@ folder holds an `index` table and two files per shard:
 from __future__ import annotations
 
 import io
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pledgelake.llm import blobs, words
-from pledgelake.llm.tokens import ID, SLICE_BYTES, Encoder
+from pledgelake.llm.memory import releasing
+from pledgelake.llm.tokens import ID, Encoder
 from pledgelake.sources import folders
 
 _INDEX = pa.schema(
@@ -127,6 +129,7 @@ def write_token_shards(
     spark = docs.sparkSession
     folder = folders.qualified(spark, folder)
 
+    @releasing
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer.value, end_id)
         padding = np.array(end_id, "<u2" if encoder.id_limit <= 1 << 16 else ID)
@@ -190,12 +193,16 @@ def read_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[Document]:
-    for batch in batches:
-        for span in words.spans(batch["text"], SLICE_BYTES):
-            parts = encoder.encode(batch["text"][span])
-            encoded = (ids for part in parts for ids in part.to_pylist())
-            for doc_id, ids in zip(batch["doc_id"][span].to_pylist(), encoded, strict=True):
-                yield doc_id, np.frombuffer(ids, ID)
+    waiting = deque()
+
+    def texts() -> Iterator[pa.Array]:
+        for batch in batches:
+            waiting.extend(batch["doc_id"].to_pylist())
+            yield batch["text"]
+
+    for part in encoder.encode_batches(texts()):
+        for ids in part.to_pylist():
+            yield waiting.popleft(), np.frombuffer(ids, ID)
 
 
 def _cut_into_shards(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pledgelake.llm import words
+from pledgelake.llm.memory import prefer_small_batches, releasing
 
 # Token ids travel as bytes in this form.
 ID = np.dtype("<u4")
@@ -33,6 +35,7 @@ _LAST_BLANK = 0x3000
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Broadcast a tokenizer file, by default `DEFAULT_FILE` in the folder `TOKENIZER_DIR`."""
+    prefer_small_batches(spark)
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
@@ -41,10 +44,9 @@ def token_ids(tokenizer: Broadcast, text: Column, end_id: int) -> Column:
     """The ids of a whole text and then `end_id`, as bytes. A null text is an empty one."""
 
     @F.arrow_udf("binary")
+    @releasing
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(tokenizer.value, end_id)
-        for texts in words.text_slices(batches, SLICE_BYTES):
-            yield from encoder.encode(texts)
+        yield from Encoder(tokenizer.value, end_id).encode_batches(batches)
 
     return tokenize(text)
 
@@ -68,10 +70,16 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.BinaryArray]:
         """The ids of each text, handed out in small parts to save memory. Null is empty."""
-        parts = words.text_slices([texts.cast(pa.string())])
+        return self.encode_batches([texts])
+
+    def encode_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.BinaryArray]:
+        """Like `encode`, reading ahead by `SLICE_BYTES` of text whatever the batches' size."""
+        rest = (texts.cast(pa.string()) for texts in words.text_slices(batches))
         by_word = self._token_bytes is not None
-        for ids in self._encode_by_word(parts) if by_word else map(self._encode_each, parts):
-            yield pc.binary_join_element_wise(ids, self._end, b"")
+        for first in rest:
+            parts = _up_to(SLICE_BYTES, chain([first], rest))
+            for ids in self._encode_by_word(parts) if by_word else map(self._encode_each, parts):
+                yield pc.binary_join_element_wise(ids, self._end, b"")
 
     def _encode_by_word(self, parts: Iterable[pa.StringArray]) -> Iterator[pa.BinaryArray]:
         cuts = list(map(_cut_before_spaces, parts))
@@ -108,6 +116,15 @@ class Encoder:
         return _cut_at(ids, ends, pa.binary())
 
 
+def _up_to(max_bytes: int, parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The next parts, ending with the one that reaches `max_bytes`."""
+    for part in parts:
+        yield part
+        max_bytes -= part.nbytes
+        if max_bytes <= 0:
+            return
+
+
 def _cut_before_spaces(texts: pa.StringArray) -> pa.ListArray:
     """Cut texts before each space that doesn't follow white space, which its last bytes tell."""
     ends_blank = np.zeros((256, 256), bool)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pledgelake.llm import words
 from pledgelake.llm.corpus import labelled_sample
+from pledgelake.llm.memory import prefer_small_batches, releasing
 from pledgelake.operators.lineage import materialize_measured
 
 # Word offsets of the features: single words, bigrams, and pairs that skip one or two words.
@@ -30,6 +32,9 @@ _BIAS = np.zeros(1, np.uint32)
 # Scoring first tests this many leading bits of a feature against a table that fits a CPU cache.
 _FILTER_BITS = 20
 
+# A shard's features are counted in this many ranges, so that only one is copied at a time.
+_RANGES = 16
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -58,9 +63,11 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability that a whole text is toxic. Null and empty texts get the bias alone."""
+        prefer_small_batches(spark)
         shared = spark.sparkContext.broadcast((self.features, self.weights))
 
         @F.arrow_udf("double")
+        @releasing
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             features, weights = shared.value
             for texts in words.text_slices(batches):
@@ -84,17 +91,23 @@ def fit_toxicity(
     of its own, and the weights are averaged. More than `max_weights` of them is an error, which a
     larger `l1` cures. Without any example the model scores every text 0.5.
     """
+    prefer_small_batches(docs.sparkSession)
     examples, found = materialize_measured(
         labelled_sample(docs, labels, "toxic", max_examples), examples="count(*)"
     )
     shards = max(math.ceil(found["examples"] / examples_per_task), 1)
 
-    def learn_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("doc_id")
-        slices = words.text_slices(shard["text"].chunks)
-        sets = [features for texts in slices for features in feature_sets(texts)]
-        features, weights = learn(sets, shard["label"].to_numpy(), learner)
-        return pa.table({"feature": features.astype(np.int64), "weight": weights})
+    @releasing
+    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, marks, sets = [], [], []
+        for batch in batches:
+            doc_ids += batch["doc_id"].to_pylist()
+            marks += batch["label"].to_pylist()
+            for texts in words.text_slices([batch["text"]]):
+                sets += feature_sets(texts)
+        order = np.argsort(doc_ids)
+        features, weights = learn([sets[each] for each in order], np.take(marks, order), learner)
+        yield pa.record_batch({"feature": features.astype(np.int64), "weight": weights})
 
     averaged = (
         examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
@@ -125,7 +138,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def feature_sets(texts: pa.Array) -> list[np.ndarray]:
-    """The distinct features of each text."""
+    """The distinct features of each text, in ascending order."""
     kinds = [words.by_row(features, rows, len(texts)) for features, rows in _features(texts)]
     return [words.distinct(np.concatenate(parts)) for parts in zip(*kinds, strict=True)]
 
@@ -134,10 +147,7 @@ def learn(
     sets: Sequence[np.ndarray], labels: np.ndarray, learner: Ftrl
 ) -> tuple[np.ndarray, np.ndarray]:
     """Run FTRL-proximal over one shard's examples; return its non-zero features and weights."""
-    seen = np.concatenate(sets)
-    seen.sort()
-    later = seen[learner.min_examples - 1 :]
-    features = words.distinct(later[later == seen[: len(later)]])
+    features = _recurring(sets, learner.min_examples)
     examples = [words.locate(each, features)[1].astype(np.int32) for each in sets]
     values = _values(features, learner.pair_value)
     pull, norm = np.zeros(len(features)), np.zeros(len(features))
@@ -155,8 +165,21 @@ def learn(
             norm[active] = new_norm = np.sqrt(old_norm**2 + gradient**2)
             pull[active] = old_pull + gradient - (new_norm - old_norm) / learner.alpha * weights
 
-    weights = weights_of(pull, norm) * values
-    return features[weights != 0], weights[weights != 0]
+    telling = np.abs(pull) > learner.l1
+    return features[telling], weights_of(pull[telling], norm[telling]) * values[telling]
+
+
+def _recurring(sets: Sequence[np.ndarray], times: int) -> np.ndarray:
+    """The features that at least `times` of the sorted sets hold, in ascending order."""
+    limits = np.arange(_RANGES + 1) * (1 << 32) // _RANGES
+    cuts = np.array([np.searchsorted(each, limits) for each in sets])
+    found = []
+    for starts, ends in pairwise(cuts.T):
+        seen = np.concatenate([each[a:b] for each, a, b in zip(sets, starts, ends, strict=True)])
+        seen.sort()
+        later = seen[times - 1 :]
+        found.append(words.distinct(later[later == seen[: len(later)]]))
+    return np.concatenate(found)
 
 
 def _values(features: np.ndarray, pair_value: float) -> np.ndarray:
