@@ -56,10 +56,14 @@ class Files:
 
 def read_checked(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read the declared columns, or raise a SchemaError that names those missing or mistyped."""
+    verify_columns(spark, path, columns)
+    return Files(ddl(columns), (path,)).read(spark)
+
+
+def verify_columns(spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:
     faults = column_faults(spark, path.rpartition("/")[2].removesuffix(".parquet"), [path], columns)
     if faults:
         raise SchemaError(f"{path}: " + "; ".join(faults))
-    return Files(ddl(columns), (path,)).read(spark)
 
 
 def column_faults(

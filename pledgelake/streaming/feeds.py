@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelake.operators.joins import lookup, matching
+from pledgelake.schema import ddl
 from pledgelake.session import scratch_folder
 from pledgelake.sources import folders
-from pledgelake.sources.journal import JOURNAL_SCHEMA, journal_path
+from pledgelake.sources.files import verify_columns
+from pledgelake.sources.journal import JOURNAL_COLUMNS, journal_path
 from pledgelake.sources.snapshots import Draft, SnapshotStore
 from pledgelake.sources.tables import Changes, Tables
 from pledgelake.sources.upserts import KeyedTable
 
 Merge = Callable[[Draft, DataFrame], None]
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 def read_feed(
     spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None
@@ -32,10 +37,26 @@ def read_feed(
     return reader.parquet(path)
 
 
+def verify_arrivals(spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:
+    """Raise a SchemaError if files have arrived that don't hold the declared columns."""
+    try:
+        verify_columns(spark, path, columns)
+    except AnalysisException as error:
+        if error.getCondition() != _NO_FILES_YET:
+            raise
+
+
+def checked_feed(
+    spark: SparkSession, columns: Mapping[str, str], path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    verify_arrivals(spark, path, columns)
+    return read_feed(spark, ddl(columns), path, files_per_batch)
+
+
 def journal_feed(
     spark: SparkSession, data: str, source: str | None, files_per_batch: int | None
 ) -> DataFrame:
-    return read_feed(spark, JOURNAL_SCHEMA, journal_path(data, source), files_per_batch)
+    return checked_feed(spark, JOURNAL_COLUMNS, journal_path(data, source), files_per_batch)
 
 
 def consume(feed: DataFrame, job: str, out: str | None, merge: Merge) -> SnapshotStore:

@@ -15,7 +15,12 @@ from pledgelake.sources.journal import deliveries
 from pledgelake.sources.snapshots import Draft, SnapshotStore
 from pledgelake.sources.tables import open_tables, table_files
 from pledgelake.sources.upserts import KeyedTable
-from pledgelake.streaming.feeds import consume, journal_feed, read_feed, tables_around
+from pledgelake.streaming.feeds import (
+    checked_feed,
+    consume,
+    journal_feed,
+    tables_around,
+)
 from pledgelake.writes.inserts import vet_inserts
 
 _OFFER = f"seq bigint, {TABLES['backs'].schema}"
@@ -94,7 +99,7 @@ def stream_goal_alerts(
         GOAL_PROGRESS.upsert(draft, goal_progress(goals, daily).drop("goal"))
 
     path = source or _stored_pledges(spark, data, resumable=out is not None)
-    feed = read_feed(spark, TABLES["backs"].schema, path, files_per_batch)
+    feed = checked_feed(spark, TABLES["backs"].columns, path, files_per_batch)
     store = consume(feed.selectExpr("id", "backing", "amount"), "goal_alerts", out, merge)
     return GOAL_PROGRESS.current(store).where("reached IS NOT NULL")
 

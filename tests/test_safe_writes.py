@@ -21,7 +21,7 @@ from pledgelake.plans.refunds import refund_cycle, request_refunds
 from pledgelake.plans.steps import StoreInUseError, commit_once
 from pledgelake.sources.files import SchemaError
 from pledgelake.sources.journal import pending, read_journal
-from pledgelake.streaming.pledges import stream_goal_alerts
+from pledgelake.streaming.pledges import stream_goal_alerts, stream_pledge_intake
 from pledgelake.writes.deletes import vet_deletes
 from pledgelake.writes.inserts import apply_inserts, vet_inserts
 from tests.support import bag, journal, plan_of, reasons, write_rows
@@ -46,6 +46,22 @@ def test_missing_and_mistyped_columns_are_named(spark, make_site, store, tmp_pat
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize(
+    ("stream", "table"), [(stream_pledge_intake, "submissions"), (stream_goal_alerts, "backs")]
+)
+def test_a_stream_refuses_files_that_lack_a_column(spark, make_site, store, stream, table):
+    folder = make_site()
+    path = f"{folder}/{table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(["amount"]), path)
+    with pytest.raises(SchemaError, match=f"{table}.amount is missing"):
+        stream(spark, folder, out=store.folder)
+    assert not store.current().version
+
+
+def test_a_stream_can_start_before_its_first_file(spark, make_site, tmp_path):
+    assert stream_goal_alerts(spark, make_site(), source=str(tmp_path)).isEmpty()
+
+
 def test_a_journal_that_is_sent_again_with_more_applies_only_that(spark, make_site, store):
     def delete(target, email):
         return dict(action="delete", target=target, email=email)
