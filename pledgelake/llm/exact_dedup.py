@@ -19,7 +19,7 @@ from pledgelake.operators.lineage import materialize
 from pledgelake.session import shared_folder
 from pledgelake.sources import folders
 from pledgelake.sources.files import Files
-from pledgelake.streaming.feeds import read_feed
+from pledgelake.streaming.feeds import read_feed, verify_arrivals
 
 _DOCUMENTS = "doc_id bigint, text string"
 _ENTRIES = (
@@ -61,7 +61,9 @@ class DedupStream:
         """Take in the files that are new. After a failure, a second call counts no row twice.
 
         Each task sums up its own rows first, so a text with many copies is no burden to one store.
+        Files that lack `text` are a SchemaError, as all their rows would pass for empty copies.
         """
+        verify_arrivals(self.spark, self.source, {"text": "string"})
         arrivals = self._located(read_feed(self.spark, _DOCUMENTS, self.source, files_per_batch))
         seen = arrivals.select(self.digest(F.col("text")).alias("digest"), "row")
         entries = seen.groupBy("digest").agg(F.count("*"), F.max("row"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pledgelake.llm import queries
 from pledgelake.llm.exact_dedup import DedupStream, drop_copies
+from pledgelake.sources.files import SchemaError
 from tests.llm.made_up import ODD_DOCUMENTS, frame, stated_result, table
 from tests.support import assert_same, bag
 
@@ -46,6 +47,14 @@ def test_the_state_outlives_batches_and_restarts(spark, tmp_path):
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_files_without_texts_are_refused_before_any_state_is_kept(spark, tmp_path):
+    source, state = tmp_path / "documents.parquet", tmp_path / "state"
+    pq.write_table(table([(1, "a"), (2, "b")]).rename_columns({"text": "body"}), source)
+    with pytest.raises(SchemaError, match="documents.text is missing"):
+        DedupStream(spark, str(source), str(state)).catch_up()
+    assert not state.exists()
+
+
 def test_texts_whose_digests_collide_are_told_apart(spark, tmp_path):
     source = tmp_path / "documents.parquet"
     pq.write_table(table([(1, "ab"), (2, "cd"), (3, "ab"), (4, "ef"), (5, "cd")]), source)
