@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from pledgelake.operators.lineage import materialize_measured
 
+log = logging.getLogger(__name__)
+
 
 def fit_and_predict(
     examples: DataFrame, keep: Sequence[str], label: str, features: Sequence[str], family: str
@@ -40,4 +43,6 @@ def fit_and_predict(
     # The penalty is worth one example: it steadies a small history and fades with a large one.
     learner = GeneralizedLinearRegression(family=family, regParam=1 / known["rows"], tol=1e-3)
     model = learner.fit(vectors.where("training"))
+    if model.summary.numIterations >= learner.getMaxIter():
+        log.warning("the fit of %s stopped at its limit of %d passes", label, learner.getMaxIter())
     return model.transform(vectors.where("NOT training")).select(*keep, "prediction")

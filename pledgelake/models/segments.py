@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -14,6 +15,8 @@ from pledgelake.operators.lineage import materialize_measured
 from pledgelake.policy import DEFAULT_TODAY
 from pledgelake.sources.tables import Data, open_tables
 
+log = logging.getLogger(__name__)
+
 _AXES = {"frequency": "ln(pledges)", "value": "ln(total)", "recency": "idle_days"}
 
 
@@ -49,4 +52,7 @@ def segment_backers(
     learner = KMeans(
         k=segments, seed=seed, initSteps=5, tol=0.01, maxIter=100, predictionCol="segment"
     )
-    return learner.fit(points).transform(points).drop("features")
+    model = learner.fit(points)
+    if model.summary.numIter >= learner.getMaxIter():
+        log.warning("the segments may still be moving after %d iterations", learner.getMaxIter())
+    return model.transform(points).drop("features")
