@@ -1,8 +1,9 @@
 """Each operator applied to a whole table of a folder, with the settings used in production.
 
 A folder holds `documents.parquet` (`doc_id`, `text`, `source`), `labels.parquet` (`doc_id`,
-`quality`, `toxic`) and `pages.parquet` (`page_id`, `url`, `html`). Jobs that produce files write
-them to `out`, or else to the shared scratch folder, and report on what they read back.
+`quality`, `toxic`), `pages.parquet` (`page_id`, `url`, `html`) and `embeddings.parquet` (`vec_id`,
+`embedding`). Jobs that produce files write them to `out`, or else to the shared scratch folder, and
+report on what they read back.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgelake.llm import length_buckets, token_shards, warc
+from pledgelake.llm import length_buckets, spelling, token_shards, warc
 from pledgelake.llm.exact_dedup import DedupStream
 from pledgelake.llm.jaccard import similar_groups
 from pledgelake.llm.mixing import Mix, plan_mix
+from pledgelake.llm.neighbours import nearest_neighbours
 from pledgelake.llm.quality import fit_quality
 from pledgelake.llm.sharding import assign_shards
 from pledgelake.llm.tokens import share_tokenizer
 from pledgelake.llm.toxicity import ToxicityModel, fit_toxicity
+from pledgelake.llm.vectors import is_finite
+from pledgelake.llm.whitening import fit_whitening
 from pledgelake.operators.joins import lookup
 from pledgelake.operators.lineage import materialize
 from pledgelake.policy import DEFAULT_TODAY
@@ -31,6 +35,9 @@ TRAINING_MIX = Mix(weights=(3, 1, 2), volume=1.5, max_copies=2)
 SEPARATOR_ID = 1
 END_OF_TEXT_ID = 50256
 
+# Shorter words have too many neighbours that are words in their own right.
+SHORTEST_VARIANT = 7
+
 
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data}/{name}.parquet")
@@ -152,6 +159,66 @@ def document_shards(spark: SparkSession, data: str, *, shards: int = 16) -> Data
     ).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def whitened_embeddings(spark: SparkSession, data: str, *, components: int = 4) -> DataFrame:
+    """Whiten all embeddings, rounded down to whole 256ths: one row per vector and `component`.
+
+    Vectors that are null or not wholly finite are dropped. The fit counts each of the `n` distinct
+    rounded vectors once, so copies don't tilt it. `deviation` is a vector's exact squared distance
+    from their mean, times `n` squared, or null if that overflows. `explained` is the component's
+    share of the variance, and `identity_error` is measured on the whitened distinct vectors.
+    """
+    rounded = (
+        read_table(spark, data, "embeddings")
+        .where(is_finite(F.col("embedding")))
+        .selectExpr("vec_id", "transform(embedding, entry -> floor(256 * double(entry))) AS x")
+    )
+    distinct, x = materialize(rounded.select("x").distinct()), F.col("x")
+    model = fit_whitening(distinct, x, components)
+    coordinates = rounded.select(
+        "vec_id", _deviation(distinct, model.n).alias("deviation"), model.apply(spark, x).alias("y")
+    ).selectExpr("vec_id", "deviation", "posexplode(y) AS (place, whitened)")
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(model.identity_error(distinct, x)).alias("identity_error"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data: str) -> DataFrame:
+    """Lead each long word that recurs in the documents to the common form that it misspells."""
+    return variants_among(spelling.words_in(read_table(spark, data, "documents"), SHORTEST_VARIANT))
+
+
+def variants_among(words: DataFrame) -> DataFrame:
+    """`spelling_variants` for any occurrences of words, one in each row's `word`."""
+    vocabulary = spelling.count_words(words, min_length=SHORTEST_VARIANT, min_count=2)
+    return spelling.group_variants(vocabulary, dominance=10)
+
+
+def similar_embeddings(spark: SparkSession, data: str, *, k: int = 5, every: int = 50) -> DataFrame:
+    """For each embedding whose id is a multiple of `every`, the `k` nearest among all others."""
+    embeddings = read_table(spark, data, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % every == 0), k)
+
+
+def _deviation(distinct: DataFrame, n: int) -> Column:
+    """The sum of (n * x - S)^2 over the dimensions, where S sums the `n` distinct vectors `x`."""
+    sums = distinct.selectExpr("posexplode(x)").groupBy("pos").agg(F.try_sum("col")).collect()
+    listed = ", ".join("NULL" if total is None else f"{total}L" for _, total in sorted(sums))
+    gaps = F.zip_with(
+        "x",
+        F.expr(f"array({listed})").cast("array<long>"),
+        lambda x, total: F.try_subtract(F.try_multiply(F.coalesce(x, F.lit(0)), F.lit(n)), total),
+    )
+    zero = F.lit(0).cast("long")
+    return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A document without an id has no label, so it is always held out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(True))

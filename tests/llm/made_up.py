@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from pathlib import Path
 
@@ -15,12 +16,13 @@ import pledgelake.llm
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
+EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
 _SYLLABLES = "ba ko mi ru te sha lo ven dé ßu na pi".split()
 
 # Names that the operators use for their own working columns and results.
 _CLASHING = """row_key ROW_KEY_ row size group copies label score digest block shard slot range run
-    position length start ids content payload page _spread count key""".split()
+    position length start ids content payload page _spread count key vector x task rank tiles""".split()
 
 
 def prose(seed: object, words: int = 60) -> str:
@@ -55,6 +57,13 @@ ODD_DOCUMENTS = [
     (2**63 - 1, prose("highest"), "web"),
 ]
 
+UNUSABLE_VECTORS = [
+    (9000, None),
+    (9050, [1.0, None]),
+    (9100, [math.nan, 1.0]),
+    (9150, [1.0, -math.inf]),
+]
+
 
 def table(rows, schema: pa.Schema = DOCUMENTS) -> pa.Table:
     """Tuples in column order; the columns that a tuple leaves out are null."""
@@ -67,7 +76,8 @@ def frame(spark, rows, schema: pa.Schema = DOCUMENTS):
     return spark.createDataFrame(table(rows, schema)).withColumns(extra)
 
 
-def write_corpus(folder: Path, documents=(), labels=(), pages=()) -> str:
+def write_corpus(folder: Path, documents=(), labels=(), pages=(), embeddings=()) -> str:
+    pq.write_table(table(embeddings, EMBEDDINGS), folder / "embeddings.parquet")
     pq.write_table(table(documents), folder / "documents.parquet")
     pq.write_table(table(labels, LABELS), folder / "labels.parquet")
     pq.write_table(table(pages, PAGES), folder / "pages.parquet")
