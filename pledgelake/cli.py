@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pledgelake.jobs import JOBS
+from pledgelake.plans.exports import inspect_files
 from pledgelake.plans.imports import import_pledges
 from pledgelake.session import build_session
 
-_COMMANDS = {**JOBS, import_pledges.__name__: import_pledges}
+_COMMANDS = JOBS | {job.__name__: job for job in (import_pledges, inspect_files)}
 
 
 def int_or_none(text: str) -> int | None:

@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame
 from pledgelake.audits import business_rules, constraints, preflight
 from pledgelake.graphs import accounts, co_backing, communities, influence
 from pledgelake.models import campaigns, project_types, recommendations, refund_risk, segments
-from pledgelake.plans import differences, exports, ingest, limits, maintenance, refunds, replay
+from pledgelake.plans import (
+    differences,
+    exports,
+    ingest,
+    limits,
+    maintenance,
+    refunds,
+    replay,
+    restore,
+)
 from pledgelake.reports import (
     abuse,
     backers,
@@ -39,6 +48,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ingest.load_with_generated_ids,
         ingest.insert_rows,
         limits.enforce_length_limits,
+        limits.enforce_insert_limits,
         refunds.request_refunds,
         refunds.decide_refunds,
         refunds.auto_reject,
@@ -57,6 +67,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         exports.save_tables,
         exports.purge_orphans,
         differences.diff_export,
+        restore.restore_export,
         preflight.not_null_violations,
         preflight.check_violations,
         preflight.primary_key_violations,

@@ -13,11 +13,10 @@ from pledgelake.plans.steps import commit_once
 from pledgelake.schema import TABLES, Table
 from pledgelake.sources import folders
 from pledgelake.sources.files import read_checked
-from pledgelake.sources.journal import as_row_of, fields_for, key_fields
+from pledgelake.sources.journal import as_row_of, key_fields
+from pledgelake.sources.raw_export import RAW_EXPORT_COLUMNS, export_path, split_by_table
 from pledgelake.sources.snapshots import Draft
 
-RAW_EXPORT_COLUMNS = {"row_id": "bigint", "table_name": "string", **fields_for(TABLES)}
-
 
 def diff_export(
     spark: SparkSession, data: str, *, out: str | None = None, export: str | None = None
@@ -29,15 +28,16 @@ def diff_export(
     null in their key, go to `quarantine/raw_export` with that reason. The stored tables stay as
     they are; `changes/<table>` in `out` has each change with its `old` and `new` values.
     """
-    path = export or f"{data}/raw_export.parquet"
+    path = export_path(data, export)
     raw = read_checked(spark, path, RAW_EXPORT_COLUMNS)
 
     def compare(draft: Draft) -> None:
         uncounted = draft.write("uncounted", _uncounted(raw))
         draft.append("quarantine/raw_export", uncounted)
         superseded = uncounted.read(spark).where("reason = 'superseded'")
+        exported = split_by_table(draft, raw)
         for name, table in TABLES.items():
-            rows = raw.where(f"table_name = '{name}'").selectExpr("row_id", *as_row_of(name))
+            rows = exported[name].selectExpr("row_id", *as_row_of(name))
             rows = rows.where(f"NOT {any_null(table.key)}").join(superseded, "row_id", "left_anti")
             draft.replace(f"changes/{name}", _changes(table, draft.read(name), rows))
 

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from graphlib import TopologicalSorter
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.functions.conditions import any_of, labels_where
 from pledgelake.functions.money import MONEY_TOTAL
 from pledgelake.operators.joins import lookup, union_all
 from pledgelake.plans.steps import Committed, commit_once, own_all_tables, record_outcomes
-from pledgelake.schema import MONEY, TABLES, Table
+from pledgelake.schema import MONEY, TABLES, Table, parents_first
 from pledgelake.session import concurrently, scratch_folder
 from pledgelake.sources.files import Files
 from pledgelake.sources.snapshots import Draft, SnapshotStore
-from pledgelake.sources.tables import open_tables, verify_schemas
+from pledgelake.sources.tables import expected_tables, table_files, verify_schemas
 
 # The column that places a table's rows in time.
 _MAIN_DATE = {
@@ -29,10 +27,11 @@ _MAIN_DATE = {
 def load_tables(spark: SparkSession, data: str) -> DataFrame:
     """Open all tables strictly and profile every column: rows, nulls and exact distinct values.
 
-    Raises a SchemaError that names any missing table or column, or wrong type.
+    Raises a SchemaError that names any missing table, and any file with its missing or mistyped
+    columns.
     """
     verify_schemas(spark, data)
-    tables = open_tables(spark, data)
+    files = table_files(spark, data)
 
     def profile(table: Table) -> DataFrame:
         columns = ", ".join(
@@ -41,12 +40,20 @@ def load_tables(spark: SparkSession, data: str) -> DataFrame:
             f" count(*) - count({column}) AS n_nulls, count(DISTINCT {column}) AS n_distinct)"
             for position, (column, data_type) in enumerate(table.columns.items(), start=1)
         )
-        counts = tables[table.name].selectExpr(f"array({columns}) AS columns")
+        counts = files[table.name].read(spark).selectExpr(f"array({columns}) AS columns")
         return counts.selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
 
     return union_all(profile(table) for table in TABLES.values())
 
 
+def inspect_files(spark: SparkSession, data: str) -> DataFrame:
+    """List every file of an export with its rows, row groups and `faults`, from the footers alone.
+
+    Where a load stops at the first few faulty files of a table, this shows all that need mending.
+    """
+    return union_all(each.report(spark) for each in expected_tables(spark, data))
+
+
 def store_tables(spark: SparkSession, data: str, out: str) -> Committed:
     """Check the tables in `data`, and make a copy of them the current snapshot of `out`."""
     replaces = f"version {SnapshotStore(spark, out).current().version}"
@@ -95,16 +102,11 @@ def purge_orphans(spark: SparkSession, data: str, *, out: str | None = None) ->
     """
 
     def purge(draft: Draft) -> None:
-        order = TopologicalSorter(
-            {name: {link.parent for link in table.parents} for name, table in TABLES.items()}
-        )
-        order.prepare()
-        while order.is_active():
-            sorted_out = concurrently(spark, lambda name: _sort_out(draft, name), order.get_ready())
+        for wave in parents_first(TABLES):
+            sorted_out = concurrently(spark, lambda name: _sort_out(draft, name), wave)
             for name, (kept, removed) in sorted_out.items():
                 record_outcomes(draft, f"orphans/{name}", kept, removed)
                 draft.replace(name, kept)
-                order.done(name)
 
     committed = commit_once(spark, "purge_orphans", data, out, purge)
     return union_all(

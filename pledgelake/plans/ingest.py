@@ -24,11 +24,12 @@ from pledgelake.plans.steps import (
     run_steps,
     step_for,
 )
+from pledgelake.schema import parents_first
 from pledgelake.session import concurrently
 from pledgelake.sources.journal import (
     INSERTS,
-    ROW_INSERT_COLUMNS,
     ROW_INSERT_TARGETS,
+    ROW_INSERTS,
     as_row_of,
     pending,
     read_journal,
@@ -37,6 +38,7 @@ from pledgelake.sources.snapshots import Draft
 from pledgelake.sources.tables import Changes, Tables, open_tables
 from pledgelake.writes.ids import with_ids
 from pledgelake.writes.inserts import apply_inserts, vet_inserts
+from pledgelake.writes.lengths import fitted_to
 from pledgelake.writes.rules import TIER_MINIMUMS
 
 # Parents load before their children. Actions within a wave don't depend on each other.
@@ -277,22 +279,29 @@ def load_with_generated_ids(
 
 
 def insert_rows(
-    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    out: str | None = None,
+    journal: str | None = None,
+    limit_lengths: bool = False,
 ) -> DataFrame:
     """Store single rows, such as a further reward of a project or a second role of a user.
 
-    The `journal`, by default `<data>/row_inserts.parquet`, names each row's table in `target`.
-    Each table's rows are vetted against the stored tables, so a parent must be stored already, and
-    a user or project passes only where its role or reward is. Other targets are skipped.
+    The `journal`, by default `<data>/row_inserts.parquet`, names each row's table in `target`;
+    other targets are skipped. The result is that of inserting the rows one by one in `seq` order,
+    so a parent counts if it was stored before or accepted at a lower `seq`. A role or reward needs
+    its parent first, so a user or project passes only where such a child is stored without it.
     """
 
-    def step(table: str) -> Step:
+    def step(table: str, added: dict[str, DataFrame]) -> Step:
         def select(writes: DataFrame) -> DataFrame:
             rows = writes.where(f"target = '{table}'")
-            return rows.selectExpr("seq", "target", *as_row_of(table)).distinct()
+            rows = rows.selectExpr("seq", "target", *as_row_of(table)).distinct()
+            return fitted_to(table, rows) if limit_lengths else rows
 
-        vet, apply = partial(vet_inserts, table=table), partial(apply_inserts, table=table)
-        return Step(f"insert_{table}", select, vet, apply)
+        vet = partial(vet_inserts, table=table, added=added)
+        return Step(f"insert_{table}", select, vet, partial(apply_inserts, table=table))
 
     unknown = f"({is_one_of('target', ROW_INSERT_TARGETS)}) IS NOT TRUE"
     strays = Step(
@@ -301,11 +310,18 @@ def insert_rows(
         lambda _, rows: with_verdict(rows, [Rule(SKIPPED, "unknown_target", "true")], rows.columns),
         lambda *_: Changes(),
     )
-    steps = [*map(step, ROW_INSERT_TARGETS), strays]
-    journal, work = journal or f"{data}/row_inserts.parquet", partial(run_steps, steps=steps)
+
+    def insert(draft: Draft, writes: DataFrame) -> None:
+        added: dict[str, DataFrame] = {}
+        for wave in parents_first(ROW_INSERT_TARGETS):
+            steps = [step(table, added) for table in wave]
+            run_steps(draft, writes, steps if added else [*steps, strays])
+            added |= {name: draft.read(f"outcomes/insert_{name}").where(IS_KEPT) for name in wave}
+
     committed = commit_journal(
-        spark, "insert_rows", data, out, journal, work, columns=ROW_INSERT_COLUMNS
+        spark, "insert_rows", data, out, journal, insert, f"{limit_lengths=}", kind=ROW_INSERTS
     )
     return union_all(
-        committed.outcomes(each.name).select("seq", "target", "outcome", "reason") for each in steps
+        committed.outcomes(f"insert_{target}").select("seq", "target", "outcome", "reason")
+        for target in (*ROW_INSERT_TARGETS, "unknown")
     )

@@ -1,4 +1,4 @@
-"""The job that holds a whole journal to the stricter schema's text limits."""
+"""The jobs that hold a whole journal to the stricter schema's text limits."""
 
 from __future__ import annotations
 
@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.functions.verdicts import ACCEPTED, FAILED, IS_KEPT, REWRITTEN
 from pledgelake.plans.steps import commit_once, record_outcomes
+from pledgelake.schema import ddl
 from pledgelake.sources import folders
 from pledgelake.sources.files import Files
-from pledgelake.sources.journal import JOURNAL_COLUMNS, JOURNAL_SCHEMA, journal_path, read_journal
+from pledgelake.sources.journal import ROW_INSERTS, SUBMISSIONS, JournalKind, read_journal
 from pledgelake.sources.snapshots import Draft, SnapshotStore
-from pledgelake.writes.lengths import within_limits
-
-_STEP = "length_limits"
-_JOURNAL = "limited_journal"
+from pledgelake.writes.lengths import journal_limits, within_limits
 
 
 def enforce_length_limits(
@@ -24,26 +22,48 @@ def enforce_length_limits(
     Returns each write with the fields that were refused or cut. The store `out` gets the refused
     writes in `quarantine/length_limits`, and the others as a journal, at `limited_journal`.
     """
-    writes = read_journal(spark, data, journal)
+    return _enforce(spark, "length_limits", SUBMISSIONS, data, out, journal)
+
+
+def enforce_insert_limits(
+    spark: SparkSession, data: str, *, out: str | None = None, journal: str | None = None
+) -> DataFrame:
+    """Hold the direct inserts to the text limits of the table that each names as its `target`.
+
+    Like `enforce_length_limits`, for the journal of `insert_rows`; the refused ones go to
+    `quarantine/insert_limits`. A field that the target lacks has no limit.
+    """
+    return _enforce(spark, "insert_limits", ROW_INSERTS, data, out, journal)
+
+
+def limited_journal(store: SnapshotStore, kind: JournalKind = SUBMISSIONS) -> str:
+    """The folder of the last journal that was held to the limits, to pass to any write job."""
+    return store.current().tables[f"limited/{kind.name}"].paths[0]
+
+
+def _enforce(
+    spark: SparkSession,
+    step: str,
+    kind: JournalKind,
+    data: str,
+    out: str | None,
+    journal: str | None,
+) -> DataFrame:
+    writes, limited = read_journal(spark, data, journal, kind), f"limited/{kind.name}"
 
     def sort_out(draft: Draft) -> None:
-        judged = within_limits(writes.distinct()).selectExpr(
-            *JOURNAL_COLUMNS,
+        judged = within_limits(writes.distinct(), journal_limits(kind)).selectExpr(
+            *kind.columns,
             f"""CASE WHEN size(refused) > 0 THEN '{FAILED}' WHEN size(cut) > 0 THEN '{REWRITTEN}'
                      ELSE '{ACCEPTED}' END AS outcome""",
             "array_join(refused, ',') AS refused_fields",
             "array_join(cut, ',') AS cut_fields",
         )
-        kept, failed = draft.write_split(f"outcomes/{_STEP}", judged, IS_KEPT)
-        kept = kept if kept.paths else draft.write(_JOURNAL, judged.limit(0))
-        record_outcomes(draft, _STEP, kept, failed)
-        draft.replace(_JOURNAL, Files(JOURNAL_SCHEMA, kept.paths))
-
-    batch_id = folders.fingerprint(spark, journal_path(data, journal))
-    outcomes = commit_once(spark, _STEP, None, out, sort_out, batch_id).outcomes(_STEP)
-    return outcomes.selectExpr("seq", "action", "outcome", "refused_fields", "cut_fields")
+        kept, failed = draft.write_split(f"outcomes/{step}", judged, IS_KEPT)
+        kept = kept if kept.paths else draft.write(limited, judged.limit(0))
+        record_outcomes(draft, step, kept, failed)
+        draft.replace(limited, Files(ddl(kind.columns), kept.paths))
 
-
-def limited_journal(store: SnapshotStore) -> str:
-    """The folder of the last journal that was held to the limits, to pass to any write job."""
-    return store.current().tables[_JOURNAL].paths[0]
+    batch_id = folders.fingerprint(spark, kind.path(data, journal))
+    outcomes = commit_once(spark, step, None, out, sort_out, batch_id).outcomes(step)
+    return outcomes.selectExpr("seq", kind.selector, "outcome", "refused_fields", "cut_fields")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,15 +16,16 @@ from pledgelake.operators.joins import lookup
 from pledgelake.schema import TABLES
 from pledgelake.session import concurrently, scratch_folder
 from pledgelake.sources import folders
-from pledgelake.sources.files import Files, read_checked
+from pledgelake.sources.files import Files
 from pledgelake.sources.journal import (
     DELETE,
     INSERTS,
-    JOURNAL_COLUMNS,
     REKEYS,
+    SUBMISSIONS,
     UPDATES,
-    journal_path,
+    JournalKind,
     pending,
+    read_journal,
 )
 from pledgelake.sources.snapshots import Draft, Snapshot, SnapshotStore
 from pledgelake.sources.tables import Changes, Tables, table_files, verify_schemas
@@ -134,11 +135,10 @@ def commit_journal(
     journal: str | None,
     work: Callable[[Draft, DataFrame], None],
     settings: str = "",
-    columns: Mapping[str, str] = JOURNAL_COLUMNS,
+    kind: JournalKind = SUBMISSIONS,
 ) -> Committed:
     """`commit_once` for work that applies a journal. It gets only the writes new to the job."""
-    path = journal_path(data, journal)
-    writes = read_checked(spark, path, columns)
+    path, writes = kind.path(data, journal), read_journal(spark, data, journal, kind)
 
     def apply(draft: Draft) -> None:
         work(draft, claim_new(draft, job, writes) if out else writes)

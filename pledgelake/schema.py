@@ -6,8 +6,9 @@ key is added here and nowhere else.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
+from graphlib import TopologicalSorter
 
 MONEY = "decimal(18,2)"
 
@@ -82,6 +83,11 @@ class ForeignKey:
         """Each child column with the parent column it points at."""
         return list(zip(self.columns, TABLES[self.parent].key))
 
+    @property
+    def parent_key(self) -> list[str]:
+        """Expressions that give the parent's key the child's column names."""
+        return [f"{key} AS {column}" for column, key in self.pairs]
+
 
 # Parents come before their children.
 TABLES: dict[str, Table] = {
@@ -204,3 +210,14 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("refunds", ("eid",), "employees"),
     ForeignKey("refunds", ("email", "pid"), "backs"),
 )
+
+
+def parents_first(names: Collection[str]) -> Iterator[tuple[str, ...]]:
+    """The tables in waves. A table's parents among them all come in earlier waves."""
+    order = TopologicalSorter(
+        {name: {link.parent for link in TABLES[name].parents} & set(names) for name in names}
+    )
+    order.prepare()
+    while wave := order.get_ready():
+        yield wave
+        order.done(*wave)

@@ -12,15 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.operators.joins import matching
 from pledgelake.schema import ddl
-from pledgelake.sources import folders
+from pledgelake.sources import folders, footers
 
 log = logging.getLogger(__name__)
 
 
-class SchemaError(ValueError):
-    """Files don't hold the declared tables, columns or types."""
-
-
 @dataclass(frozen=True)
 class Files:
     """The Parquet files or folders that together hold one table."""
@@ -55,47 +51,31 @@ class Files:
 
 
 def read_checked(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read the declared columns, or raise a SchemaError that names those missing or mistyped."""
-    verify_columns(spark, path, columns)
+    """Read the declared columns, or raise a SchemaError that names the files that lack one."""
+    footers.verify(spark, footers.expect(spark, path, columns))
     return Files(ddl(columns), (path,)).read(spark)
 
 
-def verify_columns(spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:
-    faults = column_faults(spark, path.rpartition("/")[2].removesuffix(".parquet"), [path], columns)
-    if faults:
-        raise SchemaError(f"{path}: " + "; ".join(faults))
-
-
-def column_faults(
-    spark: SparkSession, name: str, paths: Sequence[str], columns: Mapping[str, str]
-) -> list[str]:
-    """Compare with the files' own schema. A declared one alone reads a missing column as nulls."""
-    found = dict(spark.read.parquet(*paths).dtypes) if paths else columns
-    return [
-        f"column {name}.{column} is {found.get(column, 'missing')}, expected {declared}"
-        for column, declared in columns.items()
-        if found.get(column) != declared
-    ]
-
-
 def write_files(rows: DataFrame, folder: str) -> Files:
     """Write rows under `folder`, unless an earlier attempt has finished writing them there."""
     return Files.like(rows, _write_once(rows, folder))
 
 
 def write_split(rows: DataFrame, condition: str, folder: str) -> tuple[Files, Files]:
-    """Like `write_files`, but part the rows that meet a SQL condition from the rest in one pass.
+    """Like `write_files`, but part the rows that meet a SQL condition from the rest in one pass."""
+    sides = write_parts(rows, f"if({condition}, 'yes', 'no')", ("yes", "no"), folder)
+    return sides["yes"], sides["no"]
+
 
-    A side without rows has no paths.
-    """
-    sided = rows.selectExpr("*", f"if({condition}, 'yes', 'no') AS passed")
-    written = _write_once(sided, folder, "passed")
+def write_parts(rows: DataFrame, part: str, names: Sequence[str], folder: str) -> dict[str, Files]:
+    """Write each row to the one of `names` that the SQL `part` gives. An empty part has no paths."""
+    written = _write_once(rows.selectExpr("*", f"{part} AS part"), folder, "part")
 
-    def side(name: str) -> Files:
-        path = f"{written}/passed={name}"
+    def files_of(name: str) -> Files:
+        path = f"{written}/part={name}"
         return Files.like(rows, *([path] if folders.exists(rows.sparkSession, path) else []))
 
-    return side("yes"), side("no")
+    return {name: files_of(name) for name in names}
 
 
 def _write_once(rows: DataFrame, folder: str, partition_by: str | None = None) -> str:

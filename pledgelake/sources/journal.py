@@ -6,12 +6,12 @@ the same `seq` are then equal. Any field but `seq` and `sent` can be null or non
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelake.schema import MONEY, TABLES, ddl
+from pledgelake.schema import MONEY, TABLES
 from pledgelake.sources.files import read_checked
 
 JOURNAL_COLUMNS = {
@@ -48,7 +48,6 @@ JOURNAL_COLUMNS = {
     "new_key": "string",
     "new_pid": "bigint",
 }
-JOURNAL_SCHEMA = ddl(JOURNAL_COLUMNS)
 
 _ID_IS_AN_EMPLOYEE = ("employees", "project_types", "verifies")
 
@@ -74,6 +73,11 @@ def as_row_of(table: str) -> list[str]:
     return [f"{journal_field(table, column)} AS {column}" for column in TABLES[table].columns]
 
 
+def as_fields_of(table: str) -> list[str]:
+    """The expressions that put a row of `table` back into such fields."""
+    return [f"{column} AS {journal_field(table, column)}" for column in TABLES[table].columns]
+
+
 def key_fields(table: str) -> list[str]:
     """The journal fields that carry the primary key of `table`."""
     return [journal_field(table, column) for column in TABLES[table].key]
@@ -123,13 +127,27 @@ ROW_INSERT_TARGETS = ("users", "backers", "creators", "projects", "rewards")
 ROW_INSERT_COLUMNS = {"seq": "bigint", "target": "string", **fields_for(ROW_INSERT_TARGETS)}
 
 
-def journal_path(folder: str, journal: str | None = None) -> str:
-    """The given journal, or else the one that lies beside the folder's tables."""
-    return str(journal) if journal else f"{str(folder).rstrip('/')}/submissions.parquet"
+@dataclass(frozen=True)
+class JournalKind:
+    """A journal's layout. The field `selector` says what a write is, and `seq` is its own count."""
+
+    name: str
+    columns: Mapping[str, str]
+    selector: str
+
+    def path(self, folder: str, journal: str | None = None) -> str:
+        """The given journal, or else the one that lies beside the folder's tables."""
+        return str(journal) if journal else f"{str(folder).rstrip('/')}/{self.name}.parquet"
+
+
+SUBMISSIONS = JournalKind("submissions", JOURNAL_COLUMNS, "action")
+ROW_INSERTS = JournalKind("row_inserts", ROW_INSERT_COLUMNS, "target")
 
 
-def read_journal(spark: SparkSession, folder: str, journal: str | None = None) -> DataFrame:
-    return read_checked(spark, journal_path(folder, journal), JOURNAL_COLUMNS)
+def read_journal(
+    spark: SparkSession, folder: str, journal: str | None = None, kind: JournalKind = SUBMISSIONS
+) -> DataFrame:
+    return read_checked(spark, kind.path(folder, journal), kind.columns)
 
 
 def deliveries(journal: DataFrame, action: str, columns: Sequence[str] | None = None) -> DataFrame:

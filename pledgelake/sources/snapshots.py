@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.session import concurrently
 from pledgelake.sources import folders
-from pledgelake.sources.files import Files, write_files, write_split
+from pledgelake.sources.files import Files, write_files, write_parts, write_split
 
 log = logging.getLogger(__name__)
 
@@ -130,6 +130,12 @@ class Draft:
         """Write, in one pass, the rows that meet a SQL condition and those that don't."""
         return write_split(rows, condition, f"{self._folder}/{step}")
 
+    def write_parts(
+        self, step: str, rows: DataFrame, part: str, names: Sequence[str]
+    ) -> dict[str, Files]:
+        """Write, in one pass, each row to the one of `names` that the SQL `part` gives."""
+        return write_parts(rows, part, names, f"{self._folder}/{step}")
+
     def copy_in(self, name: str) -> None:
         """Have the commit copy a table into the store if any of it lies outside."""
         if not self._store.owns(self._files[name]):

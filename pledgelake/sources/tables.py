@@ -9,9 +9,9 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgelake.schema import TABLES, ForeignKey
-from pledgelake.session import concurrently
 from pledgelake.sources import folders
-from pledgelake.sources.files import Files, SchemaError, column_faults
+from pledgelake.sources.files import Files
+from pledgelake.sources.footers import Expected, verify
 from pledgelake.sources.snapshots import SnapshotStore
 
 
@@ -61,7 +61,7 @@ class Tables:
 
     def parent_keys(self, link: ForeignKey) -> DataFrame:
         """The keys that a foreign key may point at, under the child's column names."""
-        return self[link.parent].selectExpr(*(f"{key} AS {column}" for column, key in link.pairs))
+        return self[link.parent].selectExpr(*link.parent_key)
 
     def changed(self, changes: Changes) -> Tables:
         """The tables after `changes`. Nothing is computed or stored."""
@@ -88,26 +88,41 @@ def table_files(spark: SparkSession, folder: str) -> dict[str, Files]:
 
 
 def open_tables(spark: SparkSession, data: Data) -> Tables:
-    """Open a folder's tables under their declared schemas; open tables pass through."""
+    """Open a folder's tables under their declared schemas; open tables pass through.
+
+    The first use of a table raises a SchemaError if one of its files lacks a declared column.
+    """
     if isinstance(data, Tables):
         return data
     files = table_files(spark, data)
-    return Tables(lambda name: files[name].read(spark))
+    unchecked = _exported(SnapshotStore(spark, data), files)
+
+    def open_table(name: str) -> DataFrame:
+        if name in unchecked:
+            verify(spark, unchecked[name])
+        return files[name].read(spark)
+
+    return Tables(open_table)
+
+
+def expected_tables(spark: SparkSession, folder: str, *, all_tables: bool = True) -> list[Expected]:
+    """What the files of an export must hold. Without `all_tables`, absent tables are left out."""
+    tables = _exported(SnapshotStore(spark, folder), table_files(spark, folder)).values()
+    return [each for each in tables if all_tables or folders.exists(spark, each.paths[0])]
 
 
 def verify_schemas(spark: SparkSession, folder: str, *, all_tables: bool = True) -> None:
-    """Raise a SchemaError that names every missing column and wrong type in an export.
+    """Raise a SchemaError that names the files of an export with a missing or mistyped column.
 
-    With `all_tables` a missing table is named too. What a store wrote itself needs no check.
+    With `all_tables` a missing table is named too.
     """
-    store, files = SnapshotStore(spark, folder), table_files(spark, folder)
+    verify(spark, *expected_tables(spark, folder, all_tables=all_tables))
 
-    def faults(name: str) -> list[str]:
-        if not all(folders.exists(spark, path) for path in files[name].paths):
-            return [f"table {name} is missing"] if all_tables else []
-        return column_faults(spark, name, files[name].paths, TABLES[name].columns)
 
-    exported = [name for name in TABLES if not store.owns(files[name])]
-    problems = [each for found in concurrently(spark, faults, exported).values() for each in found]
-    if problems:
-        raise SchemaError(f"{folder}: " + "; ".join(problems))
+def _exported(store: SnapshotStore, files: Mapping[str, Files]) -> dict[str, Expected]:
+    """What a store wrote itself needs no check."""
+    return {
+        name: Expected(name, files[name].paths, table.columns)
+        for name, table in TABLES.items()
+        if not store.owns(files[name])
+    }

@@ -14,7 +14,7 @@ from pledgelake.sources.journal import deliveries
 from pledgelake.sources.snapshots import Draft
 from pledgelake.sources.tables import open_tables
 from pledgelake.sources.upserts import KeyedTable
-from pledgelake.streaming.feeds import consume, first_deliveries, journal_feed
+from pledgelake.streaming.feeds import first_deliveries, journal_feed
 from pledgelake.writes.context import funding_facts
 from pledgelake.writes.updates import last_updates, vet_updates
 
@@ -66,8 +66,9 @@ def stream_refund_requests(
         )
         CURRENT_REQUESTS.upsert(draft, current)
 
-    feed = deliveries(journal_feed(spark, data, source, files_per_batch), "request_refund")
-    store = consume(feed, "refund_requests", out, merge)
+    feed = journal_feed(spark, data, source, files_per_batch)
+    rows = deliveries(feed.rows, "request_refund")
+    store = feed.consume(rows, "refund_requests", out, merge)
     return CURRENT_REQUESTS.current(store).withColumnRenamed("id", "pid")
 
 
@@ -91,9 +92,9 @@ def stream_refund_turnaround(
         earlier = REFUND_WRITES.rows_for(draft, fresh.selectExpr("email", "pid"))
         TURNAROUNDS.upsert(draft, match_answers(union_all([earlier, fresh]), within_days))
 
-    feed = (
-        journal_feed(spark, data, source, files_per_batch)
-        .where(is_one_of("action", ["request_refund", "decide_refund"]))
+    feed = journal_feed(spark, data, source, files_per_batch)
+    rows = (
+        feed.rows.where(is_one_of("action", ["request_refund", "decide_refund"]))
         .where("email IS NOT NULL AND pid IS NOT NULL")
         .selectExpr(
             "seq",
@@ -104,7 +105,7 @@ def stream_refund_turnaround(
             "accepted",
         )
     )
-    return TURNAROUNDS.current(consume(feed, "refund_turnaround", out, merge))
+    return TURNAROUNDS.current(feed.consume(rows, "refund_turnaround", out, merge))
 
 
 def match_answers(writes: DataFrame, within_days: int) -> DataFrame:

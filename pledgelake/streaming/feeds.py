@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelake.operators.joins import lookup, matching
 from pledgelake.schema import ddl
 from pledgelake.session import scratch_folder
-from pledgelake.sources import folders
-from pledgelake.sources.files import verify_columns
-from pledgelake.sources.journal import JOURNAL_COLUMNS, journal_path
+from pledgelake.sources import folders, footers
+from pledgelake.sources.journal import SUBMISSIONS
 from pledgelake.sources.snapshots import Draft, SnapshotStore
 from pledgelake.sources.tables import Changes, Tables
 from pledgelake.sources.upserts import KeyedTable
 
 Merge = Callable[[Draft, DataFrame], None]
 
-_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
-
 
 def read_feed(
     spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None
@@ -37,47 +34,60 @@ def read_feed(
     return reader.parquet(path)
 
 
-def verify_arrivals(spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:
-    """Raise a SchemaError if files have arrived that don't hold the declared columns."""
-    try:
-        verify_columns(spark, path, columns)
-    except AnalysisException as error:
-        if error.getCondition() != _NO_FILES_YET:
-            raise
+class Feed:
+    """The Parquet files that arrive at a path, each of which must hold the declared columns.
 
+    A file that doesn't is a SchemaError here, before the stream has taken note of it.
 
-def checked_feed(
-    spark: SparkSession, columns: Mapping[str, str], path: str, files_per_batch: int | None = None
-) -> DataFrame:
-    verify_arrivals(spark, path, columns)
-    return read_feed(spark, ddl(columns), path, files_per_batch)
+    Attributes:
+        rows: the stream of their rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        columns: Mapping[str, str],
+        path: str,
+        files_per_batch: int | None = None,
+    ):
+        self._spark, self._path, self._verified = spark, path, None
+        self._expected = footers.expect(spark, path, columns)
+        self._verify()
+        self.rows = read_feed(spark, ddl(columns), path, files_per_batch)
+
+    def consume(self, rows: DataFrame, job: str, out: str | None, merge: Merge) -> SnapshotStore:
+        """Merge the `rows` taken from this feed into the store `out`, one snapshot per micro-batch.
+
+        After a stop Spark delivers its last batch again. If the store has committed that batch's
+        number it is passed over, and if not, nothing of the earlier attempt is visible.
+        """
+        store = SnapshotStore(self._spark, out or scratch_folder(self._spark, job))
+        # Spark settles on a run's files as it starts, and one may have slipped in just before.
+        verify_once = cache(self._verify)
+
+        def commit(batch: DataFrame, number: int) -> None:
+            base = store.current()
+            if base.applied.get(job, -1) < number:
+                verify_once()
+                draft = Draft(store, base, f"{job}-{number}")
+                merge(draft, batch)
+                draft.commit({job: number})
+
+        writer = rows.writeStream.foreachBatch(commit).trigger(availableNow=True)
+        writer.start(checkpointLocation=f"{store.folder}/offsets/{job}").awaitTermination()
+        return store
+
+    def _verify(self) -> None:
+        arrived = folders.fingerprint(self._spark, self._path)
+        if arrived != self._verified:
+            footers.verify(self._spark, self._expected)
+            self._verified = arrived
 
 
 def journal_feed(
     spark: SparkSession, data: str, source: str | None, files_per_batch: int | None
-) -> DataFrame:
-    return checked_feed(spark, JOURNAL_COLUMNS, journal_path(data, source), files_per_batch)
-
-
-def consume(feed: DataFrame, job: str, out: str | None, merge: Merge) -> SnapshotStore:
-    """Merge everything that has arrived into the store `out`, one snapshot per micro-batch.
-
-    After a stop Spark delivers its last batch again. If the store has committed that batch's
-    number it is passed over, and if not, nothing of the earlier attempt is visible.
-    """
-    spark = feed.sparkSession
-    store = SnapshotStore(spark, out or scratch_folder(spark, job))
-
-    def commit(batch: DataFrame, number: int) -> None:
-        base = store.current()
-        if base.applied.get(job, -1) < number:
-            draft = Draft(store, base, f"{job}-{number}")
-            merge(draft, batch)
-            draft.commit({job: number})
-
-    writer = feed.writeStream.foreachBatch(commit).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{store.folder}/offsets/{job}").awaitTermination()
-    return store
+) -> Feed:
+    return Feed(spark, SUBMISSIONS.columns, SUBMISSIONS.path(data, source), files_per_batch)
 
 
 def first_deliveries(draft: Draft, seen: KeyedTable, writes: DataFrame) -> DataFrame:

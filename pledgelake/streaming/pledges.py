@@ -15,12 +15,7 @@ from pledgelake.sources.journal import deliveries
 from pledgelake.sources.snapshots import Draft, SnapshotStore
 from pledgelake.sources.tables import open_tables, table_files
 from pledgelake.sources.upserts import KeyedTable
-from pledgelake.streaming.feeds import (
-    checked_feed,
-    consume,
-    journal_feed,
-    tables_around,
-)
+from pledgelake.streaming.feeds import Feed, journal_feed, tables_around
 from pledgelake.writes.inserts import vet_inserts
 
 _OFFER = f"seq bigint, {TABLES['backs'].schema}"
@@ -64,8 +59,9 @@ def stream_pledge_intake(
         }
         concurrently(spark, lambda table: table.upsert(draft, sides[table]), sides)
 
-    feed = deliveries(journal_feed(spark, data, source, files_per_batch), "add_pledge")
-    return ACCEPTED_PLEDGES.current(consume(feed, "pledge_intake", out, merge)).selectExpr(
+    feed = journal_feed(spark, data, source, files_per_batch)
+    rows = deliveries(feed.rows, "add_pledge")
+    return ACCEPTED_PLEDGES.current(feed.consume(rows, "pledge_intake", out, merge)).selectExpr(
         "email", "id AS pid", "seq", "name", "backing", "request", "amount"
     )
 
@@ -99,8 +95,8 @@ def stream_goal_alerts(
         GOAL_PROGRESS.upsert(draft, goal_progress(goals, daily).drop("goal"))
 
     path = source or _stored_pledges(spark, data, resumable=out is not None)
-    feed = checked_feed(spark, TABLES["backs"].columns, path, files_per_batch)
-    store = consume(feed.selectExpr("id", "backing", "amount"), "goal_alerts", out, merge)
+    feed = Feed(spark, TABLES["backs"].columns, path, files_per_batch)
+    store = feed.consume(feed.rows.select("id", "backing", "amount"), "goal_alerts", out, merge)
     return GOAL_PROGRESS.current(store).where("reached IS NOT NULL")
 
 

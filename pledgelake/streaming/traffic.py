@@ -13,7 +13,7 @@ from pledgelake.policy import DEFAULT_RANKING_SIZE
 from pledgelake.schema import MONEY
 from pledgelake.sources.snapshots import Draft
 from pledgelake.sources.upserts import KeyedTable
-from pledgelake.streaming.feeds import consume, first_deliveries, journal_feed
+from pledgelake.streaming.feeds import first_deliveries, journal_feed
 
 SEEN_WRITES = KeyedTable("seen_writes", "seq bigint, hour timestamp_ntz, action string", ("seq",))
 HOURLY_RATES = KeyedTable(
@@ -65,10 +65,11 @@ def stream_submission_rates(
         )
         HOURLY_RATES.upsert(draft, rates)
 
-    feed = journal_feed(spark, data, source, files_per_batch).selectExpr(
+    feed = journal_feed(spark, data, source, files_per_batch)
+    rows = feed.rows.selectExpr(
         "seq", f"{start_of_hour('sent')} AS hour", "coalesce(action, '(none)') AS action"
     )
-    return HOURLY_RATES.current(consume(feed, "submission_rates", out, merge))
+    return HOURLY_RATES.current(feed.consume(rows, "submission_rates", out, merge))
 
 
 def stream_trending_projects(
@@ -103,12 +104,11 @@ def stream_trending_projects(
         )
         WINDOW_TOTALS.upsert(draft, totals)
 
-    feed = (
-        journal_feed(spark, data, source, files_per_batch)
-        .where("action = 'add_pledge' AND pid IS NOT NULL AND amount > 0")
-        .selectExpr("seq", "sent", "pid", "amount")
+    feed = journal_feed(spark, data, source, files_per_batch)
+    rows = feed.rows.where("action = 'add_pledge' AND pid IS NOT NULL AND amount > 0").selectExpr(
+        "seq", "sent", "pid", "amount"
     )
-    totals = WINDOW_TOTALS.current(consume(feed, "trending_projects", out, merge))
+    totals = WINDOW_TOTALS.current(feed.consume(rows, "trending_projects", out, merge))
     leaders = top_per_group(totals, ["window_start"], "attempts DESC, offered DESC, pid", n)
     return leaders.selectExpr("window_start", "position", "pid", "attempts", "offered")
 
@@ -141,12 +141,11 @@ def stream_backer_sessions(
         standing = stored.where(f"NOT {reached}").drop("earliest")
         SESSIONS.upsert(draft, union_all([standing, regrouped]))
 
-    feed = (
-        journal_feed(spark, data, source, files_per_batch)
-        .where("action = 'add_pledge' AND email IS NOT NULL")
-        .selectExpr("seq", "sent", "pid", "amount", "email")
+    feed = journal_feed(spark, data, source, files_per_batch)
+    rows = feed.rows.where("action = 'add_pledge' AND email IS NOT NULL").selectExpr(
+        "seq", "sent", "pid", "amount", "email"
     )
-    return SESSIONS.current(consume(feed, "backer_sessions", out, merge))
+    return SESSIONS.current(feed.consume(rows, "backer_sessions", out, merge))
 
 
 def sessions(attempts: DataFrame, gap_minutes: int) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pledgelake.operators.funding import with_totals
 from pledgelake.operators.joins import lookup, matching, union_all
@@ -19,7 +20,7 @@ def with_parents(tables: Tables, batch: DataFrame, links: Iterable[ForeignKey])
     rows = batch
     for link in links:
         parent = tables[link.parent].selectExpr(
-            *(f"{key} AS {column}" for column, key in link.pairs),
+            *link.parent_key,
             f"true AS has_{link.parent}",
             *_PARENT_FACTS.get(link.parent, ()),
         )
@@ -29,6 +30,18 @@ def with_parents(tables: Tables, batch: DataFrame, links: Iterable[ForeignKey])
     return rows
 
 
+def without_later_parents(
+    rows: DataFrame, links: Iterable[ForeignKey], added: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Clear `has_<parent>` where that parent is among the `added` rows with a higher `seq`."""
+    for link in links:
+        if link.parent in added:
+            arrivals = added[link.parent].selectExpr(*link.parent_key, "seq AS _since")
+            rows, flag = lookup(rows, arrivals, link.columns, "left"), f"has_{link.parent}"
+            rows = rows.withColumn(flag, F.expr(f"if(_since > seq, NULL, {flag})")).drop("_since")
+    return rows
+
+
 def with_project_dates(tables: Tables, rows: DataFrame, project: str = "id") -> DataFrame:
     """Add the first and last day for pledges of the project in the column `project`."""
     dates = tables.projects.selectExpr(

@@ -6,7 +6,7 @@ row that passes every other rule, and a rejected row leaves its key free for a l
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +18,31 @@ from pledgelake.policy import ROLE_KINDS
 from pledgelake.schema import TABLES
 from pledgelake.sources.tables import Changes, Tables
 from pledgelake.writes import rules
-from pledgelake.writes.context import values_in, with_parents, with_project_dates
+from pledgelake.writes.context import (
+    values_in,
+    with_parents,
+    with_project_dates,
+    without_later_parents,
+)
 
 
 def vet_inserts(
-    tables: Tables, batch: DataFrame, table: str, first: Sequence[Rule] = ()
+    tables: Tables,
+    batch: DataFrame,
+    table: str,
+    first: Sequence[Rule] = (),
+    added: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Vet rows for one table, after any `first` rules. A rewritten row has the values to store.
 
     A user needs a role and a project needs a reward, so on their own they pass only where such
     rows are already stored. `vet_signups` and `vet_launches` add parent and children together.
+
+    `added` has, by table, those stored rows that came from the same journal, with their `seq`.
+    Such a row is a parent only to the rows after it.
     """
-    rows = with_parents(tables, batch, TABLES[table].parents)
+    links = TABLES[table].parents
+    rows = without_later_parents(with_parents(tables, batch, links), links, added or {})
     if table == "users":
         for role in ROLE_KINDS:
             rows = mark_present(rows, tables.keys_of(role), f"has_{role}")
@@ -45,6 +58,12 @@ def vet_inserts(
     return vetted
 
 
+def vet_constraints(tables: Tables, batch: DataFrame, table: str) -> DataFrame:
+    """Vet rows for one table against its declared constraints, and no business rule."""
+    rows = with_parents(tables, batch, TABLES[table].parents)
+    return _award_keys(batch, rows, tables.keys_of(table), rules.constraint_rules(table))
+
+
 def apply_inserts(tables: Tables, vetted: DataFrame, table: str) -> Changes:
     return Changes(appended={table: vetted.where(IS_KEPT).selectExpr(*TABLES[table].typed)})
 

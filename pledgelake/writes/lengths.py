@@ -1,4 +1,4 @@
-"""The text limits of the stricter schema, applied to the writes of a journal.
+"""The text limits of the stricter schema, applied to rows and to the writes of a journal.
 
 Limits count code points. As in a bounded text column, a value is cut to its limit if only spaces
 lie beyond it, and refused otherwise. The keys by which a write finds its row aren't tested.
@@ -7,19 +7,31 @@ lie beyond it, and refused otherwise. The keys by which a write finds its row ar
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from pledgelake.functions.conditions import case_of, earns_role, labels_where
 from pledgelake.policy import ROLE_KINDS
 from pledgelake.schema import TABLES
-from pledgelake.sources.journal import ACTIONS, INSERTS, REKEYS, journal_field
+from pledgelake.sources.journal import (
+    ACTIONS,
+    INSERTS,
+    REKEYS,
+    ROW_INSERT_TARGETS,
+    SUBMISSIONS,
+    JournalKind,
+    journal_field,
+)
 
 
-def within_limits(writes: DataFrame) -> DataFrame:
-    """Cut the values that may be cut, and add the sorted lists `refused` and `cut` of fields."""
+def within_limits(writes: DataFrame, limits: Mapping[str, int | str]) -> DataFrame:
+    """Cut the values that may be cut, and add the sorted lists `refused` and `cut` of fields.
+
+    A field's limit is a number, or SQL that is null in the rows where it has none.
+    """
     refused, cut, fitted = {}, {}, {}
-    for field, limit in sorted(_limits().items()):
+    for field, limit in sorted(limits.items()):
         value = "tier" if field == "names" else field
         too_long = f"char_length(rtrim({value})) > {limit}"
         padded = f"char_length({value}) > {limit} AND NOT {too_long}"
@@ -35,16 +47,35 @@ def within_limits(writes: DataFrame) -> DataFrame:
     )
 
 
+def fitted_to(table: str, rows: DataFrame) -> DataFrame:
+    """New rows of a table with their values cut, and with `too_long` for the rules to refuse."""
+    limited = within_limits(rows, TABLES[table].max_chars)
+    return limited.selectExpr(*rows.columns, "size(refused) > 0 AS too_long")
+
+
 def pending_within_limits(journal: DataFrame, action: str) -> DataFrame:
     """Like `journal.pending` with values cut, and with `too_long` for the rules to refuse."""
     table, columns = ACTIONS[action].table, ACTIONS[action].columns
     carried = (f"{journal_field(table, column)} AS {column}" for column in columns)
-    writes = within_limits(journal.where(f"action = '{action}'"))
+    writes = within_limits(journal.where(f"action = '{action}'"), journal_limits(SUBMISSIONS))
     return writes.selectExpr("seq", *carried, "size(refused) > 0 AS too_long").distinct()
 
 
-def _limits() -> dict[str, str]:
-    """For each text field, its limit in a journal row as SQL, which is null where it has none."""
+def journal_limits(kind: JournalKind) -> dict[str, str]:
+    """For each text field of a journal, the limit of the column that a row would write it to."""
+    limits = _limits_by_action() if kind == SUBMISSIONS else _limits_by_target()
+    return {field: case_of(kind.selector, cases) for field, cases in limits.items()}
+
+
+def _limits_by_target() -> dict[str, dict[str, object]]:
+    limits: dict[str, dict[str, object]] = defaultdict(dict)
+    for table in ROW_INSERT_TARGETS:
+        for column, most in TABLES[table].max_chars.items():
+            limits[column][table] = most
+    return limits
+
+
+def _limits_by_action() -> dict[str, dict[str, object]]:
     limits: dict[str, dict[str, object]] = defaultdict(dict)
     for name, action in ACTIONS.items():
         table = TABLES[action.table]
@@ -58,4 +89,4 @@ def _limits() -> dict[str, str]:
             most, otherwise = TABLES[role].max_chars[column], limits[column].get("add_user", "NULL")
             limits[column]["add_user"] = f"if({earns_role(role)}, {most}, {otherwise})"
     limits["names"]["add_project"] = TABLES["rewards"].max_chars["name"]
-    return {field: case_of("action", by_action) for field, by_action in limits.items()}
+    return limits

@@ -75,6 +75,11 @@ def insert_rules(table: str) -> list[Rule]:
     return [*before, *_new_row_constraints(table, required), *after]
 
 
+def constraint_rules(table: str) -> list[Rule]:
+    """The declared constraints alone, for a row that the site has stored before."""
+    return _new_row_constraints(table, TABLES[table].required)
+
+
 def signup_rules() -> list[Rule]:
     """The rules for a new user together with the role rows of its `kind`."""
     no_street = f"{earns_role('backers')} AND {any_null(['street', 'num', 'zip'])}"

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from pledgelake.schema import TABLES
-from pledgelake.sources.journal import ACTIONS, journal_field
+from pledgelake.sources.journal import ACTIONS, ROW_INSERT_TARGETS, journal_field
 
 TODAY = date(2025, 6, 1)
 
@@ -187,4 +187,27 @@ def awkward_site(seed: int, writes: int = 2500) -> dict[str, list[dict]]:
     ]
     submissions += rng.sample(submissions, writes // 20)
     rng.shuffle(submissions)
-    return {**site, "submissions": submissions}
+
+    def row_insert(seq):
+        fields = {**project(0), **user(None), **address(pick(EMAILS)), "pid": pick(IDS)}
+        fields.update(target=pick([*ROW_INSERT_TARGETS * 4, "backs"]), min_amt=pick([*MONEY, 0]))
+        fields.update(pick([{"name": pick(TIERS)}, {"zip": "123456  "}, {"cc2": pick(CARDS[:3])}]))
+        blanked = {name: None if rng.random() < 0.02 else value for name, value in fields.items()}
+        return {**blanked, "seq": seq}
+
+    row_inserts = [row_insert(seq) for seq in rng.sample(range(-50, 5000), 900)]
+
+    def exported(table, row):
+        fields = {"table_name": table, **{journal_field(table, name): row[name] for name in row}}
+        faults = [{pick(list(fields)): None}, {"cc2": row.get("cc1"), "table_name": table.upper()}]
+        faults += [dict.fromkeys(["salary", "min_amt", "amount"], 0) | {"created": TODAY}]
+        return fields | pick([{"cc2": row.get("cc1")}, *faults, *[{}] * 30])
+
+    stored = [(table, row) for table, rows in site.items() for row in rows * pick([2, 2, 3])]
+    raw = [exported(table, row) for table, row in rng.sample(stored, len(stored) * 3 // 4)]
+    return {
+        **site,
+        "submissions": submissions,
+        "row_inserts": row_inserts + row_inserts[::20],
+        "raw_export": [{"row_id": 3 * place - 7, **row} for place, row in enumerate(raw)],
+    }

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pledgelake.schema import TABLES
+from pledgelake.sources.journal import ROW_INSERT_TARGETS
 
 GRACE = timedelta(days=90)
 EMPLOYEE_TABLES = ("employees", "project_types", "verifies")
+MONEY_COLUMNS = ("salary", "goal", "min_amt", "amount")
 
 
 class Refused(Exception):
@@ -33,6 +35,14 @@ def row_for(table, write):
     return {column: fields.get(column) for column in TABLES[table].columns}
 
 
+def bounded(table, row):
+    for column, most in TABLES[table].max_chars.items():
+        if row[column] is not None:
+            fail_if(row[column][most:].strip(" "), "too_long")
+            row[column] = row[column][:most]
+    return row
+
+
 class SerialSite:
     def __init__(self, tables):
         self.rows = {
@@ -62,7 +72,7 @@ class SerialSite:
 
     def check(self, table, row, taken=False, parents=None):
         fail_if(any(row[name] is None for name in row.keys() - {"cc2", "request"}), "not_null")
-        fail_if(any(row.get(money, 1) <= 0 for money in ("salary", "goal", "amount")), "check")
+        fail_if(any(row.get(money, 1) <= 0 for money in MONEY_COLUMNS), "check")
         fail_if(table == "users" and row["cc1"] == row["cc2"], "check")
         fail_if(table == "projects" and row["deadline"] < row["created"], "check")
         fail_if(taken, "primary_key")
@@ -99,6 +109,21 @@ class SerialSite:
         skip_if(write["request"] is None or write["request"] <= project["deadline"], "too_early")
         return pledge
 
+    def on_insert_row(self, write):
+        table = write["target"]
+        skip_if(table not in ROW_INSERT_TARGETS, "unknown_target")
+        row = bounded(table, row_for(table, write)) if write["limited"] else row_for(table, write)
+        self.check(table, row, key_of(table, row) in self.rows[table])
+        fail_if(table == "users" and not self.email_in_use(row["email"]), "no_role")
+        fail_if(table == "projects" and not self.having("rewards", "id", row["id"]), "no_reward")
+        self.put(table, row)
+
+    def on_restore_row(self, write):
+        table = write["table_name"]
+        fail_if(table not in TABLES, "unknown_table")
+        row = row_for(table, write)
+        self.insert(table, bounded(table, row) if write["limited"] else row)
+
     def on_add_employee(self, write):
         self.insert("employees", row_for("employees", write))
 

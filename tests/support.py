@@ -17,9 +17,9 @@ import pyarrow.parquet as pq
 
 import pledgelake
 from pledgelake.jobs import JOBS
-from pledgelake.plans.differences import RAW_EXPORT_COLUMNS
 from pledgelake.schema import MONEY, TABLES
 from pledgelake.sources.journal import JOURNAL_COLUMNS, ROW_INSERT_COLUMNS
+from pledgelake.sources.raw_export import RAW_EXPORT_COLUMNS
 
 COLUMNS = {name: table.columns for name, table in TABLES.items()} | {
     "submissions": JOURNAL_COLUMNS,

@@ -19,7 +19,7 @@ from pledgelake.plans.ingest import add_employees, add_project_types
 from pledgelake.plans.maintenance import delete_rows, edit_users
 from pledgelake.plans.refunds import refund_cycle, request_refunds
 from pledgelake.plans.steps import StoreInUseError, commit_once
-from pledgelake.sources.files import SchemaError
+from pledgelake.sources.footers import SchemaError
 from pledgelake.sources.journal import pending, read_journal
 from pledgelake.streaming.pledges import stream_goal_alerts, stream_pledge_intake
 from pledgelake.writes.deletes import vet_deletes

@@ -14,7 +14,7 @@ from pledgelake.plans.ingest import add_employees, add_pledges
 from pledgelake.plans.maintenance import delete_rows
 from pledgelake.plans.refunds import refund_cycle
 from pledgelake.schema import TABLES
-from pledgelake.sources.files import SchemaError
+from pledgelake.sources.footers import SchemaError
 from pledgelake.sources.snapshots import Draft
 from tests.support import (
     Stop,
