@@ -87,7 +87,7 @@ def stored_rule_breaches(spark: SparkSession, data: Data) -> DataFrame:
     leave rows that would no longer be accepted.
     """
     tables = open_tables(spark, data)
-    projects = with_totals(tables.projects, tables.backs).selectExpr(
+    projects = with_totals(tables.projects, tables.totals).selectExpr(
         "id", "created", "deadline", "funded"
     )
     decisions = tables.refunds.selectExpr("email", "pid AS id", "decided", "accepted")

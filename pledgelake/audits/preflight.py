@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import any_of, case_of, earns_role, is_one_of, labels_where
-from pledgelake.functions.keys import row_key
+from pledgelake.functions.keys import ADDRESS, address, key_slots, row_key
 from pledgelake.operators.joins import matching, union_all
 from pledgelake.operators.lineage import materialize
+from pledgelake.operators.screens import KeyScreen
 from pledgelake.policy import ROLE_KINDS
 from pledgelake.schema import TABLES
+from pledgelake.session import concurrently
 from pledgelake.sources.journal import INSERTS, UPDATES, journal_field, key_fields, read_journal
 from pledgelake.sources.tables import open_tables
 from pledgelake.writes.rules import TIER_MINIMUMS
@@ -59,8 +61,7 @@ def primary_key_violations(
     tables = open_tables(spark, data)
 
     def offer(table: str, parts: list[str] | None = None, when: str = "true") -> str:
-        key = row_key(TABLES[table], parts or key_fields(table))
-        return f"struct('{table}' AS table_name, if({when}, {key}, NULL) AS row_key)"
+        return f"if({when}, {address(TABLES[table], parts or key_fields(table))}, NULL)"
 
     offers = {name: f"array({offer(action.table)})" for name, action in INSERTS.items()}
     roles = ", ".join(offer(role, when=earns_role(role)) for role in ROLE_KINDS)
@@ -74,21 +75,26 @@ def primary_key_violations(
         .selectExpr("seq", "action", "email", "pid", "eid", "name", "posted", "kind", "names")
         .distinct()
         .selectExpr("seq", f"inline({case_of('action', offers)})")
-        .where("row_key IS NOT NULL")
-    )
-    stored = union_all(
-        tables[name].selectExpr(f"'{name}' AS table_name", f"{row_key(table)} AS row_key")
-        for name, table in TABLES.items()
+        .dropna()
     )
+
+    def stored_in(name: str) -> DataFrame:
+        table = TABLES[name]
+        screen = KeyScreen(offered.where(f"table_name = '{name}'").select(key_slots(table)))
+        return screen(tables[name], table.key).selectExpr(f"{address(table)} AS address")
+
+    stored = union_all(concurrently(spark, stored_in, TABLES).values()).select("address.*")
+    as_text = {name: row_key(table, key_slots(table)) for name, table in TABLES.items()}
     return (
         union_all([offered, matching(stored, offered.drop("seq"))])
-        .groupBy("table_name", "row_key")
+        .groupBy(*ADDRESS)
         .agg(
             F.expr("count(*) AS holders"),
             F.expr("count(seq) AS offers"),
             F.expr("min(seq) AS first_seq"),
         )
         .where("holders > 1")
+        .withColumn("row_key", F.expr(case_of("table_name", as_text)))
         .selectExpr("table_name", "row_key", "holders > offers AS stored", "offers", "first_seq")
     )
 

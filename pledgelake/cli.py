@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from datetime import date
 
 from pledgelake.jobs import JOBS
-from pledgelake.plans.exports import inspect_files
+from pledgelake.plans.differences import snapshot_changes
+from pledgelake.plans.exports import compact_store, inspect_files
 from pledgelake.plans.imports import import_pledges
+from pledgelake.plans.ledger import journal_status
 from pledgelake.session import build_session
 
-_COMMANDS = JOBS | {job.__name__: job for job in (import_pledges, inspect_files)}
+# These work on text files, on footers or on a store, and not on any folder of tables.
+_TOOLS = (import_pledges, inspect_files, compact_store, journal_status, snapshot_changes)
+_COMMANDS = JOBS | {tool.__name__: tool for tool in _TOOLS}
 
 
 def int_or_none(text: str) -> int | None:

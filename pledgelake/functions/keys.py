@@ -7,6 +7,29 @@ from collections.abc import Sequence
 from pledgelake.functions.times import format_time
 from pledgelake.schema import Table
 
+# No key has two parts of one type, so any key fits these columns. The others get a filler.
+_SLOTS = {
+    "string": ("key_text", "''"),
+    "bigint": ("key_number", "0L"),
+    "timestamp_ntz": ("key_time", "TIMESTAMP_NTZ '1970-01-01'"),
+}
+ADDRESS = ("table_name", *(slot for slot, _ in _SLOTS.values()))
+
+
+def address(table: Table, values: Sequence[str] | None = None) -> str:
+    """A struct of `ADDRESS`: a key of `table`, from SQL values or else from the key columns.
+
+    The parts keep their types, and a null among them matches nothing in a join on these fields.
+    """
+    parts = dict(zip(key_slots(table), values or table.key, strict=True))
+    slots = (f"{parts.get(slot, filler)} AS {slot}" for slot, filler in _SLOTS.values())
+    return f"struct('{table.name}' AS table_name, {', '.join(slots)})"
+
+
+def key_slots(table: Table) -> list[str]:
+    """The fields of an `address` that hold the table's key, in the key's order."""
+    return [_SLOTS[table.columns[column]][0] for column in table.key]
+
 
 def joined_text(values: Sequence[str], types: Sequence[str]) -> str:
     """SQL values of the given types as text, joined by '|'; null if one of them is."""

@@ -15,9 +15,11 @@ from pledgelake.plans import (
     ingest,
     limits,
     maintenance,
+    pledge_traffic,
     refunds,
     replay,
     restore,
+    schedule,
 )
 from pledgelake.reports import (
     abuse,
@@ -62,7 +64,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         maintenance.rekey_projects,
         maintenance.delete_rows,
         maintenance.delete_projects_cascade,
+        pledge_traffic.pledge_cycle,
         replay.replay_submissions,
+        schedule.run_schedule,
         exports.load_tables,
         exports.save_tables,
         exports.purge_orphans,

@@ -45,7 +45,7 @@ def predict_refund_requests(
     tables = open_tables(spark, data)
     training = f"deadline < {sql_date(train_until)}"
     scoring = f"deadline >= {sql_date(score_from)} AND deadline < {sql_date(score_until)}"
-    funded = only_funded(tables.projects.where(f"{training} OR {scoring}"), tables.backs)
+    funded = only_funded(tables.projects.where(f"{training} OR {scoring}"), tables.totals)
     projects = materialize(_with_updates(tables, funded))
     type_risks = _type_risks(tables.backs, projects.where(training))
     pledges = lookup(tables.backs, lookup(projects, type_risks, "ptype", "left"), "id")

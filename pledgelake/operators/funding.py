@@ -15,23 +15,23 @@ from pledgelake.functions.conditions import sql_date
 from pledgelake.functions.money import MONEY_TOTAL
 
 
-def with_totals(projects: DataFrame, backs: DataFrame, how: str = "inner") -> DataFrame:
-    """Add `total`, the sum of all a project's pledges, refunded or not, and `funded`.
+def with_totals(projects: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
+    """From `Tables.totals`, add the `total` of a project's pledges, refunded or not, and `funded`.
 
     Projects without pledges are dropped, or with `how="left"` kept with a null total.
     """
-    joined = projects.join(_totals(backs), "id", how)
+    joined = projects.join(totals.select("id", "total"), "id", how)
     return joined.selectExpr("*", "(total >= goal) IS TRUE AS funded")
 
 
-def only_funded(projects: DataFrame, backs: DataFrame) -> DataFrame:
+def only_funded(projects: DataFrame, totals: DataFrame) -> DataFrame:
     """The projects that met their goal.
 
     As a semi-join, Spark knows that this is no larger than `projects`, and can broadcast it to a
     later join without first shuffling the other side.
     """
-    totals = _totals(backs).withColumnRenamed("id", "project")
-    return projects.join(totals, F.expr("id = project AND total >= goal"), "left_semi")
+    raised = totals.selectExpr("id AS project", "total")
+    return projects.join(raised, F.expr("id = project AND total >= goal"), "left_semi")
 
 
 def daily_totals(backs: DataFrame) -> DataFrame:
@@ -63,7 +63,3 @@ def goal_progress(projects: DataFrame, daily: DataFrame, how: str = "inner") ->
 def days_until_goal(today: date) -> str:
     """From `goal_progress`: days from a project's creation to its goal, if met by `today`."""
     return f"if(reached <= {sql_date(today)}, datediff(reached, created), NULL)"
-
-
-def _totals(backs: DataFrame) -> DataFrame:
-    return backs.groupBy("id").agg(F.expr("sum(amount) AS total"))

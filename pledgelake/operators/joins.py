@@ -41,6 +41,11 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
 
+def excluding(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of `keys`, with their columns in the same order."""
+    return lookup(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -1,4 +1,4 @@
-"""The job that turns a newer export into the changes that lead to it."""
+"""Jobs that list the changes from the stored tables to a newer export, or between snapshots."""
 
 from __future__ import annotations
 
@@ -12,10 +12,10 @@ from pledgelake.operators.lineage import materialize
 from pledgelake.plans.steps import commit_once
 from pledgelake.schema import TABLES, Table
 from pledgelake.sources import folders
-from pledgelake.sources.files import read_checked
+from pledgelake.sources.files import Files, read_checked
 from pledgelake.sources.journal import as_row_of, key_fields
 from pledgelake.sources.raw_export import RAW_EXPORT_COLUMNS, export_path, split_by_table
-from pledgelake.sources.snapshots import Draft
+from pledgelake.sources.snapshots import Draft, Snapshot, SnapshotStore
 
 
 def diff_export(
@@ -44,17 +44,44 @@ def diff_export(
     batch_id = folders.fingerprint(spark, path)
     committed = commit_once(spark, "diff_export", data, out, compare, batch_id)
     return union_all(
-        committed.table(f"changes/{name}").selectExpr(
-            f"'{name}' AS table_name",
-            f"{row_key(table)} AS row_key",
-            "change",
-            "changed_columns",
-            "row_id",
-        )
+        committed.table(f"changes/{name}").selectExpr(*_listed(table), "row_id")
         for name, table in TABLES.items()
     )
 
 
+def snapshot_changes(
+    spark: SparkSession, data: str, *, since: int | None = None, until: int | None = None
+) -> DataFrame:
+    """List the inserts, updates and deletes that lead from one version of a store to another.
+
+    By default these are the current version and the one before it; version 0 is the empty store.
+    Changes that cancel out aren't listed, and a changed key is a delete and an insert.
+    """
+    store = SnapshotStore(spark, data)
+    after = store.current() if until is None else store.at(until)
+    before = store.at(max(after.version - 1, 0) if since is None else since)
+    return union_all(
+        table_changes(spark, name, before, after).selectExpr(*_listed(table))
+        for name, table in TABLES.items()
+    )
+
+
+def table_changes(spark: SparkSession, name: str, before: Snapshot, after: Snapshot) -> DataFrame:
+    """One table's changed keys, with their `old` and `new` values, for a copy to follow.
+
+    Unless the table was rewritten in between, only the changed rows are read.
+    """
+    table = TABLES[name]
+    old, new = (each.tables.get(name, Files(table.schema)) for each in (before, after))
+    balance = new.since(spark, old).groupBy(*table.columns).agg(F.expr("sum(sign) AS sign"))
+    return _changes(table, balance.where("sign < 0"), balance.where("sign > 0").drop("sign"))
+
+
+def _listed(table: Table) -> list[str]:
+    key = [f"'{table.name}' AS table_name", f"{row_key(table)} AS row_key"]
+    return [*key, "change", "changed_columns"]
+
+
 def _uncounted(raw: DataFrame) -> DataFrame:
     """The rows that don't count, with their `reason`. Only keys are grouped to find the repeats."""
     keys = {name: row_key(table, key_fields(name)) for name, table in TABLES.items()}
@@ -72,10 +99,12 @@ def _uncounted(raw: DataFrame) -> DataFrame:
     return marked.selectExpr(*raw.columns, f"{reason} AS reason").where("reason IS NOT NULL")
 
 
-def _changes(table: Table, stored: DataFrame, exported: DataFrame) -> DataFrame:
+def _changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare rows by their key. Columns of `after` that the table lacks are carried along."""
     values = f"struct({', '.join(table.values)})"
-    old = stored.selectExpr(*table.key, f"{values} AS old")
-    new = exported.selectExpr(*table.key, f"{values} AS new", "row_id")
+    carried = [column for column in after.columns if column not in table.columns]
+    old = before.selectExpr(*table.key, f"{values} AS old")
+    new = after.selectExpr(*table.key, f"{values} AS new", *carried)
     differing = {name: f"NOT old.{name} <=> new.{name}" for name in sorted(table.values)}
     change = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
     changed = f"if(change = 'update', array_join({labels_where(differing)}, ','), '')"

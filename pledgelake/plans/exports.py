@@ -11,6 +11,7 @@ from pledgelake.plans.steps import Committed, commit_once, own_all_tables, recor
 from pledgelake.schema import MONEY, TABLES, Table, parents_first
 from pledgelake.session import concurrently, scratch_folder
 from pledgelake.sources.files import Files
+from pledgelake.sources.pledge_totals import PLEDGE_TOTALS
 from pledgelake.sources.snapshots import Draft, SnapshotStore
 from pledgelake.sources.tables import expected_tables, table_files, verify_schemas
 
@@ -61,37 +62,31 @@ def store_tables(spark: SparkSession, data: str, out: str) -> Committed:
 
 
 def compact_tables(spark: SparkSession, store: str) -> Committed:
-    """Rewrite a store's tables and quarantines, folding appended parts into even files."""
+    """Rewrite all that a store holds as even files, in the order that `sources.layout` gives."""
 
     def rewrite(draft: Draft) -> None:
-        for name in draft.base.tables:
-            draft.replace(name, draft.read(name))
+        # The totals are counted anew with their table.
+        for name in draft.base.tables.keys() - {PLEDGE_TOTALS}:
+            draft.compact(name)
 
     return commit_once(spark, "compact_tables", store, store, rewrite)
 
 
+def compact_store(spark: SparkSession, data: str) -> DataFrame:
+    """Fold a store's small parts and removed rows into clustered files, and summarise them."""
+    return _summary(compact_tables(spark, data))
+
+
 def save_tables(spark: SparkSession, data: str, *, out: str | None = None) -> DataFrame:
-    """Store the tables as a snapshot, compact it in place, and summarise what was written.
+    """Store the tables as a snapshot, cluster it in place, and summarise what was written.
 
-    The summary gives each table's rows, the sum of its money column and the span of its dates,
-    to be reconciled with the source.
+    Filters on dates, project types and keys then skip most of the files. The summary gives each
+    table's rows, the sum of its money column and the span of its dates, to be reconciled with the
+    source.
     """
     store = out or scratch_folder(spark, "save_tables")
     store_tables(spark, data, store)
-    committed = compact_tables(spark, store)
-
-    def summary(table: Table) -> DataFrame:
-        money = next((name for name, kind in table.columns.items() if kind == MONEY), "NULL")
-        day = f"CAST({_MAIN_DATE.get(table.name, 'NULL')} AS date)"
-        return committed.table(table.name).selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS n_rows",
-            f"CAST(sum({money}) AS {MONEY_TOTAL}) AS money_total",
-            f"min({day}) AS first_day",
-            f"max({day}) AS last_day",
-        )
-
-    return union_all(summary(table) for table in TABLES.values())
+    return compact_store(spark, store)
 
 
 def purge_orphans(spark: SparkSession, data: str, *, out: str | None = None) -> DataFrame:
@@ -121,13 +116,27 @@ def purge_orphans(spark: SparkSession, data: str, *, out: str | None = None) ->
     )
 
 
+def _summary(committed: Committed) -> DataFrame:
+    def summary(table: Table) -> DataFrame:
+        money = next((name for name, kind in table.columns.items() if kind == MONEY), "NULL")
+        day = f"CAST({_MAIN_DATE.get(table.name, 'NULL')} AS date)"
+        return committed.table(table.name).selectExpr(
+            f"'{table.name}' AS table_name",
+            "count(*) AS n_rows",
+            f"CAST(sum({money}) AS {MONEY_TOTAL}) AS money_total",
+            f"min({day}) AS first_day",
+            f"max({day}) AS last_day",
+        )
+
+    return union_all(summary(table) for table in TABLES.values())
+
+
 def _sort_out(draft: Draft, name: str) -> tuple[Files, Files]:
     """Split a table, whose parents are already sorted out, into kept and removed rows."""
     table, rows = TABLES[name], draft.read(name)
     for link in table.parents:
         parents = draft.read(f"outcomes/orphans/{link.parent}").selectExpr(
-            *(f"{key} AS {column}" for column, key in link.pairs),
-            f"lost_parents = '' AS {link.parent}_kept",
+            *link.parent_key, f"lost_parents = '' AS {link.parent}_kept"
         )
         rows = lookup(rows, parents, link.columns, "left")
     lost = labels_where({link.parent: f"{link.parent}_kept IS NOT TRUE" for link in table.parents})

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelake.plans.steps import claim_new, commit_once, record_outcomes
+from pledgelake.plans.ledger import record_applied, unapplied
+from pledgelake.plans.steps import commit_once, record_outcomes
 from pledgelake.schema import ddl
 from pledgelake.sources import folders
 from pledgelake.sources.delimited import read_delimited
@@ -38,10 +39,13 @@ def import_pledges(spark: SparkSession, files: str, *, out: str | None = None) -
         records = read_delimited(spark, files, PLEDGE_RECORD).selectExpr(
             *PLEDGE_RECORD, f"{_STATUS} AS status", "raw"
         )
-        records = claim_new(draft, IMPORTED_PLEDGES, records) if out else records
+        records = unapplied(draft, IMPORTED_PLEDGES, records)
         readable, unreadable = draft.write_split(IMPORTED_PLEDGES, records, "status = 'ok'")
         record_outcomes(draft, IMPORTED_PLEDGES, readable, unreadable)
         draft.append(IMPORTED_PLEDGES, Files(ddl(PLEDGE_RECORD), readable.paths))
+        if out:
+            taken = (readable + unreadable).read(spark)
+            record_applied(draft, IMPORTED_PLEDGES, "import_pledges", taken)
 
     batch_id = folders.fingerprint(spark, files)
     committed = commit_once(spark, "import_pledges", None, out, load, batch_id)

@@ -20,6 +20,7 @@ from pledgelake.plans.steps import (
     commit_action,
     commit_actions,
     commit_journal,
+    of_actions,
     own_all_tables,
     run_steps,
     step_for,
@@ -210,7 +211,10 @@ def bulk_load(
             run_steps(draft, writes, [step_for(action, limit_lengths) for action in wave])
         own_all_tables(draft)
 
-    committed = commit_journal(spark, "bulk_load", data, out, journal, load, f"{limit_lengths=}")
+    actions = [action for wave in LOAD_WAVES for action in wave]
+    committed = commit_journal(
+        spark, "bulk_load", data, out, journal, load, of_actions(actions), f"{limit_lengths=}"
+    )
     return union_all(
         committed.outcomes(action).selectExpr(
             f"'{action}' AS action",
@@ -218,8 +222,7 @@ def bulk_load(
             f"count_if({IS_KEPT}) AS accepted",
             f"count_if(NOT {IS_KEPT}) AS rejected",
         )
-        for wave in LOAD_WAVES
-        for action in wave
+        for action in actions
     )
 
 
@@ -260,9 +263,9 @@ def load_with_generated_ids(
 
         return replace(step, vet=vet)
 
-    job = "load_with_generated_ids"
+    job, handles = "load_with_generated_ids", of_actions(NUMBERED_INSERTS)
     work = partial(run_steps, steps=[numbered(action) for action in NUMBERED_INSERTS])
-    committed = commit_journal(spark, job, data, out, journal, work, f"{limit_lengths=}")
+    committed = commit_journal(spark, job, data, out, journal, work, handles, f"{limit_lengths=}")
     tiers = {"add_employee": "0", "add_project": f"if({IS_KEPT}, size(names), 0)"}
     return union_all(
         committed.outcomes(action).selectExpr(
@@ -318,9 +321,8 @@ def insert_rows(
             run_steps(draft, writes, steps if added else [*steps, strays])
             added |= {name: draft.read(f"outcomes/insert_{name}").where(IS_KEPT) for name in wave}
 
-    committed = commit_journal(
-        spark, "insert_rows", data, out, journal, insert, f"{limit_lengths=}", kind=ROW_INSERTS
-    )
+    options = {"settings": f"{limit_lengths=}", "kind": ROW_INSERTS}
+    committed = commit_journal(spark, "insert_rows", data, out, journal, insert, **options)
     return union_all(
         committed.outcomes(f"insert_{target}").select("seq", "target", "outcome", "reason")
         for target in (*ROW_INSERT_TARGETS, "unknown")

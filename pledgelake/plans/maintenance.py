@@ -153,12 +153,12 @@ def delete_projects_cascade(
     """Delete projects together with their rewards and updates, unless they have pledges."""
 
     def project_ids(writes: DataFrame) -> DataFrame:
-        asked = writes.where(f"action = '{DELETE}' AND target = 'projects' AND pid IS NOT NULL")
-        return asked.selectExpr("pid AS id").distinct()
+        return writes.where("pid IS NOT NULL").selectExpr("pid AS id").distinct()
 
-    step = Step("remove_project", project_ids, vet_project_removals, apply_project_removals)
+    job, handles = "remove_project", f"action = '{DELETE}' AND target = 'projects'"
+    step = Step(job, project_ids, vet_project_removals, apply_project_removals)
     work = partial(run_steps, steps=[step])
-    outcomes = commit_journal(spark, step.name, data, out, journal, work).outcomes(step.name)
+    outcomes = commit_journal(spark, job, data, out, journal, work, handles).outcomes(job)
     return outcomes.selectExpr(
         "id AS pid", "outcome", "rewards_deleted", "updates_deleted", "blocking_pledges"
     )

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgelake.functions.conditions import is_late, sql_date
 from pledgelake.functions.verdicts import IS_KEPT
 from pledgelake.operators.joins import lookup, union_all
-from pledgelake.plans.steps import commit_action, commit_journal, commit_once, run_steps, step_for
+from pledgelake.plans.steps import (
+    commit_action,
+    commit_journal,
+    commit_once,
+    of_actions,
+    run_steps,
+    step_for,
+)
 from pledgelake.policy import DEFAULT_TODAY
 from pledgelake.sources.snapshots import Draft
 from pledgelake.sources.tables import Tables
@@ -104,8 +111,8 @@ def refund_cycle(
         run_steps(draft, writes, [decide])
         _reject_overdue(draft, employee, today)
 
-    settings = f"{today}-{employee}"
-    committed = commit_journal(spark, "refund_cycle", data, out, journal, cycle, settings)
+    handles, settings = of_actions(["request_refund", "decide_refund"]), f"{today}-{employee}"
+    committed = commit_journal(spark, "refund_cycle", data, out, journal, cycle, handles, settings)
     added = {
         "submitted": committed.outcomes("decide_refund").where(IS_KEPT),
         "auto": committed.outcomes(_AUTO_REJECT),
@@ -126,7 +133,7 @@ def refund_cycle(
 
 
 def _reject_overdue(draft: Draft, employee: int | None, today: date) -> None:
-    tables = Tables(draft.read)
+    tables = Tables.drafted(draft)
     due = overdue_requests(tables, today)
     staff = tables.employees if employee is None else tables.employees.where(f"id = {employee:d}")
     signer = staff.selectExpr("min(id)").first()[0]

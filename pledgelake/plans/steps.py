@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from pledgelake.functions.conditions import is_one_of
 from pledgelake.functions.verdicts import IS_KEPT
-from pledgelake.operators.joins import lookup
+from pledgelake.plans.ledger import record_applied, unapplied
 from pledgelake.schema import TABLES
 from pledgelake.session import concurrently, scratch_folder
 from pledgelake.sources import folders
@@ -108,7 +108,7 @@ def commit_once(
     inputs = current.tables if data is None else table_files(spark, data)
     identity = [job, batch_id or ""]
     if out and not (batch_id and in_place):
-        paths = (path for files in inputs.values() for path in files.paths)
+        paths = (path for files in inputs.values() for path in files.paths + files.removed)
         identity += [folders.fingerprint(spark, path) for path in paths]
     run = f"{job}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
     if run in current.applied:
@@ -134,14 +134,22 @@ def commit_journal(
     out: str | None,
     journal: str | None,
     work: Callable[[Draft, DataFrame], None],
+    handles: str = "true",
     settings: str = "",
     kind: JournalKind = SUBMISSIONS,
 ) -> Committed:
-    """`commit_once` for work that applies a journal. It gets only the writes new to the job."""
+    """`commit_once` for work that applies the writes of a journal that meet the SQL `handles`.
+
+    It gets only those that no job has brought to the store before. A store without a name of its
+    own can't be written to again, and so needs no record of them.
+    """
     path, writes = kind.path(data, journal), read_journal(spark, data, journal, kind)
 
     def apply(draft: Draft) -> None:
-        work(draft, claim_new(draft, job, writes) if out else writes)
+        fresh = unapplied(draft, kind.name, writes.where(handles))
+        work(draft, fresh)
+        if out:
+            record_applied(draft, kind.name, job, fresh)
 
     return commit_once(spark, job, data, out, apply, folders.fingerprint(spark, path) + settings)
 
@@ -169,30 +177,17 @@ def commit_actions(
 ) -> Committed:
     """Apply the writes of several actions, each vetted against the stored tables."""
     work = partial(run_steps, steps=[step_for(action, limit_lengths) for action in actions])
-    return commit_journal(spark, job, data, out, journal, work, f"{limit_lengths=}")
+    handles = of_actions(actions)
+    return commit_journal(spark, job, data, out, journal, work, handles, f"{limit_lengths=}")
 
 
-def claim_new(draft: Draft, job: str, writes: DataFrame) -> DataFrame:
-    """The writes that `job` hasn't brought to this store before, which now count as brought.
-
-    A write is known by its `seq` and its content, not by the file that it came in, so a journal
-    may be touched, copied or extended.
-    """
-    ledger, mark = f"seen/{job}", ["_seq", "_content"]
-    marked = writes.withColumns(
-        {"_seq": F.expr("coalesce(seq, 0)"), "_content": F.xxhash64(*writes.columns)}
-    )
-    if ledger in draft.base.tables:
-        # The lower limit reaches the Parquet scan, which then skips the older part of the ledger.
-        recent = F.col("_seq") >= marked.selectExpr("min(_seq)").scalar()
-        marked = lookup(marked, draft.read(ledger).where(recent), mark, "left_anti")
-    draft.append(ledger, marked.select(mark))
-    return marked.select(writes.columns)
+def of_actions(actions: Iterable[str]) -> str:
+    return is_one_of("action", actions)
 
 
 def run_steps(draft: Draft, journal: DataFrame, steps: Sequence[Step]) -> None:
     """Vet the steps side by side against the draft's tables, then apply them in order."""
-    before = Tables(draft.read)
+    before = Tables.drafted(draft)
 
     def vet(step: Step) -> tuple[Files, Files]:
         vetted = step.vet(before, step.select(journal)).drop("too_long")
@@ -201,7 +196,7 @@ def run_steps(draft: Draft, journal: DataFrame, steps: Sequence[Step]) -> None:
     for step, (kept, rejected) in concurrently(draft.spark, vet, steps).items():
         record_outcomes(draft, step.name, kept, rejected)
         if kept.paths:
-            stage_changes(draft, step.apply(Tables(draft.read), kept.read(draft.spark)))
+            stage_changes(draft, step.apply(Tables.drafted(draft), kept.read(draft.spark)))
 
 
 def record_outcomes(draft: Draft, step: str, kept: Files, rejected: Files) -> None:
@@ -213,8 +208,9 @@ def record_outcomes(draft: Draft, step: str, kept: Files, rejected: Files) -> No
 def stage_changes(draft: Draft, changes: Changes) -> None:
     for name, rows in changes.replaced.items():
         draft.replace(name, rows)
-    for name, patch in changes.patched.items():
-        draft.patch(name, patch.keys, patch.edit)
+    patched, removed, spark = changes.patched, changes.removed, draft.spark
+    concurrently(spark, lambda name: draft.patch(name, *patched[name]), patched)
+    concurrently(spark, lambda name: draft.remove(name, removed[name]), removed)
     for name, rows in changes.appended.items():
         draft.append(name, rows)
 

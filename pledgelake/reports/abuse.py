@@ -32,7 +32,7 @@ def self_backing(spark: SparkSession, data: Data) -> DataFrame:
         .groupBy("id")
         .agg(F.expr("count(*) AS inside_pledges"), F.expr("sum(amount) AS inside_total"))
     )
-    return inside.join(with_totals(tables.projects, tables.backs), "id").selectExpr(
+    return inside.join(with_totals(tables.projects, tables.totals), "id").selectExpr(
         "id",
         "inside_pledges",
         "inside_total",

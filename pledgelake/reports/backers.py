@@ -14,7 +14,7 @@ from pledgelake.sources.tables import Data, open_tables
 def backer_portfolio(spark: SparkSession, data: Data) -> DataFrame:
     """Every backer's pledges to known projects. `favourite_type` got most of their money."""
     tables = open_tables(spark, data)
-    projects = with_totals(tables.projects, tables.backs).selectExpr("id", "ptype", "funded")
+    projects = with_totals(tables.projects, tables.totals).selectExpr("id", "ptype", "funded")
     paid_back = tables.refunds.where("accepted").selectExpr("email", "pid AS id")
     per_type = (
         mark_present(lookup(tables.backs, projects, "id"), paid_back, "paid_back")

@@ -19,7 +19,7 @@ from pledgelake.sources.tables import Data, open_tables
 def project_funding(spark: SparkSession, data: Data) -> DataFrame:
     """The total of every project that has a pledge, and whether it meets the goal."""
     tables = open_tables(spark, data)
-    return with_totals(tables.projects, tables.backs).selectExpr(
+    return with_totals(tables.projects, tables.totals).selectExpr(
         "id", "ptype", "deadline", "goal", "total", "funded"
     )
 

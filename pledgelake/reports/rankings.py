@@ -30,7 +30,7 @@ def find_top_success(
     """
     tables = open_tables(spark, data)
     closed = tables.projects.where(F.col("ptype") == ptype).where(f"deadline <= {sql_date(today)}")
-    rated = with_totals(closed, tables.backs).selectExpr(
+    rated = with_totals(closed, tables.totals).selectExpr(
         "*", f"{exact_ratio('total', 'goal')} AS ratio"
     )
     return ranking(rated, [F.desc("ratio"), F.desc("deadline"), F.asc("id")], n).selectExpr(

@@ -18,7 +18,7 @@ from pledgelake.sources.tables import Data, Tables, open_tables
 def pledge_status(spark: SparkSession, data: Data, *, today: date = DEFAULT_TODAY) -> DataFrame:
     """The status of every pledge made by `today`. Later requests and decisions are ignored."""
     tables, day = open_tables(spark, data), sql_date(today)
-    projects = with_totals(tables.projects, tables.backs).selectExpr("id", "deadline", "funded")
+    projects = with_totals(tables.projects, tables.totals).selectExpr("id", "deadline", "funded")
     pledges = _with_decisions(tables, today).where(f"backing <= {day}")
     status = f"""
         CASE WHEN deadline IS NULL THEN 'no_project'

@@ -109,7 +109,7 @@ def _support(tables: Tables, days: Sequence[date], policy: SuperbackerPolicy) ->
         f"filter(array({', '.join(map(sql_date, days))}),"
         f" day -> deadline < day AND datediff(day, deadline) <= {lookback:d})"
     )
-    successes = only_funded(closed, tables.backs).selectExpr(
+    successes = only_funded(closed, tables.totals).selectExpr(
         "id", "ptype", f"explode({recent_on}) AS as_of"
     )
     return (

@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgelake.functions.money import exact_ratio
 from pledgelake.policy import SUPERBACKER_POLICY, SuperbackerPolicy
 from pledgelake.schema import TABLES
+from pledgelake.sources.pledge_totals import PLEDGE_TOTALS
 from pledgelake.sources.tables import Data, Tables, open_tables
 
-_PLEDGE_TOTALS = "(SELECT id, sum(amount) AS total FROM backs GROUP BY id)"
-
 # Spark's default for the longest ranking that it cuts in each map task.
 _SHORT_RANKING = 1000
 
@@ -94,7 +93,7 @@ _TOP_SUCCESS = _ranking(
     "amount",
     "DECIMAL(28,2)",
     f"""SELECT id, name, email, total AS amount, {exact_ratio("total", "goal")} AS ratio, deadline
-        FROM projects JOIN {_PLEDGE_TOTALS} USING (id)
+        FROM projects JOIN {PLEDGE_TOTALS} USING (id)
         WHERE ptype = project_type AND deadline <= today""",
     "ratio DESC, deadline DESC, id",
     "-floor(2000 * log1p(double(ratio.whole) + ratio.high / 1E18))",
@@ -122,7 +121,7 @@ FROM (
     FROM backs
     JOIN (
         SELECT id AS success, ptype
-        FROM projects JOIN {_PLEDGE_TOTALS} USING (id)
+        FROM projects JOIN {PLEDGE_TOTALS} USING (id)
         WHERE total >= goal AND deadline >= {since} AND deadline < today
     ) ON id = success AND hash(id) = hash(success)
     GROUP BY email
@@ -148,6 +147,7 @@ def expose_to_sql(
     """Register the tables as temporary views, and the functions on them, for this session."""
     for name in TABLES:
         tables[name].createOrReplaceTempView(name)
+    tables.totals.createOrReplaceTempView(PLEDGE_TOTALS)
     functions = (_DAYS_TO_GOAL, _PROJECT_DAYS_TO_GOAL, _TOP_SUCCESS, _TOP_POPULAR)
     for definition in (*functions, _superbackers(policy)):
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

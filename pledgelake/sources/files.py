@@ -6,48 +6,70 @@ import itertools
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelake.operators.joins import matching
 from pledgelake.schema import ddl
 from pledgelake.sources import folders, footers
 
 log = logging.getLogger(__name__)
 
+# Where a stored row lies: a hash of its file's name, and its number in that file.
+_PLACE = {"_file": "xxhash64(_metadata.file_name)", "_row": "_metadata.row_index"}
+
 
 @dataclass(frozen=True)
 class Files:
-    """The Parquet files or folders that together hold one table."""
+    """The Parquet files or folders that together hold one table.
+
+    Attributes:
+        removed: folders of markers for the rows in `paths` that no longer count. A marker is a
+            copy of the row, together with its place.
+    """
 
     schema: str
     paths: tuple[str, ...] = ()
+    removed: tuple[str, ...] = ()
 
     @classmethod
     def like(cls, rows: DataFrame, *paths: str) -> Files:
         return cls(ddl(dict(rows.dtypes)), paths)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not self.paths:
-            # Spark knows that a limit of 0 is empty, and drops the joins and unions with it.
-            return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(*self.paths)
-
-    def split_by(self, keys: DataFrame) -> tuple[Files, Files]:
-        """The single files with a row that matches one of `keys`, and the other files."""
-        rows = self.read(keys.sparkSession)
-        if not self.paths:
-            return self, self
-        located = rows.select(*keys.columns, "_metadata.file_path")
-        # One row per file at most, and Spark holds the listing of all files anyway.
-        found = matching(located, keys).select("file_path").distinct().collect()
-        touched = {_as_path(row.file_path) for row in found}
-        others = set(map(_as_path, rows.inputFiles())) - touched
-        return Files(self.schema, tuple(sorted(touched))), Files(self.schema, tuple(sorted(others)))
+        return self.located(spark).drop(*_PLACE) if self.removed else self._scan(spark, self.paths)
+
+    def located(self, spark: SparkSession) -> DataFrame:
+        """The rows with their places. Any of them, once written, serve as their own markers."""
+        places = (f"{value} AS {name}" for name, value in _PLACE.items())
+        rows = self._scan(spark, self.paths).selectExpr("*", *places)
+        markers = Files(ddl(dict.fromkeys(_PLACE, "bigint")), self.removed).read(spark)
+        return rows.join(markers, list(_PLACE), "left_anti")
+
+    def removed_share(self, spark: SparkSession) -> float:
+        """How much of what `paths` holds is marked as removed. Counting reads only footers."""
+        return self._scan(spark, self.removed).count() / self._scan(spark, self.paths).count()
+
+    def since(self, spark: SparkSession, earlier: Files) -> DataFrame:
+        """Rows with a `sign` of 1 or -1 that, added to an `earlier` version, give this one.
+
+        Only folders that one of the two lacks are read. Rows that merely moved cancel out.
+        """
+
+        def only_in(one: Files, other: Files) -> DataFrame:
+            new_rows, revived = {*one.paths} - {*other.paths}, {*other.removed} - {*one.removed}
+            return self._scan(spark, sorted(new_rows | revived))
+
+        gained, lost = only_in(self, earlier), only_in(earlier, self)
+        return gained.selectExpr("*", "1 AS sign").union(lost.selectExpr("*", "-1 AS sign"))
 
     def __add__(self, other: Files) -> Files:
-        return Files(self.schema, self.paths + other.paths)
+        return Files(self.schema, self.paths + other.paths, self.removed + other.removed)
+
+    def _scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            # Spark knows that a limit of 0 is empty, and drops the joins and unions with it.
+            return spark.createDataFrame([], self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet(*paths)
 
 
 def read_checked(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -87,7 +109,3 @@ def _write_once(rows: DataFrame, folder: str, partition_by: str | None = None) -
         if folders.exists(rows.sparkSession, f"{path}/_SUCCESS"):
             log.info("reusing %s from an earlier attempt", path)
             return path
-
-
-def _as_path(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)

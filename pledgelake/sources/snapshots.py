@@ -7,23 +7,39 @@ earlier has changed nothing that a reader can see.
 
     <store>/snapshots/00000002.json
     <store>/data/<draft>/<step>/attempt-0/part-*.parquet
+
+A change writes only its own rows: new ones are appended, deleted ones are marked as removed, and
+an edit does both. A table is rewritten once `FOLD_SHARE` of its rows are marked.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgelake.operators.joins import excluding
+from pledgelake.operators.screens import narrowed
 from pledgelake.session import concurrently
 from pledgelake.sources import folders
 from pledgelake.sources.files import Files, write_files, write_parts, write_split
+from pledgelake.sources.layout import clustered
+from pledgelake.sources.pledge_totals import PLEDGE_TOTALS, TOTALS_SCHEMA, entries, net
 
 log = logging.getLogger(__name__)
 
+Edit = Callable[[DataFrame], DataFrame]
+
+# Every reader has to join a table with its markers, so they may not outgrow this share of it.
+FOLD_SHARE = 0.1
+
+# Totals that have gathered this many parts are summed into one by their next change.
+MAX_TOTAL_PARTS = 16
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -50,7 +66,7 @@ class SnapshotStore:
         return self._load(latest) if latest else Snapshot()
 
     def at(self, version: int) -> Snapshot:
-        return self._load(self._listing(version))
+        return self._load(self._listing(version)) if version else Snapshot()
 
     def read(self, name: str) -> DataFrame:
         """A table of the current snapshot, such as `backs` or `quarantine/add_pledge`."""
@@ -71,7 +87,7 @@ class SnapshotStore:
     def _load(self, path: str) -> Snapshot:
         listing = json.loads(folders.read_text(self.spark, path))
         tables = {
-            name: Files(files["schema"], tuple(files["paths"]))
+            name: Files(files["schema"], tuple(files["paths"]), tuple(files.get("removed", ())))
             for name, files in listing["tables"].items()
         }
         return Snapshot(listing["version"], tables, listing["applied"])
@@ -92,12 +108,28 @@ class Draft:
         self._folder = f"{store.folder}/data/{self.version:08d}-{run}"
         self._files = dict(base.tables)
         self._unwritten: dict[str, DataFrame] = {}
+        self._removals: Counter[str] = Counter()
+        self._totalled = self._files.get("backs")
 
     def read(self, name: str) -> DataFrame:
         """A table with this draft's changes so far."""
         stored = self._files[name].read(self.spark)
         return stored.unionByName(self._unwritten[name]) if name in self._unwritten else stored
 
+    def totals(self) -> DataFrame:
+        """The `pledges` and `total` of each project `id`, with this draft's changes so far."""
+        stored, changes = self._totals_and_changes()
+        unwritten = [entries(self._unwritten["backs"])] if "backs" in self._unwritten else []
+        return net(stored.read(self.spark), changes, *unwritten)
+
+    def changed(self) -> list[str]:
+        """The tables that this draft has changed so far."""
+        return [
+            name
+            for name, files in self._files.items()
+            if name in self._unwritten or files != self.base.tables.get(name)
+        ]
+
     def append(self, name: str, rows: DataFrame | Files) -> None:
         """Add rows to a table. Once the store owns the table, only the new rows are written."""
         if isinstance(rows, Files):
@@ -114,13 +146,18 @@ class Draft:
             self._files[name] = Files(self._files[name].schema)
         self.append(name, rows)
 
-    def patch(self, name: str, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Edit the rows with these keys. Once the store owns the table, other files stay as is."""
-        if name in self._unwritten or not self._store.owns(self._files[name]):
-            self.replace(name, edit(self.read(name)))
-            return
-        touched, self._files[name] = self._files[name].split_by(keys)
-        self.append(name, edit(touched.read(self.spark)))
+    def remove(self, name: str, keys: DataFrame) -> None:
+        """Delete the rows that match one of `keys`."""
+        self._take_out(name, keys, lambda rows: excluding(rows, keys))
+
+    def patch(self, name: str, keys: DataFrame, edit: Edit) -> None:
+        """Apply an `edit` that leaves alone all rows but those that match one of `keys`."""
+        if (old := self._take_out(name, keys, edit)).paths:
+            self.append(name, edit(old.read(self.spark)))
+
+    def compact(self, name: str) -> None:
+        """Have the commit rewrite a table in its clustered order, without its removed rows."""
+        self.replace(name, clustered(name, self.read(name)))
 
     def write(self, step: str, rows: DataFrame) -> Files:
         """Write rows now, for later steps to read."""
@@ -151,10 +188,50 @@ class Draft:
         )
         for name, files in written.items():
             self.append(name, files)
+        if self._files.get("backs") != self._totalled:
+            self._write_totals(f"{stage}/{PLEDGE_TOTALS}")
 
     def commit(self, applied: Mapping[str, int] | None = None) -> Snapshot:
         """Write what is left, then publish all tables together."""
+        marked = [name for name in self._removals if self._files[name].removed]
+        concurrently(self.spark, self._fold_if_due, marked)
         self.write_tables("tables")
         snapshot = Snapshot(self.version, self._files, {**self.base.applied, **(applied or {})})
         self._store.publish(snapshot)
         return snapshot
+
+    def _take_out(self, name: str, keys: DataFrame, edit: Edit) -> Files:
+        """Mark and return the store's own rows with these keys; `edit` those yet to be written."""
+        self.copy_in(name)
+        if name in self._unwritten:
+            self._unwritten[name] = edit(self._unwritten[name])
+        files = self._files[name]
+        if files.paths:
+            self._removals[name] += 1
+            step = f"removed/{name}/{self._removals[name]}"
+            markers = self.write(step, narrowed(files.located(self.spark), keys))
+            if not markers.read(self.spark).isEmpty():
+                self._files[name] += Files(files.schema, removed=markers.paths)
+                return Files(files.schema, markers.paths)
+        return Files(files.schema)
+
+    def _fold_if_due(self, name: str) -> None:
+        if self._files[name].removed_share(self.spark) > FOLD_SHARE:
+            log.info("folding the removed rows out of %s", name)
+            self.compact(name)
+
+    def _totals_and_changes(self) -> tuple[Files, DataFrame]:
+        """The stored totals and the entries that they lack. A rewritten table is counted anew."""
+        backs = self._files["backs"]
+        stored, counted = Files(TOTALS_SCHEMA), Files(backs.schema)
+        if PLEDGE_TOTALS in self._files and {*backs.paths} & {*self._totalled.paths}:
+            stored, counted = self._files[PLEDGE_TOTALS], self._totalled
+        return stored, entries(backs.since(self.spark, counted), "sign")
+
+    def _write_totals(self, step: str) -> None:
+        stored, changes = self._totals_and_changes()
+        if len(stored.paths) < MAX_TOTAL_PARTS:
+            self._files[PLEDGE_TOTALS] = stored + self.write(step, net(changes))
+        else:
+            self._files[PLEDGE_TOTALS] = self.write(step, clustered(PLEDGE_TOTALS, self.totals()))
+        self._totalled = self._files["backs"]

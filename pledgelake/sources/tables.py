@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgelake.operators.joins import excluding
 from pledgelake.schema import TABLES, ForeignKey
 from pledgelake.sources import folders
 from pledgelake.sources.files import Files
 from pledgelake.sources.footers import Expected, verify
-from pledgelake.sources.snapshots import SnapshotStore
+from pledgelake.sources.pledge_totals import PLEDGE_TOTALS, entries, net
+from pledgelake.sources.snapshots import Draft, SnapshotStore
 
 
-@dataclass(frozen=True)
-class Patch:
+class Patch(NamedTuple):
     """An `edit` of a table's rows that leaves alone all but those matching `keys`."""
 
     keys: DataFrame
@@ -25,11 +27,15 @@ class Patch:
 
 @dataclass(frozen=True)
 class Changes:
-    """Rows to add to some tables, new contents for others, and edits of a few rows."""
+    """Rows to add to some tables, new contents for others, edits, and the keys of rows to go."""
 
     appended: Mapping[str, DataFrame] = field(default_factory=dict)
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
     patched: Mapping[str, Patch] = field(default_factory=dict)
+    removed: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def touch(self, name: str) -> bool:
+        return name in {*self.appended, *self.replaced, *self.patched, *self.removed}
 
 
 class Tables:
@@ -38,8 +44,17 @@ class Tables:
     A table is opened when it is first used, so a job needs only those that it reads.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open = cache(open_table)
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        open_totals: Callable[[], DataFrame] | None = None,
+    ):
+        self._open, self._open_totals = cache(open_table), open_totals
+
+    @classmethod
+    def drafted(cls, draft: Draft) -> Tables:
+        """A draft's tables, each with the changes made before its first use."""
+        return cls(draft.read, draft.totals)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
@@ -56,6 +71,14 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        """The `pledges` and their `total` for each project `id` that has any.
+
+        A store keeps them; elsewhere they are counted from `backs`.
+        """
+        return self._open_totals() if self._open_totals else net(entries(self.backs))
+
     def keys_of(self, name: str) -> DataFrame:
         return self[name].selectExpr(*TABLES[name].key)
 
@@ -69,9 +92,10 @@ class Tables:
         def open_table(name: str) -> DataFrame:
             rows = changes.replaced[name] if name in changes.replaced else self[name]
             rows = changes.patched[name].edit(rows) if name in changes.patched else rows
+            rows = excluding(rows, changes.removed[name]) if name in changes.removed else rows
             return rows.unionByName(changes.appended[name]) if name in changes.appended else rows
 
-        return Tables(open_table)
+        return Tables(open_table, None if changes.touch("backs") else self._open_totals)
 
 
 Data = str | Tables
@@ -102,7 +126,10 @@ def open_tables(spark: SparkSession, data: Data) -> Tables:
             verify(spark, unchecked[name])
         return files[name].read(spark)
 
-    return Tables(open_table)
+    def open_totals() -> DataFrame:
+        return net(files[PLEDGE_TOTALS].read(spark))
+
+    return Tables(open_table, open_totals if PLEDGE_TOTALS in files else None)
 
 
 def expected_tables(spark: SparkSession, folder: str, *, all_tables: bool = True) -> list[Expected]:

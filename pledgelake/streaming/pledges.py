@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pledgelake.functions.money import MONEY_TOTAL, total_or_zero
 from pledgelake.functions.verdicts import IS_KEPT
 from pledgelake.operators.funding import daily_totals, goal_progress
-from pledgelake.operators.lineage import materialize
+from pledgelake.operators.lineage import materialize, materialize_files
 from pledgelake.schema import TABLES
 from pledgelake.session import concurrently
 from pledgelake.sources.journal import deliveries
@@ -107,5 +107,7 @@ def _stored_pledges(spark: SparkSession, data: str, resumable: bool) -> str:
         return files.paths[0]
     if resumable:
         raise ValueError("name a source: on resuming, a store's rewritten files would count twice")
+    if files.removed:
+        return materialize_files(files.read(spark)).paths[0]
     parts = ",".join(path.removeprefix(f"{store.folder}/") for path in files.paths)
     return f"{store.folder}/{{{parts}}}"

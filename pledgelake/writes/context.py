@@ -1,4 +1,7 @@
-"""Joins that attach to each write the facts that the rules read."""
+"""Joins that attach to each write the facts that the rules read.
+
+A stored table is screened by the batch's keys first, so that what is shuffled follows the batch.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pledgelake.operators.funding import with_totals
 from pledgelake.operators.joins import lookup, matching, union_all
+from pledgelake.operators.screens import KeyScreen, screened
 from pledgelake.schema import ForeignKey
 from pledgelake.sources.tables import Tables
 
@@ -24,8 +28,10 @@ def with_parents(tables: Tables, batch: DataFrame, links: Iterable[ForeignKey])
             f"true AS has_{link.parent}",
             *_PARENT_FACTS.get(link.parent, ()),
         )
+        keys = batch.select(*link.columns)
+        parent = screened(parent, keys)
         if link.parent == "backs":
-            parent = matching(parent, batch.selectExpr(*link.columns))
+            parent = matching(parent, keys)
         rows = lookup(rows, parent, link.columns, "left")
     return rows
 
@@ -42,17 +48,26 @@ def without_later_parents(
     return rows
 
 
-def with_project_dates(tables: Tables, rows: DataFrame, project: str = "id") -> DataFrame:
-    """Add the first and last day for pledges of the project in the column `project`."""
+def with_project_dates(
+    tables: Tables, rows: DataFrame, project: str = "id", batch: DataFrame | None = None
+) -> DataFrame:
+    """Add the first and last day for pledges of the project in the column `project`.
+
+    If `rows` are a `batch` with facts joined on, its projects are taken from the batch.
+    """
     dates = tables.projects.selectExpr(
         f"id AS {project}", "created AS project_created", "deadline AS project_deadline"
     )
-    return lookup(rows, dates, project, "left")
+    named = (rows if batch is None else batch).select(project)
+    return lookup(rows, screened(dates, named), project, "left")
 
 
-def funding_facts(tables: Tables) -> DataFrame:
-    """The deadline, goal and pledged total of each project `id`."""
-    return with_totals(tables.projects, tables.backs).selectExpr(
+def funding_facts(tables: Tables, batch: DataFrame | None = None) -> DataFrame:
+    """The deadline, goal and pledged total of each project `id`, or at least of the batch's."""
+    projects, totals = tables.projects, tables.totals
+    if batch is not None:
+        projects, totals = map(KeyScreen(batch.select("id")), (projects, totals))
+    return with_totals(projects, totals).selectExpr(
         "id", "deadline AS project_deadline", "goal AS project_goal", "total AS project_total"
     )
 

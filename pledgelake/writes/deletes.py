@@ -6,20 +6,21 @@ the same batch still protects its parent, and no delete can leave an orphan.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import case_of
-from pledgelake.functions.keys import row_key
+from pledgelake.functions.keys import ADDRESS, address
 from pledgelake.functions.verdicts import FAILED, IS_KEPT, with_verdict
 from pledgelake.operators.joins import lookup, matching, union_all
 from pledgelake.operators.lineage import materialize_measured
+from pledgelake.operators.screens import KeyScreen, narrowed
 from pledgelake.schema import TABLES
+from pledgelake.session import concurrently
 from pledgelake.sources.journal import key_fields
-from pledgelake.sources.tables import Changes, Patch, Tables
+from pledgelake.sources.tables import Changes, Tables
 from pledgelake.writes import rules
 
 # What a project takes with it when its delete cascades.
@@ -29,29 +30,28 @@ _PROJECT_PARTS = ("rewards", "updates")
 def vet_deletes(tables: Tables, batch: DataFrame) -> DataFrame:
     """Vet deletes from any mix of tables. `blockers` counts the rows that stand in the way.
 
-    The batch names each table in `target` and carries its key as the journal does. All tables
-    share one join and one grouping, on the key as text.
+    The batch names each table in `target` and carries its key as the journal does. Each table is
+    screened on its own key columns, and then all share one join and one grouping.
     """
-    keys = {name: row_key(table, key_fields(name)) for name, table in TABLES.items()}
+    keys = {name: address(table, key_fields(name)) for name, table in TABLES.items()}
     addressed, named = materialize_measured(
-        batch.selectExpr("*", f"{case_of('target', keys)} AS row_key"),
-        tables="collect_set(if(row_key IS NULL, NULL, target))",
+        batch.selectExpr("*", f"inline(array({case_of('target', keys)}))"),
+        tables="collect_set(table_name)",
     )
     # If no delete names a table, looking into the smallest one keeps the plan the same.
-    stored = _mentions(tables, named["tables"] or ["project_types"])
-    address = ["target", "row_key"]
-    named_rows = matching(stored, addressed.selectExpr(*address))
-    usage = named_rows.groupBy(*address).agg(
-        F.expr("bool_or(is_target) AS found"), F.expr("count_if(NOT is_target) AS blockers")
+    stored = _mentions(tables, addressed, named["tables"] or ["project_types"])
+    usage = (
+        matching(stored, addressed.select(*ADDRESS))
+        .groupBy(*ADDRESS)
+        .agg(F.expr("bool_or(is_target) AS found"), F.expr("count_if(NOT is_target) AS blockers"))
     )
-    rows = lookup(addressed, usage, address, "left")
+    rows = lookup(addressed, usage, ADDRESS, "left")
     return with_verdict(rows, rules.DELETE_RULES, [*batch.columns, "blockers"]).withColumn(
         "blockers", F.expr(f"if(outcome = '{FAILED}', blockers, 0L)")
     )
 
 
 def apply_deletes(tables: Tables, vetted: DataFrame) -> Changes:
-    """Remove the rows. Only the files that lose one are rewritten."""
     kept = vetted.where(IS_KEPT)
     # A kept delete names a declared table, so there are at most eleven of these.
     targets = sorted(row.target for row in kept.selectExpr("target").distinct().collect())
@@ -59,7 +59,7 @@ def apply_deletes(tables: Tables, vetted: DataFrame) -> Changes:
     def keys_in(name: str) -> DataFrame:
         return kept.where(f"target = '{name}'").select(key_fields(name)).toDF(*TABLES[name].key)
 
-    return Changes(patched={name: _removal(keys_in(name)) for name in targets})
+    return Changes(removed={name: keys_in(name) for name in targets})
 
 
 def vet_project_removals(tables: Tables, ids: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def vet_project_removals(tables: Tables, ids: DataFrame) -> DataFrame:
     places = ("projects", "backs", *_PROJECT_PARTS)
     usage = (
         union_all(tables[name].selectExpr("id", f"'{name}' AS place") for name in places)
-        .transform(matching, ids)
+        .transform(narrowed, ids)
         .groupBy("id")
         .agg(*(F.expr(f"count_if(place = '{name}') AS {name}") for name in places))
     )
@@ -88,27 +88,22 @@ def vet_project_removals(tables: Tables, ids: DataFrame) -> DataFrame:
 
 def apply_project_removals(tables: Tables, vetted: DataFrame) -> Changes:
     ids = vetted.where(IS_KEPT).selectExpr("id")
-    return Changes(patched=dict.fromkeys(("projects", *_PROJECT_PARTS), _removal(ids)))
-
-
-def _removal(keys: DataFrame) -> Patch:
-    def remove(rows: DataFrame) -> DataFrame:
-        return lookup(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
+    return Changes(removed=dict.fromkeys(("projects", *_PROJECT_PARTS), ids))
 
-    return Patch(keys, remove)
 
+def _mentions(tables: Tables, batch: DataFrame, targets: Iterable[str]) -> DataFrame:
+    """The address of each row that the batch may name, once for itself and once for each child."""
 
-def _mentions(tables: Tables, targets: Iterable[str]) -> DataFrame:
-    """The address of every row of the `targets`, and of the parent of each of their children."""
-    by_source = defaultdict(list)
-    for name in sorted(targets):
+    def mentions_of(name: str) -> DataFrame:
         table = TABLES[name]
-        by_source[name].append(f"'{name}', {row_key(table)}, true")
-        for link in table.children:
-            by_source[link.child].append(f"'{name}', {row_key(table, link.columns)}, false")
-    return union_all(
-        tables[source].selectExpr(
-            f"stack({len(listed)}, {', '.join(listed)}) AS (target, row_key, is_target)"
+        screen = KeyScreen(batch.where(f"target = '{name}'").select(key_fields(name)))
+        holders = {name: table.key} | {link.child: link.columns for link in table.children}
+        return union_all(
+            screen(tables[holder], columns).selectExpr(
+                f"{address(table, columns)} AS address", f"{holder == name} AS is_target"
+            )
+            for holder, columns in holders.items()
         )
-        for source, listed in by_source.items()
-    )
+
+    found = concurrently(batch.sparkSession, mentions_of, sorted(targets))
+    return union_all(found.values()).select("address.*", "is_target")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import earns_role
 from pledgelake.functions.verdicts import IS_KEPT, Rule, passes, with_verdict
-from pledgelake.operators.joins import lookup, mark_present, matching, union_all
+from pledgelake.operators.joins import lookup, mark_present, union_all
+from pledgelake.operators.screens import KeyScreen, narrowed, screened
 from pledgelake.policy import ROLE_KINDS
 from pledgelake.schema import TABLES
 from pledgelake.sources.tables import Changes, Tables
@@ -44,14 +45,16 @@ def vet_inserts(
     links = TABLES[table].parents
     rows = without_later_parents(with_parents(tables, batch, links), links, added or {})
     if table == "users":
+        screen = KeyScreen(batch.select("email"))
         for role in ROLE_KINDS:
-            rows = mark_present(rows, tables.keys_of(role), f"has_{role}")
+            rows = mark_present(rows, screen(tables.keys_of(role)), f"has_{role}")
     elif table == "projects":
-        rows = mark_present(rows, values_in(tables, ["rewards"], "id"), "has_rewards")
+        rewarded = screened(values_in(tables, ["rewards"], "id"), batch.select("id"))
+        rows = mark_present(rows, rewarded, "has_rewards")
     elif table == "backs":
-        rows = with_project_dates(tables, rows)
+        rows = with_project_dates(tables, rows, "id", batch)
     elif table == "refunds":
-        rows = with_project_dates(tables, rows, "pid")
+        rows = with_project_dates(tables, rows, "pid", batch)
     vetted = _award_keys(batch, rows, tables.keys_of(table), [*first, *rules.insert_rules(table)])
     if table == "refunds":
         return vetted.withColumn("accepted", F.expr(rules.STORED_VERDICT))
@@ -116,7 +119,7 @@ def _award_keys(
     key, ordered_rules = stored_keys.columns, [*rules.length_rules(batch.columns), *ordered_rules]
     offers = rows.where(passes(ordered_rules, but=rules.KEY_TAKEN)).selectExpr(*key, "seq")
     claims = (
-        union_all([offers, matching(stored_keys, batch.selectExpr(*key))])
+        union_all([offers, narrowed(stored_keys, batch.selectExpr(*key))])
         .groupBy(*key)
         .agg(F.expr("min(seq) AS first_seq"), F.expr("count(seq) < count(*) AS is_stored"))
     )

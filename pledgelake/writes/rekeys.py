@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import any_of
 from pledgelake.functions.verdicts import IS_KEPT, with_verdict
-from pledgelake.operators.joins import lookup, matching, union_all
+from pledgelake.operators.joins import lookup, union_all
 from pledgelake.operators.lineage import materialize
+from pledgelake.operators.screens import narrowed
 from pledgelake.schema import TABLES
 from pledgelake.sources.tables import Changes, Patch, Tables
 from pledgelake.writes import rules
@@ -56,7 +57,7 @@ def vet_rekeys(tables: Tables, batch: DataFrame, table: str, new: str = "new_key
     )
     places = ["olds", "news", *followers, *blockers]
     counts = (F.expr(f"count_if(place = '{place}') AS {place}") for place in places)
-    mentions = named.unionByName(matching(stored, named.selectExpr("value")))
+    mentions = named.unionByName(narrowed(stored, named.selectExpr("value")))
     usage = materialize(mentions.groupBy("value").agg(*counts))
     of_old = usage.selectExpr(
         f"value AS {old}",

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.functions.verdicts import IS_KEPT, with_verdict
-from pledgelake.operators.joins import lookup, matching
+from pledgelake.operators.joins import lookup
+from pledgelake.operators.screens import narrowed
 from pledgelake.schema import TABLES
 from pledgelake.sources.tables import Changes, Patch, Tables
 from pledgelake.writes import rules
@@ -32,8 +33,9 @@ def vet_updates(
     )
     rows = batch
     if table == "backs":
-        rows = lookup(rows, funding_facts(tables) if funding is None else funding, "id", "left")
-    rows = lookup(rows, matching(stored, batch.selectExpr(*key)), key, "left")
+        funding = funding_facts(tables, batch) if funding is None else funding
+        rows = lookup(rows, funding, "id", "left")
+    rows = lookup(rows, narrowed(stored, batch.selectExpr(*key)), key, "left")
     rows = with_parents(tables, rows, rules.links_through(table, changed))
     ordered_rules = [*rules.length_rules(batch.columns), *rules.update_rules(table, changed)]
     return with_verdict(rows, ordered_rules, [*batch.columns, "previous"])

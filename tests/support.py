@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 import itertools
+import json
+import tempfile
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -117,6 +119,32 @@ def plan_of(result) -> str:
     return printed.getvalue()
 
 
+def rows_moved(spark, work) -> Counter:
+    """The rows that the tasks of `work()` have `read`, `shuffled` and `written`, by an event log."""
+    jvm, context, moved = spark._jvm, spark._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "test", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            work()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for line in next(Path(folder).glob("*/events_*")).read_bytes().splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                moved["read"] += task["Input Metrics"]["Records Read"]
+                moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                moved["written"] += task["Output Metrics"]["Records Written"]
+    assert moved["read"]
+    return moved
+
+
 class Stop(Exception):
     """Stands in for a job being killed."""
 

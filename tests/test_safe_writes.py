@@ -19,6 +19,7 @@ from pledgelake.plans.ingest import add_employees, add_project_types
 from pledgelake.plans.maintenance import delete_rows, edit_users
 from pledgelake.plans.refunds import refund_cycle, request_refunds
 from pledgelake.plans.steps import StoreInUseError, commit_once
+from pledgelake.sources import snapshots
 from pledgelake.sources.footers import SchemaError
 from pledgelake.sources.journal import pending, read_journal
 from pledgelake.streaming.pledges import stream_goal_alerts, stream_pledge_intake
@@ -140,14 +141,16 @@ def four_files(spark, make_site, store):
     return store.folder
 
 
-def test_one_request_rewrites_one_file(spark, store, four_files, tmp_path):
+def test_one_request_rewrites_no_file(spark, store, four_files, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "FOLD_SHARE", 0.5)
     before = set(store.read("backs").inputFiles())
     request = journal(dict(action="request_refund", email="fan2", pid=1, request=ASKED))
     path = write_rows(tmp_path / "request.parquet", "submissions", request)
     request_refunds(spark, four_files, out=four_files, journal=path)
-    assert len(before - set(store.read("backs").inputFiles())) == 1
+    assert before < set(store.read("backs").inputFiles())
     requests = sorted(store.read("backs").select("email", "request").collect())
     assert requests == [("fan0", None), ("fan1", None), ("fan2", ASKED), ("fan3", None)]
+    assert stream_goal_alerts(spark, four_files).collect() == [(1, DAY, 8, 8, 4)]
 
 
 def test_goal_alerts_read_the_pledges_of_a_store(spark, four_files, tmp_path):
