@@ -118,13 +118,13 @@ def test_planted_communities_survive_a_blockbuster(spark, make_site):
     assert modularity > 0.5
 
 
-@pytest.mark.parametrize("block_links", [500_000, 300])
-def test_rings_stand_out_even_if_one_pledge_ties_them_to_the_rest(spark, make_site, block_links):
+@pytest.mark.parametrize("resolution", [0.75, 1])
+def test_rings_stand_out_even_if_one_pledge_ties_them_to_the_rest(spark, make_site, resolution):
     rng = random.Random(6)
     crowd = [(who, rng.randrange(60)) for who in range(500) for _ in range(4)]
     rings = [range(1000 + 10 * ring, 1005 + 10 * ring) for ring in range(40)]
     edges = [*crowd, *((who, pid) for ring in rings for who in ring for pid in ring), (1000, 0)]
-    found = backer_communities(spark, make_site(backs=pledges(edges)), block_links=block_links)
+    found = backer_communities(spark, make_site(backs=pledges(edges)), resolution=resolution)
     groups = {}
     for row in found.collect():
         groups.setdefault(row.community, []).append(int(row.member.removeprefix("backer")))
