@@ -98,6 +98,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         superbackers.find_superbackers,
         superbackers.superbacker_history,
         table_functions.register_sql_functions,
+        table_functions.progress_at_updates,
         settlement.pledge_status,
         settlement.project_settlement,
         settlement.refund_backlog,

@@ -40,7 +40,8 @@ def record_applied(draft: Draft, journal: str, job: str, writes: DataFrame) -> N
         .selectExpr("_seq AS seq", "_content AS content")
         .distinct()
         .join(verdicts.select(blank.columns), "seq", "left")
-        .withColumns({"journal": F.lit(journal), "job": F.lit(job), "version": F.lit(draft.version)})
+        .withColumns({"journal": F.lit(journal), "job": F.lit(job)})
+        .withColumn("version", F.lit(draft.version))
     )
     draft.append(LEDGER, clustered(LEDGER, entries))
 

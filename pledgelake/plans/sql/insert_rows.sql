@@ -11,7 +11,8 @@ WITH judged AS (
         CASE WHEN has_null IS NULL THEN 'unknown_target'
              WHEN has_null OR row_key IS NULL THEN 'not_null'
              WHEN target = 'users' AND cc1 = cc2 OR target = 'rewards' AND min_amt <= 0
-               OR target = 'projects' AND (goal <= 0 OR deadline < created) THEN 'check' END AS fault
+               OR target = 'projects' AND (goal <= 0 OR deadline < created) THEN 'check'
+        END AS fault
     FROM row_inserts
 ), stored AS (
     SELECT 'users' AS target, email AS row_key FROM users
@@ -41,7 +42,8 @@ WITH judged AS (
            OR EXISTS (FROM launched n WHERE n.pid = free.pid AND n.seq < free.seq))
 ), holders AS (
     SELECT target, row_key, min(seq) AS holder
-    FROM (FROM new_users UNION ALL FROM new_roles UNION ALL FROM launched UNION ALL FROM new_rewards)
+    FROM (FROM new_users UNION ALL FROM new_roles
+          UNION ALL FROM launched UNION ALL FROM new_rewards)
     GROUP BY ALL
 ), vetted AS (
     SELECT seq, target,

@@ -5,6 +5,7 @@
     SELECT * FROM find_top_popular(NULL, DATE '2025-06-01', 'Comics')
     SELECT * FROM days_to_goal(DATE '2025-06-01')
     SELECT project_days_to_goal(5000000001, DATE '2025-06-01')
+    SELECT id, progress.* FROM projects, LATERAL project_progress(id, deadline) AS progress
 
 Spark inlines their bodies into the calling query, so they are optimised like any other SQL. A
 SQL function can't put an argument into LIMIT; the rankings filter on a row number instead, which
@@ -18,7 +19,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelake.functions.money import exact_ratio
+from pledgelake.functions.money import MONEY_TOTAL, exact_ratio
 from pledgelake.policy import SUPERBACKER_POLICY, SuperbackerPolicy
 from pledgelake.schema import TABLES
 from pledgelake.sources.pledge_totals import PLEDGE_TOTALS
@@ -49,9 +50,27 @@ days_to_goal(today DATE) RETURNS TABLE (id BIGINT, reached DATE, days INT) RETUR
 SELECT id, reached, days FROM ({_goal_days("projects")})
 """
 
-_PROJECT_DAYS_TO_GOAL = """
+# Spark turns a call per row into one join with the distinct arguments, and a constant `today` then
+# reaches the scan. It would take a plain `id = project` out of that join and leave a cross join of
+# all pledges with every `today`; the hashes keep it a join on the project.
+_RUNNING_TOTALS = """(
+    SELECT created, goal, backing, sum(pledged) OVER (PARTITION BY id ORDER BY backing) AS so_far
+    FROM (SELECT id, backing, sum(amount) AS pledged FROM backs GROUP BY id, backing)
+    JOIN projects USING (id)
+    WHERE hash(id) = hash(project) AND id >= project AND id <= project AND backing <= today
+)"""
+
+_PROJECT_PROGRESS = f"""
+project_progress(project BIGINT, today DATE)
+RETURNS TABLE (total {MONEY_TOTAL}, reached DATE, days INT) RETURN
+SELECT max(so_far), min(if(so_far >= goal, backing, NULL)),
+       min(if(so_far >= goal, datediff(backing, created), NULL))
+FROM {_RUNNING_TOTALS}
+"""
+
+_PROJECT_DAYS_TO_GOAL = f"""
 project_days_to_goal(project BIGINT, today DATE) RETURNS INT RETURN
-SELECT min(days) FROM days_to_goal(DATE '9999-12-31') WHERE id = project AND reached <= today
+SELECT min(datediff(backing, created)) FROM {_RUNNING_TOTALS} WHERE so_far >= goal
 """
 
 
@@ -148,8 +167,8 @@ def expose_to_sql(
     for name in TABLES:
         tables[name].createOrReplaceTempView(name)
     tables.totals.createOrReplaceTempView(PLEDGE_TOTALS)
-    functions = (_DAYS_TO_GOAL, _PROJECT_DAYS_TO_GOAL, _TOP_SUCCESS, _TOP_POPULAR)
-    for definition in (*functions, _superbackers(policy)):
+    timings = (_DAYS_TO_GOAL, _PROJECT_PROGRESS, _PROJECT_DAYS_TO_GOAL)
+    for definition in (*timings, _TOP_SUCCESS, _TOP_POPULAR, _superbackers(policy)):
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
@@ -177,3 +196,19 @@ def register_sql_functions(
         """,
         args={"today": today, "ptype": ptype, "n": n},
     )
+
+
+def progress_at_updates(spark: SparkSession, data: Data) -> DataFrame:
+    """For every message in the project log, how its project stood by the end of that day.
+
+    `total` is what had been pledged, null if nothing or if the project is unknown. `reached` and
+    `days` say when the goal was met, if it had been. It shows which messages were appeals and which
+    were thanks. Each row calls the SQL function `project_progress` with a day of its own.
+    """
+    expose_to_sql(spark, open_tables(spark, data))
+    return spark.sql(
+        """
+        SELECT updates.id, posted, progress.*
+        FROM updates, LATERAL project_progress(updates.id, date(posted)) AS progress
+        """
+    )

@@ -90,7 +90,7 @@ def write_split(rows: DataFrame, condition: str, folder: str) -> tuple[Files, Fi
 
 
 def write_parts(rows: DataFrame, part: str, names: Sequence[str], folder: str) -> dict[str, Files]:
-    """Write each row to the one of `names` that the SQL `part` gives. An empty part has no paths."""
+    """Write each row to the one of `names` that the SQL `part` gives. Empty parts have no paths."""
     written = _write_once(rows.selectExpr("*", f"{part} AS part"), folder, "part")
 
     def files_of(name: str) -> Files:

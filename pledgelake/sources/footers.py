@@ -143,7 +143,7 @@ def _problems(spark: SparkSession, expected: Expected) -> list[str]:
 
 
 def _read_footer(file: str) -> pq.FileMetaData:
-    """Hadoop spells a path unescaped after its scheme and host, which a URI parser would misread."""
+    """Hadoop spells a path unescaped after its scheme and host, so it can't be parsed as a URI."""
     host, path = re.fullmatch(r"([^:]+:(?://[^/]*)?)(.*)", file, re.DOTALL).groups()
     file_system, root = pyarrow.fs.FileSystem.from_uri(f"{host}/")
     return pq.read_metadata(root.rstrip("/") + path, filesystem=file_system)

@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pledgelake.operators.joins import lookup, matching
 from pledgelake.schema import ddl
@@ -21,7 +22,7 @@ Merge = Callable[[Draft, DataFrame], None]
 
 
 def read_feed(
-    spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None
+    spark: SparkSession, schema: str | StructType, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file."""
     reader = spark.readStream.schema(schema)

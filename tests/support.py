@@ -120,7 +120,7 @@ def plan_of(result) -> str:
 
 
 def rows_moved(spark, work) -> Counter:
-    """The rows that the tasks of `work()` have `read`, `shuffled` and `written`, by an event log."""
+    """The rows that `work()` has `read`, `shuffled` and `written`, by an event log."""
     jvm, context, moved = spark._jvm, spark._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     with tempfile.TemporaryDirectory() as folder:

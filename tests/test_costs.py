@@ -12,7 +12,15 @@ from pledgelake.jobs import JOBS
 from pledgelake.operators import screens
 from pledgelake.plans.exports import save_tables
 from pledgelake.schema import TABLES
-from tests.support import assert_same, bag, journal, read_rows, rows_moved, stated_result, write_rows
+from tests.support import (
+    assert_same,
+    bag,
+    journal,
+    read_rows,
+    rows_moved,
+    stated_result,
+    write_rows,
+)
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

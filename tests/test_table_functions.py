@@ -59,9 +59,29 @@ def test_days_to_goal_as_a_table_and_per_project(spark, tables):
     assert bag(each) == bag(expected.drop("reached"))
 
 
-def test_today_reaches_the_scan_of_the_pledges(spark, tables):
-    plan = plan_of(spark.sql("SELECT * FROM find_top_popular(3, DATE '2025-05-31', 'Tabletop')"))
-    assert "LessThanOrEqual(backing,2025-05-31)" in plan
+@pytest.mark.parametrize(
+    "call",
+    [
+        "* FROM find_top_popular(3, DATE '2025-05-31', 'Tabletop')",
+        "project_days_to_goal(id, DATE '2025-05-31') FROM projects",
+        "project_days_to_goal(7, DATE '2025-05-31')",
+        "* FROM projects, LATERAL project_progress(id, DATE '2025-05-31')",
+    ],
+)
+def test_today_reaches_the_scan_of_the_pledges(spark, tables, call):
+    assert "LessThanOrEqual(backing,2025-05-31)" in plan_of(spark.sql(f"SELECT {call}"))
+
+
+def test_each_row_can_bring_its_own_day_without_a_cross_join(spark, tables, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    called = spark.sql(
+        "SELECT id, reached, days, project_days_to_goal(id, deadline) AS scalar"
+        " FROM projects, LATERAL project_progress(id, deadline)"
+    )
+    assert "Cartesian" not in plan_of(called) and "NestedLoop" not in plan_of(called)
+    ever = JOBS["days_to_goal"](spark, tables, today=date.max).join(tables.projects, "id")
+    in_time = (f"if(reached <= deadline, {column}, NULL)" for column in ("reached", "days", "days"))
+    assert sorted(called.collect()) == sorted(ever.selectExpr("id", *in_time).collect())
 
 
 @pytest.mark.parametrize("name", ["find_top_success", "find_top_popular"])
