@@ -3,14 +3,16 @@
 The learner is FTRL-proximal (McMahan et al., 2013). Each feature has a learning rate of its own,
 so a rare slur is learnt from a few examples, and the L1 term keeps all but the telling features
 at exactly zero, so that the model is a short list to broadcast.
+
+The examples are learnt in shards, side by side. After each epoch the shards' changes to every
+feature's state are summed, and L1 applies to the sums, so evidence counts wherever it lies.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelake.llm import words
-from pledgelake.llm.corpus import labelled_sample
+from pledgelake.llm.corpus import FREE_SHUFFLES, labelled_sample, session_settings
 from pledgelake.llm.memory import prefer_small_batches, releasing
-from pledgelake.operators.lineage import materialize_measured
+from pledgelake.operators.lineage import materialize
 
 # Word offsets of the features: single words, bigrams, and pairs that skip one or two words.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
@@ -32,8 +34,8 @@ _BIAS = np.zeros(1, np.uint32)
 # Scoring first tests this many leading bits of a feature against a table that fits a CPU cache.
 _FILTER_BITS = 20
 
-# A shard's features are counted in this many ranges, so that only one is copied at a time.
-_RANGES = 16
+# Changes travel as whole multiples of this, so that their sum doesn't depend on their order.
+_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ class Ftrl:
 
     A feature's rate is `alpha / (beta + norm of its gradients so far)`. Features are binary, but
     a pair counts as `pair_value`, so that a word which explains the label alone is preferred to
-    the many pairs around it. Features of fewer than `min_examples` examples get no state.
+    the many pairs around it. A feature gets state only if at least `min_examples` toxic examples
+    have it, and enough of them to carry it past `l1`.
     """
 
     alpha: float = 3.0
@@ -53,6 +56,19 @@ class Ftrl:
     pair_value: float = 0.25
     min_examples: int = 2
 
+    def weights(self, pull: np.ndarray, norm: np.ndarray) -> np.ndarray:
+        shrunk = np.clip(pull, -self.l1, self.l1) - pull
+        return shrunk / ((self.beta + norm) / self.alpha + self.l2)
+
+
+class _State(NamedTuple):
+    """For each feature: its value, how many examples have it, and the learner's z and n."""
+
+    values: np.ndarray
+    examples: np.ndarray
+    pull: np.ndarray
+    squares: np.ndarray
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -82,55 +98,35 @@ def fit_toxicity(
     *,
     learner: Ftrl = Ftrl(),
     max_examples: int = 100_000,
-    examples_per_task: int = 10_000,
-    max_weights: int = 1_000_000,
+    shards: int = 8,
+    max_features: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn `labels.toxic` from a hash sample of at most `max_examples` labelled documents.
 
-    The examples are dealt into shards of about `examples_per_task`. Each shard is learnt by a task
-    of its own, and the weights are averaged. More than `max_weights` of them is an error, which a
-    larger `l1` cures. Without any example the model scores every text 0.5.
+    A task holds one of the `shards` of examples. More than `max_features` features with state are
+    an error, which a larger `l1` cures. Without any example the model scores every text 0.5.
     """
-    prefer_small_batches(docs.sparkSession)
-    examples, found = materialize_measured(
-        labelled_sample(docs, labels, "toxic", max_examples), examples="count(*)"
-    )
-    shards = max(math.ceil(found["examples"] / examples_per_task), 1)
-
-    @releasing
-    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, marks, sets = [], [], []
-        for batch in batches:
-            doc_ids += batch["doc_id"].to_pylist()
-            marks += batch["label"].to_pylist()
-            for texts in words.text_slices([batch["text"]]):
-                sets += feature_sets(texts)
-        order = np.argsort(doc_ids)
-        features, weights = learn([sets[each] for each in order], np.take(marks, order), learner)
-        yield pa.record_batch({"feature": features.astype(np.int64), "weight": weights})
-
-    averaged = (
-        examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(learn_shard, "feature long, weight double")
-        .groupBy("feature")
-        # A decimal sum doesn't depend on the order in which the shards finish.
-        .agg((F.sum(F.col("weight").cast("decimal(18, 9)")).cast("double") / shards).alias("mean"))
-        .limit(max_weights + 1)
-        .toArrow()
-        .sort_by("feature")
-    )
-    if averaged.num_rows > max_weights:
-        raise ValueError(f"the model has more than {max_weights} weights; raise l1")
-    features, weights = (column.to_numpy() for column in averaged.columns)
-    return ToxicityModel(features.astype(np.uint32), weights)
+    spark = docs.sparkSession
+    prefer_small_batches(spark)
+    with session_settings(spark, FREE_SHUFFLES):
+        examples = materialize(labelled_sample(docs, labels, "toxic", max_examples))
+        features = _candidates(examples.where("label = 1"), learner, max_features)
+        encoded = materialize(examples.select("doc_id", "label", _places(spark, features)))
+        counts = encoded.selectExpr("explode(places) AS place", "1 AS examples")
+        (holders,) = _sum_by_place(counts, len(features))
+        values = np.where(features & 1, learner.pair_value, 1.0)
+        state = _State(values, holders, *np.zeros((2, len(features))))
+        dealt = encoded.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+        for epoch in range(learner.epochs):
+            state = _after_epoch(dealt.repartitionById(shards, "shard"), state, learner, epoch)
+    weights = learner.weights(state.pull, np.sqrt(state.squares)) * values
+    return ToxicityModel(features[weights != 0], weights[weights != 0])
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below `threshold`, with all their columns, without a shuffle.
 
-    A model that has learnt nothing rejects nothing.
+    A model that has learnt nothing rejects nothing, and an empty table stays empty.
     """
     if not len(model.features):
         return docs
@@ -143,47 +139,95 @@ def feature_sets(texts: pa.Array) -> list[np.ndarray]:
     return [words.distinct(np.concatenate(parts)) for parts in zip(*kinds, strict=True)]
 
 
-def learn(
-    sets: Sequence[np.ndarray], labels: np.ndarray, learner: Ftrl
-) -> tuple[np.ndarray, np.ndarray]:
-    """Run FTRL-proximal over one shard's examples; return its non-zero features and weights."""
-    features = _recurring(sets, learner.min_examples)
-    examples = [words.locate(each, features)[1].astype(np.int32) for each in sets]
-    values = _values(features, learner.pair_value)
-    pull, norm = np.zeros(len(features)), np.zeros(len(features))
-
-    def weights_of(pull: np.ndarray, norm: np.ndarray) -> np.ndarray:
-        shrunk = np.clip(pull, -learner.l1, learner.l1) - pull
-        return shrunk / ((learner.beta + norm) / learner.alpha + learner.l2)
-
-    for epoch in range(learner.epochs):
-        for example in np.random.default_rng(epoch).permutation(len(examples)):
-            active = examples[example].astype(np.intp)
-            value, old_pull, old_norm = values[active], pull[active], norm[active]
-            weights = weights_of(old_pull, old_norm)
-            gradient = (_sigmoid(weights @ value) - labels[example]) * value
-            norm[active] = new_norm = np.sqrt(old_norm**2 + gradient**2)
-            pull[active] = old_pull + gradient - (new_norm - old_norm) / learner.alpha * weights
-
-    telling = np.abs(pull) > learner.l1
-    return features[telling], weights_of(pull[telling], norm[telling]) * values[telling]
-
-
-def _recurring(sets: Sequence[np.ndarray], times: int) -> np.ndarray:
-    """The features that at least `times` of the sorted sets hold, in ascending order."""
-    limits = np.arange(_RANGES + 1) * (1 << 32) // _RANGES
-    cuts = np.array([np.searchsorted(each, limits) for each in sets])
-    found = []
-    for starts, ends in pairwise(cuts.T):
-        seen = np.concatenate([each[a:b] for each, a, b in zip(sets, starts, ends, strict=True)])
-        seen.sort()
-        later = seen[times - 1 :]
-        found.append(words.distinct(later[later == seen[: len(later)]]))
-    return np.concatenate(found)
-
-
-def _values(features: np.ndarray, pair_value: float) -> np.ndarray:
-    return np.where(features & 1, pair_value, 1.0)
+def _candidates(toxic: DataFrame, learner: Ftrl, most: int) -> np.ndarray:
+    """The bias and the features that get state, in ascending order, counted over all shards."""
+
+    @F.arrow_udf("array<int>")
+    @releasing
+    def features_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in words.text_slices(batches):
+            yield words.list_array(feature_sets(texts), np.int32)
+
+    # While a feature's weight is zero, one example pulls it by less than its value in each epoch.
+    reach = f"count * {learner.epochs} * if(feature & 1 = 1, {learner.pair_value!r}D, 1D)"
+    found = (
+        toxic.select(F.explode(features_of("text")).alias("feature"))
+        .groupBy("feature")
+        .count()
+        .where(f"count >= {learner.min_examples} AND {reach} > {learner.l1!r}D")
+        .select("feature")
+        .limit(most + 1)
+        .toArrow()
+    )
+    if found.num_rows > most:
+        raise ValueError(f"more than {most} features could get a weight; raise l1")
+    return np.union1d(_BIAS, found["feature"].to_numpy().view(np.uint32))
+
+
+def _places(spark: SparkSession, features: np.ndarray) -> Column:
+    """The `places` in `features` of those that a row's text has."""
+    shared = spark.sparkContext.broadcast(features)
+
+    @F.arrow_udf("array<int>")
+    @releasing
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in words.text_slices(batches):
+            found = (words.locate(each, shared.value)[1] for each in feature_sets(texts))
+            yield words.list_array([each.astype(np.int32) for each in found], np.int32)
+
+    return places("text").alias("places")
+
+
+def _after_epoch(examples: DataFrame, state: _State, learner: Ftrl, epoch: int) -> _State:
+    shared = examples.sparkSession.sparkContext.broadcast(state)
+
+    @releasing
+    def learn_shard(shard: pa.Table) -> pa.Table:
+        order = np.random.default_rng(epoch).permutation(shard.num_rows)
+        shard = shard.take(pc.sort_indices(shard["doc_id"]).take(order))
+        ends = np.cumsum(pc.list_value_length(shard["places"]))
+        places = np.split(pc.list_flatten(shard["places"]).to_numpy(), ends[:-1])
+        seen, *changes = _learn(places, shard["label"].to_numpy(), shared.value, learner)
+        pull, squares = np.rint(np.divide(changes, _UNIT)).astype(np.int64)
+        return pa.table({"place": seen, "pull": pull, "squares": squares})
+
+    shards = examples.groupBy("shard")
+    changes = shards.applyInArrow(learn_shard, "place long, pull long, squares long")
+    pull, squares = _sum_by_place(changes, len(state.pull)) * _UNIT
+    shared.destroy()
+    return state._replace(pull=state.pull + pull, squares=state.squares + squares)
+
+
+def _learn(
+    examples: Sequence[np.ndarray], labels: np.ndarray, state: _State, learner: Ftrl
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pass over a shard: the places of the features it has, and its changes to their z and n.
+
+    Were each shard to correct the whole error, their sum would overshoot. So a shard expects the
+    others to do as it does: for each feature, an example `stands_for` its share of all that have
+    it, and only the shard's own part is handed in. With one shard this is the published update.
+    """
+    own = np.bincount(np.concatenate(examples), minlength=len(state.pull))
+    stands_for = state.examples / np.maximum(own, 1)
+    pull, squares = state.pull.copy(), state.squares.copy()
+    for places, label in zip(examples, labels, strict=True):
+        active = places.astype(np.intp)
+        value, times, norm = state.values[active], stands_for[active], np.sqrt(squares[active])
+        weights = learner.weights(pull[active], norm)
+        gradient = (_sigmoid(weights @ value) - label) * value
+        squares[active] = grown = squares[active] + times * gradient**2
+        pull[active] += times * gradient - (np.sqrt(grown) - norm) / learner.alpha * weights
+    seen = np.flatnonzero(own)
+    changes = (pull - state.pull, squares - state.squares)
+    return seen, *(change[seen] / stands_for[seen] for change in changes)
+
+
+def _sum_by_place(rows: DataFrame, places: int) -> np.ndarray:
+    """For each column after the first, `place`: its sum at each of the places."""
+    summed = rows.groupBy("place").sum(*rows.columns[1:]).toArrow()
+    sums = np.zeros((summed.num_columns - 1, places))
+    sums[:, summed["place"].to_numpy()] = [column.to_numpy() for column in summed.columns[1:]]
+    return sums
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

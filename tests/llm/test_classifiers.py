@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -92,30 +94,92 @@ def test_blocked_products_match_a_search_per_document(spark):
         assert scores[doc_id] == pytest.approx(expected, abs=1e-4)
 
 
-def test_the_learner_follows_the_published_update():
-    texts = pa.array([prose(n, 8) + " blorg" * (n % 3 == 0) for n in range(30)])
-    labels = np.array([n % 3 == 0 for n in range(30)], int)
-    sets = toxicity.feature_sets(texts)
-    learner = toxicity.Ftrl(0.5, 1, l1=0.3, l2=0.1, epochs=2, pair_value=1, min_examples=1)
+def plain_features(text: str | None) -> dict[tuple, float]:
+    """The bias, the words, and the pairs up to three words apart, without any hashing."""
+    split = re.findall(r"[^\W_]+", (text or "").lower())
+    pairs = ((one, gap, other) for gap in (1, 2, 3) for one, other in zip(split, split[gap:]))
+    return {(): 1, **{(word,): 1 for word in split}, **dict.fromkeys(pairs, 0.25)}
+
+
+def plain_ftrl(shards: list[list[tuple[str, int]]], learner: toxicity.Ftrl):
+    """The published update, one example and feature at a time; returns the scoring function."""
+    examples = [example for shard in shards for example in shard]
+    overall = Counter(i for text, _ in examples for i in plain_features(text))
+    toxic = Counter(i for text, label in examples for i in plain_features(text) if label)
     z, n = defaultdict(float), defaultdict(float)
 
-    def weight(i):
-        if abs(z[i]) <= learner.l1:
+    def known(text):
+        enough = ((i, x) for i, x in plain_features(text).items() if toxic[i] >= 2)
+        return {i: x for i, x in enough if toxic[i] * x * learner.epochs > learner.l1}
+
+    def weight(z_i, n_i):
+        if abs(z_i) <= learner.l1:
             return 0.0
-        rate = (learner.beta + math.sqrt(n[i])) / learner.alpha + learner.l2
-        return -(z[i] - math.copysign(learner.l1, z[i])) / rate
+        rate = (learner.beta + math.sqrt(n_i)) / learner.alpha + learner.l2
+        return -(z_i - math.copysign(learner.l1, z_i)) / rate
+
+    def score(text, z=z, n=n):
+        return 1 / (1 + math.exp(-sum(weight(z[i], n[i]) * x for i, x in known(text).items())))
 
     for epoch in range(learner.epochs):
-        for example in np.random.default_rng(epoch).permutation(len(sets)):
-            weights = {i: weight(i) for i in sets[example]}
-            gradient = 1 / (1 + math.exp(-sum(weights.values()))) - labels[example]
-            for i, old in weights.items():
-                sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / learner.alpha
-                z[i] += gradient - sigma * old
-                n[i] += gradient**2
+        opening = z.copy(), n.copy()
+        for shard in shards:
+            own = Counter(i for text, _ in shard for i in plain_features(text))
+            own_z, own_n = (each.copy() for each in opening)
+            for place in np.random.default_rng(epoch).permutation(len(shard)):
+                text, label = shard[place]
+                error = score(text, own_z, own_n) - label
+                for i, x in known(text).items():
+                    times = overall[i] / own[i]
+                    more_n = times * (error * x) ** 2
+                    sigma = (math.sqrt(own_n[i] + more_n) - math.sqrt(own_n[i])) / learner.alpha
+                    more_z = times * error * x - sigma * weight(own_z[i], own_n[i])
+                    own_z[i], own_n[i] = own_z[i] + more_z, own_n[i] + more_n
+                    z[i], n[i] = z[i] + more_z / times, n[i] + more_n / times
+    return score
+
+
+def test_the_toxicity_query_matches_a_plain_learner(spark, tmp_path):
+    # "blorg" is an insult made up for this test.
+    texts = {n: prose(n % 70, 8) + ", BLORG!" * (n % 3 == 0) for n in range(240)}
+    folder = write_corpus(tmp_path, texts.items(), [(n, 1, int(n % 3 == 0)) for n in texts])
+    scored = queries.toxicity_scores(spark, folder).selectExpr("*", "hash(doc_id) & 7 AS shard")
+    rows, shards = sorted(scored.collect()), defaultdict(list)
+    for row in rows:
+        if not row.held_out:
+            shards[row.shard].append((texts[row.doc_id], row.doc_id % 3 == 0))
+    score = plain_ftrl(list(shards.values()), toxicity.Ftrl())
+    assert [row.score for row in rows] == pytest.approx(list(map(score, texts.values())))
+
+
+def test_one_shard_follows_the_published_update(spark):
+    examples = [(prose(n, 8) + " blorg" * (n % 3 == 0), int(n % 3 == 0)) for n in range(30)]
+    learner = toxicity.Ftrl(0.5, 1, l1=0.3, l2=0.1, epochs=2)
+    docs = frame(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    labels = frame(spark, [(n, 1, label) for n, (_, label) in enumerate(examples)], LABELS)
+    model = toxicity.fit_toxicity(docs, labels, learner=learner, shards=1)
+    score = plain_ftrl([examples], learner)
+    for text, found in docs.select("text", model.score(spark, F.col("text"))).collect():
+        assert found == pytest.approx(score(text))
+
+
+@pytest.mark.parametrize("shards", [1, 4, 10])
+def test_rare_words_are_learnt_however_their_examples_are_dealt(spark, shards):
+    # Each of 200 made-up slurs is in just 8 of 40,000 texts.
+    draw = random.Random(9)
 
-    learnt = dict(zip(*toxicity.learn(sets, labels, learner), strict=True))
-    assert learnt == pytest.approx({i: weight(i) for i in z if weight(i)})
+    def text(n):
+        filler = " ".join(f"w{draw.randrange(5000)}" for _ in range(12))
+        return f"{filler} slur{n // 8}" if n < 1600 else filler
+
+    model = toxicity.fit_toxicity(
+        frame(spark, [(n, text(n)) for n in range(40_000)]).select("doc_id", "text"),
+        frame(spark, [(n, 1, int(n < 1600)) for n in range(40_000)], LABELS),
+        shards=shards,
+    )
+    kept = toxicity.drop_toxic(frame(spark, [(n, text(n)) for n in range(0, 8000, 8)]), model)
+    missed, clean = kept.selectExpr("count_if(doc_id < 1600)", "count_if(doc_id >= 1600)").first()
+    assert missed <= 10 and clean == 800
 
 
 def test_words_and_gapped_phrases_are_caught_anywhere_by_few_weights(spark):
@@ -128,7 +192,7 @@ def test_words_and_gapped_phrases_are_caught_anywhere_by_few_weights(spark):
     model = toxicity.fit_toxicity(
         frame(spark, [(n, text(n)) for n in range(1800)]),
         frame(spark, [(n, 1, int(n % 6 < 2)) for n in range(1800)], LABELS),
-        examples_per_task=1000,
+        shards=2,
     )
     assert len(model.features) < 300
 

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import inspect
 import os
-from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pledgelake.llm import tokens, toxicity
+from pledgelake.llm import tokens
 from pledgelake.llm.memory import releasing
 
 
@@ -40,14 +39,3 @@ def test_ids_do_not_depend_on_batches_or_read_ahead(monkeypatch, read_ahead):
         [text or "" for texts in batches for text in texts], add_special_tokens=False
     )
     assert found == [[*encoding.ids, 1] for encoding in whole]
-
-
-@pytest.mark.parametrize("times", [1, 2, 3])
-def test_exactly_the_recurring_features_are_learnt(times):
-    # The lowest and highest features of each range that is counted on its own.
-    edges = np.array([(part << 28) + end for part in range(16) for end in (0, (1 << 28) - 1)])
-    draw = np.random.default_rng(0)
-    sets = [np.unique(draw.choice(edges, 6)).astype(np.uint32) for _ in range(12)]
-    counts = Counter(np.concatenate(sets).tolist())
-    features, _ = toxicity.learn(sets, np.ones(12), toxicity.Ftrl(l1=0, min_examples=times))
-    assert features.tolist() == sorted(each for each in counts if counts[each] >= times)
