@@ -140,7 +140,11 @@ def bucket_documents(docs: DataFrame, out: str | None = None) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data: str, *, shards: int = 16) -> DataFrame:
-    """Deal all documents into shards of nearly equal bytes, with equal texts side by side."""
+    """Deal all documents into shards of nearly equal bytes, with equal texts in the same one.
+
+    Only copies that together outweigh a whole shard are split, over neighbouring shards. A null
+    text is the empty one, a repeated row gets a slot each time, and no documents give no rows.
+    """
     content = "binary(coalesce(text, ''))"
     records = materialize(
         read_table(spark, data, "documents").selectExpr(

@@ -1,32 +1,53 @@
 """Shards of nearly equal size that are contiguous ranges of a key, found by sampled splitters.
 
-Records are drawn with a chance that follows their size, and quantiles of the sample cut the keys
-into many small ranges. The ranges are then weighed exactly, and any that is overfull is sampled
-and cut again. A shard is a run of these ranges, so its size doesn't depend on a lucky sample.
+Keys are drawn with a chance that follows their size, and quantiles of the sample cut them into
+ranges, which are then weighed exactly. A range in which a shard should end is overfull if ending
+the shard at one of its edges would miss by too much; it is sampled and cut again. So the size of a
+shard doesn't depend on a lucky sample.
 """
 
 from __future__ import annotations
 
 import itertools
-from bisect import bisect_right
-from collections.abc import Iterator, Sequence
-from functools import partial
+import json
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType
 
-from pledgelake.llm.corpus import uniform, unused_name
-from pledgelake.operators.lineage import materialize_measured
+from pledgelake.llm.corpus import uniform
+from pledgelake.operators.lineage import materialize, materialize_measured
+from pledgelake.operators.ordered import number_rows
 
-# A record's position is its key and a tie-break between these two, which lie outside any record's.
-_BEFORE, _AFTER = -1, (1 << 63) - 1
+# All that is collected or broadcast is a few rows per shard, so this bounds it.
+MAX_SHARDS = 100_000
 
-_SAMPLES_PER_RANGE = 16
+# For each shard that ends in an overfull range: the parts to cut it into, and the samples per part.
+_PARTS, _SAMPLES = 8, 8
 
+# A key, and a tie-break that is 0 unless the key is too large for one shard.
 Position = tuple[int | str | None, int]
 
 
+class _Range(NamedTuple):
+    """The positions from `first` to `last`, with the size and rows of them and of all before."""
+
+    number: int
+    first: Position
+    last: Position
+    size: int
+    rows: int
+    size_before: int
+    rows_before: int
+
+    def shard_starts(self, shards: int, total: int) -> range:
+        """The shards after the first whose even share of the `total` begins in this range."""
+        low, high = (-(-(self.size_before + part) * shards // total) for part in (0, self.size))
+        return range(max(low, 1), high)
+
+
 def assign_shards(
     rows: DataFrame,
     shards: int,
@@ -39,38 +60,41 @@ def assign_shards(
     """Add, or replace, `shard` from 0 and `slot`, which counts a shard's rows in key order from 0.
 
     `key` is an integer or a string, and null sorts first. A null or smaller `size` counts as 1.
-    A shard differs from the mean by at most `tolerance` times the mean or the largest record,
-    whichever is more. Rows with equal keys stay together if they weigh no more than that, and else
-    are split by a hash of `identity`. Rows that agree in both are never parted. With few rows,
-    some shards stay empty.
+    Rows with equal keys share a shard, unless together they outweigh the mean shard; only then are
+    they split, by a hash of `identity`. Rows that agree in both are never parted.
 
-    Only samples and sums of ranges are collected: some `20 * shards / tolerance` small rows,
-    whatever the size of the table. Slots are numbered per range, not per shard.
+    A shard differs from the mean by at most `tolerance` times the mean, or by the largest group
+    that stays together, whichever is more. With few keys some shards stay empty, and an empty table
+    gives no rows. Only splitters and the sums between them are collected.
     """
-    if shards < 1 or tolerance <= 0:
-        raise ValueError(f"shards and tolerance must be positive, got {shards} and {tolerance}")
-    tie = F.shiftrightunsigned(F.xxhash64(identity), 2)
-    position = F.struct(key.alias("key"), tie.alias("tie"))
-    size = F.greatest(size.cast("long"), F.lit(1))
-    weights, found = materialize_measured(
-        rows.select(position.alias("position"), size.alias("size")),
-        total="coalesce(sum(size), 1)",
-        largest="max(size)",
+    if not 1 <= shards <= MAX_SHARDS or tolerance < 0:
+        raise ValueError(f"need 1 to {MAX_SHARDS} shards and a tolerance of at least 0")
+    records = rows.select(
+        F.struct("*").alias("record"),
+        F.struct(key.alias("key")).alias("keyed"),
+        F.shiftrightunsigned(F.xxhash64(identity), 2).alias("lot"),
+        F.greatest(size.cast("long"), F.lit(1)).alias("size"),
     )
-    splitters, ranges = _find_ranges(weights, tolerance * found["total"] / shards, found["largest"])
+    sized, found = materialize_measured(records.drop("record"), total="coalesce(sum(size), 1)")
+    total, weight = found["total"], F.sum("size").alias("size")
+    # Fewer than `shards` keys can each outweigh the mean shard.
+    oversize = materialize(sized.groupBy("keyed").agg(weight).where(f"size > {total // shards}"))
 
-    name, run = unused_name(rows, "range"), unused_name(rows, "run")
-    runs = rows.sparkSession.createDataFrame(
-        list(_deal(ranges, shards, found["total"])),
-        f"{name} int, {run} struct<shard: int, slot: long>",
-    )
-    place = F.row_number().over(Window.partitionBy(name).orderBy(position)) - 1
-    return (
-        rows.withColumn(name, _range_of(rows.sparkSession, position, splitters))
-        .join(F.broadcast(runs), name, "left")
-        .withColumns({"shard": F.col(run)["shard"], "slot": F.col(run)["slot"] + place})
-        .drop(name, run)
-    )
+    def positioned(some: DataFrame) -> DataFrame:
+        flags = F.broadcast(oversize.selectExpr("keyed", "true AS oversize"))
+        position = F.expr("struct(keyed.key AS key, if(oversize, lot, 0L) AS tie)")
+        return some.join(flags, "keyed", "left").withColumn("position", position)
+
+    units = positioned(sized).groupBy("position").agg(weight, F.expr("count(*) AS rows"))
+    starts = _shard_starts(_refine(materialize(units), shards, total, tolerance), shards, total)
+
+    order = ["position", "lot"]
+    numbered = number_rows(positioned(records).select("record", *order), order, "number")
+    sharded = numbered.withColumn("shard", _passed(numbered, [start for start, _ in starts]))
+    rows_before = F.get(_listed([0, *(before for _, before in starts)], LongType()), "shard")
+    placed = F.col("record").withField("shard", F.col("shard"))
+    placed = placed.withField("slot", F.col("number") - 1 - rows_before)
+    return sharded.select(placed.alias("record")).select("record.*")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
@@ -78,81 +102,82 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     assigned.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
 
 
-def _find_ranges(
-    weights: DataFrame, limit: float, largest: int
-) -> tuple[list[Position], list[Row]]:
-    """Sorted splitters, and the measured ranges between them, none of which needs cutting."""
-    spark = weights.sparkSession
-    splitters: list[Position] = []
+def _refine(units: DataFrame, shards: int, total: int, tolerance: float) -> list[_Range]:
+    """The ranges in which shards should start, once each is small or a single position."""
+    splitters: set[Position] = set()
     for attempt in itertools.count():
-        ranged = weights.withColumn("range", _range_of(spark, F.col("position"), splitters))
-        measured = ranged.groupBy("range").agg(
-            F.sum("size").alias("size"),
-            F.count("*").alias("rows"),
-            F.min("position").alias("first"),
-            F.max("position").alias("last"),
-        )
-        ranges = sorted(measured.collect(), key=lambda each: each.range)
-        overfull = {
-            each.range: each
-            for each in ranges
-            if each.size > limit
-            and each.first != each.last
-            and (each.first.key != each.last.key or each.size > largest)
+        ranged = units.withColumn("range", _passed(units, sorted(splitters, key=_order)))
+        crossed = [each for each in _weigh(ranged) if each.shard_starts(shards, total)]
+        steps = {
+            each.number: each.size / len(each.shard_starts(shards, total)) / _PARTS / _SAMPLES
+            for each in crossed
+            if each.size * shards > tolerance * total and each.first != each.last
         }
-        if not overfull:
-            return splitters, ranges
-
-        step = limit / _SAMPLES_PER_RANGE
-        drawn = uniform("position", F.lit(attempt)) * step < F.col("size")
-        sample = (
-            ranged.where(drawn & F.expr(f"range IN ({', '.join(map(str, overfull))})"))
-            .groupBy("range", "position")
-            .agg(F.greatest(F.sum("size"), F.count("*") * step).alias("stands_for"))
-            .collect()
-        )
-        by_range: dict[int, list[Row]] = {number: [] for number in overfull}
-        for record in sorted(sample, key=lambda record: _order(record.position)):
-            by_range[record.range].append(record)
-        more = (_cuts(overfull[number], drawn, limit / 2) for number, drawn in by_range.items())
-        splitters = sorted(set(splitters).union(*more), key=_order)
-
-
-def _cuts(overfull: Row, sample: Sequence[Row], goal: float) -> Iterator[Position]:
-    """Splitters at quantiles of the sample, `goal` apart, and one that surely parts the range."""
-    one_key = overfull.first.key == overfull.last.key
-    yield tuple(overfull.last) if one_key else (overfull.first.key, _AFTER)
-    held = 0.0
-    for record in sample:
-        if held and held + record.stands_for > goal:
-            yield record.position.key, record.position.tie if one_key else _BEFORE
-            held = 0.0
-        held += record.stands_for
-
-
-def _deal(ranges: Sequence[Row], shards: int, total: int) -> Iterator[tuple[int, tuple[int, int]]]:
-    """Give each range the shard that its middle falls in, and its first slot there."""
-    before, slots = 0, [0] * shards
-    for each in ranges:
-        shard = (2 * before + each.size) * shards // (2 * total)
-        yield each.range, (shard, slots[shard])
-        before += each.size
-        slots[shard] += each.rows
+        if not steps:
+            return crossed
+        # A cut before a range's last position parts it even if the sample is empty.
+        edges = ((each.first, each.last, _after(each.last)) for each in crossed)
+        splitters = _sampled_splitters(ranged, steps, attempt).union(*edges)
+
+
+def _weigh(ranged: DataFrame) -> Iterable[_Range]:
+    sums = F.min("position"), F.max("position"), F.sum("size"), F.sum("rows")
+    size_before = rows_before = 0
+    for number, first, last, size, rows in sorted(ranged.groupBy("range").agg(*sums).collect()):
+        yield _Range(number, tuple(first), tuple(last), size, rows, size_before, rows_before)
+        size_before, rows_before = size_before + size, rows_before + rows
+
+
+def _sampled_splitters(ranged: DataFrame, steps: dict[int, float], seed: int) -> set[Position]:
+    """Quantiles of a sample of each range in `steps`, which draws about one position per step.
+
+    A quantile may be a heavy position, so the range is cut on both of its sides.
+    """
+    rates = ranged.sparkSession.createDataFrame(list(steps.items()), "range int, step double")
+    part = f"(step * {_SAMPLES})"
+    quantiles = (
+        ranged.join(F.broadcast(rates), "range")
+        .where(uniform("position", F.lit(seed)) * F.col("step") < F.col("size"))
+        .withColumn("weight", F.greatest("size", "step"))
+        .selectExpr("*", "sum(weight) OVER (PARTITION BY range ORDER BY position) AS so_far")
+        .where(f"floor(so_far / {part}) > floor((so_far - weight) / {part})")
+        .select("position.*")
+    )
+    return {side for each in quantiles.collect() for side in (tuple(each), _after(each))}
+
+
+def _shard_starts(crossed: Sequence[_Range], shards: int, total: int) -> list[tuple[Position, int]]:
+    """Where each shard after the first starts, and the rows before it: its range's nearer edge."""
+    return [
+        (each.first, each.rows_before)
+        if 2 * shard * total <= (2 * each.size_before + each.size) * shards
+        else (_after(each.last), each.rows_before + each.rows)
+        for each in crossed
+        for shard in each.shard_starts(shards, total)
+    ]
+
+
+def _after(position: Position) -> Position:
+    return position[0], position[1] + 1
 
 
 def _order(position: Position) -> tuple:
     return position[0] is not None, *position
 
 
-def _range_of(spark: SparkSession, position: Column, splitters: Sequence[Position]) -> Column:
-    """How many splitters lie at or before a position."""
-    if not splitters:
-        return F.lit(0)
-    shared = spark.sparkContext.broadcast(list(map(_order, splitters)))
+def _passed(rows: DataFrame, splitters: Sequence[Position]) -> Column:
+    """How many of the sorted splitters lie at or before a row's `position`, by binary search."""
+    named = [{"key": key, "tie": tie} for key, tie in splitters]
+    cuts = _listed(named, rows.schema["position"].dataType)
+    steps = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length() or 1))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.get(cuts, passed + step - 1) <= F.col("position")
+        return F.when(reached, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
-    @F.arrow_udf("int")
-    def search(keys: pa.Array, ties: pa.Array) -> pa.Array:
-        positions = map(_order, zip(keys.to_pylist(), ties.to_pylist(), strict=True))
-        return pa.array(map(partial(bisect_right, shared.value), positions), pa.int32())
 
-    return search(position["key"], position["tie"])
+def _listed(values: list, kind: DataType) -> Column:
+    """An array literal that reaches Spark in one piece, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(kind))

@@ -22,7 +22,8 @@ _SYLLABLES = "ba ko mi ru te sha lo ven dé ßu na pi".split()
 
 # Names that the operators use for their own working columns and results.
 _CLASHING = """row_key ROW_KEY_ row size group copies label score digest block shard slot range run
-    position length start ids content payload page _spread count key vector x task rank tiles""".split()
+    position length start ids content payload page _spread count key
+    vector x task rank tiles record keyed lot number kept""".split()
 
 
 def prose(seed: object, words: int = 60) -> str:

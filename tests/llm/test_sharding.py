@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pledgelake.llm import queries
 from pledgelake.llm.sharding import assign_shards, write_shards
-from tests.llm.made_up import ODD_DOCUMENTS, frame, write_corpus
+from tests.llm.made_up import ODD_DOCUMENTS, frame, prose, write_corpus
+from tests.support import bag, plan_of
 
 
 def by_shard(rows) -> dict[int, list]:
@@ -47,6 +48,31 @@ def test_shards_are_key_ranges_and_a_hot_key_is_subdivided(spark, tmp_path):
     assert all(abs(sum(len(row.text) for row in own) / mean - 1) <= 0.02 for own in shards.values())
 
 
+def test_groups_that_fit_a_shard_are_never_split(spark, tmp_path):
+    documents = [(n, prose(n % 200)) for n in range(10_000)]
+    result = queries.document_shards(spark, write_corpus(tmp_path, documents))
+    assert "Python" not in plan_of(result)
+    rows = result.collect()
+    assert len({(row.text_crc32, row.shard) for row in rows}) == 200
+    sizes = [sum(row.size for row in own) for own in by_shard(rows).values()]
+    assert all(abs(16 * size / sum(sizes) - 1) < 0.1 for size in sizes)
+
+
+def test_without_tolerance_the_splitters_are_the_exact_weighted_quantiles(spark):
+    draw = random.Random(3)
+    rows = [(draw.randint(-400, 400), "x" * int(draw.paretovariate(2) * 9)) for _ in range(3000)]
+    weights = Counter()
+    for key, text in rows:
+        weights[key] += len(text)
+    before, expected = 0, {}
+    for key in sorted(weights):
+        expected[key] = (2 * before + weights[key]) * 23 // (2 * weights.total())
+        before += weights[key]
+    key, size = F.col("doc_id"), F.length("text")
+    assigned = assign_shards(frame(spark, rows), 23, key=key, identity=size, size=size, tolerance=0)
+    assert set(bag(assigned.select("doc_id", "shard"))) == set(expected.items())
+
+
 def test_odd_rows_each_get_a_slot(spark, tmp_path):
     rows = queries.document_shards(spark, write_corpus(tmp_path, ODD_DOCUMENTS)).collect()
     assert set(by_shard(rows)) <= set(range(16))
