@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelake.operators.joins import lookup
+from pledgelake.operators.lineage import materialize
+from pledgelake.operators.screens import KeyScreen
 
 # For steps whose result is written: frees their shuffle files at once, instead of whenever the
 # JVM next collects its garbage.
@@ -53,11 +55,27 @@ def row_key(*content: Column | str) -> Column:
     return F.struct(F.expr("bigint(doc_id) AS doc_id"), F.xxhash64(*content).alias("content"))
 
 
-def keep_listed(docs: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
-    """One row of `docs` for each value of `key` that the single column of `listed` holds."""
+def computed_once(value: Column) -> Column:
+    """A costly value for `withColumn`, which Spark would else work out anew for each later test."""
+    return F.explode(F.array(value))
+
+
+def keep_marked(docs: DataFrame, key: Column, marks: DataFrame) -> DataFrame:
+    """One row of `docs` for each `key` that is kept. `marks` has each row's key and that flag.
+
+    Most rows are kept and have their key to themselves. They pass by without being shuffled.
+    """
     name = unused_name(docs, "row_key")
-    kept = docs.withColumn(name, key).join(listed.toDF(name), name, "left_semi")
-    return kept.dropDuplicates([name]).drop(name)
+    doubtful = materialize(
+        marks.toDF(name, "kept")
+        .groupBy(name)
+        .agg(F.expr("bool_or(kept) AS kept"), F.expr("count(*) AS rows"))
+        .where("NOT kept OR rows > 1")
+    )
+    keyed = docs.withColumn(name, computed_once(key))
+    in_doubt = KeyScreen(doubtful.select(name)).may_hold(F.col(name))
+    settled = keyed.where(in_doubt).join(doubtful.where("NOT kept").select(name), name, "left_anti")
+    return keyed.where(~in_doubt).drop(name).union(settled.dropDuplicates([name]).drop(name))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:

@@ -1,31 +1,41 @@
 """Exact deduplication of a growing folder of documents, as a stateful stream.
 
-The state lies in RocksDB and never expires. For each digest it holds how often it was seen, the
-largest `doc_id` that had it, and a locator, which is that row's file and place in the file. Texts
-stay in their files: when a digest is hit again, they are fetched and compared byte for byte.
+The state lies in RocksDB and never expires. For each digest it holds how often it was seen, and the
+`doc_id` and locator of its original, the first row that had it. A locator is a file and a place in
+that file. Texts stay in their files: when a new row hits a digest, the original is fetched by its
+locator and the two are compared byte for byte. The verdict is stored, so that happens only once.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from pledgelake.llm.corpus import FREE_SHUFFLES, keep_listed, session_settings
-from pledgelake.operators.joins import lookup, union_all
+from pledgelake.llm.corpus import FREE_SHUFFLES, computed_once, keep_marked, session_settings
+from pledgelake.operators.joins import lookup
 from pledgelake.operators.lineage import materialize
+from pledgelake.operators.screens import KeyScreen
+from pledgelake.schema import ddl
 from pledgelake.session import shared_folder
-from pledgelake.sources import folders
+from pledgelake.sources import folders, footers
 from pledgelake.sources.files import Files
-from pledgelake.streaming.feeds import read_feed, verify_arrivals
+from pledgelake.sources.snapshots import Draft, SnapshotStore
+from pledgelake.streaming.feeds import read_feed
+
+_DOCUMENTS = {"doc_id": "bigint", "text": "string"}
+_ROW = "struct<doc_id: bigint, locator: struct<file: string, place: bigint>>"
+_ENTRIES = f"digest string, copies bigint, original {_ROW}, first_run int, last_run int"
+
+# `other_text` is the text of a row whose digest collides with that of a different original.
+_VERDICTS = Files(f"row {_ROW}, digest string, other_text string")
 
-_DOCUMENTS = "doc_id bigint, text string"
-_ENTRIES = (
-    "digest string, copies bigint,"
-    " keeper struct<doc_id: bigint, locator: struct<file: string, place: bigint>>"
-)
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,65 +68,114 @@ class DedupStream:
     digest: Callable[[Column], Column] = sha256
 
     def catch_up(self, files_per_batch: int | None = None) -> None:
-        """Take in the files that are new. After a failure, a second call counts no row twice.
+        """Take in the new files and check their hits. After a failure, no row counts twice.
 
-        Each task sums up its own rows first, so a text with many copies is no burden to one store.
-        Files that lack `text` are a SchemaError, as all their rows would pass for empty copies.
+        Of the older files, only those that hold the original of a new hit are read. Each task sums
+        up its own rows first, so a text with many copies is no burden to one store.
+
+        A file that lacks `doc_id` or `text` is a SchemaError, as its rows would pass for copies.
+        None of them is counted, and the next call goes on once the file is mended or taken away.
         """
-        verify_arrivals(self.spark, self.source, {"text": "string"})
-        arrivals = self._located(read_feed(self.spark, _DOCUMENTS, self.source, files_per_batch))
-        seen = arrivals.select(self.digest(F.col("text")).alias("digest"), "row")
-        entries = seen.groupBy("digest").agg(F.count("*"), F.max("row"))
-        writer = entries.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
-        with session_settings(self.spark, _STATE_SETTINGS):
-            writer.start(checkpointLocation=self.state).awaitTermination()
+        store = self._store()
+        draft = Draft(store, store.current(), secrets.token_hex(8))
+        self._take_in(draft.version, files_per_batch)
+        touched = self._state(f"last_run = {draft.version}")
+        if not touched.isEmpty():
+            with session_settings(self.spark, FREE_SHUFFLES):
+                draft.append("verdicts", self._verdicts(touched))
+                draft.commit()
 
     def entries(self) -> DataFrame:
-        """A copy of the state: `digest`, `copies` and the `keeper`'s `doc_id` and `locator`."""
-        if not folders.last_match(self.spark, f"{self.state}/commits/[0-9]*"):
-            return Files(_ENTRIES).read(self.spark)
-        with session_settings(self.spark, _STATE_SETTINGS):
-            state = self.spark.read.format("statestore").load(self.state)
-            return materialize(
-                state.selectExpr("key.digest", "value.count AS copies", "value.max AS keeper")
-            )
+        """A copy of the state: `digest`, `copies` and the `original`'s `doc_id` and `locator`."""
+        return self._state("digest IS NOT NULL").select("digest", "copies", "original")
 
     def decisions(self) -> DataFrame:
-        """For each row: `doc_id`, `keep_id`, `group_size`, `kept` and `digest`.
+        """For each row caught up with: `doc_id`, `keep_id`, `group_size`, `kept` and `digest`.
 
         Texts are equal only if identical, with null as the empty text. Of equal texts the row with
         the largest `doc_id` is kept, and a null id is the smallest. Repeated rows each count, and
-        just one of them is kept. Files that arrived after the last `catch_up` are an error.
+        just one of them is kept. No documents give no rows, and no text is read.
         """
-        entries = self.entries()
-        alone = entries.where("copies = 1").selectExpr("*", "keeper AS row")
-        rows = self._located(self.spark.read.schema(_DOCUMENTS).parquet(self.source))
-        if rows.count() != (entries.agg(F.sum("copies")).first()[0] or 0):
-            raise RuntimeError(f"{self.source} has changed since the last catch_up")
-
-        with session_settings(self.spark, FREE_SHUFFLES):
-            hits = materialize(
-                rows.join(alone.select("row"), "row", "left_anti").withColumn(
-                    "digest", self.digest(F.col("text"))
-                )
-            )
-            keepers = hits.join(entries.where("copies > 1").selectExpr("keeper AS row"), "row")
-            compared = lookup(hits, keepers.selectExpr("digest", "text AS kept_text"), "digest")
-            # Only a text that collides with a different one has to be grouped by its bytes.
-            content = "struct(digest, nullif(text, kept_text) AS other_text) AS content"
-            checked = materialize(compared.selectExpr("row", content))
-        groups = checked.groupBy("content").agg(
-            F.count("*").alias("copies"), F.max("row").alias("keeper")
+        verdicts = self._store().current().tables.get("verdicts", _VERDICTS).read(self.spark)
+        rows = verdicts.selectExpr("row", "struct(digest, other_text) AS content")
+        groups = (
+            rows.groupBy("content")
+            .agg(F.count("*").alias("copies"), F.max("row").alias("keeper"))
+            .where("copies > 1")
         )
-        copied = lookup(checked, groups, "content").withColumn("digest", F.col("content.digest"))
-        return union_all([alone, copied.drop("content")]).selectExpr(
+        return lookup(rows, groups, "content", "left").selectExpr(
             "row.doc_id",
-            "keeper.doc_id AS keep_id",
-            "copies AS group_size",
-            "row = keeper AS kept",
-            "digest",
+            "coalesce(keeper, row).doc_id AS keep_id",
+            "coalesce(copies, 1L) AS group_size",
+            "keeper IS NULL OR row = keeper AS kept",
+            "content.digest",
+        )
+
+    def _store(self) -> SnapshotStore:
+        return SnapshotStore(self.spark, f"{self.state}/verdicts")
+
+    def _take_in(self, run: int, files_per_batch: int | None) -> None:
+        """Run the stream. Each file also gets an entry, without a digest, as it is committed."""
+        expected = footers.expect(self.spark, self.source, _DOCUMENTS)
+        if folders.is_file(self.spark, self.source):
+            if faults := footers.confirmed_faults(self.spark, expected, expected.paths):
+                raise footers.SchemaError(*faults)
+        entries = (
+            self._located(_strict_feed(self.spark, self.source, files_per_batch))
+            .select("row", F.lit(run).alias("run"), self.digest(F.col("text")).alias("own"))
+            .selectExpr("*", "stack(2, own, NULL, NULL, row.locator.file) AS (digest, file)")
+            .where("digest IS NOT NULL OR row.locator.place = 0")
+            .groupBy("digest", "file")
+            .agg(F.count("*"), F.min(F.struct("run", "row")), F.max("run"))
+        )
+        writer = entries.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
+        try:
+            with session_settings(self.spark, _STATE_SETTINGS):
+                writer.start(checkpointLocation=self.state).awaitTermination()
+        except StreamingQueryException:
+            footers.verify(self.spark, expected)
+            raise
+
+    def _state(self, condition: str) -> DataFrame:
+        if not folders.last_match(self.spark, f"{self.state}/commits/[0-9]*"):
+            return Files(_ENTRIES).read(self.spark)
+        with session_settings(self.spark, _STATE_SETTINGS):
+            entries = self.spark.read.load(self.state, "statestore").selectExpr(
+                "key.digest",
+                "value.count AS copies",
+                "value.min.row AS original",
+                "value.min.run AS first_run",
+                "value.max AS last_run",
+            )
+            return materialize(entries.where(condition))
+
+    def _verdicts(self, touched: DataFrame) -> DataFrame:
+        """One row per new document. Only the texts of hits and their originals are shuffled."""
+        digests = touched.where("digest IS NOT NULL").withColumnRenamed("original", "row")
+        firsts = digests.where("first_run = last_run").selectExpr("row", "digest", "string(NULL)")
+        hit = digests.where("copies > 1").select("row", "digest")
+
+        located = KeyScreen(hit.select("row.locator")).may_hold(F.col("row.locator"))
+        originals = self._rows_of(hit.select("row.locator.file")).where(located).join(hit, "row")
+        hits = (
+            self._rows_of(touched.where("digest IS NULL").select("original.locator.file"))
+            .withColumn("digest", computed_once(self.digest(F.col("text"))))
+            .where(KeyScreen(hit.select("digest")).may_hold(F.col("digest")))
+        )
+        return (
+            lookup(hits, originals.selectExpr("digest", "struct(row, text) AS original"), "digest")
+            .where("row <> original.row")
+            .selectExpr("row", "digest", "nullif(text, original.text) AS other_text")
+            .union(firsts)
         )
 
+    def _rows_of(self, files: DataFrame) -> DataFrame:
+        """The rows of the named files. To plan a scan, Spark needs their names in one place."""
+        paths = sorted(folders.literal(unquote(row.file)) for row in files.distinct().collect())
+        if not paths:
+            return Files(f"row {_ROW}, text string").read(self.spark)
+        return self._located(Files(ddl(_DOCUMENTS), tuple(paths)).read(self.spark))
+
     @staticmethod
     def _located(documents: DataFrame) -> DataFrame:
         # Streams and batch scans spell a path without a host differently.
@@ -134,10 +193,27 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    digest = sha256(F.coalesce("text", F.lit(""))).alias("digest")
     with folders.temporary_subfolder(spark, shared_folder(spark)) as scratch:
         docs.select(doc_id, "text").write.parquet(f"{scratch}/texts")
         stream = DedupStream(spark, f"{scratch}/texts", f"{scratch}/state")
         stream.catch_up()
-        kept = stream.decisions().where("kept").select(F.struct("doc_id", "digest"))
-    digest = sha256(F.coalesce("text", F.lit(""))).alias("digest")
-    return keep_listed(docs, F.struct(doc_id, digest), kept)
+        marks = stream.decisions().select(F.struct("doc_id", "digest"), "kept")
+        return keep_marked(docs, F.struct(doc_id, digest), marks)
+
+
+def _strict_feed(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+    """A stream of documents that fails on a file without one of the columns.
+
+    Parquet fills a missing column with its declared default, here a number drawn for this run.
+    """
+    absent = secrets.randbits(63)
+    schema = StructType(
+        [
+            StructField("doc_id", LongType(), metadata={"EXISTS_DEFAULT": f"{absent}L"}),
+            StructField("text", StringType(), metadata={"EXISTS_DEFAULT": f"'{absent}'"}),
+        ]
+    )
+    lacking = f"doc_id <=> {absent}L OR text <=> '{absent}'"
+    feed = read_feed(spark, schema, source, files_per_batch)
+    return feed.where(f"if({lacking}, raise_error('a file lacks doc_id or text'), true)")

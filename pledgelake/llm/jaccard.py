@@ -7,22 +7,33 @@ a prefix shingle are filtered by size and position, and only then expanded and v
 Since the result is connected components, a pair that is already connected needs no check. The join
 first tries each group against one leader per shingle, which connects a family of near copies in
 linear work, and then checks every candidate pair that still lies in two components. No link is
-lost. Only many texts that fall just short of the threshold among each other cost quadratic work.
+lost. A candidate meets its texts only if small bitmaps of the two sets leave room for a link.
+
+Texts that consist wholly of passages which many others have too still give candidates by the square
+of their number. Those are made in tiles, and cost a comparison of bitmaps each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgelake.llm.corpus import FREE_SHUFFLES, keep_listed, row_key, session_settings
+from pledgelake.llm import words
+from pledgelake.llm.corpus import (
+    FREE_SHUFFLES,
+    computed_once,
+    keep_marked,
+    row_key,
+    session_settings,
+)
 from pledgelake.llm.memory import releasing
-from pledgelake.llm.shingles import exact_shingles, shingle_prefixes
+from pledgelake.llm.shingles import shingle_prefixes, shingle_sets
+from pledgelake.operators.audiences import meetings
 from pledgelake.operators.components import connected_components
 from pledgelake.operators.joins import lookup, union_all
 from pledgelake.operators.lineage import materialize, materialize_measured
@@ -38,11 +49,12 @@ def similar_groups(
 
     A text's set is its distinct runs of `width` words, or all its words as one if they are fewer.
     Words lie between ASCII white space, and A-Z count as lower case. Two texts link if their sets'
-    intersection is at least `threshold` of their union, in exact arithmetic on the words
-    themselves. A null text, or one without words, links with nothing.
+    intersection is at least `threshold` of their union, counted exactly on 64-bit hashes of the
+    shingles. A null text, or one without words, links with nothing. Two texts must fit in a task.
 
     `component_id` is the smallest `doc_id` that links lead to, and `first` marks that row and its
-    repeats. A null id comes after all others. Rows that share an id are separate documents.
+    repeats. A null id comes after all others. Rows that share an id are separate documents, and an
+    empty table gives no rows.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError(f"need width >= 1 and 0 < threshold <= 1, got {width} and {threshold}")
@@ -58,14 +70,13 @@ def similar_groups(
             )
             .withColumn("group", F.xxhash64("signature"))
         )
-        texts = rows.where("text IS NOT NULL").select("row", "text")
+        texts = rows.where("set_digest IS NOT NULL")
 
-        tried = materialize(_verified(_pairs_with_leaders(sets, ratio), texts, width, ratio))
+        led = _plausible(_pairs_with_leaders(sets, ratio), texts, ratio)
+        tried = materialize(_verified(led, texts, width, ratio))
         sets = _merged(sets.withColumn("component", F.col("node")), tried)
-        rest, found = materialize_measured(
-            _pairs_across_components(sets, ratio).join(tried, ["a", "b"], "left_anti"),
-            pairs="count(*)",
-        )
+        untried = _pairs_across_components(sets, ratio).join(tried, ["a", "b"], "left_anti")
+        rest, found = materialize_measured(_plausible(untried, texts, ratio), pairs="count(*)")
         if found["pairs"]:
             links = _verified(rest, texts, width, ratio)
             sets = _merged(sets, materialize(links.selectExpr("one AS a", "other AS b", "linked")))
@@ -85,7 +96,7 @@ def similar_groups(
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The row with the smallest `doc_id` of each of the `similar_groups`, with all its columns."""
     groups = similar_groups(docs, width=width, threshold=threshold)
-    return keep_listed(docs, row_key("text"), groups.where("first").select("row_key"))
+    return keep_marked(docs, row_key("text"), groups.select("row_key", "first"))
 
 
 def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -158,9 +169,10 @@ def _pairs_across_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(_WITHIN_REACH)
         .selectExpr("shingle", "part", "size", "reach", "part.component = largest AS inside")
     )
-    partners = hopeful.selectExpr("shingle", "struct(part, size, reach, inside) AS partner")
+    partners = hopeful.selectExpr("shingle", "struct(part, size, reach, inside) AS b")
     pairs = (
-        lookup(hopeful.where("NOT inside"), partners, "shingle")
+        meetings(hopeful.where("NOT inside"), partners, "shingle")
+        .withColumnRenamed("b", "partner")
         .where(f"(partner.inside OR part.component < partner.part.component) AND {_WITHIN_REACH}")
         .selectExpr("part AS one", "partner.part AS other")
         .distinct()
@@ -175,25 +187,41 @@ def _pairs_across_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of rows `a` and `b` whose bitmaps differ in no more bits than linked sets can."""
+    sketched = pairs
+    for side in "ab":
+        own = sets.selectExpr(f"row AS {side}", f"n_shingles AS n_{side}", f"bitmap AS bits_{side}")
+        sketched = lookup(sketched, own, side)
+    # The words of both bitmaps that fold onto one word of the smaller lie `width` apart.
+    folded = "aggregate(sequence(at, size(bits) - 1, width), 0L, (word, next) -> word ^ bits[next])"
+    differing = f"aggregate(sequence(0, width - 1), 0L, (sum, at) -> sum + bit_count({folded}))"
+    above, below = threshold.numerator, threshold.denominator
+    return (
+        sketched.selectExpr("*", "least(size(bits_a), size(bits_b)) AS width")
+        .withColumn("bits", computed_once(F.concat("bits_a", "bits_b")))
+        .where(f"{differing} * {below + above} <= (n_a + n_b) * {below - above}")
+        .select(pairs.columns)
+    )
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Add `linked`: whether the texts of rows `a` and `b` reach the threshold."""
 
+    def linked(one: np.ndarray, other: np.ndarray) -> bool:
+        shared = len(words.locate(one, other)[1])
+        return shared >= threshold * (len(one) + len(other) - shared)
+
     @F.arrow_udf("boolean")
     @releasing
     def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        shingles = lru_cache(maxsize=4)(exact_shingles)
-
-        def linked(one: pa.Scalar, other: pa.Scalar) -> bool:
-            left, right = shingles(one.as_py(), width), shingles(other.as_py(), width)
-            shared = len(left & right)
-            return shared >= threshold * (len(left) + len(right) - shared)
-
-        for ones, others in batches:
+        for sides in batches:
+            ones, others = (shingle_sets(pa.chunked_array([side]), width) for side in sides)
             yield pa.array(map(linked, ones, others), pa.bool_())
 
     with_texts = pairs
     for side in "ab":
-        own = texts.selectExpr(f"row AS {side}", f"binary(text) AS text_{side}")
+        own = texts.selectExpr(f"row AS {side}", f"text AS text_{side}")
         with_texts = lookup(with_texts, own, side)
     return with_texts.select(*pairs.columns, similar("text_a", "text_b").alias("linked"))
 

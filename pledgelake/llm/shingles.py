@@ -41,6 +41,7 @@ _PREFIXES = pa.schema(
         "skipped": pa.int64(),
         "prefix": pa.list_(pa.int64()),
         "set_digest": pa.binary(),
+        "bitmap": pa.list_(pa.int64()),
         "text": pa.string(),
     }
 )
@@ -53,7 +54,8 @@ def shingle_prefixes(
 
     Two sets whose similarity reaches `threshold` share one of the first `n - ceil(threshold * n)
     + 1` shingles of each. The first `skipped` of these occur in no other document, and `prefix`
-    has the hashes of the rest. Only if there are any does the row have a `set_digest` and a `text`.
+    has the hashes of the rest. Only if there are any does the row have a `set_digest`, a `bitmap`
+    and a `text`.
     """
     prefer_small_batches(docs.sparkSession)
     total = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0]
@@ -73,7 +75,7 @@ def shingle_prefixes(
         buckets, keys, counts = _items(replies.sort_by("bucket"), "bucket")
         shared = buckets.astype(np.uint64) << _KEY_BITS | keys
         sets = shingle_sets(block["text"], width)
-        skipped, prefixes, digests = [], [], []
+        skipped, prefixes, digests, bitmaps = [], [], [], []
         for shingles in sets:
             found, places = words.locate(shingles >> shift, shared)
             length = len(places) - math.ceil(threshold * len(shingles)) + 1
@@ -81,6 +83,7 @@ def shingle_prefixes(
             skipped.append(len(shingles) - len(places))
             prefixes.append(prefix)
             digests.append(xxhash.xxh3_128_digest(shingles) if len(prefix) else None)
+            bitmaps.append(parity_bitmap(shingles) if len(prefix) else prefix)
         columns = {
             "row": (block["block"].to_numpy() << 32) + np.arange(len(block)),
             "row_key": block["row_key"],
@@ -88,6 +91,7 @@ def shingle_prefixes(
             "skipped": skipped,
             "prefix": words.list_array(prefixes, np.int64),
             "set_digest": digests,
+            "bitmap": words.list_array(bitmaps, np.int64),
             "text": pc.if_else(pa.array(map(bool, digests)), block["text"], None),
         }
         return pa.table(columns, _PREFIXES)
@@ -100,7 +104,10 @@ def shingle_prefixes(
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
-    """The sorted 64-bit hashes of each text's distinct shingles, as `exact_shingles` gives them."""
+    """The sorted 64-bit hashes of each text's distinct shingles.
+
+    A shingle is a run of `width` words, or all words if they are fewer, with A-Z in lower case.
+    """
     sets = []
     for part in words.text_slices(texts.chunks):
         split = words.words_of(pc.ascii_split_whitespace(pc.ascii_lower(part)))
@@ -113,10 +120,15 @@ def shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
     return sets
 
 
-def exact_shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    """The runs of `width` words, or all words as one if they are fewer, with A-Z in lower case."""
-    split = text.lower().split()
-    return set(zip(*(split[start:] for start in range(min(width, len(split)))), strict=False))
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A power of two of 64-bit words, two bits or more per shingle, in which each flips one bit.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits (Sandes, Teodoro and
+    Melo, 2020). XOR of a bitmap's two halves gives the one of half its size.
+    """
+    bits = max(1 << (2 * len(shingles)).bit_length(), 64)
+    flips = np.bincount((shingles >> np.uint64(24)).astype(np.int64) % bits, minlength=bits)
+    return np.packbits(flips % 2).view(np.uint64)
 
 
 @releasing

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from pledgelake.llm import queries
 from pledgelake.llm.exact_dedup import DedupStream, drop_copies
-from pledgelake.sources.files import SchemaError
+from pledgelake.sources.footers import SchemaError
+from pledgelake.sources.snapshots import Draft
 from tests.llm.made_up import ODD_DOCUMENTS, frame, stated_result, table
-from tests.support import assert_same, bag
+from tests.support import Stop, assert_same, bag, stop_at
 
 
 def verdicts(stream) -> list[tuple]:
@@ -33,8 +34,7 @@ def test_the_state_outlives_batches_and_restarts(spark, tmp_path):
     pq.write_table(table([(4, "b"), (5, None)]), source / "tuesday.parquet")
     stream.catch_up(files_per_batch=1)
     pq.write_table(table([(2, ""), (9, "a"), (9, "a")]), source / "friday.parquet")
-    with pytest.raises(RuntimeError, match="since the last catch_up"):
-        stream.decisions()
+    assert [doc_id for doc_id, *_ in verdicts(stream)] == [1, 3, 4, 5, 7]
 
     stream.catch_up()
     stream.catch_up()
@@ -42,8 +42,8 @@ def test_the_state_outlives_batches_and_restarts(spark, tmp_path):
         *[(1, 9, 3, False), (2, 5, 2, False), (3, 3, 1, True), (4, 7, 2, False)],
         *[(5, 5, 2, True), (7, 7, 2, True), (9, 9, 3, False), (9, 9, 3, True)],
     ]
-    keeper = stream.entries().where("copies = 3").first().keeper
-    assert keeper.locator.file.endswith("/friday.parquet") and keeper.locator.place == 2
+    doc_id, (file, place) = stream.entries().where("copies = 3").first().original
+    assert (doc_id, place) == (1, 0) and file.endswith("/monday.parquet")
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
@@ -55,6 +55,37 @@ def test_files_without_texts_are_refused_before_any_state_is_kept(spark, tmp_pat
     assert not state.exists()
 
 
+@pytest.mark.parametrize("column", ["text", "doc_id"])
+def test_a_later_file_without_a_column_is_named_and_can_be_mended(spark, tmp_path, column):
+    source, later = tmp_path / "documents", table([(3, "c"), (4, "d"), (5, "a")])
+    source.mkdir()
+    pq.write_table(table([(1, "a"), (None, None)]), source / "1.parquet")
+    pq.write_table(later.rename_columns({column: "other"}), source / "2.parquet")
+    stream = DedupStream(spark, str(source), str(tmp_path / "state"))
+    with pytest.raises(SchemaError, match=f"2.parquet: column documents.{column} is missing"):
+        stream.catch_up()
+    assert stream.entries().isEmpty() and stream.decisions().isEmpty()
+    pq.write_table(later, source / "2.parquet")
+    stream.catch_up()
+    assert {row.doc_id for row in stream.decisions().where("kept").collect()} == {None, 3, 4, 5}
+
+
+def test_only_new_files_and_those_with_their_originals_are_read(spark, tmp_path):
+    source = tmp_path / "50% new"
+    source.mkdir()
+    for name, rows in {"a": [(1, "a"), (2, "a")], "b": [(3, "b"), (4, "b")]}.items():
+        pq.write_table(table(rows), source / f"{name}.parquet")
+    stream = DedupStream(spark, str(source), str(tmp_path / "state"))
+    with stop_at(Draft, "commit"), pytest.raises(Stop):
+        stream.catch_up()
+    stream.catch_up()
+    # Deliberately spoilt, so that any read of it fails.
+    (source / "a.parquet").write_text("no longer Parquet")
+    pq.write_table(table([(5, "b"), (6, "c")]), source / "c.parquet")
+    stream.catch_up()
+    assert [row[:3] for row in verdicts(stream) if row[3]] == [(2, 2, 2), (5, 5, 3), (6, 6, 1)]
+
+
 def test_texts_whose_digests_collide_are_told_apart(spark, tmp_path):
     source = tmp_path / "documents.parquet"
     pq.write_table(table([(1, "ab"), (2, "cd"), (3, "ab"), (4, "ef"), (5, "cd")]), source)

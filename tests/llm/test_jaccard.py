@@ -83,6 +83,18 @@ def test_large_families_of_copies_take_few_checks_and_one_row_stays(spark):
     assert bag(kept.select("doc_id", "text", "source")) == Counter({rows[0], *ODD_DOCUMENTS})
 
 
+def test_texts_of_common_paragraphs_seldom_meet_and_lose_no_link(spark):
+    draw, paragraphs = random.Random(8), [prose(f"paragraph {n}", 21) for n in range(40)]
+    rows = [(n, " ".join(draw.sample(paragraphs, 12))) for n in range(500)]
+    # A few more words take some of these copies over to bitmaps of twice the size.
+    rows += [(500 + n, f"{edited(text, n, 3)} {prose(n, n)}") for n, text in rows[:40]]
+    with mock.patch.object(jaccard, "_verified", wraps=jaccard._verified) as verified:
+        found = components(jaccard.similar_groups(frame(spark, rows)))
+    assert found == brute_force(rows, 5, "0.8")
+    assert 505 < len({component for _, _, component in found}) < 525
+    assert sum(call.args[0].count() for call in verified.call_args_list) < 540 * 539 / 2 / 1000
+
+
 def test_no_documents_give_no_groups(spark):
     assert jaccard.similar_groups(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
