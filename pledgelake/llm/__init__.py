@@ -1,7 +1,8 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-They take DataFrames with `doc_id` and `text` and ignore other columns unless they say otherwise.
-`queries` applies each one to a folder of tables. Nothing else in the library depends on them.
+They take DataFrames with `doc_id` and `text`, or with embeddings, and ignore other columns unless
+they say otherwise. `queries` applies each one to a folder of tables. Nothing else in the library
+depends on them.
 """
 
 import sys

@@ -22,6 +22,7 @@ def decompose(
     A document, which is its text's ids and then `end_id`, gives as many pieces of `max_length` as
     it can fill, and then one for each bit of the rest, longest first. A null or empty text gives
     the one piece of `end_id`. Every row is a document, also if its `doc_id` is null or repeated.
+    An empty table gives no pieces.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, got {max_length}")

@@ -46,7 +46,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Sizes count the words between ASCII white space. A text without words, or null, gets no copy.
     A null source is a source of its own. Rows with a null or repeated `doc_id` are each rounded
-    like any other. The plan depends on the rows and the seed, but not on their partitioning.
+    like any other. The plan depends on the rows and the seed, but not on their partitioning. An
+    empty table gives an empty plan.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     sized = materialize(
@@ -86,9 +87,9 @@ def pivotal_round(rows: DataFrame, seed: int = 0) -> DataFrame:
     `row_key` seeds a row's draws and `group_rows` is the number of rows in its group. A node of
     the tree settles all of its rows but one, whose fraction goes up to the next level, and the
     root's is settled by lot. However large a group is, no task sorts more than a few thousand of
-    its rows together.
+    its rows together. A column `copies` that the rows already have is replaced.
     """
-    open_rows = rows.selectExpr(
+    open_rows = rows.drop("copies").selectExpr(
         "struct(*) AS row", "floor(expected) AS copies", "expected % 1 * size AS mass"
     )
     settled = []

@@ -44,7 +44,7 @@ class QualityModel:
 
         Every labelled vector is compared, and all that tie for the last place vote. A null text
         is an empty one. A text that resembles none gets the share of good labels overall, and 0.5
-        if there are no labels.
+        if there are no labels. A text may be of any length that fits in a task.
         """
         shared = spark.sparkContext.broadcast((self.projection, self.vectors, self.labels))
 

@@ -20,6 +20,7 @@ from pledgelake.llm.mixing import Mix, plan_mix
 from pledgelake.llm.neighbours import nearest_neighbours
 from pledgelake.llm.quality import fit_quality
 from pledgelake.llm.sharding import assign_shards
+from pledgelake.llm.simhash import fingerprints, neighbours_within
 from pledgelake.llm.tokens import share_tokenizer
 from pledgelake.llm.toxicity import ToxicityModel, fit_toxicity
 from pledgelake.llm.vectors import is_finite
@@ -112,6 +113,16 @@ def exact_copies(spark: SparkSession, data: str, *, state: str | None = None) ->
     return stream.decisions().withColumnRenamed("digest", "text_sha256")
 
 
+def document_fingerprints(spark: SparkSession, data: str, *, radius: int = 3) -> DataFrame:
+    """Fingerprint every document, and count the other fingerprints within `radius` bits of it."""
+    prints = materialize(fingerprints(read_table(spark, data, "documents")))
+    near = neighbours_within(prints, radius).groupBy("fingerprint")
+    counts = near.agg(F.sum(F.size("neighbours")).alias("near"))
+    return lookup(prints, counts, "fingerprint", "left").selectExpr(
+        "doc_id", "fingerprint", "coalesce(near, 0) AS near_fingerprints"
+    )
+
+
 def source_mix(spark: SparkSession, data: str) -> DataFrame:
     """Say how many words `TRAINING_MIX` takes from each document, repeats included."""
     return plan_mix(read_table(spark, data, "documents"), TRAINING_MIX).selectExpr(

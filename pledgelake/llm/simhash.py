@@ -26,7 +26,8 @@ def fingerprints(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFram
     the words that all texts share, times the number of binary digits in its count. A tied vote
     gives 0, and so a null text, or one without words, has the fingerprint 0. Repeated rows stay.
 
-    Votes are summed in the task that read the text. Only their totals are shuffled.
+    Votes are summed in the task that read the text. Only their totals are shuffled. The words of
+    one text must fit in a task, and an empty table gives no rows.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[^\s\p{Punct}]+"), 0)
     # In the sorted words, a term has a count of n or more if it is still there n - 1 places on.

@@ -121,7 +121,7 @@ def write_token_shards(
     A document is its text's ids and then `end_id`, which also pads the rows, so a null or empty
     text gives one id. A longer one than `row_length` is cut into whole rows and a rest, and loses
     nothing. Every row of `docs` is a document, also if its `doc_id` is null or repeated. A task
-    holds `shard_tokens` ids and one more document at a time.
+    holds `shard_tokens` ids and one more document at a time. An empty table gives an empty index.
 
     The index says that `length` ids from place `start` of a document's `doc_tokens` are number
     `segment` in a `row` of a `shard`.

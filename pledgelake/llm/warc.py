@@ -74,7 +74,8 @@ def write_archive(
     or more, the page with the largest id is stored as a response and the others as revisits of
     it. A null id is the smallest, and the larger url decides between equal ids. Rows that are
     equal in all three columns give the same record, under the same id, once each. A null url is
-    stored as `about:invalid`, and characters that a URI can't hold are percent-encoded.
+    stored as `about:invalid`, and characters that a URI can't hold are percent-encoded. A page must
+    fit in a task, and an empty table gives an empty index.
 
     Only digests are grouped. The pages are shuffled just if the list of repeated digests is too
     large to broadcast, and then a payload that many pages share is split between tasks.

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pledgelake.llm import quality, queries, toxicity
@@ -94,6 +95,44 @@ def test_blocked_products_match_a_search_per_document(spark):
         assert scores[doc_id] == pytest.approx(expected, abs=1e-4)
 
 
+def plain_terms(text: str) -> np.ndarray:
+    """The terms of a text of small letters and punctuation, counted one by one."""
+
+    def pair(*hashes: int) -> int:
+        state = 0
+        for offset, value in enumerate(hashes):
+            state = (state + value + offset) * 0x9E3779B97F4A7C15 % (1 << 64)
+            state ^= state >> 32
+        return state * 0xBF58476D1CE4E5B9 % (1 << 64)
+
+    split, counts, last_seen = text.split(), np.zeros(1024), {}
+    shapes = [xxhash.xxh3_64_intdigest(re.sub(r"\w+", "a", word).encode()) for word in split]
+    form = [*shapes, *map(pair, shapes, shapes[1:]), 32 + len(split).bit_length()]
+    for place, bigram in enumerate(zip(split, split[1:])):
+        form += [(place - last_seen[bigram]).bit_length()] if bigram in last_seen else []
+        last_seen[bigram] = place
+    np.add.at(counts, [xxhash.xxh3_64_intdigest(word.encode()) % 256 for word in split], 1)
+    np.add.at(counts, [256 + term % 768 for term in form], 1)
+    return np.sqrt(counts)
+
+
+def test_the_quality_query_matches_a_plain_vote(spark, tmp_path):
+    texts = [prose(n, 30 + n).replace(" ", " | ", n % 4 * 6) + " a b" * (n % 5) for n in range(75)]
+    good = np.array([n % 4 == 0 or n % 7 == 0 for n in range(75)], int)
+    folder = write_corpus(tmp_path, enumerate(texts), enumerate(good.tolist()))
+    rows = sorted(queries.quality_scores(spark, folder).collect())
+    taught = np.array([not row.held_out for row in rows])
+
+    terms = np.array([plain_terms(text) for text in texts])
+    terms *= np.log((taught.sum() + 2) / ((terms[taught] > 0).sum(axis=0) + 1))
+    latent = terms @ np.linalg.svd(terms[taught], full_matrices=False).Vh.T
+    latent /= np.linalg.norm(latent, axis=1)[:, None]
+    for row, cosines in zip(rows, latent @ latent[taught].T, strict=True):
+        nearest = np.argsort(cosines)[-15:]
+        expected = np.average(good[taught][nearest], weights=cosines[nearest])
+        assert row.score == pytest.approx(expected, abs=1e-4)
+
+
 def plain_features(text: str | None) -> dict[tuple, float]:
     """The bias, the words, and the pairs up to three words apart, without any hashing."""
     split = re.findall(r"[^\W_]+", (text or "").lower())

@@ -9,8 +9,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from pledgelake.llm import queries
 from pledgelake.llm.simhash import fingerprints, neighbours_within
-from tests.llm.made_up import ODD_DOCUMENTS, edited, frame, prose
+from tests.llm.made_up import ODD_DOCUMENTS, edited, frame, prose, write_corpus
 from tests.support import bag, plan_of
 
 
@@ -67,6 +68,16 @@ def test_block_tables_find_each_close_pair_once(spark, radius, blocks):
     assert bag(found.select("fingerprint", F.explode("neighbours"))) == Counter(expected)
 
 
+def test_each_document_counts_the_fingerprints_near_its_own(spark, tmp_path):
+    documents = [(n, edited(prose(n % 4, 300), n, n % 5)) for n in range(60)] + ODD_DOCUMENTS
+    rows = queries.document_fingerprints(spark, write_corpus(tmp_path, documents)).collect()
+    distinct = {row.fingerprint % (1 << 64) for row in rows}
+    assert len(rows) == len(documents) and any(row.near_fingerprints for row in rows)
+    for _, fingerprint, near in rows:
+        distances = ((fingerprint % (1 << 64) ^ other).bit_count() for other in distinct)
+        assert near == sum(1 <= distance <= 3 for distance in distances)
+
+
 def test_no_fingerprints_have_no_neighbours(spark):
     nothing = fingerprints(frame(spark, []))
     assert neighbours_within(nothing).collect() == []
