@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of
 tables. All but the last return the columns that they were given. Null and empty texts, null ids
-and repeated rows have the results that each stage's operator describes.
+and repeated rows have the results that each stage's operator describes. Given no documents, every
+stage returns none.
 """
 
 from __future__ import annotations

@@ -202,3 +202,27 @@ def site(make_site):
 @pytest.mark.parametrize("job", EXPECTED)
 def test_the_result_worked_out_by_hand(spark, site, job):
     assert bag(JOBS[job](spark, site)) == Counter(EXPECTED[job])
+
+
+def test_leaderboards_worked_out_by_hand(spark, make_site):
+    def day(number):
+        return date(2025, 1, number)
+
+    plans = {1: ("Maps", 10, 100), 2: ("Maps", 12, 50), 3: ("Maps", 30, 10), 4: ("Maps", 9, 900)}
+    plans |= {5: ("Kites", 5, 10), 6: ("Kites", 5, 10)}
+    given = [(1, 3, 60), (1, 6, 140), (2, 8, 100), (3, 6, 99), (4, 2, 9), (5, 4, 5)]
+    folder = make_site(
+        projects=[
+            (pid, "maker", ptype, day(1), "P", day(deadline), goal)
+            for pid, (ptype, deadline, goal) in plans.items()
+        ],
+        backs=[(f"fan{on}", "print", pid, day(on), None, amount) for pid, on, amount in given],
+    )
+    # 1 and 2 both doubled their goal, and 2 closed later. 3 is open, and ties with 1 on speed.
+    assert sorted(JOBS["type_leaderboards"](spark, folder, n=2, today=day(20)).collect()) == [
+        ("Kites", "success", 1, 5, 5, None),
+        ("Maps", "popular", 1, 1, 200, 5),
+        ("Maps", "popular", 2, 3, 99, 5),
+        ("Maps", "success", 1, 2, 100, 7),
+        ("Maps", "success", 2, 1, 200, 5),
+    ]
