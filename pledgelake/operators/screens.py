@@ -49,8 +49,8 @@ class KeyScreen:
         fields, (count, *ends) = self._keys.schema.fields, self._extent
         values = [value.try_cast(key.dataType) for value, key in zip(values, fields, strict=True)]
         tests = [
-            value.between(F.lit(low).cast(key.dataType), F.lit(high).cast(key.dataType))
-            for value, key, (low, high) in zip(values, fields, ends, strict=True)
+            value.between(*(F.lit(end).cast("string").cast(key.dataType) for end in both))
+            for value, key, both in zip(values, fields, ends, strict=True)
             if isinstance(key.dataType, AtomicType)
         ]
         if 0 < count < _HOPELESS * MAX_WORDS:
@@ -61,9 +61,10 @@ class KeyScreen:
 
     @cached_property
     def _extent(self) -> Row:
-        """The number of keys and each column's ends, as text, which no time zone can shift."""
+        """The number of keys and each column's ends, as bytes that no time zone or codec alters."""
         ends = (F.array(F.min(name), F.max(name)) for name in self._keys.columns)
-        return self._keys.agg(F.count("*"), *(each.cast("array<string>") for each in ends)).first()
+        as_bytes = (both.cast("array<string>").cast("array<binary>") for both in ends)
+        return self._keys.agg(F.count("*"), *as_bytes).first()
 
     @property
     def _words(self) -> int:

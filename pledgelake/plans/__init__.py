@@ -11,6 +11,7 @@ They share their arguments:
 and their guarantees. All tables change together or not at all. Rejected writes are kept, with
 their reason, in the snapshot's `quarantine/<step>` table. A rerun on the same input continues
 where it stopped, and after a finished run only reports that run's outcomes again. A job passes
-over the writes that it has applied to the store before, whichever file they come in. A missing or
-mistyped column, or an `out` that holds other tables, is an error before anything is written.
+over the writes that any job has brought to the store before, whichever file they come in. A missing
+or mistyped column in any input file, or an `out` that holds other tables, is an error before
+anything is written.
 """

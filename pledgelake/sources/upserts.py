@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgelake.operators.joins import lookup, matching, union_all
+from pledgelake.operators.joins import lookup, union_all
+from pledgelake.operators.screens import narrowed
 from pledgelake.sources.files import Files
 from pledgelake.sources.snapshots import Draft, SnapshotStore
 
@@ -57,7 +58,7 @@ class KeyedTable:
         rows = files.read(spark)
         columns = [column for column in rows.columns if column != "_version"]
         if keys is not None:
-            rows = matching(rows, keys)
+            rows = narrowed(rows, keys)
         if len(files.paths) > 1:
             latest = rows.groupBy(*self.key).agg(F.expr("max(_version) AS _version"))
             rows = lookup(rows, latest, latest.columns, "left_semi")

@@ -87,7 +87,9 @@ def test_key_checks_shuffle_by_the_batch(spark, sample, pledges, tmp_path, set_c
     assert expected.num_rows == len(named) and moved["shuffled"] < len(pledges) / 5
 
 
-@pytest.mark.parametrize("job", ["primary_key_violations", "delete_rows", "edit_pledges"])
+@pytest.mark.parametrize(
+    "job", ["primary_key_violations", "delete_rows", "edit_pledges", "rekey_users", "add_users"]
+)
 def test_screens_change_no_result(spark, awkward, set_conf, job):
     set_conf(NO_BROADCASTS)
     assert_same(JOBS[job](spark, awkward), stated_result(job, awkward))
@@ -109,3 +111,17 @@ def test_nulls_and_no_keys_pass_nothing_and_a_skipped_hour_is_a_key(spark, make_
     for keys, expected in ((rows, [False, True]), (rows.where("posted IS NULL"), [False, False])):
         passes = screens.KeyScreen(keys.select("posted", "id")).may_hold(rows.posted, rows.id)
         assert sorted(row[0] for row in rows.select(passes).collect()) == expected
+
+
+def test_a_key_that_is_not_valid_text_passes(spark):
+    rows = spark.range(3).selectExpr("string(unhex(concat('FF0', id))) AS email")
+    assert rows.where(screens.KeyScreen(rows).may_hold(F.col("email"))).count() == 3
+
+
+def test_a_stream_screens_its_state_without_changing_its_result(spark, awkward, tmp_path, set_conf):
+    writes, job = read_rows(awkward, "submissions"), "stream_refund_requests"
+    for half in (0, 1):
+        write_rows(tmp_path / f"{half}.parquet", "submissions", writes[half::2])
+    set_conf(NO_BROADCASTS)
+    result = JOBS[job](spark, awkward, source=str(tmp_path), files_per_batch=1)
+    assert_same(result, stated_result(job, awkward))
