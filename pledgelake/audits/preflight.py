@@ -83,7 +83,9 @@ def primary_key_violations(
         screen = KeyScreen(offered.where(f"table_name = '{name}'").select(key_slots(table)))
         return screen(tables[name], table.key).selectExpr(f"{address(table)} AS address")
 
-    stored = union_all(concurrently(spark, stored_in, TABLES).values()).select("address.*")
+    # Unpacking after the union keeps Spark from planning the join once for each table.
+    stored = union_all(concurrently(spark, stored_in, TABLES).values())
+    stored = stored.selectExpr("inline(array(address))")
     as_text = {name: row_key(table, key_slots(table)) for name, table in TABLES.items()}
     return (
         union_all([offered, matching(stored, offered.drop("seq"))])

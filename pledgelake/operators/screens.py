@@ -8,7 +8,8 @@ its Bloom filter drops nearly all other strangers. The exact join that follows d
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Row
@@ -36,13 +37,8 @@ class KeyScreen:
         self._keys = keys.dropna()
 
     def __call__(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The rows whose `columns`, by default named as in the keys, may hold one of the keys.
-
-        A table that is small enough to broadcast isn't worth the extra passes over the keys.
-        """
-        if not _outgrows_broadcast(rows):
-            return rows
-        return rows.where(self.may_hold(*map(F.col, columns or self._keys.columns)))
+        """The rows whose `columns`, by default named as in the keys, may hold one of the keys."""
+        return passing_any(rows, [(self, columns or self._keys.columns)])
 
     def may_hold(self, *values: Column) -> Column:
         """True if the values are one of the keys, and otherwise most likely false. Never null."""
@@ -57,7 +53,7 @@ class KeyScreen:
             word, bits = self._place(values)
             tests.append(F.bitwise_not(F.get(self._filter, word)).bitwiseAND(bits) == 0)
         present = [value.isNotNull() for value in values]
-        return reduce(lambda all_so_far, test: all_so_far & test, present + tests, F.lit(count > 0))
+        return reduce(operator.and_, present + tests, F.lit(count > 0))
 
     @cached_property
     def _extent(self) -> Row:
@@ -93,6 +89,17 @@ class KeyScreen:
         return F.pmod(hashed, self._words).cast("int"), reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
+def passing_any(rows: DataFrame, screens: Iterable[tuple[KeyScreen, Sequence[str]]]) -> DataFrame:
+    """The rows that pass one of the screens, each on the columns that it comes with.
+
+    A table that is small enough to broadcast isn't worth the extra passes over the keys.
+    """
+    if not _outgrows_broadcast(rows):
+        return rows
+    tests = (screen.may_hold(*map(F.col, columns)) for screen, columns in screens)
+    return rows.where(reduce(operator.or_, tests))
+
+
 def screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match one of `keys`, and some that don't: for the far side of a join."""
     return KeyScreen(keys)(rows)

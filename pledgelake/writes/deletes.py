@@ -6,6 +6,7 @@ the same batch still protects its parent, and no delete can leave an orphan.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pledgelake.functions.keys import ADDRESS, address
 from pledgelake.functions.verdicts import FAILED, IS_KEPT, with_verdict
 from pledgelake.operators.joins import lookup, matching, union_all
 from pledgelake.operators.lineage import materialize_measured
-from pledgelake.operators.screens import KeyScreen, narrowed
+from pledgelake.operators.screens import KeyScreen, narrowed, passing_any
 from pledgelake.schema import TABLES
 from pledgelake.session import concurrently
 from pledgelake.sources.journal import key_fields
@@ -93,17 +94,19 @@ def apply_project_removals(tables: Tables, vetted: DataFrame) -> Changes:
 
 def _mentions(tables: Tables, batch: DataFrame, targets: Iterable[str]) -> DataFrame:
     """The address of each row that the batch may name, once for itself and once for each child."""
-
-    def mentions_of(name: str) -> DataFrame:
-        table = TABLES[name]
-        screen = KeyScreen(batch.where(f"target = '{name}'").select(key_fields(name)))
-        holders = {name: table.key} | {link.child: link.columns for link in table.children}
-        return union_all(
-            screen(tables[holder], columns).selectExpr(
-                f"{address(table, columns)} AS address", f"{holder == name} AS is_target"
-            )
-            for holder, columns in holders.items()
-        )
-
-    found = concurrently(batch.sparkSession, mentions_of, sorted(targets))
-    return union_all(found.values()).select("address.*", "is_target")
+    screens, mentioned = {}, defaultdict(dict)
+    for name in sorted(targets):
+        screens[name] = KeyScreen(batch.where(f"target = '{name}'").select(key_fields(name)))
+        mentioned[name][name] = TABLES[name].key
+        for link in TABLES[name].children:
+            mentioned[link.child][name] = link.columns
+
+    def scan(source: str) -> DataFrame:
+        keys = mentioned[source].items()
+        rows = passing_any(tables[source], ((screens[name], columns) for name, columns in keys))
+        listed = ", ".join(address(TABLES[name], columns) for name, columns in keys)
+        return rows.selectExpr(f"array({listed}) AS addresses", f"'{source}' AS source")
+
+    found = union_all(concurrently(batch.sparkSession, scan, mentioned).values())
+    unpacked = found.selectExpr("inline(addresses)", "source")
+    return unpacked.selectExpr(*ADDRESS, "table_name = source AS is_target")
