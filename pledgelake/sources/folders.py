@@ -31,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def literal(path: str) -> str:
     """The glob pattern that matches just this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelake.operators.joins import lookup, union_all
 from pledgelake.operators.screens import narrowed
+from pledgelake.sources import folders
 from pledgelake.sources.files import Files
 from pledgelake.sources.snapshots import Draft, SnapshotStore
 
-# A table that has gathered this many parts is rewritten as one by its next upsert.
+# An upsert that would leave more parts than this merges the newest ones.
 MAX_PARTS = 16
 
 
@@ -21,45 +22,81 @@ class KeyedTable:
     """A table in a snapshot store whose rows are replaced key by key.
 
     An upsert only writes its own rows, stamped with the snapshot's version, and readers take
-    the rows of each key's latest version. A key may have several rows, which go together.
+    the rows of each key's latest version. A key may have several rows, which go together. A row
+    with a negative stamp only says that its key was dropped in that version.
+
+    Attributes:
+        time: a column that no upsert changes. Merged parts are sorted by it before the key, so
+            that a read of one period skips the files of all others.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
+    time: str | None = None
 
     def current(self, store: SnapshotStore) -> DataFrame:
         """All rows, as of the store's current snapshot."""
-        return self._latest(store.spark, store.current().tables.get(self.name))
-
-    def rows_for(self, draft: Draft, keys: DataFrame) -> DataFrame:
-        """The rows, before this draft, that match `keys` in columns that no upsert changes."""
-        return self._latest(draft.spark, draft.base.tables.get(self.name), keys)
-
-    def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """Put `rows` in place of all stored rows with their keys, and return them as written."""
-        stamp = f"{draft.version}L AS _version"
-        written = draft.write(f"upserts/{self.name}", rows.selectExpr("*", stamp))
-        fresh = written.read(draft.spark).drop("_version")
-        stored = draft.base.tables.get(self.name)
-        if stored is None or len(stored.paths) < MAX_PARTS:
-            draft.append(self.name, written)
-        else:
-            touched = fresh.selectExpr(*self.key).distinct()
-            untouched = lookup(self._latest(draft.spark, stored), touched, self.key, "left_anti")
-            draft.replace(self.name, union_all([fresh, untouched]).selectExpr("*", stamp))
-        return fresh
-
-    def _latest(
-        self, spark: SparkSession, files: Files | None, keys: DataFrame | None = None
+        return self._read(store.spark, store.current().tables.get(self.name))
+
+    def rows_for(self, draft: Draft, keys: DataFrame, period: Column | None = None) -> DataFrame:
+        """The rows, before this draft, that match `keys` and meet the condition `period`.
+
+        Both may only use columns that no upsert changes.
+        """
+        return self._read(draft.spark, draft.base.tables.get(self.name), keys, period)
+
+    def upsert(self, draft: Draft, rows: DataFrame, dropped: DataFrame | None = None) -> DataFrame:
+        """Put `rows` in place of all stored rows with their keys, and return them as written.
+
+        The stored rows with one of the `dropped` keys go too, even if none takes their place.
+        """
+        stamped = [rows.selectExpr("*", f"{draft.version}L AS _version")]
+        if dropped is not None:
+            stamped.append(dropped.selectExpr(*self.key, f"{-draft.version}L AS _version"))
+        written = draft.write(f"upserts/{self.name}", union_all(stamped))
+        parts = draft.base.tables.get(self.name, Files(written.schema)) + written
+        draft.replace(self.name, self._merged(draft, parts))
+        return self._read(draft.spark, written)
+
+    def _read(
+        self,
+        spark: SparkSession,
+        files: Files | None,
+        keys: DataFrame | None = None,
+        period: Column | None = None,
     ) -> DataFrame:
         if files is None:
             return Files(self.schema).read(spark)
         rows = files.read(spark)
-        columns = [column for column in rows.columns if column != "_version"]
+        if period is not None:
+            rows = rows.where(period)
         if keys is not None:
-            rows = narrowed(rows, keys)
+            rows = narrowed(rows, keys).select(rows.columns)
         if len(files.paths) > 1:
-            latest = rows.groupBy(*self.key).agg(F.expr("max(_version) AS _version"))
-            rows = lookup(rows, latest, latest.columns, "left_semi")
-        return rows.selectExpr(*columns)
+            rows = self._latest(rows)
+        return rows.where("_version > 0").drop("_version")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        dated = rows.selectExpr("*", "abs(_version) AS _written")
+        latest = dated.groupBy(*self.key).agg(F.expr("max(_written) AS _written"))
+        return lookup(dated, latest, latest.columns, "left_semi").select(rows.columns)
+
+    def _merged(self, draft: Draft, parts: Files) -> Files:
+        """If there are too many parts, merge the newest, up to one that outweighs them all.
+
+        A row is thus rewritten when its part has doubled, and not with every few batches.
+        """
+        if len(parts.paths) <= MAX_PARTS:
+            return parts
+        sizes = [folders.size(draft.spark, path) for path in parts.paths]
+        standing = len(sizes) - 2
+        while standing and sizes[standing - 1] <= sum(sizes[standing:]):
+            standing -= 1
+        rows = self._latest(Files(parts.schema, parts.paths[standing:]).read(draft.spark))
+        if not standing:
+            rows = rows.where("_version > 0")
+        order = [self.time, *self.key] if self.time else self.key
+        ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        merged = draft.write(f"merged/{self.name}", ranges)
+        return Files(parts.schema, parts.paths[:standing]) + merged

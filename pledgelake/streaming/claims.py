@@ -14,7 +14,7 @@ from pledgelake.sources.journal import deliveries
 from pledgelake.sources.snapshots import Draft
 from pledgelake.sources.tables import open_tables
 from pledgelake.sources.upserts import KeyedTable
-from pledgelake.streaming.feeds import first_deliveries, journal_feed
+from pledgelake.streaming.feeds import first_deliveries, journal_feed, period_of, tables_around
 from pledgelake.writes.context import funding_facts
 from pledgelake.writes.updates import last_updates, vet_updates
 
@@ -27,6 +27,7 @@ REFUND_WRITES = KeyedTable(
     "refund_writes",
     "seq bigint, email string, pid bigint, micros bigint, is_decision boolean, accepted boolean",
     ("seq",),
+    time="micros",
 )
 TURNAROUNDS = KeyedTable(
     "turnarounds",
@@ -55,7 +56,8 @@ def stream_refund_requests(
         standing = CURRENT_REQUESTS.rows_for(draft, requests.selectExpr("email", "id"))
         contenders = standing.selectExpr(*requests.columns).unionByName(requests)
         nearby = matching(funding, requests.selectExpr("id"))
-        winners = last_updates(vet_updates(tables, contenders, "backs", nearby), "backs")
+        vetted = vet_updates(tables_around(tables, requests), contenders, "backs", nearby)
+        winners = last_updates(vetted, "backs")
         current = lookup(winners, nearby, "id").selectExpr(
             "email",
             "id",
@@ -84,12 +86,18 @@ def stream_refund_turnaround(
     """Match each refund request with the first decision sent for its pledge within `within_days`.
 
     The answer's columns are null for a request that has none so far. Either side may arrive
-    first: a batch matches anew all requests of the pledges that it mentions.
+    first: a batch matches anew the requests that it could answer. It reads only the writes sent
+    within `within_days` of its own, however long the history is.
     """
+    reach = within_days * MICROS_PER_DAY
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         fresh = first_deliveries(draft, REFUND_WRITES, batch.distinct())
-        earlier = REFUND_WRITES.rows_for(draft, fresh.selectExpr("email", "pid"))
+        first, last = period_of(fresh, "micros", "micros")
+        around = F.col("micros").between(first - reach, last + reach)
+        nearby = REFUND_WRITES.rows_for(draft, fresh.selectExpr("email", "pid"), around)
+        # A later request keeps its answer, which may lie beyond the period that was read.
+        earlier = nearby.where(F.col("is_decision") | (F.col("micros") <= last))
         TURNAROUNDS.upsert(draft, match_answers(union_all([earlier, fresh]), within_days))
 
     feed = journal_feed(spark, data, source, files_per_batch)

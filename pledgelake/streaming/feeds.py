@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,9 @@ from pledgelake.sources.upserts import KeyedTable
 
 Merge = Callable[[Draft, DataFrame], None]
 
+# The most project ids that are written into a scan's filter.
+MAX_LISTED_PROJECTS = 10_000
+
 
 def read_feed(
     spark: SparkSession, schema: str | StructType, path: str, files_per_batch: int | None = None
@@ -99,8 +102,31 @@ def first_deliveries(draft: Draft, seen: KeyedTable, writes: DataFrame) -> DataF
     return seen.upsert(draft, lookup(writes, repeats, "seq", "left_anti"))
 
 
+def period_of(rows: DataFrame, start: str, end: str) -> tuple[Column, Column]:
+    """The lowest `start` and the highest `end`, as constants that reach a scan; null for no rows.
+
+    Times are counts of microseconds, since Spark pushes no filter on a timestamp without a zone.
+    """
+    first, last = rows.agg(F.min(start), F.max(end)).first()
+    return F.lit(first).cast("long"), F.lit(last).cast("long")
+
+
+def pledges_near(tables: Tables, batch: DataFrame) -> DataFrame:
+    """At least the stored pledges of the projects in a batch's column `id`.
+
+    The ids go to the scan as a list. Parquet then skips each row group whose dictionary has none
+    of them: in a clustered store nearly all, however far apart the ids lie. A batch that names too
+    many projects for a list gets all pledges, and relies on the screen of its keys.
+    """
+    named = batch.select("id").dropna().distinct().take(MAX_LISTED_PROJECTS + 1)
+    if len(named) > MAX_LISTED_PROJECTS:
+        return tables.backs
+    listed = ", ".join(f"{row.id:d}L" for row in named)
+    return tables.backs.where(f"id IN ({listed or 'NULL'})")
+
+
 def tables_around(tables: Tables, pledges: DataFrame) -> Tables:
-    """The tables with only the parents of these pledges, so that a small batch shuffles little."""
+    """The tables cut down to what these pledges can meet, so that a small batch costs little."""
     shared = {"backers": "email", "projects": "id", "rewards": "id"}
     parents = {name: matching(tables[name], pledges.select(key)) for name, key in shared.items()}
-    return tables.changed(Changes(replaced=parents))
+    return tables.changed(Changes(replaced={**parents, "backs": pledges_near(tables, pledges)}))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pledgelake.functions.money import MONEY_TOTAL, total_or_zero
 from pledgelake.functions.times import MICROS_PER_SECOND, epoch_micros, start_of_hour
 from pledgelake.operators.joins import lookup, union_all
+from pledgelake.operators.lineage import materialize
 from pledgelake.operators.ordered import top_per_group
 from pledgelake.policy import DEFAULT_RANKING_SIZE
 from pledgelake.schema import MONEY
 from pledgelake.sources.snapshots import Draft
 from pledgelake.sources.upserts import KeyedTable
-from pledgelake.streaming.feeds import first_deliveries, journal_feed
+from pledgelake.streaming.feeds import first_deliveries, journal_feed, period_of
 
 SEEN_WRITES = KeyedTable("seen_writes", "seq bigint, hour timestamp_ntz, action string", ("seq",))
 HOURLY_RATES = KeyedTable(
@@ -30,12 +31,15 @@ WINDOW_TOTALS = KeyedTable(
     ("window_start", "pid"),
 )
 
-BACKER_ATTEMPTS = KeyedTable("backer_attempts", f"{_ATTEMPT}, email string", ("seq",))
+BACKER_ATTEMPTS = KeyedTable(
+    "visit_attempts", f"{_ATTEMPT}, email string, micros bigint", ("seq",), time="micros"
+)
 SESSIONS = KeyedTable(
-    "sessions",
+    "visits",
     "email string, started timestamp_ntz, ended timestamp_ntz, attempts bigint, projects bigint,"
-    f" offered {MONEY_TOTAL}",
-    ("email",),
+    f" offered {MONEY_TOTAL}, since bigint, until bigint",
+    ("email", "since", "until"),
+    time="until",
 )
 
 
@@ -124,28 +128,33 @@ def stream_backer_sessions(
 ) -> DataFrame:
     """Group each backer's pledge attempts into visits, parted by more than `gap_minutes`.
 
-    A late attempt can bridge two visits, so a batch regroups each backer's visits from the first
-    that it can reach. Earlier ones stand as they are.
+    A late attempt can bridge two visits, so a batch reopens those within its reach and regroups
+    their attempts. It neither reads nor writes the visits of any other time.
     """
     gap = gap_minutes * 60 * MICROS_PER_SECOND
-    reached = f"{epoch_micros('earliest')} - {epoch_micros('ended')} <= {gap}"
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         fresh = first_deliveries(draft, BACKER_ATTEMPTS, batch.distinct())
-        arrivals = fresh.groupBy("email").agg(F.expr("min(sent) AS earliest"))
-        stored = lookup(SESSIONS.rows_for(draft, fresh.selectExpr("email")), arrivals, "email")
-        reopened = stored.where(reached).groupBy("email").agg(F.expr("min(started) AS since"))
-        earlier = BACKER_ATTEMPTS.rows_for(draft, reopened.selectExpr("email"))
-        recent = lookup(earlier, reopened, "email").where("sent >= since").drop("since")
-        regrouped = sessions(union_all([recent, fresh]), gap_minutes)
-        standing = stored.where(f"NOT {reached}").drop("earliest")
-        SESSIONS.upsert(draft, union_all([standing, regrouped]))
+        reach = fresh.selectExpr("email", f"micros - {gap} AS since", f"micros + {gap} AS until")
+        reopened = materialize(_during(draft, SESSIONS, "since", "until", reach))
+        earlier = _during(draft, BACKER_ATTEMPTS, "micros", "micros", reopened)
+        SESSIONS.upsert(draft, sessions(union_all([earlier, fresh]), gap_minutes), dropped=reopened)
 
     feed = journal_feed(spark, data, source, files_per_batch)
     rows = feed.rows.where("action = 'add_pledge' AND email IS NOT NULL").selectExpr(
-        "seq", "sent", "pid", "amount", "email"
+        "seq", "sent", "pid", "amount", "email", f"{epoch_micros('sent')} AS micros"
     )
-    return SESSIONS.current(feed.consume(rows, "backer_sessions", out, merge))
+    return SESSIONS.current(feed.consume(rows, "backer_visits", out, merge)).drop("since", "until")
+
+
+def _during(draft: Draft, table: KeyedTable, start: str, end: str, spans: DataFrame) -> DataFrame:
+    """Each email's stored rows that touch the time from its first to its last of the `spans`."""
+    first, last = period_of(spans, "since", "until")
+    overlaps = (F.col(end) >= first) & (F.col(start) <= last)
+    stored = table.rows_for(draft, spans.selectExpr("email"), overlaps)
+    own = spans.groupBy("email").agg(F.expr("min(since) AS first"), F.expr("max(until) AS last"))
+    touching = lookup(stored, own, "email").where(f"{end} >= first AND {start} <= last")
+    return touching.select(stored.columns)
 
 
 def sessions(attempts: DataFrame, gap_minutes: int) -> DataFrame:
@@ -155,9 +164,7 @@ def sessions(attempts: DataFrame, gap_minutes: int) -> DataFrame:
     gaps sees one row per slot, however many attempts a runaway client has sent.
     """
     gap = gap_minutes * 60 * MICROS_PER_SECOND
-    slotted = attempts.selectExpr("*", f"{epoch_micros('sent')} AS micros").selectExpr(
-        "*", f"micros - pmod(micros, {gap}) AS slot"
-    )
+    slotted = attempts.selectExpr("*", f"micros - pmod(micros, {gap}) AS slot")
     in_order = "OVER (PARTITION BY email ORDER BY slot)"
     visits = (
         slotted.groupBy("email", "slot")
@@ -174,6 +181,8 @@ def sessions(attempts: DataFrame, gap_minutes: int) -> DataFrame:
             F.expr("count(*) AS attempts"),
             F.expr("count(DISTINCT pid) AS projects"),
             F.expr(f"{total_or_zero('sum(amount)')} AS offered"),
+            F.expr("min(micros) AS since"),
+            F.expr("max(micros) AS until"),
         )
         .drop("visit")
     )
