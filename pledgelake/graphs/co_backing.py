@@ -7,7 +7,8 @@ one matching fund or bot makes unaffordable. So backers are split in two:
   find the partners that share at least one such backer.
 * Prolific backers are never expanded in that way. They are looked up for the partners already
   found, and `_prolific_only_partners` supplies those that share nobody else, but only to the
-  projects whose list such a partner could still enter.
+  projects whose list such a partner could still enter. `_first_guesses` fills the lists
+  beforehand, so that this bar is high even for a project that has no ordinary backer.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pledgelake.operators.audiences import (
     prolific_pledges,
     with_both_sides,
 )
-from pledgelake.operators.joins import lookup, matching
+from pledgelake.operators.joins import lookup
 from pledgelake.operators.lineage import materialize, materialize_measured
 from pledgelake.operators.ordered import top_per_group
 from pledgelake.sources.tables import Data, open_tables
@@ -45,7 +46,9 @@ def co_backed_projects(
     prolific = materialize(prolific_pledges(pledges, max_basket))
     sizes = pledges.groupBy("id").agg(F.expr("count(*) AS size")).where(f"size >= {min_shared:d}")
     their_share = prolific.groupBy("id").agg(
-        F.expr("count(*) AS prolific"), F.expr(f"{AUDIENCE_FINGERPRINT} AS lookalikes")
+        F.expr("count(*) AS prolific"),
+        F.expr(f"{AUDIENCE_FINGERPRINT} AS lookalikes"),
+        F.expr("min(struct(basket, email)).email AS rarest"),
     )
     projects, found = materialize_measured(
         sizes.join(their_share, "id", "left").fillna(0, ["prolific"]),
@@ -70,9 +73,14 @@ def co_backed_projects(
     def best_of(partners: DataFrame) -> DataFrame:
         return top_per_group(partners, ["id"], "jaccard DESC, other_id", n)
 
-    known = materialize(_ordinary_partners(ordinary, projects, min_shared))
+    has_bots = found["most_prolific"] >= min_shared
+    known = _ordinary_partners(ordinary, projects, min_shared)
+    if has_bots:
+        guesses = _first_guesses(prolific, projects.where(f"prolific >= {min_shared:d}"), n)
+        known = known.join(guesses, ["a", "b"], "full").fillna(0, ["ordinary"])
+    known = materialize(known)
     best = best_of(scored(known))
-    if found["most_prolific"] >= min_shared:
+    if has_bots:
         best = materialize(best)
         bar = best.where(f"position = {n:d}").selectExpr("id", "jaccard AS bar")
         others = _prolific_only_partners(prolific, projects.join(bar, "id", "left"), n, min_shared)
@@ -101,6 +109,18 @@ def _ordinary_partners(pledges: DataFrame, projects: DataFrame, min_shared: int)
     )
 
 
+def _first_guesses(pledges: DataFrame, projects: DataFrame, n: int) -> DataFrame:
+    """Pair each project, as `a` < `b`, with the smallest that share its rarest prolific backer."""
+    sized = lookup(pledges, projects.selectExpr("id", "size"), "id")
+    smallest = top_per_group(sized, ["email"], "size, id", n + 1)
+    return (
+        lookup(projects, smallest.selectExpr("email AS rarest", "id AS other"), "rarest")
+        .where("id <> other")
+        .selectExpr("least(id, other) AS a", "greatest(id, other) AS b")
+        .distinct()
+    )
+
+
 def _prolific_only_partners(
     pledges: DataFrame, projects: DataFrame, n: int, min_shared: int
 ) -> DataFrame:
@@ -117,16 +137,11 @@ def _prolific_only_partners(
     eligible = materialize(projects.where(f"prolific >= {min_shared:d}").fillna(0, ["bar"]))
     seeking = eligible.where("prolific / size >= bar")
     smallest = materialize(top_per_group(eligible, ["lookalikes"], "size, id", n + 1))
-    delegates = smallest.where("position = 1").selectExpr("id", "lookalikes")
+    delegates = smallest.where("position = 1").selectExpr("id", "lookalikes", "size")
     their_pledges = lookup(pledges, delegates, "id")
     set_aside = top_per_group(their_pledges, ["id"], "basket DESC, email", min_shared - 1)
-    proposing = materialize(their_pledges.join(set_aside, ["email", "id"], "left_anti"))
-    seekers = matching(proposing, seeking.selectExpr("lookalikes"))
-    related = meetings(
-        seekers.selectExpr("email", "lookalikes AS a"),
-        proposing.selectExpr("email", "lookalikes AS b"),
-        "email",
-    )
+    proposing = _with_reach(their_pledges).join(set_aside, ["email", "id"], "left_anti")
+    related = _hopeful_meetings(materialize(proposing), seeking)
     partners = smallest.selectExpr("lookalikes AS b", "struct(id, size, prolific) AS partner")
     offers = lookup(related.selectExpr("a AS lookalikes", "b").distinct(), partners, "b")
     at_most = "least(prolific, partner.prolific)"
@@ -136,3 +151,38 @@ def _prolific_only_partners(
         .selectExpr("least(id, partner.id) AS a", "greatest(id, partner.id) AS b")
         .distinct()
     )
+
+
+def _with_reach(pledges: DataFrame) -> DataFrame:
+    """Add `reach`: the most backers that the project can share if this one is the rarest of them.
+
+    The window runs over sizes of baskets, of which even a blockbuster has few.
+    """
+    as_prolific = "sum(count) OVER (PARTITION BY id ORDER BY basket DESC) AS reach"
+    reaches = pledges.groupBy("id", "basket").count().selectExpr("id", "basket", as_prolific)
+    return lookup(pledges, reaches, ["id", "basket"])
+
+
+def _hopeful_meetings(pledges: DataFrame, seeking: DataFrame) -> DataFrame:
+    """Lookalikes `a` that seek partners, with the lookalikes `b` that might clear their bar.
+
+    Two projects need only meet at their rarest common backer, where they score at most `reach`
+    over `size` of either. Pledges that fall short by that measure are dropped before the join, so
+    a bot that backs everything introduces only the projects that have no better partners.
+    """
+    needs = seeking.groupBy("lookalikes").agg(
+        F.expr("min(bar) AS bar"), F.expr("min(size) AS size_a")
+    )
+    seekers = materialize(
+        lookup(pledges, needs, "lookalikes")
+        .where("reach / size_a >= bar")
+        .selectExpr("email", "lookalikes AS a", "size_a", "reach AS reach_a", "bar")
+    )
+    offers = (
+        lookup(pledges, seekers.groupBy("email").agg(F.expr("min(bar) AS bar")), "email")
+        .where("reach / size >= bar")
+        .selectExpr("email", "lookalikes AS b", "size AS size_b", "reach AS reach_b")
+    )
+    at_most = "least(reach_a, reach_b)"
+    met = meetings(seekers, offers, "email")
+    return met.where(f"{at_most} / (size_a + size_b - {at_most}) >= bar")

@@ -84,6 +84,18 @@ def test_bots_among_ordinary_backers_do_not_pair_up_all_projects(spark, make_sit
     assert pairs_counted(800) < 2.5 * pairs_counted(400)
 
 
+def test_projects_with_only_bots_meet_within_their_own_farm(spark, make_site):
+    rng, projects = random.Random(7), range(600)
+    everywhere = [(~bot, pid) for bot in range(10) for pid in projects if rng.random() < 0.7]
+    farms = [(pid // 12 * 100 + bot, pid) for bot in range(20) for pid in projects]
+    folder = make_site(backs=pledges(everywhere + rng.sample(farms, len(farms) * 9 // 10)))
+    with mock.patch.object(co_backing, "meetings", wraps=co_backing.meetings) as spy:
+        result = co_backed_projects(spark, folder, max_basket=0)
+    assert_same(result, stated_result("co_backed_projects", folder))
+    met = co_backing.meetings(*spy.call_args.args).select("a", "b").distinct()
+    assert met.count() <= 12 * len(projects)
+
+
 def test_the_core_sheds_a_cascade_of_thin_members(spark, make_site):
     block = [(backer, pid) for backer in range(5) for pid in range(5)]
     ladder = [(backer, backer + step) for backer in range(10, 22) for step in range(5)]
