@@ -14,6 +14,7 @@ from pledgelake.graphs import co_backing
 from pledgelake.graphs.co_backing import co_backed_projects
 from pledgelake.graphs.communities import backer_communities
 from pledgelake.graphs.influence import committed_core, creator_influence
+from pledgelake.graphs.merging import agreed_merges
 from tests.support import assert_same, pledges, read_rows, stated_result
 
 
@@ -121,6 +122,14 @@ def communities_and_modularity(spark, folder):
     return len(inside) / len(edges), (len(inside) - by_chance) / len(edges)
 
 
+def test_only_loose_communities_follow_a_partner_of_like_size(spark):
+    partners = spark.sql("""
+        VALUES (1, 2, 0.8D, false), (2, 1, 1.25D, false), (3, 1, 1.5D, true), (4, 1, 1.5D, false),
+               (5, 1, 3D, false), (6, 3, 1.5D, true), (7, 3, 3D, false), (8, 6, 1.5D, true),
+               (9, 2, 0.5D, true) AS partners(a, b, ratio, loose)""")
+    assert dict(agreed_merges(partners).collect()) == {2: 1, 3: 1, 5: 1, 6: 1}
+
+
 def test_planted_communities_survive_a_blockbuster(spark, make_site):
     rng = random.Random(4)
     local = [(who, who % 4 * 100 + rng.randrange(15)) for who in range(400) for _ in range(8)]
