@@ -49,12 +49,17 @@ class KeyScreen:
             for value, key, both in zip(values, fields, ends, strict=True)
             if isinstance(key.dataType, AtomicType)
         ]
-        if 0 < count < _HOPELESS * MAX_WORDS:
+        if self.has_filter:
             word, bits = self._place(values)
             tests.append(F.bitwise_not(F.get(self._filter, word)).bitwiseAND(bits) == 0)
         present = [value.isNotNull() for value in values]
         return reduce(operator.and_, present + tests, F.lit(count > 0))
 
+    @property
+    def has_filter(self) -> bool:
+        """Whether there are keys, and few enough of them for a Bloom filter to stop strangers."""
+        return 0 < self._extent[0] < _HOPELESS * MAX_WORDS
+
     @cached_property
     def _extent(self) -> Row:
         """The number of keys and each column's ends, as bytes that no time zone or codec alters."""
@@ -110,6 +115,19 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return matching(screened(rows, keys), keys)
 
 
+def all_but(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that match none of `keys`, at a shuffle that follows the keys' number.
+
+    Keys that are too many to broadcast cost a second scan, whose rows are those that the screen
+    stops. They can't match, and so pass by the join.
+    """
+    screen, columns = KeyScreen(keys), keys.columns
+    if not (_outgrows_broadcast(keys) and screen.has_filter):
+        return rows.join(keys, columns, "left_anti")
+    in_doubt = screen.may_hold(*map(F.col, columns))
+    return rows.where(in_doubt).join(keys, columns, "left_anti").unionByName(rows.where(~in_doubt))
+
+
 def _outgrows_broadcast(rows: DataFrame) -> bool:
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) > max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)

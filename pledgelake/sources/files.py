@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgelake.operators.screens import all_but
 from pledgelake.schema import ddl
 from pledgelake.sources import folders, footers
 
@@ -43,7 +44,7 @@ class Files:
         places = (f"{value} AS {name}" for name, value in _PLACE.items())
         rows = self._scan(spark, self.paths).selectExpr("*", *places)
         markers = Files(ddl(dict.fromkeys(_PLACE, "bigint")), self.removed).read(spark)
-        return rows.join(markers, list(_PLACE), "left_anti")
+        return all_but(rows, markers)
 
     def removed_share(self, spark: SparkSession) -> float:
         """How much of what `paths` holds is marked as removed. Counting reads only footers."""

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from pledgelake import SnapshotStore
 from pledgelake.jobs import JOBS
 from pledgelake.operators import screens
-from pledgelake.plans.exports import save_tables
+from pledgelake.plans.exports import save_tables, store_tables
 from pledgelake.schema import TABLES
+from pledgelake.sources import snapshots
+from pledgelake.sources.files import Files, write_files
+from pledgelake.sources.snapshots import Draft
 from tests.support import (
     assert_same,
     bag,
@@ -73,6 +76,39 @@ def test_a_spread_batch_moves_little_more_than_its_own_rows(
     assert changed[0] == len(pledges) and len(writes) / 2 < changed[1] <= len(writes)
 
 
+@pytest.mark.parametrize(("max_words", "most"), [(1 << 22, 0.1), (10, 1.02)])
+def test_reading_past_markers_shuffles_by_their_number(
+    spark, tmp_path, set_conf, monkeypatch, max_words, most
+):
+    monkeypatch.setattr(screens, "MAX_WORDS", max_words)
+    files = write_files(spark.range(100_000, numPartitions=16), f"{tmp_path}/rows")
+    set_conf(NO_BROADCASTS)
+    for rest in (0, 1):
+        gone = files.located(spark).where(f"id % 100 <= {rest}")
+        files += Files(files.schema, removed=write_files(gone, f"{tmp_path}/gone{rest}").paths)
+    assert files.removed_share(spark) == 0.02
+    left = files.read(spark)
+    assert rows_moved(spark, left.toArrow)["shuffled"] <= most * 100_000
+    assert sorted(left.toArrow()["id"].to_pylist()) == [n for n in range(100_000) if n % 100 > 1]
+
+
+def test_jobs_see_through_markers_that_are_not_broadcast(
+    spark, awkward, tmp_path, set_conf, monkeypatch
+):
+    monkeypatch.setattr(snapshots, "FOLD_SHARE", 1)
+    store_tables(spark, awkward, str(tmp_path))
+    store = SnapshotStore(spark, str(tmp_path))
+    draft = Draft(store, store.current(), "test")
+    for name in ("backs", "projects"):
+        draft.patch(name, store.read(name).where("id % 3 = 0").select("id"), lambda rows: rows)
+    assert draft.commit().tables["backs"].removed
+    set_conf(NO_BROADCASTS)
+    for job in ("days_to_goal", "mutual_backing", "progress_at_updates", "register_sql_functions"):
+        assert_same(JOBS[job](spark, store.folder), stated_result(job, awkward))
+    edited = JOBS["edit_pledges"](spark, store.folder, journal=f"{awkward}/submissions.parquet")
+    assert_same(edited, stated_result("edit_pledges", awkward))
+
+
 @pytest.mark.parametrize("job", ["primary_key_violations", "delete_rows", "add_pledges"])
 def test_key_checks_shuffle_by_the_batch(spark, sample, pledges, tmp_path, set_conf, job):
     for name in (*TABLES, "row_inserts", "raw_export"):
@@ -88,7 +124,15 @@ def test_key_checks_shuffle_by_the_batch(spark, sample, pledges, tmp_path, set_c
 
 
 @pytest.mark.parametrize(
-    "job", ["primary_key_violations", "delete_rows", "edit_pledges", "rekey_users", "add_users"]
+    "job",
+    [
+        "primary_key_violations",
+        "delete_rows",
+        "edit_pledges",
+        "rekey_users",
+        "add_users",
+        "stream_goal_alerts",
+    ],
 )
 def test_screens_change_no_result(spark, awkward, set_conf, job):
     set_conf(NO_BROADCASTS)
