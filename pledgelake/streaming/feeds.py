@@ -111,22 +111,27 @@ def period_of(rows: DataFrame, start: str, end: str) -> tuple[Column, Column]:
     return F.lit(first).cast("long"), F.lit(last).cast("long")
 
 
-def pledges_near(tables: Tables, batch: DataFrame) -> DataFrame:
-    """At least the stored pledges of the projects in a batch's column `id`.
+def near_projects(batch: DataFrame) -> str:
+    """A SQL filter on `id` that passes at least the projects in a batch's column `id`.
 
-    The ids go to the scan as a list. Parquet then skips each row group whose dictionary has none
-    of them: in a clustered store nearly all, however far apart the ids lie. A batch that names too
-    many projects for a list gets all pledges, and relies on the screen of its keys.
+    The ids go to a scan as a list. Parquet then skips each row group whose dictionary has none of
+    them: in a clustered store nearly all, however far apart the ids lie. A batch that names too
+    many projects for a list passes every row, and relies on the screen of its keys.
     """
     named = batch.select("id").dropna().distinct().take(MAX_LISTED_PROJECTS + 1)
     if len(named) > MAX_LISTED_PROJECTS:
-        return tables.backs
+        return "true"
     listed = ", ".join(f"{row.id:d}L" for row in named)
-    return tables.backs.where(f"id IN ({listed or 'NULL'})")
+    return f"id IN ({listed or 'NULL'})"
 
 
 def tables_around(tables: Tables, pledges: DataFrame) -> Tables:
     """The tables cut down to what these pledges can meet, so that a small batch costs little."""
-    shared = {"backers": "email", "projects": "id", "rewards": "id"}
-    parents = {name: matching(tables[name], pledges.select(key)) for name, key in shared.items()}
-    return tables.changed(Changes(replaced={**parents, "backs": pledges_near(tables, pledges)}))
+    near, ids = F.expr(near_projects(pledges)), pledges.select("id")
+    around = {
+        "backers": matching(tables.backers, pledges.select("email")),
+        "projects": matching(tables.projects, ids),
+        "rewards": matching(tables.rewards.where(near), ids),
+        "backs": tables.backs.where(near),
+    }
+    return tables.changed(Changes(replaced=around))

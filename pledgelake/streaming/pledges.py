@@ -9,6 +9,7 @@ from pledgelake.functions.money import MONEY_TOTAL, total_or_zero
 from pledgelake.functions.verdicts import IS_KEPT
 from pledgelake.operators.funding import daily_totals, goal_progress
 from pledgelake.operators.lineage import materialize, materialize_files
+from pledgelake.operators.screens import screened
 from pledgelake.schema import TABLES
 from pledgelake.session import concurrently
 from pledgelake.sources.journal import deliveries
@@ -92,7 +93,8 @@ def stream_goal_alerts(
             )
         )
         daily = DAILY_TOTALS.upsert(draft, merged)
-        GOAL_PROGRESS.upsert(draft, goal_progress(goals, daily).drop("goal"))
+        progress = goal_progress(screened(goals, daily.select("id")), daily)
+        GOAL_PROGRESS.upsert(draft, progress.drop("goal"))
 
     path = source or _stored_pledges(spark, data, resumable=out is not None)
     feed = Feed(spark, TABLES["backs"].columns, path, files_per_batch)

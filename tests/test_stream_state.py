@@ -112,18 +112,21 @@ def test_a_late_write_reaches_exactly_as_far_as_its_limit(spark, make_site, tmp_
     assert_same(result, stated_result(job, folder))
 
 
-def test_a_batch_reads_the_pledges_of_its_own_projects(spark, tmp_path, monkeypatch):
-    backs = spark.range(40_000).selectExpr(
+@pytest.mark.parametrize("table", ["backs", "rewards"])
+def test_a_batch_reads_the_rows_of_its_own_projects(spark, tmp_path, monkeypatch, table):
+    rows = spark.range(40_000).selectExpr(
         "string(id) AS email",
+        "string(id) AS name",
         "id % 1000 AS id",
         "DATE '2025-01-01' AS backing",
         "date(NULL) AS request",
     )
-    clustered("backs", backs).write.option("maxRecordsPerFile", 1000).parquet(f"{tmp_path}/backs")
-    tables = Tables.of(spark, backs=spark.read.parquet(f"{tmp_path}/backs"))
-    batch = spark.sql(f"SELECT explode(array({', '.join(map(str, range(12)))}, 999L, NULL)) AS id")
-    near = feeds.pledges_near(tables, batch)
+    clustered(table, rows).write.option("maxRecordsPerFile", 1000).parquet(f"{tmp_path}/rows")
+    tables = Tables.of(spark, **{table: spark.read.parquet(f"{tmp_path}/rows")})
+    ids = f"explode(array({', '.join(map(str, range(12)))}, 999L, NULL))"
+    batch = spark.sql(f"SELECT 'ann' AS email, {ids} AS id")
+    near = feeds.tables_around(tables, batch)[table]
     assert near.count() == 13 * 40 and rows_moved(spark, near.collect)["read"] <= 3000
-    assert feeds.pledges_near(tables, batch.where("id IS NULL")).isEmpty()
+    assert feeds.tables_around(tables, batch.where("id IS NULL"))[table].isEmpty()
     monkeypatch.setattr(feeds, "MAX_LISTED_PROJECTS", 12)
-    assert feeds.pledges_near(tables, batch).count() == 40_000
+    assert tables[table].where(feeds.near_projects(batch)).count() == 40_000
