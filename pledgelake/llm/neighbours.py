@@ -7,6 +7,8 @@ sorted arrays. A search ends when its radius covers the last of the neighbours i
 
 Vectors are dealt into blocks and queries into groups, both of bounded size, and a task searches
 one block for one group. Nothing is broadcast, and many copies of a vector spread over all blocks.
+Blocks are searched in growing waves. A query enters a wave with the score it has to beat, its
+floor, so a later block is searched only to that radius, and seldom has a neighbour to report.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pledgelake.llm.memory import releasing
 from pledgelake.llm.vectors import as_matrix, is_finite
-from pledgelake.operators.lineage import materialize_measured
+from pledgelake.operators.lineage import materialize, materialize_measured
 from pledgelake.operators.ordered import top_per_group
 
 # A sorted array is cut into this many pages, and windows are widened to whole pages.
@@ -31,6 +33,12 @@ _PAGES = 128
 # A task widens the windows of this many queries together, and verifies this many entries at once.
 _QUERIES, _ENTRIES = 128, 1 << 16
 
+# Each wave multiplies the number of blocks searched by about this much.
+_WAVE_GROWTH = 8
+
+# Covers the rounding error of a radius that was worked out from a cosine.
+_RADIUS_ERROR = 1e-6
+
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -92,39 +100,23 @@ def nearest_neighbours(
         _searchable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")), **extent
     )
     dimensions = max(indexed["dimensions"], asked["dimensions"])
-    parts = {
-        "block": max(math.ceil(indexed["rows"] / block_rows), 1),
-        "group": max(math.ceil(asked["rows"] / group_rows), 1),
-    }
-    # A task costs far more than its bytes suggest, so Spark must not merge small ones.
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(partitions, parts["block"] * parts["group"])
-
-    def dealt(rows: DataFrame, own: str, other: str):
-        return (
-            rows.selectExpr(
-                "*",
-                f"pmod(xxhash64(vec_id, embedding), {parts[own]}) AS `{own}`",
-                f"explode(sequence(0L, {parts[other] - 1})) AS `{other}`",
-            )
-            .selectExpr("*", f"int((block * {parts['group']} + `group`) % {partitions}) AS task")
-            .repartitionById(partitions, "task")
-            .groupBy("task", "block", "group")
+    blocks = max(math.ceil(indexed["rows"] / block_rows), 1)
+    groups = range(max(math.ceil(asked["rows"] / group_rows), 1))
+    lot = F.xxhash64("vec_id", "embedding")
+    vectors = vectors.withColumn("block", F.pmod(lot, blocks))
+    queries = queries.withColumn("group", F.pmod(lot, len(groups)))
+
+    best = vectors.sparkSession.createDataFrame(_FOUND.empty_table()).limit(0)
+    for wave in _waves(blocks):
+        best = materialize(best) if wave.start else best
+        floors = best.groupBy(F.col("query_id").alias("vec_id")).agg(
+            F.expr(f"if(count(*) = {k:d}, min(score), NULL) AS floor")
         )
-
-    @releasing
-    def search(block: pa.Table, group: pa.Table) -> pa.Table:
-        if not (block.num_rows and group.num_rows):
-            return _FOUND.empty_table()
-        index = CollisionIndex(block, dimensions, hashing)
-        found = (index.search(some, k) for some in group.combine_chunks().to_batches(_QUERIES))
-        return pa.concat_tables(found)
-
-    tasks = dealt(vectors, "block", "group").cogroup(dealt(queries, "group", "block"))
-    found = tasks.applyInArrow(search, "query_id long, vec_id long, score double")
-    return top_per_group(found, ["query_id"], "score DESC, vec_id", k).selectExpr(
-        "query_id", "position AS rank", "vec_id", "score"
-    )
+        hopeful = queries.join(floors.hint("merge"), "vec_id", "left")
+        found = _search(vectors, wave, hopeful, groups, k, dimensions, hashing)
+        contenders = best.select(found.columns).union(found)
+        best = top_per_group(contenders, ["query_id"], "score DESC, vec_id", k)
+    return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
 
 
 def measure_recall(
@@ -169,11 +161,17 @@ class CollisionIndex:
             np.cumsum(sets, axis=0, out=sets)
 
     def search(self, queries: pa.RecordBatch, k: int) -> pa.Table:
-        """Each query's best `k` among the vectors that its widening windows make frequent."""
+        """Each query's best `k` among the vectors that its widening windows make frequent.
+
+        A query with a `floor` starts at the radius of that score, and gets nothing below it.
+        """
         ids, vectors, norms = _unpack(queries, self._lines.shape[1])
         centres, count = self._lines @ (vectors / norms[:, None]).T, len(self._ids)
         scores = np.full((len(ids), count + k), -np.inf)
-        last, radius = np.empty(len(ids)), np.full(len(ids), self._first_radius)
+        last = np.full(len(ids), -np.inf)
+        if "floor" in queries.column_names:
+            last[:] = queries["floor"].fill_null(-np.inf)
+        radius = np.where(last > -np.inf, _radius(last) + _RADIUS_ERROR, self._first_radius)
         seen, searching = np.zeros((len(ids), count), bool), np.arange(len(ids))
         while len(searching):
             frequent = self.frequent(centres[:, searching], radius[searching])
@@ -183,8 +181,9 @@ class CollisionIndex:
             cosines = products / (norms[asking] * self._norms[found])
             scores[asking, found] = np.where(ids[asking] == self._ids[found], -np.inf, cosines)
 
-            last[searching] = np.partition(scores[searching], -k, axis=1)[:, -k]
-            needed = np.sqrt(np.maximum(2 - 2 * last, 0))
+            own_last = np.partition(scores[searching], -k, axis=1)[:, -k]
+            last[searching] = np.maximum(last[searching], own_last)
+            needed = _radius(last)
             searching = searching[(needed > radius)[searching] & ~frequent.all(axis=1)]
             radius = np.minimum(radius * self._hashing.growth, needed)
 
@@ -232,6 +231,53 @@ def in_at_least(sets: list[np.ndarray], times: int) -> np.ndarray:
     return enough
 
 
+def _waves(blocks: int) -> list[range]:
+    """The block numbers in runs, each several times as long as all before it together."""
+    earlier = blocks // _WAVE_GROWTH
+    return [*_waves(earlier), range(earlier, blocks)] if blocks else []
+
+
+def _search(
+    vectors: DataFrame,
+    blocks: range,
+    queries: DataFrame,
+    groups: range,
+    k: int,
+    dimensions: int,
+    hashing: Hashing,
+) -> DataFrame:
+    """Each query's best `k` in each of these blocks, as far as they reach its `floor`."""
+    # A task costs far more than its bytes suggest, so Spark must not merge small ones.
+    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(partitions, len(blocks) * len(groups))
+
+    def dealt(rows: DataFrame, other: str, numbers: range):
+        every = f"sequence({numbers[0]}L, {numbers[-1]}L)"
+        return (
+            rows.selectExpr("*", f"explode({every}) AS `{other}`")
+            .selectExpr("*", f"int((block * {len(groups)} + `group`) % {partitions}) AS task")
+            .repartitionById(partitions, "task")
+            .groupBy("task", "block", "group")
+        )
+
+    @releasing
+    def search(block: pa.Table, group: pa.Table) -> pa.Table:
+        if not (block.num_rows and group.num_rows):
+            return _FOUND.empty_table()
+        index = CollisionIndex(block, dimensions, hashing)
+        found = (index.search(some, k) for some in group.combine_chunks().to_batches(_QUERIES))
+        return pa.concat_tables(found)
+
+    due = vectors.where(F.col("block").between(blocks[0], blocks[-1]))
+    tasks = dealt(due, "group", groups).cogroup(dealt(queries, "block", blocks))
+    return tasks.applyInArrow(search, "query_id long, vec_id long, score double")
+
+
+def _radius(cosines: np.ndarray) -> np.ndarray:
+    """How far apart unit vectors with these cosines lie."""
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+
+
 def _searchable(rows: DataFrame) -> DataFrame:
     return (
         rows.selectExpr("bigint(vec_id) AS vec_id", "embedding")

@@ -68,6 +68,36 @@ def test_few_vectors_are_verified_where_neighbours_are_close():
     assert index.verified < 0.01 * 100 * 4000
 
 
+def test_three_waves_find_what_brute_force_finds(spark):
+    vectors = np.random.default_rng(3).normal(size=(2600, 16)).tolist()
+    rows, cosines = frame(spark, enumerate(vectors), EMBEDDINGS), cosines_of(vectors)
+    for hashing, least in ((Hashing(), 0.95), (Hashing(lines=1, miss=0), 1)):
+        asked = rows.where("vec_id < 100")
+        found = nearest_neighbours(rows, asked, 5, hashing=hashing, block_rows=40).collect()
+        assert len(found) == 500
+        assert recall_of([(row[0], *row[2:]) for row in found], cosines) >= least
+
+
+def test_a_floor_spares_verifications_and_keeps_what_reaches_it():
+    vectors = np.random.default_rng(4).normal(size=(3000, 16)).tolist()
+    block, cosines = table(enumerate(vectors), EMBEDDINGS), cosines_of(vectors)[:400]
+    asked = block[:400].to_batches()[0]
+    plain, floored = (CollisionIndex(block, 16, Hashing()) for _ in range(2))
+    plain.search(asked, 5)
+    found = floored.search(asked.append_column("floor", [0.8] * 400), 5).to_pylist()
+    pairs = {(row["query_id"], row["vec_id"]) for row in found}
+    due = set(zip(*np.nonzero(cosines >= 0.8)))
+    assert pairs <= due and len(pairs) >= 0.9 * len(due) > 0
+    assert floored.verified < plain.verified / 5
+
+
+def test_a_query_that_is_short_of_neighbours_has_no_floor(spark):
+    vectors = clustered(20)
+    rows = frame(spark, enumerate(vectors), EMBEDDINGS)
+    found = nearest_neighbours(rows, rows, 19, block_rows=1).drop("rank").collect()
+    assert len(found) == 20 * 19 and recall_of(found, cosines_of(vectors), 19) == 1
+
+
 def test_measured_recall_falls_as_more_misses_are_allowed(spark):
     vectors = np.random.default_rng(2).normal(size=(800, 48)).tolist()
     rows, careless = frame(spark, enumerate(vectors), EMBEDDINGS), Hashing(growth=1.05, miss=0.9)
@@ -87,10 +117,12 @@ def test_bit_sets_are_counted_exactly(count):
         assert list(found) == list(members.sum(axis=0) >= times)
 
 
-def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
+@pytest.mark.parametrize("block_rows", [200, 50], ids=["one wave", "two waves"])
+def test_ties_among_many_copies_go_to_the_smaller_ids(spark, block_rows):
     vectors = clustered(900)
     rows = frame(spark, [(n, vectors[n if n % 3 else 0]) for n in range(900)], EMBEDDINGS)
-    found = nearest_neighbours(rows, rows.where("vec_id IN (6, 600)"), 4, block_rows=200).collect()
+    asked = rows.where("vec_id IN (6, 600)")
+    found = nearest_neighbours(rows, asked, 4, block_rows=block_rows).collect()
     assert [row.vec_id for row in sorted(found)] == [0, 3, 9, 12, 0, 3, 6, 9]
 
 
