@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelake.operators.joins import lookup
-from pledgelake.operators.lineage import materialize
+from pledgelake.operators.lineage import materialize, materialize_measured
 from pledgelake.operators.screens import KeyScreen
 
 # For steps whose result is written: frees their shuffle files at once, instead of whenever the
@@ -78,6 +78,40 @@ def keep_marked(docs: DataFrame, key: Column, marks: DataFrame) -> DataFrame:
     return keyed.where(~in_doubt).drop(name).union(settled.dropDuplicates([name]).drop(name))
 
 
+def repeat_marked(docs: DataFrame, key: Column, marks: DataFrame) -> DataFrame:
+    """Each row of `docs` as often as `marks` says, which has each row's `key` and that number.
+
+    Of rows that share a key, one stands in for all. Every number has a screen of its keys, and a
+    row that passes just one knows its number without being shuffled. Only the others are joined,
+    which is most rows once a number has more keys than a screen can tell apart.
+    """
+    name, copies = unused_name(docs, "row_key"), unused_name(docs, "copies")
+    due, found = materialize_measured(
+        marks.toDF(name, copies)
+        .groupBy(name)
+        .agg(F.expr(f"int(sum({copies})) AS {copies}"), F.expr("count(*) > 1 AS shared")),
+        numbers=f"collect_set(if(shared, NULL, {copies}))",
+    )
+
+    def may_meet(condition: str) -> Column:
+        return KeyScreen(due.where(condition).select(name)).may_hold(F.col(name))
+
+    keyed, shared = docs.withColumn(name, computed_once(key)), may_meet("shared")
+    guesses = F.array(*(F.when(may_meet(f"{copies} = {n}"), n) for n in found["numbers"]))
+    single = keyed.where(~shared).withColumn(copies, computed_once(guesses.cast("array<int>")))
+    clear = F.array_min(copies).eqNullSafe(F.array_max(copies))
+    repeated = keyed.where(shared).dropDuplicates([name])
+    joined = single.where(~clear).drop(copies).union(repeated).join(due.drop("shared"), name)
+    return (
+        single.where(clear)
+        .withColumn(copies, F.array_max(copies))
+        .drop(name)
+        .union(joined.drop(name))
+        .withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies))))
+        .drop(copies)
+    )
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """`doc_id`, `label` and `text` of at most `limit` labelled documents, chosen by hash.
 

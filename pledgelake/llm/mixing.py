@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pledgelake.llm.corpus import row_key, uniform, unused_name
+from pledgelake.llm.corpus import repeat_marked, row_key, uniform
 from pledgelake.operators.joins import lookup, union_all
 from pledgelake.operators.lineage import materialize, materialize_measured
 from pledgelake.operators.ordered import number_rows
@@ -68,17 +68,10 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of `docs` with all their columns, each as often as `plan_mix` says.
 
-    Of rows that agree in `doc_id`, `text` and `source`, one stands in for all.
+    Of rows that agree in `doc_id`, `text` and `source`, one stands in for all. An empty table
+    stays empty.
     """
-    key, copies = unused_name(docs, "row_key"), unused_name(docs, "copies")
-    taken = plan_mix(docs, mix).where("copies > 0").groupBy("row_key").agg(F.sum("copies"))
-    return (
-        docs.withColumn(key, _key())
-        .dropDuplicates([key])
-        .join(taken.toDF(key, copies), key)
-        .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-        .drop(key, copies)
-    )
+    return repeat_marked(docs, _key(), plan_mix(docs, mix).select("row_key", "copies"))
 
 
 def pivotal_round(rows: DataFrame, seed: int = 0) -> DataFrame:
