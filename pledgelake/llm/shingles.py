@@ -4,6 +4,10 @@ A corpus has about as many distinct shingles as words, so they are neither explo
 broadcast. The documents are dealt into blocks and the shingles into buckets, both of bounded size.
 Each block sends each bucket one list of its counts, and gets back the corpus counts of just those
 shingles that occur more than once. A shingle that is everywhere is thus sent once per block.
+
+Blocks times buckets grows by the square of the corpus, until a list holds a single shingle. So no
+sender addresses more than a few thousand buckets. Beyond that it addresses ranges of them, and a
+relay sums what several senders have for one range before it cuts that finer. The counts are equal.
 """
 
 from __future__ import annotations
@@ -25,10 +29,12 @@ from pledgelake.llm.memory import prefer_small_batches, releasing
 
 # A shingle is counted under its bucket and the next 32 bits of its hash. Two that share these
 # seem more frequent than they are, which changes their place in the order but loses no pair.
-_COUNTS = "block long, bucket long, keys array<int>, counts array<int>"
 _KEY_BITS = 32
 _MAX_COUNT = (1 << 31) - 1
 
+# A sender tells apart at most this many leading bits of the buckets.
+FAN_OUT_BITS = 12
+
 # What a row weighs in its block beside its text, in bytes.
 _ROW_BYTES = 64
 
@@ -60,20 +66,19 @@ def shingle_prefixes(
     prefer_small_batches(docs.sparkSession)
     total = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0]
     blocks = math.ceil((total or 1) / block_bytes)
-    shift = np.uint64(64 - _KEY_BITS - (blocks // 2).bit_length())
+    levels = _key_bits((blocks // 2).bit_length())
+    shift, bits = np.uint64(64 - levels[0]), levels[1]
 
     @releasing
     def count(block: pa.Table) -> pa.Table:
         keys = np.concatenate(shingle_sets(block["text"], width)) >> shift
         keys, counts = np.unique(keys, return_counts=True)
-        buckets = (keys >> _KEY_BITS).astype(np.int64)
-        return _lists(np.full(len(keys), block["block"][0].as_py()), buckets, keys, counts)
+        return _lists(np.full(len(keys), block["block"][0].as_py()), keys, counts, bits)
 
     @releasing
     def cut_prefixes(block: pa.Table, replies: pa.Table) -> pa.Table:
         block = block.sort_by([(pc.field("row_key", name), "ascending") for name in _ROW_KEY.names])
-        buckets, keys, counts = _items(replies.sort_by("bucket"), "bucket")
-        shared = buckets.astype(np.uint64) << _KEY_BITS | keys
+        _, shared, counts = _items(replies.sort_by("bucket"), bits)
         sets = shingle_sets(block["text"], width)
         skipped, prefixes, digests, bitmaps = [], [], [], []
         for shingles in sets:
@@ -98,8 +103,8 @@ def shingle_prefixes(
 
     dealt = docs.select(row_key("text").alias("row_key"), "text")
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("row_key"), F.lit(blocks))).groupBy("block")
-    replies = dealt.applyInArrow(count, _COUNTS).groupBy("bucket").applyInArrow(_reply, _COUNTS)
-    answered = dealt.cogroup(replies.groupBy("block"))
+    replies = _replies(dealt.applyInArrow(count, _list_schema(bits)), levels)
+    answered = dealt.cogroup(replies.groupBy("sender"))
     return answered.applyInArrow(cut_prefixes, from_arrow_schema(_PREFIXES))
 
 
@@ -131,34 +136,80 @@ def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flips % 2).view(np.uint64)
 
 
-@releasing
-def _reply(bucket: pa.Table) -> pa.Table:
-    blocks, keys, counts = _items(bucket, "block")
-    _, shingle = np.unique(keys, return_inverse=True)
-    totals = np.minimum(np.bincount(shingle, counts), _MAX_COUNT)[shingle]
-    shared = totals > 1
-    buckets = np.full(shared.sum(), bucket["bucket"][0].as_py())
-    return _lists(blocks[shared], buckets, keys[shared], totals[shared])
+def _key_bits(bucket_bits: int) -> list[int]:
+    """The bits of a whole key, and then those left below its bucket after each hop."""
+    hops = max(math.ceil(bucket_bits / FAN_OUT_BITS), 1)
+    return [_KEY_BITS + bucket_bits * left // hops for left in range(hops, -1, -1)]
+
+
+def _replies(lists: DataFrame, levels: list[int]) -> DataFrame:
+    """Answer each list with the corpus counts of those of its shingles that occur twice or more.
+
+    A relay takes as many senders as each of them has lists, so it holds about one block's worth.
+    """
+    wider, bits, *finer = levels
+
+    @releasing
+    def reply(bucket: pa.Table) -> pa.Table:
+        senders, keys, counts = _items(bucket, bits)
+        _, totals, places = _summed(keys, counts)
+        shared = totals[places] > 1
+        return _lists(senders[shared], keys[shared], totals[places[shared]], bits)
+
+    @releasing
+    def pass_on(relay: pa.Table) -> pa.Table:
+        keys, totals, _ = _summed(*_items(relay, bits)[1:])
+        return _lists(np.full(len(keys), relay["party"][0].as_py()), keys, totals, finer[0])
+
+    @releasing
+    def pass_back(relay: pa.Table, answers: pa.Table) -> pa.Table:
+        senders, keys, _ = _items(relay, bits)
+        _, shared, totals = _items(answers.sort_by("bucket"), finer[0])
+        found, places = words.locate(keys, shared)
+        return _lists(senders[found], keys[found], totals[places], bits)
+
+    def by_relay(rows: DataFrame, party: str, span: str):
+        return rows.selectExpr("*", f"{party} AS party", f"{span} AS span").groupBy("party", "span")
+
+    if not finer:
+        return lists.groupBy("bucket").applyInArrow(reply, _list_schema(bits))
+    relays = by_relay(lists, f"sender >> {wider - bits}", "bucket")
+    answers = _replies(relays.applyInArrow(pass_on, _list_schema(finer[0])), levels[1:])
+    answered = relays.cogroup(by_relay(answers, "sender", f"bucket >> {bits - finer[0]}"))
+    return answered.applyInArrow(pass_back, _list_schema(bits))
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the sums of their counts, and each given key's place among them."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.minimum(np.bincount(places, counts), _MAX_COUNT), places
+
+
+def _list_schema(bits: int) -> str:
+    key = "long" if bits > _KEY_BITS else "int"
+    return f"sender long, bucket long, keys array<{key}>, counts array<int>"
 
 
-def _lists(
-    blocks: np.ndarray, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray
-) -> pa.Table:
-    """One row for each run of items with the same block and bucket."""
-    starts = np.flatnonzero(np.diff(blocks, prepend=-1) | np.diff(buckets, prepend=-1))
+def _lists(senders: np.ndarray, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
+    """One row for each run of items with one sender and one bucket, the key above its `bits`."""
+    buckets = (keys >> bits).astype(np.int64)
+    below = (keys & (1 << bits) - 1).astype(np.int64 if bits > _KEY_BITS else np.int32)
+    starts = np.flatnonzero(np.diff(senders, prepend=-1) | np.diff(buckets, prepend=-1))
     offsets = np.append(starts, len(keys)).astype(np.int32)
     return pa.table(
         {
-            "block": blocks[starts],
+            "sender": senders[starts],
             "bucket": buckets[starts],
-            "keys": pa.ListArray.from_arrays(offsets, keys.astype(np.uint32).view(np.int32)),
+            "keys": pa.ListArray.from_arrays(offsets, below),
             "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
         }
     )
 
 
-def _items(lists: pa.Table, sender: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Undo `_lists`: each item's value of the column `sender`, its key and its count."""
-    senders = np.repeat(lists[sender].to_numpy(), pc.list_value_length(lists["keys"]).to_numpy())
-    keys, counts = (pc.list_flatten(lists[name]).to_numpy() for name in ("keys", "counts"))
-    return senders, keys.view(np.uint32), counts
+def _items(lists: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Undo `_lists`: each item's sender, its whole key and its count."""
+    lengths = pc.list_value_length(lists["keys"]).to_numpy()
+    senders, buckets = (lists[name].to_numpy().repeat(lengths) for name in ("sender", "bucket"))
+    below, counts = (pc.list_flatten(lists[name]).to_numpy() for name in ("keys", "counts"))
+    keys = buckets.view(np.uint64) << bits | below.astype(np.uint64) & (1 << bits) - 1
+    return senders, keys, counts

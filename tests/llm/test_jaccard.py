@@ -8,7 +8,7 @@ from unittest import mock
 
 import pytest
 
-from pledgelake.llm import jaccard, queries
+from pledgelake.llm import jaccard, queries, shingles
 from tests.llm.made_up import ODD_DOCUMENTS, edited, frame, prose, stated_result
 from tests.support import assert_same, bag
 
@@ -95,6 +95,23 @@ def test_texts_of_common_paragraphs_seldom_meet_and_lose_no_link(spark):
     assert sum(call.args[0].count() for call in verified.call_args_list) < 540 * 539 / 2 / 1000
 
 
+@pytest.mark.parametrize(("fan_out_bits", "hops"), [(3, 2), (2, 3)])
+def test_relays_give_the_same_prefixes_from_few_lists(spark, monkeypatch, fan_out_bits, hops):
+    rows = [(n, edited(prose(n % 50, 40), n, n % 4)) for n in range(150)]
+    rows += [(150, None), (None, ""), rows[0]]
+    docs, block_bytes = frame(spark, rows), sum(len(text or "") + 64 for _, text in rows) // 40
+    direct = sorted(shingles.shingle_prefixes(docs, 3, Fraction(1, 2), block_bytes).collect())
+    assert sum(bool(row.prefix) for row in direct) > 100
+
+    monkeypatch.setattr(shingles, "FAN_OUT_BITS", fan_out_bits)
+    with mock.patch.object(shingles, "_replies", wraps=shingles._replies) as sent:
+        relayed = shingles.shingle_prefixes(docs, 3, Fraction(1, 2), block_bytes)
+    assert sorted(relayed.collect()) == direct
+    assert sent.call_count == hops
+    first_lists = bag(sent.call_args_list[0].args[0].select("sender"))
+    assert len(first_lists) > 30 and max(first_lists.values()) <= 1 << fan_out_bits
+
+
 def test_no_documents_give_no_groups(spark):
     assert jaccard.similar_groups(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
