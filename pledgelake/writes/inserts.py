@@ -6,15 +6,18 @@ row that passes every other rule, and a rejected row leaves its key free for a l
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgelake.functions.conditions import earns_role
 from pledgelake.functions.verdicts import IS_KEPT, Rule, passes, with_verdict
 from pledgelake.operators.joins import lookup, mark_present, union_all
-from pledgelake.operators.screens import KeyScreen, narrowed, screened
+from pledgelake.operators.lineage import materialize
+from pledgelake.operators.screens import KeyScreen, narrowed, outgrows_broadcast, screened
 from pledgelake.policy import ROLE_KINDS
 from pledgelake.schema import TABLES
 from pledgelake.sources.tables import Changes, Tables
@@ -62,9 +65,25 @@ def vet_inserts(
 
 
 def vet_constraints(tables: Tables, batch: DataFrame, table: str) -> DataFrame:
-    """Vet rows for one table against its declared constraints, and no business rule."""
-    rows = with_parents(tables, batch, TABLES[table].parents)
-    return _award_keys(batch, rows, tables.keys_of(table), rules.constraint_rules(table))
+    """Vet rows for one table against its declared constraints, and no business rule.
+
+    Of a large batch, only the keys are shuffled, and the rows that these put in doubt. The others
+    have their parents and a key of their own, and get their verdict where they lie.
+    """
+    links, constraints = TABLES[table].parents, rules.constraint_rules(table)
+
+    def by_joins(rows: DataFrame) -> DataFrame:
+        facts = with_parents(tables, rows, links)
+        return _award_keys(rows, facts, tables.keys_of(table), constraints)
+
+    if not outgrows_broadcast(batch):
+        return by_joins(batch)
+    in_doubt = _may_clash_or_lack_a_parent(tables, batch, table)
+    clear = batch.where(~in_doubt).selectExpr(
+        "*", "false AS key_taken", *(f"true AS has_{link.parent}" for link in links)
+    )
+    vetted = with_verdict(clear, [*rules.length_rules(batch.columns), *constraints], batch.columns)
+    return vetted.unionByName(by_joins(materialize(batch.where(in_doubt))))
 
 
 def apply_inserts(tables: Tables, vetted: DataFrame, table: str) -> Changes:
@@ -108,6 +127,25 @@ def apply_launches(tables: Tables, vetted: DataFrame) -> Changes:
     )
 
 
+def _may_clash_or_lack_a_parent(tables: Tables, batch: DataFrame, table: str) -> Column:
+    """True for each row whose key is repeated or stored or whose parent is missing, and few more.
+
+    Parents are matched by their values, so equal hashes can only put more rows in doubt.
+    """
+    key, links = TABLES[table].key, TABLES[table].parents
+    marks = [F.xxhash64(*key), *(F.xxhash64(F.lit(link.parent), *link.columns) for link in links)]
+    keys = batch.select(*key).unionByName(tables.keys_of(table))
+    doubts = [keys.groupBy(marks[0].alias("mark")).count().where("count > 1").select("mark")]
+    for link, mark in zip(links, marks[1:], strict=True):
+        named = batch.select(*link.columns).distinct()
+        known = tables.parent_keys(link).selectExpr("*", "true AS known")
+        # An anti-join would sink below the `distinct`, and shuffle a value once per row.
+        missing = named.join(known, list(link.columns), "left").where("known IS NULL")
+        doubts.append(missing.select(mark.alias("mark")))
+    screen = KeyScreen(materialize(union_all(doubts)))
+    return reduce(operator.or_, map(screen.may_hold, marks))
+
+
 def _award_keys(
     batch: DataFrame, rows: DataFrame, stored_keys: DataFrame, ordered_rules: Sequence[Rule]
 ) -> DataFrame:
