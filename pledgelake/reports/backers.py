@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 
 from pledgelake.functions.money import total_or_zero
 from pledgelake.operators.funding import with_totals
-from pledgelake.operators.joins import lookup, mark_present
+from pledgelake.operators.joins import lookup
+from pledgelake.operators.lineage import materialize
+from pledgelake.operators.partitions import join_in_parts, lookup_in_parts, parts_for
 from pledgelake.sources.tables import Data, open_tables
 
 
 def backer_portfolio(spark: SparkSession, data: Data) -> DataFrame:
     """Every backer's pledges to known projects. `favourite_type` got most of their money."""
     tables = open_tables(spark, data)
+    backs = tables.backs.select("email", "id", "backing", "amount")
+    parts = max(parts_for(backs), parts_for(tables.backers))
     projects = with_totals(tables.projects, tables.totals).selectExpr("id", "ptype", "funded")
-    paid_back = tables.refunds.where("accepted").selectExpr("email", "pid AS id")
+    refunds = tables.refunds.where("accepted").selectExpr("email", "pid AS id", "true AS paid_back")
+    pledges = lookup_in_parts(backs, materialize(projects), "id", parts)
+    # One shuffle by email serves both sums, the ranking of types and the join with the backers.
     per_type = (
-        mark_present(lookup(tables.backs, projects, "id"), paid_back, "paid_back")
+        join_in_parts(pledges, refunds, ["email", "id"], parts, "left")
+        .repartition(parts, "email")
         .groupBy("email", "ptype")
         .agg(
             F.expr("count(*) AS pledges"),
@@ -42,7 +49,8 @@ def backer_portfolio(spark: SparkSession, data: Data) -> DataFrame:
             F.expr("min_by(ptype, liking) AS favourite_type"),
         )
     )
-    return tables.backers.join(per_backer, "email", "left").selectExpr(
+    backers = tables.backers.repartition(parts, "email")
+    return backers.join(per_backer, "email", "left").selectExpr(
         "email",
         "coalesce(pledges, 0) AS pledges",
         f"{total_or_zero('total')} AS total",

@@ -120,7 +120,10 @@ def plan_of(result) -> str:
 
 
 def rows_moved(spark, work) -> Counter:
-    """The rows that `work()` has `read`, `shuffled` and `written`, by an event log."""
+    """The rows that `work()` has `read`, `shuffled` and `written`, by an event log.
+
+    `fullest` is the most that one task took from a shuffle.
+    """
     jvm, context, moved = spark._jvm, spark._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -141,6 +144,8 @@ def rows_moved(spark, work) -> Counter:
                 moved["read"] += task["Input Metrics"]["Records Read"]
                 moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 moved["written"] += task["Output Metrics"]["Records Written"]
+                taken = task["Shuffle Read Metrics"]["Total Records Read"]
+                moved["fullest"] = max(moved["fullest"], taken)
     assert moved["read"]
     return moved
 
