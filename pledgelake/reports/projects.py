@@ -1,7 +1,8 @@
 """Reports on projects over time: their updates, their creators' record and their competition.
 
 Rows are counted per calendar day before any window runs, so a window never holds more rows than
-there are days, however busy the project, creator or type.
+there are days, however busy the project, creator or type. The one exception holds a single
+backer's pledges to a single creator.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pledgelake.functions.conditions import sql_date
 from pledgelake.functions.money import total_or_zero
 from pledgelake.operators.joins import lookup, union_all
+from pledgelake.operators.partitions import join_in_parts, lookup_in_parts, parts_for
 from pledgelake.policy import DEFAULT_TODAY, REFUND_PERIOD_DAYS
 from pledgelake.sources.tables import Data, open_tables
 
@@ -112,15 +114,15 @@ def creator_track_record(spark: SparkSession, data: Data) -> DataFrame:
     goal. `returning_backers` had pledged to another of the creator's projects on an earlier day.
     """
     tables = open_tables(spark, data)
-    pledges = lookup(tables.backs, tables.projects.selectExpr("id", "email AS creator"), "id")
+    backs = tables.backs.select("email", "id", "backing")
+    parts, project_parts = parts_for(backs), parts_for(tables.projects, weight=2)
+    creators = tables.projects.selectExpr("id", "email AS creator")
     # A backer pledges once per project, so any pledge after their first to a creator is a return.
-    loyal = (
-        pledges.groupBy("email", "creator")
-        .agg(F.expr("min(backing) AS first_day"), F.expr("max(backing) AS last_day"))
-        .where("first_day < last_day")
-    )
     returning = (
-        lookup(pledges, loyal, ["email", "creator"])
+        lookup_in_parts(backs, creators, "id", parts)
+        .where("email IS NOT NULL AND creator IS NOT NULL")
+        .repartition(parts, "email", "creator")
+        .selectExpr("*", "min(backing) OVER (PARTITION BY email, creator) AS first_day")
         .where("backing > first_day")
         .groupBy("id")
         .agg(F.expr("count(*) AS returning_backers"))
@@ -128,7 +130,7 @@ def creator_track_record(spark: SparkSession, data: Data) -> DataFrame:
     audiences = tables.backs.groupBy("id").agg(
         F.expr("count(*) AS backers"), F.expr("sum(amount) AS total")
     )
-    projects = tables.projects.join(audiences, "id", "left")
+    projects = join_in_parts(tables.projects, audiences, ["id"], project_parts, "left")
     before = f"OVER (PARTITION BY email {_EARLIER_DAYS})"
     records = (
         projects.selectExpr("*", "stack(2, created, false, deadline, true) AS (day, closes)")
@@ -137,6 +139,7 @@ def creator_track_record(spark: SparkSession, data: Data) -> DataFrame:
             F.expr("count_if(closes) AS closed"),
             F.expr("count_if(closes AND total >= goal) AS funded"),
         )
+        .repartition(project_parts, "email")
         .selectExpr(
             "email",
             "day AS created",
@@ -145,7 +148,8 @@ def creator_track_record(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     counts = ("earlier_projects", "earlier_funded", "backers", "returning_backers")
-    return lookup(projects.join(returning, "id", "left"), records, ["email", "created"]).selectExpr(
+    projects = join_in_parts(projects, returning, ["id"], project_parts, "left")
+    return lookup(projects, records, ["email", "created"]).selectExpr(
         "id", "email", *(f"coalesce({name}, 0) AS {name}" for name in counts)
     )
 
