@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pledgelake.functions.money import total_or_zero
 from pledgelake.operators.joins import lookup, union_all
 from pledgelake.operators.lineage import materialize, materialize_measured, materialize_split
+from pledgelake.operators.partitions import lookup_in_parts, parts_for
 from pledgelake.sources.tables import Data, open_tables
 
 _STEPS_PER_PASS = 8
@@ -30,43 +31,51 @@ def creator_influence(
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     tables = open_tables(spark, data)
-    flows = (
-        lookup(tables.backs, tables.projects.selectExpr("id", "email AS creator"), "id")
+    backs = tables.backs.select("email", "id", "amount")
+    parts = parts_for(backs)
+    edges = materialize(
+        lookup_in_parts(backs, tables.projects.selectExpr("id", "email AS creator"), "id", parts)
         .where("email <> creator")
+        .repartition(parts, "email")
         .groupBy("email", "creator")
         .agg(F.expr("sum(amount) AS amount"))
+        .selectExpr("*", "sum(amount) OVER (PARTITION BY email) AS spent")
+        .selectExpr("email", "creator", f"{damping!r}D * double(amount) / double(spent) AS share")
     )
-    spent = flows.groupBy("email").agg(F.expr("sum(amount) AS spent"))
-    edges = materialize(
-        lookup(flows, spent, "email").selectExpr(
-            "email", "creator", f"{damping!r}D * double(amount) / double(spent) AS share"
+    # What each user receives while every score is 1. Only relays have more than that to pass on.
+    users = materialize(
+        edges.selectExpr("stack(2, email, NULL, creator, share) AS (email, share)")
+        .groupBy("email")
+        .agg(
+            F.expr("sum(share) AS received"),
+            F.expr("count(share) AS supporters"),
+            F.expr("count(share) < count(*) AS gives"),
         )
     )
-    relays = _relay_scores(edges, tolerance)
-    received = lookup(edges, relays, "email", "left").selectExpr(
-        "stack(2, email, NULL, creator, share * coalesce(score, 1)) AS (email, received)"
-    )
+    relays = users.where("gives AND received IS NOT NULL")
+    relays = materialize(relays.selectExpr("email", "1D AS score", "received AS moving"))
+    relayed = lookup_in_parts(edges, relays.select("email"), "email", parts, "left_semi")
+    relayed = materialize(relayed)
+    surplus = lookup_in_parts(relayed, _relay_scores(relays, relayed, tolerance), "email", parts)
+    surplus = surplus.selectExpr("creator AS email", "share * (coalesce(score, 1) - 1) AS received")
     scores, overall = materialize_measured(
-        received.groupBy("email").agg(
+        union_all([users, surplus])
+        .groupBy("email")
+        .agg(
             F.expr("1 + coalesce(sum(received), 0) AS score"),
-            F.expr("count(received) AS supporters"),
+            F.expr("sum(supporters) AS supporters"),
         ),
         mean="coalesce(avg(score), 1)",
     )
     return scores.withColumn("score", F.col("score") / overall["mean"])
 
 
-def _relay_scores(edges: DataFrame, tolerance: float) -> DataFrame:
-    """Solve score = 1 + what is received, for the relays, by passing on what is still `moving`."""
-    relays = materialize(
-        edges.selectExpr("stack(2, email, NULL, creator, share) AS (email, share)")
-        .groupBy("email")
-        .agg(F.expr("sum(share) AS moving"), F.expr("count(share) < count(*) AS gives"))
-        .where("gives AND moving IS NOT NULL")
-        .selectExpr("email", "1D AS score", "moving")
-    )
-    among = lookup(edges, relays, "email", "left_semi")
-    among = lookup(among, relays.selectExpr("email AS creator"), "creator", "left_semi")
+def _relay_scores(relays: DataFrame, relayed: DataFrame, tolerance: float) -> DataFrame:
+    """Solve score = 1 + what is received, for the relays, by passing on what is still `moving`.
+
+    `relayed` are the edges that start at a relay.
+    """
+    among = lookup(relayed, relays.selectExpr("email AS creator"), "creator", "left_semi")
     # A loop without a share hands each relay its own score, so a step is one join and one sum.
     links = materialize(union_all([among, relays.selectExpr("email", "email AS creator")]))
     while True:
