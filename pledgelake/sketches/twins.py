@@ -11,11 +11,13 @@ from pledgelake.operators.audiences import (
     AUDIENCE_FINGERPRINT,
     count_shared,
     meetings,
+    with_backer_numbers,
     with_both_sides,
 )
 from pledgelake.operators.joins import lookup, matching
-from pledgelake.operators.lineage import materialize
-from pledgelake.operators.ordered import Running, accumulate
+from pledgelake.operators.lineage import materialize, materialize_split
+from pledgelake.operators.ordered import CROWD, Running, accumulate
+from pledgelake.operators.partitions import lookup_in_parts, parts_for
 from pledgelake.sources.tables import Data, open_tables
 
 
@@ -38,10 +40,11 @@ def approx_twin_audiences(
         .where(f"size >= {min_backers:d}")
     )
     delegates = projects.groupBy("audience", "size").agg(F.expr("min(id) AS id")).drop("audience")
-    candidates = materialize(_candidates(pledges, delegates, min_jaccard))
-    involved = candidates.selectExpr("explode(array(a, b)) AS id")
+    parts = parts_for(pledges)
+    numbered = with_backer_numbers(pledges.dropna(), parts).select("id", "backer", "basket")
+    members = materialize(lookup_in_parts(numbered, materialize(delegates), "id", parts))
     confirmed = (
-        count_shared(candidates, matching(pledges, involved), "size_a <= size_b")
+        _with_shared(_candidates(members, min_jaccard), members)
         .selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
         .where(f"jaccard >= {min_jaccard!r}")
     )
@@ -58,7 +61,27 @@ def approx_twin_audiences(
     return similar.selectExpr(*pair).unionByName(identical.selectExpr(*pair))
 
 
-def _candidates(pledges: DataFrame, projects: DataFrame, min_jaccard: float) -> DataFrame:
+def _with_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the number of backers that `a` has `shared` with `b`, which is at least as large.
+
+    An ordinary audience travels as one list. A crowd is compared row by row, over many tasks.
+    """
+    split = materialize_split(pairs, f"size_b <= {CROWD}")
+    ordinary, crowds = (files.read(pairs.sparkSession) for files in split)
+
+    def members_of(some: DataFrame) -> DataFrame:
+        return matching(members, some.selectExpr("explode(array(a, b)) AS id"))
+
+    lists = members_of(ordinary).repartition("id").groupBy("id")
+    lists = materialize(lists.agg(F.expr("sort_array(collect_list(backer)) AS backers")))
+    listed = with_both_sides(ordinary, lists).selectExpr(
+        *pairs.columns, "bigint(size(array_intersect(backers_a, backers_b))) AS shared"
+    )
+    rows = members_of(crowds).selectExpr("backer AS email", "id")
+    return listed.unionByName(count_shared(crowds, rows, "size_a <= size_b"))
+
+
+def _candidates(members: DataFrame, min_jaccard: float) -> DataFrame:
     """The pairs `a`, `b`, with their sizes, that prefix filtering can't rule out.
 
     Each audience is ordered from the least prolific backer up. Two projects overlap in no more
@@ -67,21 +90,19 @@ def _candidates(pledges: DataFrame, projects: DataFrame, min_jaccard: float) ->
     """
     least = Fraction(min_jaccard).limit_denominator(10**6)
     # The fraction spreads backers with equal baskets over the slices of a blockbuster's audience.
-    rarities = pledges.groupBy("email").agg(
-        F.expr("count(*) + pmod(xxhash64(email), 65536) / 65536 AS rarity")
-    )
-    ordered = materialize(lookup(lookup(pledges, projects, "id"), rarities, "email"))
+    rarity = "basket + pmod(xxhash64(backer), 65536) / 65536 AS rarity"
+    ordered = members.selectExpr("id", "size", "backer", rarity)
     before = {"before": Running("sum", "1")}
     left = f"(size - coalesce(before, 0)) * {least.numerator + least.denominator}"
     proposing = materialize(
-        accumulate(ordered, ["id"], ["rarity", "email"], before)
+        accumulate(ordered, ["id"], ["rarity", "backer"], before, crowded=f"size > {CROWD}")
         .withColumn("reach", F.expr(f"{left} DIV {least.numerator} - size"))
         .where(f"rarity >= 2 AND reach * {least.denominator} >= size * {least.numerator}")
-        .selectExpr("email", "id", "size", "reach")
+        .selectExpr("backer", "id", "size", "reach")
     )
-    smaller = proposing.where("reach >= size").toDF("email", "a", "size_a", "reach_a")
+    smaller = proposing.where("reach >= size").toDF("backer", "a", "size_a", "reach_a")
     return (
-        meetings(smaller, proposing.toDF("email", "b", "size_b", "reach_b"), "email")
+        meetings(smaller, proposing.toDF("backer", "b", "size_b", "reach_b"), "backer")
         .where("size_a < size_b OR size_a = size_b AND a < b")
         .where("size_b <= reach_a AND size_a <= reach_b")
         .selectExpr("a", "b", "size_a", "size_b")

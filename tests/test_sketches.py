@@ -7,7 +7,7 @@ import pytest
 from pledgelake.sketches.audiences import approx_active_backers, approx_audience_overlap
 from pledgelake.sketches.distributions import approx_heavy_hitters, approx_pledge_quantiles
 from pledgelake.sketches.twins import approx_twin_audiences
-from tests.support import bag, pledges, run_sql
+from tests.support import bag, pledges, rows_moved, run_sql
 
 TYPED = "(SELECT ptype, backs.* FROM backs JOIN projects USING (id))"
 TWINS = """
@@ -110,3 +110,16 @@ def test_twins_whose_common_backers_are_mostly_prolific(spark, make_site):
             edges += [(who, 1000 * (who + 1) + n) for n in range(other_projects)]
     found = approx_twin_audiences(spark, make_site(backs=pledges(edges)))
     assert sorted(found.collect()) == [(2 * pair, 2 * pair + 1, 10, 0.5) for pair in range(100)]
+
+
+def test_twins_are_confirmed_without_a_row_per_pair_and_backer(spark, make_site, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edges = [(who, pid) for pid in range(60) for who in range(100) if who != pid]
+    folder = make_site(backs=pledges(edges))
+    assert rows_moved(spark, lambda: assert_twins(spark, folder))["shuffled"] < 15 * len(edges)
+
+
+def test_twins_on_both_sides_of_the_longest_list(spark, make_site, monkeypatch):
+    monkeypatch.setattr("pledgelake.sketches.twins.CROWD", 12)
+    edges = [(who, pid) for pid in range(5, 30) for who in range(pid % 3, pid)]
+    assert_twins(spark, make_site(backs=pledges(edges)))
