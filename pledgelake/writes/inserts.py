@@ -17,7 +17,7 @@ from pledgelake.functions.conditions import earns_role
 from pledgelake.functions.verdicts import IS_KEPT, Rule, passes, with_verdict
 from pledgelake.operators.joins import lookup, mark_present, union_all
 from pledgelake.operators.lineage import materialize
-from pledgelake.operators.screens import KeyScreen, narrowed, outgrows_broadcast, screened
+from pledgelake.operators.screens import KeyScreen, outgrows_broadcast, screened
 from pledgelake.policy import ROLE_KINDS
 from pledgelake.schema import TABLES
 from pledgelake.sources.tables import Changes, Tables
@@ -45,7 +45,7 @@ def vet_inserts(
     `added` has, by table, those stored rows that came from the same journal, with their `seq`.
     Such a row is a parent only to the rows after it.
     """
-    links = TABLES[table].parents
+    batch, links = _computed_once(batch), TABLES[table].parents
     rows = without_later_parents(with_parents(tables, batch, links), links, added or {})
     if table == "users":
         screen = KeyScreen(batch.select("email"))
@@ -92,6 +92,7 @@ def apply_inserts(tables: Tables, vetted: DataFrame, table: str) -> Changes:
 
 def vet_signups(tables: Tables, batch: DataFrame) -> DataFrame:
     """Vet sign-ups: a user's columns, a backer's address and a `kind` that names the roles."""
+    batch = _computed_once(batch)
     in_use = values_in(tables, ["users", *ROLE_KINDS], "email")
     return _award_keys(batch, batch, in_use, rules.signup_rules())
 
@@ -109,6 +110,7 @@ def vet_launches(tables: Tables, batch: DataFrame) -> DataFrame:
 
     Surplus amounts are ignored. One bad tier fails the whole project.
     """
+    batch = _computed_once(batch)
     rows = with_parents(tables, batch, TABLES["projects"].parents)
     in_use = values_in(tables, ["projects", "rewards"], "id")
     return _award_keys(batch, rows, in_use, rules.launch_rules())
@@ -146,6 +148,11 @@ def _may_clash_or_lack_a_parent(tables: Tables, batch: DataFrame, table: str) ->
     return reduce(operator.or_, map(screen.may_hold, marks))
 
 
+def _computed_once(batch: DataFrame) -> DataFrame:
+    """Write a large batch out, or every screen and join would shuffle its deliveries again."""
+    return materialize(batch) if outgrows_broadcast(batch) else batch
+
+
 def _award_keys(
     batch: DataFrame, rows: DataFrame, stored_keys: DataFrame, ordered_rules: Sequence[Rule]
 ) -> DataFrame:
@@ -155,11 +162,19 @@ def _award_keys(
     shuffle; a window would send all retries of one key, or all rows with a null key, to one task.
     """
     key, ordered_rules = stored_keys.columns, [*rules.length_rules(batch.columns), *ordered_rules]
-    offers = rows.where(passes(ordered_rules, but=rules.KEY_TAKEN)).selectExpr(*key, "seq")
+    if rows is not batch and outgrows_broadcast(batch):
+        rows = materialize(rows)
+    passing = f"{passes(ordered_rules, but=rules.KEY_TAKEN)} AS passing"
+    offers = rows.selectExpr(*key, "seq", passing)
     claims = (
-        union_all([offers, narrowed(stored_keys, batch.selectExpr(*key))])
+        union_all([offers, screened(stored_keys, batch.selectExpr(*key))])
         .groupBy(*key)
-        .agg(F.expr("min(seq) AS first_seq"), F.expr("count(seq) < count(*) AS is_stored"))
+        .agg(
+            F.expr("min(if(passing, seq, NULL)) AS first_seq"),
+            F.expr("bool_or(passing IS NULL) AS is_stored"),
+            F.expr("count(*) AS claimants"),
+        )
+        .where("claimants > 1")
     )
     contested = lookup(rows, claims, key, "left").selectExpr(
         "*", "is_stored OR first_seq < seq AS key_taken"

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+from pledgelake.plans.ingest import bulk_load
 from pledgelake.plans.restore import restore_export
-from tests.support import rows_moved
+from tests.support import assert_same, journal, rows_moved, stated_result
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def test_a_restore_shuffles_only_keys_and_the_rows_in_doubt(spark, make_site, set_conf):
@@ -27,3 +32,19 @@ def test_a_restore_shuffles_only_keys_and_the_rows_in_doubt(spark, make_site, se
         (10_004, "creators", "not_null"),
     ]
     assert moved["shuffled"] < 2.5 * len(rows)
+
+
+def test_a_load_drops_second_deliveries_only_once(spark, make_site, set_conf):
+    day, fans = date(2025, 1, 1), [f"fan{n}" for n in range(100)]
+    pledge = dict(action="add_pledge", name="print", backing=day, amount=10)
+    writes = journal(*(pledge | {"email": fan, "pid": n % 50} for fan in fans for n in range(51)))
+    folder = make_site(
+        backers=[(fan, "Elm Row", "1", "00001", "Norland") for fan in fans],
+        projects=[(pid, "maker", "Maps", day, "Atlas", day, 50) for pid in range(50)],
+        rewards=[("print", pid, 10) for pid in range(50)],
+        submissions=writes + writes[:10],
+    )
+    set_conf(NO_BROADCASTS)
+    expected = stated_result("bulk_load", folder)
+    moved = rows_moved(spark, lambda: assert_same(bulk_load(spark, folder), expected))
+    assert moved["shuffled"] < 8 * len(writes)
